@@ -1,4 +1,7 @@
 """Column expressions, all built from Spark's own functions.
 
 None of them fails on a bad value or depends on the session's time zone or ANSI mode.
+
+Those named ``..._sql`` return SQL text. Every ``Column`` operation is several calls into the JVM,
+which adds up to seconds in a projection that applies a long expression to dozens of columns.
 """

@@ -31,7 +31,7 @@ def split_fields(line: Column) -> Column:
 def header_names(line: Column) -> Column:
     """The column names in a header line: stripped, lower-cased, spaces as underscores."""
     return F.transform(
-        split_fields(F.ltrim(line, F.lit(_BYTE_ORDER_MARK))),
+        split_fields(F.btrim(line, F.lit(_BYTE_ORDER_MARK))),
         lambda name: F.translate(F.lower(strip_white_space(name)), " ", "_"),
     )
 

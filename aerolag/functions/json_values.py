@@ -4,8 +4,6 @@ A variant keeps what a fixed schema loses: whether a key was absent or null, and
 was written as text or as a number. One wrong value also leaves its neighbours intact.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _END_MARK = "aerolag: end of document"
@@ -18,46 +16,37 @@ _JSON_KINDS = {
 }
 
 
-def parse_object(text: Column, *keys: str) -> Column:
-    """Parse a document like ``as_object``; null unless all the text is one JSON object."""
+def parse_object_sql(text: str, *keys: str) -> str:
+    """Parse a document like ``as_object_sql``; null unless all the text is one JSON object."""
     # Spark stops reading after the first value. As the first element of an array, a document
     # with anything after it either breaks the array or displaces the end mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    pair = f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))"""
+    complete = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
+    document = as_object_sql("pair", *keys, path="$[0]")
+    return f"transform(array({pair}), pair -> if({complete}, {document}, NULL))[0]"
 
-    def document(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, as_object(pair, *keys, path="$[0]"))
 
-    return F.transform(F.array(wrapped), document)[0]
-
-
-def as_object(value: Column, *keys: str, path: str = "$") -> Column:
+def as_object_sql(value: str, *keys: str, path: str = "$") -> str:
     """A JSON object as a struct with one variant per key, anything else as null.
 
     An absent key gives a null field, whereas a key set to ``null`` gives a variant.
     """
     fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.try_variant_get(value, path, f"struct<{fields}>")
-
-
-def as_array(value: Column) -> Column:
-    """A JSON array as an array of variants, anything else as null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return f"try_variant_get({value}, '{path}', 'struct<{fields}>')"
 
 
-def as_type(value: Column, data_type: T.DataType) -> Column:
+def as_type_sql(value: str, data_type: T.DataType) -> str:
     """A JSON value as ``data_type``, or null if it was written as another type.
 
     Integers suit doubles too. An array must suit as a whole, though it may hold nulls.
     """
+    kind = f"schema_of_variant({value})"
     if isinstance(data_type, T.ArrayType):
-        suits = F.forall(
-            as_array(value),
-            lambda item: F.is_variant_null(item) | as_type(item, data_type.elementType).isNotNull(),
-        )
+        items = f"try_variant_get({value}, '$', 'array<variant>')"
+        typed_item = as_type_sql("item", data_type.elementType)
+        suits = f"forall({items}, item -> is_variant_null(item) OR {typed_item} IS NOT NULL)"
     elif data_type == T.DoubleType():
-        kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-        suits = kind.isin("DECIMAL", "BIGINT", "DOUBLE")
+        suits = f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
     else:
-        suits = F.schema_of_variant(value) == _JSON_KINDS[data_type]
-    return F.when(suits, F.try_variant_get(value, "$", data_type.simpleString()))
+        suits = f"{kind} = '{_JSON_KINDS[data_type]}'"
+    return f"if({suits}, try_variant_get({value}, '$', '{data_type.simpleString()}'), NULL)"

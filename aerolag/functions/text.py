@@ -14,9 +14,9 @@ _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def decode_utf8(raw: Column) -> Column:
@@ -34,6 +34,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def parse_number_sql(text: str) -> str:
+    """``parse_number`` as SQL, for projections that repeat it over many columns."""
+    return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"
+
+
 def parse_integer(text: Column) -> Column:
     """An integer literal that fits a bigint, anything else as null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolag.functions.text import quoted
 from aerolag.storage.scratch import materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.aerolag.broadcastLimitBytes"
@@ -48,12 +49,12 @@ def _with_strategy(rows: DataFrame, size_bytes: int | None) -> DataFrame:
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About how much memory one row takes in a hash table."""
-    size = F.lit(_WORD_BYTES * (len(rows.columns) + 2)).cast("bigint")
+    sizes = [f"bigint({_WORD_BYTES * (len(rows.columns) + 2)})"]
     for column in rows.schema:
+        name = quoted(column.name)
         if isinstance(column.dataType, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(column.name) + _WORD_BYTES, F.lit(0))
+            sizes.append(f"zeroifnull(octet_length({name}) + {_WORD_BYTES})")
         elif isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
             # Two characters of JSON, a digit and a comma, can stand for a whole word.
-            as_text = F.octet_length(F.to_json(column.name))
-            size += F.coalesce(as_text * (_WORD_BYTES // 2), F.lit(0))
-    return size
+            sizes.append(f"zeroifnull(octet_length(to_json({name})) * {_WORD_BYTES // 2})")
+    return F.expr(" + ".join(sizes))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolag.functions.flights import is_delayed
-from aerolag.functions.text import column_named
+from aerolag.functions.text import quoted
 from aerolag.sources.dimension_csv import SOURCE_LINE, dimension_records
 from aerolag.sources.flight_csv import flight_records
 from aerolag.sources.tables import read_table
@@ -93,7 +93,7 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
     """A loaded code list with one row per record and column."""
 
     def cell(column: T.StructField) -> Column:
-        value, nothing = column_named(column.name), F.lit(None)
+        value, nothing = F.col(quoted(column.name)), F.lit(None)
         is_text = column.dataType == T.StringType()
         return F.struct(
             F.lit(column.name).alias("column_name"),

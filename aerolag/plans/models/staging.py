@@ -37,26 +37,29 @@ def stage_flights(
 
     ``record_id`` is kept if the flights have one, as are the ``carried`` raw columns.
     """
-
-    def as_minutes(name: str) -> Column:
-        return F.col(name).cast("double").alias(f"{name}_min")
-
     delay = F.col("departure_delay")
     operated = flights.filter((F.col("cancelled") == 0) & all_of(date_requirements().values()))
-    return operated.select(
+    labelled = operated.withColumns(
+        {
+            "scheduled_hour": clock_hour(F.col("scheduled_departure")),
+            "is_delayed": is_delayed(delay, threshold),
+            "delay_minutes": minutes_late(delay),
+        }
+    )
+    durations = ("departure_delay", "arrival_delay", "taxi_out", "air_time")
+    return labelled.selectExpr(
         *(["record_id"] if "record_id" in flights.columns else []),
-        F.trim("airline").alias("airline_iata"),
+        "trim(airline) AS airline_iata",
         "flight_number",
-        *(F.trim(code).alias(code) for code in ("tail_number", *ROUTE)),
-        *(F.col(part).cast("int") for part in ("year", "month", "day", "day_of_week")),
-        clock_hour(F.col("scheduled_departure")).alias("scheduled_hour"),
-        *map(as_minutes, ("departure_delay", "arrival_delay", "taxi_out", "air_time")),
-        F.col("distance").cast("double").alias("distance_miles"),
-        *(as_minutes(f"{cause}_delay") for cause in DELAY_CAUSES),
-        F.col("cancelled").cast("int").alias("is_cancelled"),
-        F.col("diverted").cast("int").alias("is_diverted"),
-        is_delayed(delay, threshold).alias("is_delayed"),
-        minutes_late(delay).alias("delay_minutes"),
+        *(f"trim({code}) AS {code}" for code in ("tail_number", *ROUTE)),
+        *(f"int({part}) AS {part}" for part in ("year", "month", "day", "day_of_week")),
+        "scheduled_hour",
+        *(f"double({name}) AS {name}_min" for name in durations),
+        "double(distance) AS distance_miles",
+        *(f"double({cause}_delay) AS {cause}_delay_min" for cause in DELAY_CAUSES),
+        *(f"int({status}) AS is_{status}" for status in ("cancelled", "diverted")),
+        "is_delayed",
+        "delay_minutes",
         *carried,
     )
 

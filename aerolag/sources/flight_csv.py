@@ -4,13 +4,12 @@ Lines come as ``file_id``, ``line_no`` and ``line`` (bytes). Headers are joined
 a file of any size is parsed wherever its lines happen to be, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolag.functions.conditions import holds
 from aerolag.functions.csv_fields import header_names, record_values
-from aerolag.functions.text import decode_utf8, parse_number
+from aerolag.functions.text import decode_utf8, parse_number_sql
 from aerolag.operators.lookup import lookup_table
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import FLIGHT_RECORD
@@ -23,14 +22,9 @@ def flight_records(lines: DataFrame) -> DataFrame:
 
     Columns are bound by header name. Unknown ones are ignored, and absent ones are null.
     """
-
-    def typed(column: T.StructField) -> Column:
-        if column in _NUMERIC:
-            return F.col(f"numbers.{column.name}").try_cast(column.dataType).alias(column.name)
-        return _field(column.name).alias(column.name)
-
-    loadable = _checked_records(lines).filter(F.col("reason").isNull())
-    return loadable.select("file_id", "line_no", *map(typed, FLIGHT_RECORD))
+    loadable = _checked_records(lines).filter(F.isnull("fault"))
+    columns = (f"{_value_sql(column)} AS {column.name}" for column in FLIGHT_RECORD)
+    return loadable.selectExpr("file_id", "line_no", *columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -39,52 +33,58 @@ def rejected_records(lines: DataFrame) -> DataFrame:
     The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
     whose value is not a finite number that fits its type.
     """
-    rejected = _checked_records(lines).filter(F.col("reason").isNotNull())
-    bad_column = F.when(F.col("reason") == "bad_number", F.get("names", "bad_position"))
+    bad_column = F.get("names", "fault")
+    reason = F.when(bad_column.isNull(), "too_many_fields").otherwise("bad_number")
+    rejected = _checked_records(lines).filter(F.isnotnull("fault"))
     return rejected.select(
-        "file_id", "line_no", "reason", bad_column.alias("bad_column"), "raw_line"
+        "file_id", "line_no", reason.alias("reason"), bad_column.alias("bad_column"), "raw_line"
     )
 
 
 def _checked_records(lines: DataFrame) -> DataFrame:
-    """Every record with its header, its ``fields``, its ``numbers`` and any ``reason`` to fail."""
+    """Every record with its header, its ``fields``, their ``numbers`` and any ``fault``.
+
+    The fault is the position of the first surplus field, or else of the first bad number.
+    """
     records = (
         lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
         .join(lookup_table(_headers(lines)), "file_id")
         .withColumn("raw_line", decode_utf8(F.col("line")))
     )
+    numbers = ", ".join(f"{parse_number_sql(_field_sql(c))} AS {c.name}" for c in _NUMERIC)
+    first_bad = F.expr(f"least({', '.join(map(_position_if_bad_sql, _NUMERIC))})")
+    fault = F.when(F.size("fields") > F.size("names"), F.size("names")).otherwise(first_bad)
+
     records = with_column_once(records, "fields", record_values(F.col("raw_line")))
-    numbers = F.struct(*(parse_number(_field(c.name)).alias(c.name) for c in _NUMERIC))
-    records = with_column_once(records, "numbers", numbers)
-    reason = F.when(F.size("fields") > F.size("names"), "too_many_fields").when(
-        F.col("bad_position").isNotNull(), "bad_number"
-    )
-    bad_position = F.least(*map(_position_if_bad, _NUMERIC))
-    return records.withColumn("bad_position", bad_position).withColumn("reason", reason)
+    records = with_column_once(records, "numbers", F.expr(f"struct({numbers})"))
+    return with_column_once(records, "fault", fault)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column ``names`` and the ``positions`` of the declared ones, -1 if absent."""
-    positions = [
-        (F.array_position("names", name) - 1).cast("int").alias(name)
-        for name in FLIGHT_RECORD.names
-    ]
+    positions = ", ".join(
+        f"int(array_position(names, '{name}')) - 1 AS {name}" for name in FLIGHT_RECORD.names
+    )
     return (
         lines.filter(F.col("line_no") == 1)
         .select("file_id", header_names(decode_utf8(F.col("line"))).alias("names"))
-        .withColumn("positions", F.struct(*positions))
+        .withColumn("positions", F.expr(f"struct({positions})"))
     )
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", f"positions.{name}")
+def _field_sql(column: T.StructField) -> str:
+    return f"get(fields, positions.{column.name})"
+
+
+def _value_sql(column: T.StructField) -> str:
+    if column in _NUMERIC:
+        return f"try_cast(numbers.{column.name} AS {column.dataType.simpleString()})"
+    return _field_sql(column)
 
 
-def _position_if_bad(column: T.StructField) -> Column:
-    number = F.col(f"numbers.{column.name}")
-    narrowed = number.try_cast(column.dataType)
+def _position_if_bad_sql(column: T.StructField) -> str:
     if isinstance(column.dataType, T.IntegralType):
-        fits = narrowed == number
+        fits = f"{_value_sql(column)} = numbers.{column.name}"
     else:
-        fits = F.abs(narrowed) < float("inf")
-    return F.when(_field(column.name).isNotNull() & ~holds(fits), F.col(f"positions.{column.name}"))
+        fits = f"abs({_value_sql(column)}) < float('Infinity')"
+    return f"if({_field_sql(column)} IS NULL OR {fits}, NULL, positions.{column.name})"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.json_values import parse_object
+from aerolag.functions.json_values import parse_object_sql
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import TABLES
 from aerolag.storage.files import Files
@@ -34,5 +34,5 @@ def with_body(responses: DataFrame, *keys: str) -> DataFrame:
 
     It is null if the call failed or the payload is no well-formed JSON object.
     """
-    body = F.when(call_succeeded(), parse_object(F.col("payload"), *keys))
+    body = F.when(call_succeeded(), F.expr(parse_object_sql("payload", *keys)))
     return with_column_once(responses, "body", body).drop("payload")

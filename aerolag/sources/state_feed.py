@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.conditions import all_of
 from aerolag.functions.flights import callsign_carrier
 from aerolag.functions.geo import Box
-from aerolag.functions.json_values import as_type
+from aerolag.functions.json_values import as_type_sql
 from aerolag.functions.text import strip_white_space
 from aerolag.sources.responses import with_body
 from aerolag.sources.schemas import POSITION, STATE_VECTOR
@@ -49,16 +49,12 @@ def explode_vectors(responses: DataFrame) -> DataFrame:
     elements = parsed.select(
         *kept, F.col("body").isNotNull().alias("has_body"), vectors.alias("vectors")
     ).select(*kept, "has_body", F.posexplode_outer("vectors").alias("index", "vector"))
-    fields = [
-        as_type(F.get("vector", index), field.dataType).alias(field.name)
+    fields = (
+        f"{as_type_sql(f'get(vector, {index})', field.dataType)} AS {field.name}"
         for index, field in enumerate(STATE_VECTOR)
-    ]
-    return elements.select(
-        *kept,
-        "has_body",
-        (F.col("index") + 1).alias("vector_no"),
-        F.col("vector").isNotNull().alias("is_vector"),
-        *fields,
+    )
+    return elements.selectExpr(
+        *kept, "has_body", "index + 1 AS vector_no", "vector IS NOT NULL AS is_vector", *fields
     )
 
 

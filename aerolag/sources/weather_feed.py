@@ -1,10 +1,10 @@
 """Flat observations from the weather service's responses. Works on tables and on streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import all_known, all_of, first_failure
-from aerolag.functions.json_values import as_object, as_type
+from aerolag.functions.json_values import as_object_sql, as_type_sql
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.responses import call_succeeded, with_body
 from aerolag.sources.schemas import OBSERVATION
@@ -31,8 +31,8 @@ _READINGS = {
     "cloud_pct": "sections.clouds.all",
     "weather_main": "sections.weather.main",
     "weather_desc": "sections.weather.description",
-    "rain_1h_mm": "sections.rain.1h",
-    "snow_1h_mm": "sections.snow.1h",
+    "rain_1h_mm": "sections.rain.`1h`",
+    "snow_1h_mm": "sections.snow.`1h`",
 }
 # The service leaves these readings out when nothing fell.
 _ZERO_WHEN_ABSENT = ("rain_1h_mm", "snow_1h_mm")
@@ -45,7 +45,8 @@ def observations(responses: DataFrame, monitored: DataFrame, *carried: str) -> D
     row. ``carried`` names further columns of the response to keep.
     """
     accepted = _judged(responses, monitored).filter(F.col("reason").isNull())
-    return accepted.select("airport_code", "fetched_at", *map(_reading, _READINGS), *carried)
+    readings = (f"{_reading_sql(name)} AS {name}" for name in _READINGS)
+    return accepted.selectExpr("airport_code", "fetched_at", *readings, *carried)
 
 
 def rejected_responses(responses: DataFrame, monitored: DataFrame) -> DataFrame:
@@ -58,11 +59,8 @@ def _judged(responses: DataFrame, monitored: DataFrame) -> DataFrame:
     """Every response with its parsed ``body`` and ``sections``, and any ``reason`` to fail."""
     codes = monitored.select("airport_code", F.lit(True).alias("is_monitored")).distinct()
     parsed = with_body(responses.join(codes, "airport_code", "left"), "visibility", *_SECTIONS)
-    sections = [
-        as_object(F.col("body")[name], *keys, path="$[0]" if name == "weather" else "$").alias(name)
-        for name, keys in _SECTIONS.items()
-    ]
-    parsed = with_column_once(parsed, "sections", F.struct(*sections))
+    sections = ", ".join(f"{_section_sql(name)} AS {name}" for name in _SECTIONS)
+    parsed = with_column_once(parsed, "sections", F.expr(f"struct({sections})"))
     requirements = {
         "unmonitored_airport": F.col("is_monitored"),
         "failed_call": call_succeeded(),
@@ -77,9 +75,12 @@ def _judged(responses: DataFrame, monitored: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", first_failure(requirements))
 
 
-def _reading(name: str) -> Column:
-    raw = F.col(_READINGS[name])
-    value = as_type(raw, OBSERVATION[name].dataType)
-    if name in _ZERO_WHEN_ABSENT:
-        value = F.when(raw.isNull(), 0.0).otherwise(value)
-    return value.alias(name)
+def _section_sql(name: str) -> str:
+    path = "$[0]" if name == "weather" else "$"
+    return as_object_sql(f"body.{name}", *_SECTIONS[name], path=path)
+
+
+def _reading_sql(name: str) -> str:
+    raw = _READINGS[name]
+    value = as_type_sql(raw, OBSERVATION[name].dataType)
+    return f"if({raw} IS NULL, 0D, {value})" if name in _ZERO_WHEN_ABSENT else value

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aerolag.storage.store import Store
 
@@ -41,10 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also return some aggregates that are taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    """Like ``materialize``, and also return some aggregates over all the rows."""
+    # An ``Observation`` would save this read, but in Spark 4.1 its first use makes the session
+    # unserialisable, after which freshly trained MLlib models cannot score.
+    stored = materialize(rows)
+    measured = stored.agg(*(value.alias(name) for name, value in measures.items())).first()
+    return stored, measured.asDict()
 
 
 @contextmanager

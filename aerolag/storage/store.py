@@ -16,10 +16,9 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolag.functions.text import column_named
+from aerolag.functions.text import quoted
 from aerolag.storage.files import OwnedPaths
 from aerolag.storage.layouts import AS_COMPUTED, Layout, Partition
 
@@ -80,7 +79,7 @@ class Table:
         if not paths:
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return rows.select(*map(column_named, schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -180,7 +179,8 @@ class Store:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the columns of ``schema``."""
-    return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def _write_of(folder: str) -> str:
