@@ -17,15 +17,22 @@ NULL_TOKENS = (
 
 _BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_PLAIN_LINE = rf"^{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD_AND_COMMA = rf'\G((?:"{_INSIDE_QUOTES}"|".*(?=,\z))?+[^,]*+),'
-_QUOTED_FIELD = rf'^"({_INSIDE_QUOTES})"?+(.*)'
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a line. Quotes may enclose a field, and a doubled quote inside means one."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"(?s){_FIELD_AND_COMMA}"), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
+    # Nearly all lines have no comma or quote inside a field, and are simply cut at their commas.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_PLAIN_LINE), F.split(F.replace(line, F.lit('"')), ","))
+        .otherwise(F.transform(raw, _unquote))
+    )
 
 
 def header_names(line: Column) -> Column:
@@ -42,6 +49,6 @@ def record_values(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, f"(?s){_QUOTED_FIELD}", group) for group in (1, 2))
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unquoted).otherwise(field)

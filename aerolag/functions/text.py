@@ -34,11 +34,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_number_sql(text: str) -> str:
-    """``parse_number`` as SQL, for projections that repeat it over many columns."""
-    return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"
-
-
 def parse_integer(text: Column) -> Column:
     """An integer literal that fits a bigint, anything else as null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON body that repeats a key keeps the last value instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM does not compile larger methods, which wide rows would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sketches per airport stay in a hash table instead of making each task sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

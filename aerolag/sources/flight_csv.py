@@ -4,17 +4,28 @@ Lines come as ``file_id``, ``line_no`` and ``line`` (bytes). Headers are joined
 a file of any size is parsed wherever its lines happen to be, without a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolag.functions.csv_fields import header_names, record_values
-from aerolag.functions.text import decode_utf8, parse_number_sql
+from aerolag.functions.text import decode_utf8, parse_number
 from aerolag.operators.lookup import lookup_table
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import FLIGHT_RECORD
 
-_NUMERIC = [column for column in FLIGHT_RECORD if isinstance(column.dataType, T.NumericType)]
+# Each numeric type holds the values from minus this limit up to but excluding the limit.
+_LIMITS = {
+    T.ByteType(): 2.0**7,
+    T.ShortType(): 2.0**15,
+    T.IntegerType(): 2.0**31,
+    T.FloatType(): 3.40282356e38,
+}
+_NUMERIC = [column for column in FLIGHT_RECORD if column.dataType in _LIMITS]
+_TEXT = [column for column in FLIGHT_RECORD if column.dataType not in _LIMITS]
+
+_TOO_MANY_FIELDS = "size(fields) > size(names)"
+_LOADABLE = f"NOT ({_TOO_MANY_FIELDS}) AND array_position(numbers, double('NaN')) = 0"
 
 
 def flight_records(lines: DataFrame) -> DataFrame:
@@ -22,9 +33,15 @@ def flight_records(lines: DataFrame) -> DataFrame:
 
     Columns are bound by header name. Unknown ones are ignored, and absent ones are null.
     """
-    loadable = _checked_records(lines).filter(F.isnull("fault"))
-    columns = (f"{_value_sql(column)} AS {column.name}" for column in FLIGHT_RECORD)
-    return loadable.selectExpr("file_id", "line_no", *columns)
+
+    def value(column: T.StructField) -> str:
+        if column in _TEXT:
+            return f"get(fields, get(text_positions, {_TEXT.index(column)}))"
+        number = f"get(numbers, {_NUMERIC.index(column)})"
+        return f"try_cast({number} AS {column.dataType.simpleString()})"
+
+    columns = (f"{value(column)} AS {column.name}" for column in FLIGHT_RECORD)
+    return _parsed_records(lines).filter(_LOADABLE).selectExpr("file_id", "line_no", *columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -33,58 +50,70 @@ def rejected_records(lines: DataFrame) -> DataFrame:
     The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
     whose value is not a finite number that fits its type.
     """
-    bad_column = F.get("names", "fault")
-    reason = F.when(bad_column.isNull(), "too_many_fields").otherwise("bad_number")
-    rejected = _checked_records(lines).filter(F.isnotnull("fault"))
-    return rejected.select(
-        "file_id", "line_no", reason.alias("reason"), bad_column.alias("bad_column"), "raw_line"
+    too_many = F.expr(_TOO_MANY_FIELDS)
+    bad_positions = F.zip_with(
+        "numbers", "number_positions", lambda number, position: F.when(F.isnan(number), position)
+    )
+    return (
+        _parsed_records(lines)
+        .filter(~F.expr(_LOADABLE))
+        .select(
+            "file_id",
+            "line_no",
+            F.when(too_many, "too_many_fields").otherwise("bad_number").alias("reason"),
+            F.when(~too_many, F.get("names", F.array_min(bad_positions))).alias("bad_column"),
+            "raw_line",
+        )
     )
 
 
-def _checked_records(lines: DataFrame) -> DataFrame:
-    """Every record with its header, its ``fields``, their ``numbers`` and any ``fault``.
-
-    The fault is the position of the first surplus field, or else of the first bad number.
-    """
+def _parsed_records(lines: DataFrame) -> DataFrame:
+    """Every record with its file's header, its ``fields`` and the ``numbers`` among them."""
     records = (
         lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
         .join(lookup_table(_headers(lines)), "file_id")
         .withColumn("raw_line", decode_utf8(F.col("line")))
     )
-    numbers = ", ".join(f"{parse_number_sql(_field_sql(c))} AS {c.name}" for c in _NUMERIC)
-    first_bad = F.expr(f"least({', '.join(map(_position_if_bad_sql, _NUMERIC))})")
-    fault = F.when(F.size("fields") > F.size("names"), F.size("names")).otherwise(first_bad)
-
     records = with_column_once(records, "fields", record_values(F.col("raw_line")))
-    records = with_column_once(records, "numbers", F.expr(f"struct({numbers})"))
-    return with_column_once(records, "fault", fault)
+    return with_column_once(records, "numbers", _numbers())
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column ``names`` and the ``positions`` of the declared ones, -1 if absent."""
-    positions = ", ".join(
-        f"int(array_position(names, '{name}')) - 1 AS {name}" for name in FLIGHT_RECORD.names
-    )
+    """Each file's column ``names``, and where the declared columns are; -1 if they are absent."""
+
+    def positions(columns: list[T.StructField]) -> str:
+        declared = ", ".join(f"'{column.name}'" for column in columns)
+        return f"transform(array({declared}), name -> int(array_position(names, name)) - 1)"
+
     return (
         lines.filter(F.col("line_no") == 1)
         .select("file_id", header_names(decode_utf8(F.col("line"))).alias("names"))
-        .withColumn("positions", F.expr(f"struct({positions})"))
+        .selectExpr(
+            "*",
+            f"{positions(_TEXT)} AS text_positions",
+            f"{positions(_NUMERIC)} AS number_positions",
+        )
     )
 
 
-def _field_sql(column: T.StructField) -> str:
-    return f"get(fields, positions.{column.name})"
+def _numbers() -> Column:
+    """The declared numeric fields as doubles, with NaN for each one that does not fit its type.
 
+    This is a loop over an array because twenty unrolled checks make the generated method too
+    large for the JVM to compile.
+    """
 
-def _value_sql(column: T.StructField) -> str:
-    if column in _NUMERIC:
-        return f"try_cast(numbers.{column.name} AS {column.dataType.simpleString()})"
-    return _field_sql(column)
+    def parse(position: Column) -> Column:
+        field = F.get("fields", position)
+        return F.when(field.isNotNull(), F.coalesce(parse_number(field), F.lit(float("nan"))))
 
+    def check(number: Column, rule: Column) -> Column:
+        out_of_range = (number < -rule["limit"]) | (number >= rule["limit"])
+        misfit = out_of_range | (rule["whole"] & (number != F.rint(number)))
+        return F.when(misfit, float("nan")).otherwise(number)
 
-def _position_if_bad_sql(column: T.StructField) -> str:
-    if isinstance(column.dataType, T.IntegralType):
-        fits = f"{_value_sql(column)} = numbers.{column.name}"
-    else:
-        fits = f"abs({_value_sql(column)}) < float('Infinity')"
-    return f"if({_field_sql(column)} IS NULL OR {fits}, NULL, positions.{column.name})"
+    rules = ", ".join(
+        f"struct({_LIMITS[kind]}D AS limit, {isinstance(kind, T.IntegralType)} AS whole)"
+        for kind in (column.dataType for column in _NUMERIC)
+    )
+    return F.zip_with(F.transform("number_positions", parse), F.expr(f"array({rules})"), check)

@@ -5,10 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolag.sources.schemas import TABLES
 from aerolag.storage.store import Store
 
+# The tables whose rows are still to be parsed, each with a column that spreads them evenly.
+_UNPARSED = {
+    "flight_csv_lines": "line_no",
+    "weather_responses": "response_id",
+    "state_responses": "response_id",
+}
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table that a job stored in ``data_dir``, or else the Parquet at ``NAME.parquet``."""
+
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan the table that a job stored in ``data_dir``, or else the Parquet at ``NAME.parquet``."""
     stored = Store(spark, data_dir).table(name)
     if stored.exists():
         return stored.read()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, ready to work on.
+
+    Parsing a row costs far more than moving it, and raw text compresses so well that a few files
+    can hold much work. Such a table is spread over all cores if its scan would not fill them.
+    """
+    rows = scan_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _UNPARSED and rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores, _UNPARSED[name])
+    return rows

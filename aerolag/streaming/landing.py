@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.sources.schemas import TABLES
-from aerolag.sources.tables import read_table
+from aerolag.sources.tables import scan_table
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 
@@ -30,11 +30,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
 
     A plain folder with enough files is streamed where it lies; any other table is copied first.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = scan_table(spark, data_dir, table)
     folder = f"{data_dir}/{table}.parquet"
     if len(rows.inputFiles()) < batches or Store(spark, data_dir).table(table).exists():
         folder = scratch_store(spark, "landing").path(table)
         rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_landing(spark, folder, table, files_per_batch=ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = ceil(len(rows.inputFiles()) / batches)
+    return read_landing(spark, folder, table, files_per_batch=files_per_batch)
