@@ -17,10 +17,9 @@ from aerolag.plans.models.publish import publish_tables
 from aerolag.plans.models.refresh import refresh_summary
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.session import build_session
-from aerolag.sources.flight_csv import flight_records
 from aerolag.sources.responses import read_responses
 from aerolag.sources.tables import read_table
-from aerolag.sources.text_files import read_lines
+from aerolag.sources.text_files import CsvFiles, read_lines
 from aerolag.storage.database import Database
 from aerolag.storage.store import Store
 from aerolag.streaming import aircraft, ingest, scoring, summary, traffic, weather
@@ -80,8 +79,8 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered flight files into the history and refresh the summary."""
-    records = flight_records(read_lines(spark, args.files))
-    _show(refresh_summary(Store(spark, args.store), records))
+    delivered = CsvFiles.of_lines(read_lines(spark, args.files))
+    _show(refresh_summary(Store(spark, args.store), delivered))
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> None:

@@ -17,8 +17,7 @@ NULL_TOKENS = (
 
 _BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
-_PLAIN_LINE = rf"^{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z"
+_PLAIN_LINE = r'^[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
@@ -43,9 +42,10 @@ def header_names(line: Column) -> Column:
     )
 
 
-def record_values(line: Column) -> Column:
-    """The fields of a record, with null in place of each null token."""
-    return F.transform(split_fields(line), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+def field_value_sql(field: str) -> str:
+    """A field, with null in place of a null token."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return f"if({field} IN ({tokens}), NULL, {field})"
 
 
 def _unquote(field: Column) -> Column:

@@ -16,6 +16,9 @@ WEEKEND_DAYS = (6, 7)
 MEDIUM_HAUL_MILES = 500
 LONG_HAUL_MILES = 1500
 
+# An HHMM clock from 0000 to 2400, whose leading zeros may be left out.
+_CLOCK = r"^(?:(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9]|2400)\z"
+
 
 def is_delayed(delay: Column, threshold: float = DELAY_THRESHOLD_MIN) -> Column:
     """1 for a delay of ``threshold`` minutes or more, else 0; an unknown delay is on time."""
@@ -27,24 +30,27 @@ def minutes_late(delay: Column) -> Column:
     return F.greatest(delay.cast("double"), F.lit(0.0))
 
 
-def clock_hour(clock: Column) -> Column:
-    """The hundreds of an HHMM clock read as a number, so ``2400`` is 24 and ``930.0`` is 9.
+def clock_hour(clock: str) -> Column:
+    """The hundreds of an HHMM column read as a number, so ``2400`` is 24 and ``930.0`` is 9.
 
     A missing clock gives 0, and text that is no number gives null.
     """
-    return F.when(clock.isNull(), 0).otherwise(F.floor(parse_number(clock) / 100).try_cast("int"))
+    hour = F.floor(parse_number(clock) / 100).try_cast("int")
+    return F.when(F.isnull(clock), 0).otherwise(hour)
 
 
 def clock_minutes(clock: Column) -> Column:
     """Minutes after midnight of a well-formed HHMM clock up to ``2400``, else null."""
-    hhmm = parse_digits(clock, at_most=4)
-    return F.when((hhmm % 100 < 60) & (hhmm <= 2400), F.floor(hhmm / 100) * 60 + hhmm % 100)
+    hhmm = clock.try_cast("int")
+    return F.when(clock.rlike(_CLOCK), F.floor(hhmm / 100) * 60 + hhmm % 100)
 
 
 def flight_date() -> Column:
     """The date in ``year``, ``month`` and ``day``; null if the calendar has no such day."""
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz("year", "month", "day", zero, zero, zero).cast("date")
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    exists = day.between(1, 28) | ((day > 28) & (day <= days_in_month))
+    return F.when(month.between(1, 12), F.when(exists, F.make_date(year, month, day)))
 
 
 def time_of_day(hour: Column) -> Column:

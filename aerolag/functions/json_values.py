@@ -1,52 +1,93 @@
 """Strictly typed access to JSON, through Spark's variant type.
 
-A variant keeps what a fixed schema loses: whether a key was absent or null, and whether a value
-was written as text or as a number. One wrong value also leaves its neighbours intact.
+A variant keeps what ``from_json`` with a fixed schema loses: whether a key was absent or null,
+whether a value was written as text or as a number, and whether the document was cut off.
 """
 
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _END_MARK = "aerolag: end of document"
 # What ``schema_of_variant`` calls the JSON values that suit each column type.
 _JSON_KINDS = {
-    T.StringType(): "STRING",
-    T.BooleanType(): "BOOLEAN",
-    T.IntegerType(): "BIGINT",
-    T.LongType(): "BIGINT",
+    T.StringType(): ("STRING",),
+    T.BooleanType(): ("BOOLEAN",),
+    T.IntegerType(): ("BIGINT",),
+    T.LongType(): ("BIGINT",),
+    T.DoubleType(): ("DECIMAL", "BIGINT", "DOUBLE"),
 }
 
 
-def parse_object_sql(text: str, *keys: str) -> str:
-    """Parse a document like ``as_object_sql``; null unless all the text is one JSON object."""
-    # Spark stops reading after the first value. As the first element of an array, a document
-    # with anything after it either breaks the array or displaces the end mark.
-    pair = f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))"""
-    complete = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
-    document = as_object_sql("pair", *keys, path="$[0]")
-    return f"transform(array({pair}), pair -> if({complete}, {document}, NULL))[0]"
+@dataclass(frozen=True)
+class JsonValue:
+    """The value at ``path`` inside the SQL expression ``variant``. Index it to go deeper."""
 
+    variant: str
+    path: str = "$"
 
-def as_object_sql(value: str, *keys: str, path: str = "$") -> str:
-    """A JSON object as a struct with one variant per key, anything else as null.
+    def __getitem__(self, step: str | int) -> Self:
+        spelled = f"[{step}]" if isinstance(step, int) else f".{step}"
+        return replace(self, path=self.path + spelled)
 
-    An absent key gives a null field, whereas a key set to ``null`` gives a variant.
-    """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return f"try_variant_get({value}, '{path}', 'struct<{fields}>')"
+    def is_absent(self) -> Column:
+        """Whether there is no such value; one that is written as ``null`` is present."""
+        return F.expr(f"{self._get_sql('variant')} IS NULL")
+
+    def is_object(self) -> Column:
+        """Whether the value is an object, with or without keys."""
+        return F.expr(f"{self._get_sql('struct<>')} IS NOT NULL")
+
+    def inner_arrays(self) -> Column:
+        """An array's elements, each as an array of variants or as null if it is no array."""
+        return F.expr(self._get_sql("array<array<variant>>"))
+
+    def typed(self, data_type: T.DataType) -> Column:
+        """The value as ``data_type``, or null if it was written as another type.
+
+        Integers suit doubles too. An array must suit as a whole, though it may hold nulls.
+        """
+        return F.expr(self._typed_sql(data_type))
 
+    def _typed_sql(self, data_type: T.DataType) -> str:
+        if self.path != "$":
+            # Spark then follows the path once for both the check and the cast.
+            return JsonValue(self._get_sql("variant"))._typed_sql(data_type)
+        if isinstance(data_type, T.ArrayType):
+            items = self._get_sql("array<variant>")
+            item = JsonValue("item")._typed_sql(data_type.elementType)
+            suits = f"forall({items}, item -> is_variant_null(item) OR {item} IS NOT NULL)"
+        else:
+            kinds = ", ".join(f"'{kind}'" for kind in _JSON_KINDS[data_type])
+            suits = f"substring_index(schema_of_variant({self.variant}), '(', 1) IN ({kinds})"
+        return f"if({suits}, {self._get_sql(data_type.simpleString())}, NULL)"
 
-def as_type_sql(value: str, data_type: T.DataType) -> str:
-    """A JSON value as ``data_type``, or null if it was written as another type.
+    def _get_sql(self, type_name: str) -> str:
+        return f"try_variant_get({self.variant}, '{self.path}', '{type_name}')"
 
-    Integers suit doubles too. An array must suit as a whole, though it may hold nulls.
+
+@dataclass(frozen=True)
+class JsonDocument:
+    """A column that holds whole JSON texts as parsed by ``parse``.
+
+    Spark stops reading a text after its first value. Parsed as the first element of an array, a
+    text with anything after that value either breaks the array or displaces the end mark.
     """
-    kind = f"schema_of_variant({value})"
-    if isinstance(data_type, T.ArrayType):
-        items = f"try_variant_get({value}, '$', 'array<variant>')"
-        typed_item = as_type_sql("item", data_type.elementType)
-        suits = f"forall({items}, item -> is_variant_null(item) OR {typed_item} IS NOT NULL)"
-    elif data_type == T.DoubleType():
-        suits = f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
-    else:
-        suits = f"{kind} = '{_JSON_KINDS[data_type]}'"
-    return f"if({suits}, try_variant_get({value}, '$', '{data_type.simpleString()}'), NULL)"
+
+    column: str
+
+    @staticmethod
+    def parse(text: Column) -> Column:
+        """Parse a text for such a column."""
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+
+    def __getitem__(self, key: str) -> JsonValue:
+        return JsonValue(self.column)[0][key]
+
+    def is_object(self) -> Column:
+        """Whether all the text was one well-formed object."""
+        complete = F.try_variant_get(self.column, "$[1]", "string").eqNullSafe(_END_MARK)
+        return complete & JsonValue(self.column)[0].is_object()

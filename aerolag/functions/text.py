@@ -9,8 +9,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A bare cast would also accept "7d", "0x1p3" and "Infinity".
-_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# Letters that no number has, though a cast accepts "7d", "7f", "NaN", "Infinity" and "0x1p3".
+# Looking for them costs a fraction of matching a pattern.
+_NOT_IN_NUMBERS = "dfnx"
 _INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
 
 
@@ -29,9 +30,15 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def parse_number(text: Column) -> Column:
+def parse_number_sql(text: str) -> str:
     """A decimal or scientific literal as a double, anything else as null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    has_letter = " OR ".join(f"contains(lower({text}), '{letter}')" for letter in _NOT_IN_NUMBERS)
+    return f"if({has_letter}, NULL, try_cast({text} AS double))"
+
+
+def parse_number(column: str) -> Column:
+    """``parse_number_sql`` for the column of that name."""
+    return F.expr(parse_number_sql(quoted(column)))
 
 
 def parse_integer(text: Column) -> Column:

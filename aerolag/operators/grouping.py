@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import all_known
@@ -38,12 +38,11 @@ def aggregate_each(rows: DataFrame, groupings: Groupings, *measures: Column) ->
     return named.filter(F.col(GROUP_NAME).isNotNull())
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *measures: Column
-) -> DataFrame:
-    """Each key's row that sorts last by ``order``, with any ``measures`` over all its rows."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(*keys).agg(last, *measures)
-    restored = [name if name in keys else f"_last.{name}" for name in rows.columns]
-    return grouped.select(*restored, *grouped.columns[len(keys) + 1 :])
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's row that sorts last by ``order``.
+
+    Spark applies the limit in every task before it shuffles, so a task sends one row per key.
+    """
+    from_last = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_place", F.row_number().over(from_last))
+    return ranked.filter(F.col("_place") == 1).drop("_place")

@@ -1,14 +1,20 @@
-"""Projections of costly expressions."""
+"""Keeping costly expressions from being evaluated more than once per row.
+
+Spark pushes a filter below a projection by repeating the projected expression at every place where
+the filter names it, which would parse one document many times. It cannot push a filter below the
+generator that produces a column, so these functions pass values through a one-element ``explode``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however often later steps use it.
+    """Add a column that is evaluated once per row, however often later steps use it."""
+    # The value gets a projection of its own, which is compiled where a generator may not be.
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
 
-    Spark pushes a filter below a projection by repeating the projected expression at every place
-    where the filter names it, which would parse one document many times. It cannot push a filter
-    below the generator that produces the column.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns after they have been computed, instead of computing them again."""
+    return rows.withColumn("_keep", F.explode(F.array(condition))).filter("_keep").drop("_keep")

@@ -146,7 +146,7 @@ class MovingSum:
 def with_moving_sums(
     rows: DataFrame, *, key: str, time: str, sums: Mapping[str, MovingSum], period: timedelta
 ) -> DataFrame:
-    """Add moving sums over each key's rows, whose times are whole seconds; 0 over no rows.
+    """Add moving sums of counts over each key's rows, timed in whole seconds; 0 over no rows.
 
     Rows near the edge of a period are also lent to the neighbouring period that needs them.
     """
@@ -158,9 +158,13 @@ def with_moving_sums(
     )
     in_period = Window.partitionBy(key, "_period").orderBy("_second")
 
+    def up_to(column: str, offset: timedelta) -> Column:
+        frame = in_period.rangeBetween(Window.unboundedPreceding, offset // SECOND)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    # Spark adds up a sliding frame anew for every row, but only extends a growing one.
     def total(moving: MovingSum) -> Column:
-        frame = in_period.rangeBetween(moving.start // SECOND, moving.end // SECOND)
-        return F.coalesce(F.sum(moving.column).over(frame), F.lit(0))
+        return up_to(moving.column, moving.end) - up_to(moving.column, moving.start - SECOND)
 
     return (
         rows.select("*", F.unix_seconds(time).alias("_second"))

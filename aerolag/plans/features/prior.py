@@ -13,9 +13,9 @@ from aerolag.plans.models.features import (
     flight_features,
     group_statistics,
 )
-from aerolag.plans.models.staging import stage_flights, stg_flights
-from aerolag.sources.flight_csv import flight_records
-from aerolag.sources.tables import read_table
+from aerolag.plans.models.staging import stage_delivery, stg_flights
+from aerolag.sources.flight_csv import read_deliveries
+from aerolag.sources.text_files import CsvFiles
 
 _PRIOR_GROUPS = {group: GROUPS[group] for group in ("airline", "origin", "route")}
 _PRIOR_FEATURES = tuple(
@@ -53,9 +53,9 @@ def with_prior_rates(staged: DataFrame) -> DataFrame:
     return flights.select(*staged.columns, *_PRIOR_FEATURES)
 
 
-def features_for_delivery(records: DataFrame, statistics: DataFrame) -> DataFrame:
+def features_for_delivery(delivered: CsvFiles, statistics: DataFrame) -> DataFrame:
     """Stage delivered records and attach ``statistics`` that they have no part in."""
-    features = flight_features(stage_flights(records, "file_id", "line_no"), statistics)
+    features = flight_features(stage_delivery(delivered), statistics)
     return features.select(
         "file_id", "line_no", "is_delayed", *STATISTIC_FEATURES, *BUCKET_FEATURES
     )
@@ -86,15 +86,15 @@ def rate_separation(staged: DataFrame) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay rates from earlier days only, which reveal neither a flight's outcome nor later ones."""
+    """Delay rates from earlier days only, which reveal no outcome of that day or later."""
     prior = with_prior_rates(stg_flights(spark, data_dir))
     return prior.select("record_id", "is_delayed", *_PRIOR_FEATURES)
 
 
 def new_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare newly delivered flights for scoring, with statistics of the stored history only."""
-    records = flight_records(read_table(spark, data_dir, "flight_csv_lines"))
-    return features_for_delivery(records, group_statistics(stg_flights(spark, data_dir)))
+    statistics = group_statistics(stg_flights(spark, data_dir))
+    return features_for_delivery(read_deliveries(spark, data_dir), statistics)
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.flights import clock_minutes, flight_date
 from aerolag.functions.instants import add_minutes, utc_midnight
+from aerolag.operators.projection import with_column_once
 from aerolag.plans.models.staging import stage_flights
 from aerolag.sources.tables import read_table
 
@@ -20,9 +21,8 @@ def with_scheduled_utc(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
     after_midnight = clock_minutes(F.col("scheduled_departure")) - F.col("_offset_min")
     scheduled = add_minutes(utc_midnight(flight_date()), after_midnight)
-    return flights.join(offsets, "origin_airport", "left").select(
-        *flights.columns, scheduled.alias("scheduled_utc")
-    )
+    placed = flights.join(offsets, "origin_airport", "left")
+    return with_column_once(placed, "scheduled_utc", scheduled).drop("_offset_min")
 
 
 def timed_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:

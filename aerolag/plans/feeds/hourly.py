@@ -1,7 +1,7 @@
 """The hourly run over both feeds."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,38 +11,40 @@ from aerolag.plans.feeds.weather import WEATHER_TABLE, weather_table
 from aerolag.sources.state_feed import positions
 from aerolag.sources.tables import read_table
 from aerolag.sources.weather_feed import observations
-from aerolag.storage.scratch import cached, materialize_measuring, scratch_store
+from aerolag.storage.scratch import cached, scratch_store
 from aerolag.storage.store import Store, Table
 
 _LAST_RESPONSE = "response_id"
+_OF_RESPONSE = ("response_id", "started_at")
 
 
 def run_feeds(
     weather_responses: DataFrame, state_responses: DataFrame, monitored: DataFrame, store: Store
 ) -> DataFrame:
-    """Ingest the weather and then the live flights; return one summary row per polling run.
+    """Ingest the weather and then the live flights; return one row per polling run so far.
 
     A feed that brought nothing counts 0 and does not stop the other. Response ids rise in landing
-    order, and each table records the greatest one that it took in along with the rows. A retry
-    therefore stores nothing twice, even if more responses have landed in the meantime.
+    order, and each table records the greatest one that it took in along with the rows. A run
+    therefore parses only the responses that are new, and a retry stores nothing twice.
     """
     weather, live = weather_table(store), live_table(store)
-    of_response = ("response_id", "started_at")
     weather_counts = _ingest(
-        observations(weather_responses, monitored, *of_response), weather, weather.append
+        weather_responses,
+        parse=lambda new: observations(new, monitored, *_OF_RESPONSE),
+        table=weather,
+        append=weather.append,
+        log=store.table(f"{WEATHER_TABLE}_runs"),
     )
     flight_counts = _ingest(
-        positions(state_responses, *of_response), live, partial(append_positions, live=live)
-    )
-
-    tallies = (
-        weather_responses.select("started_at"),
-        state_responses.select("started_at"),
-        weather_counts.select("started_at", F.col("count").alias("observations")),
-        flight_counts.select("started_at", F.col("count").alias("positions")),
+        state_responses,
+        parse=lambda new: positions(new, *_OF_RESPONSE),
+        table=live,
+        append=partial(append_positions, live=live),
+        log=store.table(f"{LIVE_TABLE}_runs"),
     )
     return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tallies)
+        weather_counts.withColumnRenamed("rows", "observations")
+        .unionByName(flight_counts.withColumnRenamed("rows", "positions"), allowMissingColumns=True)
         .groupBy("started_at")
         .agg(F.sum("observations").alias("observations"), F.sum("positions").alias("positions"))
         .select(
@@ -55,20 +57,32 @@ def run_feeds(
     )
 
 
-def _ingest(parsed: DataFrame, table: Table, append: Callable[..., None]) -> DataFrame:
-    """Append the rows of responses that are new to the table; count all rows per polling run."""
-    with cached(parsed):
-        counts, measured = materialize_measuring(
-            parsed.groupBy("started_at").agg(
-                F.count("*").alias("count"), F.max("response_id").alias("last_id")
-            ),
-            last_id=F.max("last_id"),
-        )
-        taken_in = table.mark(_LAST_RESPONSE)
-        new = parsed if taken_in is None else parsed.filter(F.col("response_id") > taken_in)
-        marks = {} if measured["last_id"] is None else {_LAST_RESPONSE: measured["last_id"]}
-        append(new.drop("response_id", "started_at"), marks=marks)
-    return counts
+def _ingest(
+    responses: DataFrame,
+    *,
+    parse: Callable[[DataFrame], DataFrame],
+    table: Table,
+    append: Callable[..., None],
+    log: Table,
+) -> DataFrame:
+    """Store the rows of new responses, then log how many ``rows`` each run gave; return the log.
+
+    The log is written last, so it never claims a response that the table has yet to take in.
+    """
+    new = _not_taken_in(responses, log)
+    (last_id,) = new.agg(F.max("response_id")).first()
+    marks = {} if last_id is None else {_LAST_RESPONSE: last_id}
+    with cached(parse(new)) as parsed:
+        append(_not_taken_in(parsed, table).drop(*_OF_RESPONSE), marks=marks)
+        calls = new.select("started_at", F.lit(0).alias("rows"))
+        tallies = calls.unionByName(parsed.select("started_at", F.lit(1).alias("rows")))
+        log.append(tallies.groupBy("started_at").agg(F.sum("rows").alias("rows")), marks=marks)
+    return log.read()
+
+
+def _not_taken_in(rows: DataFrame, table: Table) -> DataFrame:
+    last_id = table.mark(_LAST_RESPONSE)
+    return rows if last_id is None else rows.filter(F.col("response_id") > last_id)
 
 
 def preview_feeds(weather: DataFrame, live: DataFrame, rows: int = 10) -> DataFrame:

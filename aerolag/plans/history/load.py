@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from aerolag.functions.flights import is_delayed
 from aerolag.functions.text import quoted
 from aerolag.sources.dimension_csv import SOURCE_LINE, dimension_records
-from aerolag.sources.flight_csv import flight_records
+from aerolag.sources.flight_csv import flight_records, read_deliveries
 from aerolag.sources.tables import read_table
-from aerolag.sources.text_files import read_lines
+from aerolag.sources.text_files import CsvFiles, read_lines
 from aerolag.storage.layouts import Layout
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store, Table, no_rows
@@ -55,8 +55,8 @@ def load_flight_files(csv_dir: str, store: Store) -> None:
     """Load every file and folder named ``flights*``, unless the store has its flights already."""
 
     def flights() -> DataFrame:
-        records = flight_records(read_lines(store.spark, f"{csv_dir}/{FLIGHTS_TABLE}*"))
-        return with_delay_label(records.drop("file_id", "line_no"))
+        files = CsvFiles.scan(store.spark, f"{csv_dir}/{FLIGHTS_TABLE}*")
+        return with_delay_label(flight_records(files))
 
     _load_once(flights_table(store), flights)
 
@@ -66,7 +66,7 @@ def load_code_list_files(csv_dir: str, store: Store, names: Sequence[str] = CODE
 
     def code_list(name: str) -> DataFrame:
         lines = read_lines(store.spark, f"{csv_dir}/{name}.csv")
-        return dimension_records(lines).drop(SOURCE_LINE)
+        return dimension_records(CsvFiles.of_lines(lines)).drop(SOURCE_LINE)
 
     for name in names:
         _load_once(store.table(name), partial(code_list, name))
@@ -84,8 +84,9 @@ def load_code_lists(lines: DataFrame, store: Store) -> dict[str, DataFrame]:
     tables = {}
     for (file_name,) in lines.filter(F.col("line_no") == 1).select("file_name").collect():
         name = file_name.removesuffix(".csv")
-        records = dimension_records(lines.filter(F.col("file_name") == file_name))
-        tables[name] = store.save(name, records)
+        own_lines = lines.filter(F.col("file_name") == file_name)
+        file = CsvFiles.of_lines(own_lines.withColumnRenamed("file_name", "file_id"))
+        tables[name] = store.save(name, dimension_records(file))
     return tables
 
 
@@ -110,8 +111,8 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 def flights_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered flight files into a typed, labelled table and return it as stored."""
-    records = flight_records(read_table(spark, data_dir, "flight_csv_lines"))
-    return store_flights(records.drop("file_id", "line_no"), scratch_store(spark, "load"))
+    records = flight_records(read_deliveries(spark, data_dir))
+    return store_flights(records, scratch_store(spark, "load"))
 
 
 def dimension_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from secrets import randbits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.conditions import all_known
 from aerolag.operators.grouping import last_per_key
 from aerolag.operators.lookup import lookup_table
 from aerolag.plans.history.load import flights_table, store_flights, with_delay_label
-from aerolag.sources.flight_csv import flight_records
+from aerolag.sources.flight_csv import flight_records, read_deliveries
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
+from aerolag.sources.text_files import CsvFiles
 from aerolag.storage.layouts import Partition
 from aerolag.storage.scratch import materialize_measuring, scratch_store
 from aerolag.storage.store import Table
@@ -27,16 +27,22 @@ def _with_identity(flights: DataFrame) -> DataFrame:
 
 
 def latest_reports(flights: DataFrame) -> DataFrame:
-    """The last loaded report of each flight, with the ``report_count`` that it stands for."""
-    # Reports without an identity get a key of their own instead of piling up under null.
-    alone = F.when(~all_known(_IDENTITY), F.col("record_id"))
-    latest = last_per_key(
-        _with_identity(flights).withColumn("_alone", alone),
-        [*_IDENTITY, "_alone"],
-        ["record_id"],
-        F.count("*").alias("report_count"),
+    """The last loaded report of each flight, with the ``report_count`` that it stands for.
+
+    The few flights that were reported again are found from the identity columns alone.
+    """
+    identified = _with_identity(flights)
+    repeated = (
+        identified.dropna(subset=_IDENTITY)
+        .groupBy(*_IDENTITY)
+        .agg(F.max("record_id").alias("last_id"), F.count("*").alias("reports"))
+        .filter(F.col("reports") > 1)
+    )
+    return (
+        identified.join(lookup_table(repeated), _IDENTITY, "left")
+        .filter(F.isnull("last_id") | (F.col("record_id") == F.col("last_id")))
+        .select(*flights.columns, F.coalesce("reports", F.lit(1)).alias("report_count"))
     )
-    return latest.select(*flights.columns, "report_count")
 
 
 def history_state(history: Table) -> str:
@@ -83,26 +89,27 @@ class Merge:
         return self.history.read().select(*FLIGHT_RECORD.names, action.alias("merge_action"))
 
 
-def plan_merge(history: Table, records: DataFrame) -> Merge:
-    """Work out how delivered records change the stored history.
+def plan_merge(history: Table, delivered: CsvFiles) -> Merge:
+    """Work out how delivered files change the stored history.
 
     The last delivered record of a flight, by file and line, replaces all its stored reports or is
     added. Records without a complete identity are ignored.
     """
-    identified = _with_identity(records).dropna(subset=_IDENTITY)
+    place = ("file_id", "line_no")
+    identified = _with_identity(flight_records(delivered, *place)).dropna(subset=_IDENTITY)
     incoming, measured = materialize_measuring(
-        last_per_key(identified, _IDENTITY, ["file_id", "line_no"]).drop("file_id", "line_no"),
+        last_per_key(identified, _IDENTITY, place).drop(*place),
         months=F.collect_set(F.struct("year", "month")),
     )
     months = {(str(year), str(month)) for year, month in measured["months"]}
     stored = _with_identity(history.read(months))
-    delivered = lookup_table(incoming.select(*_IDENTITY))
+    identities = lookup_table(incoming.select(*_IDENTITY))
     return Merge(
         history,
         months,
         incoming,
-        replaced=stored.join(delivered, _IDENTITY, "left_semi"),
-        untouched=stored.join(delivered, _IDENTITY, "left_anti"),
+        replaced=stored.join(identities, _IDENTITY, "left_semi"),
+        untouched=stored.join(identities, _IDENTITY, "left_anti"),
         merge_id=randbits(63),
     )
 
@@ -117,5 +124,4 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered flight files into a stored copy of the history, and return it."""
     store = scratch_store(spark, "upsert")
     store_flights(read_table(spark, data_dir, "flights"), store)
-    records = flight_records(read_table(spark, data_dir, "flight_csv_lines"))
-    return plan_merge(flights_table(store), records).commit()
+    return plan_merge(flights_table(store), read_deliveries(spark, data_dir)).commit()

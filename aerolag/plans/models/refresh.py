@@ -13,9 +13,10 @@ from aerolag.plans.models.summary import (
     summary_totals,
     worst_first,
 )
-from aerolag.sources.flight_csv import flight_records
+from aerolag.sources.flight_csv import read_deliveries
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
+from aerolag.sources.text_files import CsvFiles
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 
@@ -30,8 +31,8 @@ def summarize_history(store: Store) -> DataFrame:
     return _save_summary(store)
 
 
-def refresh_summary(store: Store, records: DataFrame) -> DataFrame:
-    """Merge delivered records into the history, and adjust the summary by what changed.
+def refresh_summary(store: Store, delivered: CsvFiles) -> DataFrame:
+    """Merge delivered files into the history, and adjust the summary by what changed.
 
     The totals are stored for the history both before and after the merge, and only then is the
     merge committed. Wherever a run stops, the next one finds totals for the history it sees. The
@@ -42,7 +43,7 @@ def refresh_summary(store: Store, records: DataFrame) -> DataFrame:
         summarize_history(store)
     before = _current_totals(store)
 
-    merge = plan_merge(history, records)
+    merge = plan_merge(history, delivered)
     added = merge.incoming.select(*FLIGHT_RECORD.names, F.lit(1).alias("sign"))
     removed = merge.replaced.select(*FLIGHT_RECORD.names, F.lit(-1).alias("sign"))
     change = summary_totals(stage_flights(added.union(removed), "sign"), F.col("sign"))
@@ -71,4 +72,4 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "refresh")
     store_flights(read_table(spark, data_dir, "flights"), store)
     summarize_history(store)
-    return refresh_summary(store, flight_records(read_table(spark, data_dir, "flight_csv_lines")))
+    return refresh_summary(store, read_deliveries(spark, data_dir))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import all_of
 from aerolag.functions.flights import DELAY_THRESHOLD_MIN, clock_hour, is_delayed, minutes_late
+from aerolag.sources.flight_csv import flight_records
 from aerolag.sources.tables import read_table
+from aerolag.sources.text_files import CsvFiles
 
 STAGING_VIEW = "stg_flights"
 ROUTE = ("origin_airport", "destination_airport")
@@ -41,7 +43,7 @@ def stage_flights(
     operated = flights.filter((F.col("cancelled") == 0) & all_of(date_requirements().values()))
     labelled = operated.withColumns(
         {
-            "scheduled_hour": clock_hour(F.col("scheduled_departure")),
+            "scheduled_hour": clock_hour("scheduled_departure"),
             "is_delayed": is_delayed(delay, threshold),
             "delay_minutes": minutes_late(delay),
         }
@@ -64,6 +66,12 @@ def stage_flights(
     )
 
 
+def stage_delivery(delivered: CsvFiles) -> DataFrame:
+    """Stage the records of delivered files, each known by its ``file_id`` and ``line_no``."""
+    place = ("file_id", "line_no")
+    return stage_flights(flight_records(delivered, *place), *place)
+
+
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operated flights, cleaned and labelled."""
     return stage_flights(read_table(spark, data_dir, "flights"))

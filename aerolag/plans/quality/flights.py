@@ -7,7 +7,7 @@ from aerolag.functions.conditions import all_known, first_failure
 from aerolag.functions.flights import clock_minutes, flight_date, is_delayed
 from aerolag.operators.grouping import GROUP_NAME, aggregate_each
 from aerolag.plans.models.staging import ROUTE, date_requirements
-from aerolag.sources.flight_csv import rejected_records
+from aerolag.sources.flight_csv import read_deliveries, rejected_records
 from aerolag.sources.tables import read_table
 from aerolag.storage.scratch import scratch_store
 
@@ -89,7 +89,7 @@ def unlisted_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
 
 def flights_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered records that cannot be loaded, with their place and the reason."""
-    rejected = rejected_records(read_table(spark, data_dir, "flight_csv_lines"))
+    rejected = rejected_records(read_deliveries(spark, data_dir))
     return scratch_store(spark, "quarantine").save(CSV_QUARANTINE, rejected)
 
 

@@ -1,22 +1,27 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark settings that the jobs work best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# These change how a job runs or stores its rows, and never which rows it gives.
+EXECUTION_SETTINGS = {
     # Split the hot keys of a shuffled join even where that costs a later exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default timestamp encoding has no Parquet statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON body that repeats a key keeps the last value instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM does not compile larger methods, which wide rows would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches per airport stay in a hash table instead of making each task sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+SESSION_SETTINGS = {
+    **EXECUTION_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A JSON body that repeats a key keeps the last value instead of counting as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,8 +33,21 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended ``SETTINGS``, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    """Start a session with the ``SESSION_SETTINGS``, overridden by ``settings``."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Run a block with those ``EXECUTION_SETTINGS`` that the session's owner has left unset."""
+    unset = [key for key in EXECUTION_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, EXECUTION_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,12 +1,13 @@
-"""Typed tables from the lines of code-list CSV files that have no declared schema."""
+"""Typed tables from code-list CSV files that have no declared schema."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import holds
-from aerolag.functions.csv_fields import header_names, record_values
-from aerolag.functions.text import decode_utf8, parse_integer, parse_number
+from aerolag.functions.csv_fields import field_value_sql, split_fields
+from aerolag.functions.text import parse_integer, parse_number
 from aerolag.operators.projection import with_column_once
+from aerolag.sources.text_files import CsvFiles
 
 # The column that tells which line of its file a record came from.
 SOURCE_LINE = "_line_no"
@@ -16,21 +17,22 @@ _TYPES = ("bigint", "double", "string")
 _TYPE_WITHOUT_VALUES = "double"
 
 
-def dimension_records(lines: DataFrame) -> DataFrame:
-    """The records of one file, given as ``line_no`` and ``line``, under its normalised header.
+def dimension_records(file: CsvFiles) -> DataFrame:
+    """The numbered records of one file under its normalised header.
 
     Each column gets the narrowest type that holds all its values, so a null token never turns
     numbers into text. Records with more fields than the header are left out.
     """
-    text = decode_utf8(F.col("line"))
-    header = lines.filter(F.col("line_no") == 1).select(header_names(text)).first()
+    header = file.headers.first()
     if header is None:
         raise ValueError("the file has no header line")
-    names = _distinct_names(header[0])
+    names = _distinct_names(header["names"])
 
-    records = lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
-    records = with_column_once(records, "fields", record_values(text))
-    records = records.filter(F.size("fields") <= len(names))
+    records = (
+        with_column_once(file.records, "fields", split_fields(F.col("raw_line")))
+        .filter(F.size("fields") <= len(names))
+        .withColumn("fields", F.expr(f"transform(fields, field -> {field_value_sql('field')})"))
+    )
     types = _infer_types(records)
     columns = [
         F.get("fields", position).try_cast(types.get(position, _TYPE_WITHOUT_VALUES)).alias(name)
@@ -45,14 +47,14 @@ def _infer_types(records: DataFrame) -> dict[int, str]:
         records.select(F.posexplode("fields").alias("position", "value"))
         .dropna()
         .groupBy("position")
-        .agg(F.max(_narrowest_type(F.col("value"))))
+        .agg(F.max(_narrowest_type("value")))
     )
     return {position: _TYPES[index] for position, index in widest.collect()}
 
 
-def _narrowest_type(value: Column) -> Column:
+def _narrowest_type(value: str) -> Column:
     return (
-        F.when(parse_integer(value).isNotNull(), _TYPES.index("bigint"))
+        F.when(parse_integer(F.col(value)).isNotNull(), _TYPES.index("bigint"))
         .when(holds(F.abs(parse_number(value)) < float("inf")), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )

@@ -1,119 +1,88 @@
-"""Typed flight records from the lines of CSV files that each have their own header.
+"""Typed flight records from CSV files that each have their own header.
 
-Lines come as ``file_id``, ``line_no`` and ``line`` (bytes). Headers are joined to the records, so
-a file of any size is parsed wherever its lines happen to be, without a shuffle.
+Headers are joined to the records, so a file of any size is parsed wherever its lines happen to be,
+without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolag.functions.csv_fields import header_names, record_values
-from aerolag.functions.text import decode_utf8, parse_number
+from aerolag.functions.csv_fields import field_value_sql, split_fields
+from aerolag.functions.text import parse_number_sql
 from aerolag.operators.lookup import lookup_table
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import FLIGHT_RECORD
+from aerolag.sources.tables import read_table
+from aerolag.sources.text_files import CsvFiles
 
-# Each numeric type holds the values from minus this limit up to but excluding the limit.
-_LIMITS = {
-    T.ByteType(): 2.0**7,
-    T.ShortType(): 2.0**15,
-    T.IntegerType(): 2.0**31,
-    T.FloatType(): 3.40282356e38,
-}
-_NUMERIC = [column for column in FLIGHT_RECORD if column.dataType in _LIMITS]
-_TEXT = [column for column in FLIGHT_RECORD if column.dataType not in _LIMITS]
+_NUMERIC = [column for column in FLIGHT_RECORD if isinstance(column.dataType, T.NumericType)]
 
 _TOO_MANY_FIELDS = "size(fields) > size(names)"
-_LOADABLE = f"NOT ({_TOO_MANY_FIELDS}) AND array_position(numbers, double('NaN')) = 0"
+_LOADABLE = f"NOT {_TOO_MANY_FIELDS} AND record.first_misfit IS NULL"
 
 
-def flight_records(lines: DataFrame) -> DataFrame:
-    """The records that can be loaded: ``file_id``, ``line_no`` and the declared columns.
+def read_deliveries(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """The flight files in a data folder that are not loaded yet."""
+    return CsvFiles.of_lines(read_table(spark, data_dir, "flight_csv_lines"))
 
-    Columns are bound by header name. Unknown ones are ignored, and absent ones are null.
-    """
 
-    def value(column: T.StructField) -> str:
-        if column in _TEXT:
-            return f"get(fields, get(text_positions, {_TEXT.index(column)}))"
-        number = f"get(numbers, {_NUMERIC.index(column)})"
-        return f"try_cast({number} AS {column.dataType.simpleString()})"
+def flight_records(files: CsvFiles, *carried: str) -> DataFrame:
+    """The records that can be loaded, with the declared columns bound by header name.
 
-    columns = (f"{value(column)} AS {column.name}" for column in FLIGHT_RECORD)
-    return _parsed_records(lines).filter(_LOADABLE).selectExpr("file_id", "line_no", *columns)
+    Unknown columns are ignored, and absent ones are null. ``carried`` may name ``file_id`` and
+    ``line_no`` to keep each record's place.
+    """
+    columns = (f"record.{name}" for name in FLIGHT_RECORD.names)
+    return _parsed_records(files).filter(_LOADABLE).selectExpr(*carried, *columns)
 
 
-def rejected_records(lines: DataFrame) -> DataFrame:
+def rejected_records(files: CsvFiles) -> DataFrame:
     """The records that cannot be loaded, with their place, the reason and their text.
 
     The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
     whose value is not a finite number that fits its type.
     """
     too_many = F.expr(_TOO_MANY_FIELDS)
-    bad_positions = F.zip_with(
-        "numbers", "number_positions", lambda number, position: F.when(F.isnan(number), position)
-    )
     return (
-        _parsed_records(lines)
+        _parsed_records(files)
         .filter(~F.expr(_LOADABLE))
         .select(
-            "file_id",
-            "line_no",
+            *files.records.drop("raw_line").columns,
             F.when(too_many, "too_many_fields").otherwise("bad_number").alias("reason"),
-            F.when(~too_many, F.get("names", F.array_min(bad_positions))).alias("bad_column"),
+            F.when(~too_many, F.get("names", F.col("record.first_misfit"))).alias("bad_column"),
             "raw_line",
         )
     )
 
 
-def _parsed_records(lines: DataFrame) -> DataFrame:
-    """Every record with its file's header, its ``fields`` and the ``numbers`` among them."""
-    records = (
-        lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
-        .join(lookup_table(_headers(lines)), "file_id")
-        .withColumn("raw_line", decode_utf8(F.col("line")))
-    )
-    records = with_column_once(records, "fields", record_values(F.col("raw_line")))
-    return with_column_once(records, "numbers", _numbers())
-
+def _parsed_records(files: CsvFiles) -> DataFrame:
+    """Every line with its file's ``names``, its ``fields`` and their typed ``record``.
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column ``names``, and where the declared columns are; -1 if they are absent."""
-
-    def positions(columns: list[T.StructField]) -> str:
-        declared = ", ".join(f"'{column.name}'" for column in columns)
-        return f"transform(array({declared}), name -> int(array_position(names, name)) - 1)"
-
-    return (
-        lines.filter(F.col("line_no") == 1)
-        .select("file_id", header_names(decode_utf8(F.col("line"))).alias("names"))
-        .selectExpr(
-            "*",
-            f"{positions(_TEXT)} AS text_positions",
-            f"{positions(_NUMERIC)} AS number_positions",
-        )
-    )
-
-
-def _numbers() -> Column:
-    """The declared numeric fields as doubles, with NaN for each one that does not fit its type.
-
-    This is a loop over an array because twenty unrolled checks make the generated method too
-    large for the JVM to compile.
+    The record's ``first_misfit`` is the position of the leftmost number that does not fit.
     """
-
-    def parse(position: Column) -> Column:
-        field = F.get("fields", position)
-        return F.when(field.isNotNull(), F.coalesce(parse_number(field), F.lit(float("nan"))))
-
-    def check(number: Column, rule: Column) -> Column:
-        out_of_range = (number < -rule["limit"]) | (number >= rule["limit"])
-        misfit = out_of_range | (rule["whole"] & (number != F.rint(number)))
-        return F.when(misfit, float("nan")).otherwise(number)
-
-    rules = ", ".join(
-        f"struct({_LIMITS[kind]}D AS limit, {isinstance(kind, T.IntegralType)} AS whole)"
-        for kind in (column.dataType for column in _NUMERIC)
-    )
-    return F.zip_with(F.transform("number_positions", parse), F.expr(f"array({rules})"), check)
+    positions = (f"int(array_position(names, '{n}')) - 1 AS {n}_at" for n in FLIGHT_RECORD.names)
+    lines = files.records.join(lookup_table(files.headers.selectExpr("*", *positions)), "file_id")
+    lines = with_column_once(lines, "fields", split_fields(F.col("raw_line")))
+
+    texts = (f"{field_value_sql(f'get(fields, {n}_at)')} AS {n}" for n in FLIGHT_RECORD.names)
+    numbers = (f"{parse_number_sql(c.name)} AS {c.name}_number" for c in _NUMERIC)
+    values = ", ".join(f"{_value_sql(column)} AS {column.name}" for column in FLIGHT_RECORD)
+    misfits = ", ".join(f"if({_misfit_sql(c)}, {c.name}_at, NULL)" for c in _NUMERIC)
+    record = F.expr(f"struct({values}, least({misfits}) AS first_misfit)")
+    parsed = lines.selectExpr("*", *texts).selectExpr("*", *numbers)
+    return with_column_once(parsed, "record", record)
+
+
+def _value_sql(column: T.StructField) -> str:
+    if column not in _NUMERIC:
+        return column.name
+    return f"try_cast({column.name}_number AS {column.dataType.simpleString()})"
+
+
+def _misfit_sql(column: T.StructField) -> str:
+    if isinstance(column.dataType, T.IntegralType):
+        fits = f"{_value_sql(column)} = {column.name}_number"
+    else:
+        fits = f"abs({_value_sql(column)}) < float('inf')"
+    return f"{column.name} IS NOT NULL AND ({fits}) IS NOT TRUE"

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.json_values import parse_object_sql
+from aerolag.functions.json_values import JsonDocument
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import TABLES
 from aerolag.storage.files import Files
 from aerolag.storage.store import no_rows
 
+BODY = JsonDocument("body")
+
 _FIRST_ERROR_STATUS = 400
 
 
@@ -29,10 +31,7 @@ def call_succeeded() -> Column:
     return F.col("status") < _FIRST_ERROR_STATUS
 
 
-def with_body(responses: DataFrame, *keys: str) -> DataFrame:
-    """Replace ``payload`` by ``body``, a struct with the JSON values of the top-level ``keys``.
-
-    It is null if the call failed or the payload is no well-formed JSON object.
-    """
-    body = F.when(call_succeeded(), F.expr(parse_object_sql("payload", *keys)))
-    return with_column_once(responses, "body", body).drop("payload")
+def with_body(responses: DataFrame) -> DataFrame:
+    """Parse the ``payload`` of each successful call into the column that ``BODY`` reads."""
+    body = F.when(call_succeeded(), BODY.parse(F.col("payload")))
+    return with_column_once(responses, BODY.column, body)

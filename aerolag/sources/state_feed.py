@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from aerolag.functions.conditions import all_of
 from aerolag.functions.flights import callsign_carrier
 from aerolag.functions.geo import Box
-from aerolag.functions.json_values import as_type_sql
+from aerolag.functions.json_values import JsonValue
 from aerolag.functions.text import strip_white_space
-from aerolag.sources.responses import with_body
+from aerolag.operators.projection import filter_computed
+from aerolag.sources.responses import BODY, with_body
 from aerolag.sources.schemas import POSITION, STATE_VECTOR
 
 
@@ -43,18 +44,23 @@ def explode_vectors(responses: DataFrame) -> DataFrame:
     Adds ``has_body``, ``vector_no`` (from 1), ``is_vector`` (whether the element is an array) and
     the typed fields. A field that is missing or of the wrong type is null on its own.
     """
-    parsed = with_body(responses, "states")
-    kept = [name for name in parsed.columns if name != "body"]
-    vectors = F.try_variant_get("body.states", "$", "array<array<variant>>")
-    elements = parsed.select(
-        *kept, F.col("body").isNotNull().alias("has_body"), vectors.alias("vectors")
-    ).select(*kept, "has_body", F.posexplode_outer("vectors").alias("index", "vector"))
+    kept = [name for name in responses.columns if name != "payload"]
+    vectors = F.when(F.col("has_body"), BODY["states"].inner_arrays())
+    elements = (
+        with_body(responses)
+        .withColumn("has_body", BODY.is_object())
+        .select(*kept, "has_body", F.posexplode_outer(vectors).alias("index", "vector"))
+    )
     fields = (
-        f"{as_type_sql(f'get(vector, {index})', field.dataType)} AS {field.name}"
+        JsonValue(f"get(vector, {index})").typed(field.dataType).alias(field.name)
         for index, field in enumerate(STATE_VECTOR)
     )
-    return elements.selectExpr(
-        *kept, "has_body", "index + 1 AS vector_no", "vector IS NOT NULL AS is_vector", *fields
+    return elements.select(
+        *kept,
+        "has_body",
+        (F.col("index") + 1).alias("vector_no"),
+        F.isnotnull("vector").alias("is_vector"),
+        *fields,
     )
 
 
@@ -66,8 +72,7 @@ def positions(
     ``carried`` names further columns of the response, or ``vector_no``, to keep.
     """
     return (
-        explode_vectors(responses)
-        .filter(all_of(coverage.filters().values()))
+        filter_computed(explode_vectors(responses), all_of(coverage.filters().values()))
         .withColumn("callsign", F.upper(strip_white_space(F.col("callsign"))))
         .withColumn("airline_icao", callsign_carrier(F.col("callsign")))
         .select(*POSITION.names, *carried)

@@ -1,26 +1,68 @@
-"""Reading text files as a table of numbered lines."""
+"""The header and record lines of CSV files, from a table of lines or straight from the files."""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerolag.functions.csv_fields import header_names
+from aerolag.functions.text import decode_utf8
 from aerolag.operators.lookup import lookup_table
-from aerolag.storage.scratch import scratch_store
+from aerolag.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """CSV files that each bring their own header.
+
+    ``headers`` has one row per ``file_id`` with its normalised column ``names``. ``records`` has
+    every other line that is not empty, as ``file_id``, ``raw_line`` and, if known, ``line_no``.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> Self:
+        """The files in a table of ``file_id``, ``line_no`` (from 1) and ``line`` (bytes)."""
+        text, is_header = decode_utf8(F.col("line")), F.col("line_no") == 1
+        records = lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
+        return cls(
+            lines.filter(is_header).select("file_id", header_names(text).alias("names")),
+            records.select("file_id", "line_no", text.alias("raw_line")),
+        )
+
+    @classmethod
+    def scan(cls, spark: SparkSession, path: str) -> Self:
+        """The files at a path, folder or glob, read in place and without line numbers.
+
+        A line that repeats its file's header, as where files were joined, is no record.
+        """
+        lines = _scan_splits(spark, path)
+        in_file = Window.partitionBy("file_id").orderBy("row_id")
+        first_lines = lookup_table(
+            lines.filter(F.col("split") == 0)
+            .withColumn("line_no", F.row_number().over(in_file))
+            .filter(F.col("line_no") == 1)
+            .select("file_id", F.col("line").alias("header"))
+        )
+        is_record = (F.col("line") != F.col("header")) & (F.length("line") > 0)
+        records = lines.join(first_lines, "file_id").filter(is_record)
+        names = header_names(decode_utf8(F.col("header")))
+        return cls(
+            first_lines.select("file_id", names.alias("names")),
+            records.select("file_id", decode_utf8(F.col("line")).alias("raw_line")),
+        )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at a path, folder or glob: ``file_id``, ``line_no`` and ``line``.
 
-    ``file_id`` is the file's path and ``line`` its raw bytes. A large file is read in many splits
-    at once, and each split's lines are numbered from the line counts of the splits before it.
+    A large file is read in many splits at once, and each split's lines are numbered from the line
+    counts of the splits before it. That costs a copy of the lines, which ``CsvFiles.scan`` avoids.
     """
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").cast("binary").alias("line"),
-    )
-    # Row ids hold only for one scan, so they are stored before being read twice.
-    lines = scratch_store(spark, "lines").save("lines", scanned)
+    lines = materialize(_scan_splits(spark, path))
     lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     offsets = (
         lines.groupBy("file_id", "split")
@@ -30,3 +72,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(lookup_table(offsets), ["file_id", "split"]).select(
         "file_id", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
     )
+
+
+def _scan_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's bytes with its file's path, and ids that rise by one within a split.
+
+    The ids hold for one scan only, because the next may cut the files differently.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").cast("binary").alias("line"),
+    )

@@ -1,38 +1,28 @@
 """Flat observations from the weather service's responses. Works on tables and on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.conditions import all_known, all_of, first_failure
-from aerolag.functions.json_values import as_object_sql, as_type_sql
-from aerolag.operators.projection import with_column_once
-from aerolag.sources.responses import call_succeeded, with_body
+from aerolag.functions.conditions import all_of, first_failure
+from aerolag.sources.responses import BODY, call_succeeded, with_body
 from aerolag.sources.schemas import OBSERVATION
 
-# The objects in a response and the keys read from each. ``weather`` is a list of conditions,
-# of which only the first counts.
-_SECTIONS = {
-    "main": ("temp", "humidity", "pressure"),
-    "wind": ("speed", "gust", "deg"),
-    "clouds": ("all",),
-    "weather": ("main", "description"),
-    "rain": ("1h",),
-    "snow": ("1h",),
-}
-# Where each reading is found.
+# The service lists several conditions, of which only the first counts.
+_CONDITION = BODY["weather"][0]
+# Where each reading is found in a response.
 _READINGS = {
-    "temp_f": "sections.main.temp",
-    "humidity_pct": "sections.main.humidity",
-    "pressure_hpa": "sections.main.pressure",
-    "visibility_m": "body.visibility",
-    "wind_speed_mph": "sections.wind.speed",
-    "wind_gust_mph": "sections.wind.gust",
-    "wind_deg": "sections.wind.deg",
-    "cloud_pct": "sections.clouds.all",
-    "weather_main": "sections.weather.main",
-    "weather_desc": "sections.weather.description",
-    "rain_1h_mm": "sections.rain.`1h`",
-    "snow_1h_mm": "sections.snow.`1h`",
+    "temp_f": BODY["main"]["temp"],
+    "humidity_pct": BODY["main"]["humidity"],
+    "pressure_hpa": BODY["main"]["pressure"],
+    "visibility_m": BODY["visibility"],
+    "wind_speed_mph": BODY["wind"]["speed"],
+    "wind_gust_mph": BODY["wind"]["gust"],
+    "wind_deg": BODY["wind"]["deg"],
+    "cloud_pct": BODY["clouds"]["all"],
+    "weather_main": _CONDITION["main"],
+    "weather_desc": _CONDITION["description"],
+    "rain_1h_mm": BODY["rain"]["1h"],
+    "snow_1h_mm": BODY["snow"]["1h"],
 }
 # The service leaves these readings out when nothing fell.
 _ZERO_WHEN_ABSENT = ("rain_1h_mm", "snow_1h_mm")
@@ -45,42 +35,34 @@ def observations(responses: DataFrame, monitored: DataFrame, *carried: str) -> D
     row. ``carried`` names further columns of the response to keep.
     """
     accepted = _judged(responses, monitored).filter(F.col("reason").isNull())
-    readings = (f"{_reading_sql(name)} AS {name}" for name in _READINGS)
-    return accepted.selectExpr("airport_code", "fetched_at", *readings, *carried)
+    readings = (_reading(name).alias(name) for name in _READINGS)
+    return accepted.select("airport_code", "fetched_at", *readings, *carried)
 
 
 def rejected_responses(responses: DataFrame, monitored: DataFrame) -> DataFrame:
     """The responses that give no observation, unchanged, with the first ``reason`` that applies."""
-    judged = _judged(responses.withColumn("response", F.struct("*")), monitored)
-    return judged.filter(F.col("reason").isNotNull()).select("response.*", "reason")
+    judged = _judged(responses, monitored)
+    return judged.filter(F.col("reason").isNotNull()).select(*responses.columns, "reason")
 
 
 def _judged(responses: DataFrame, monitored: DataFrame) -> DataFrame:
-    """Every response with its parsed ``body`` and ``sections``, and any ``reason`` to fail."""
+    """Every response with its parsed body and any ``reason`` to fail."""
     codes = monitored.select("airport_code", F.lit(True).alias("is_monitored")).distinct()
-    parsed = with_body(responses.join(codes, "airport_code", "left"), "visibility", *_SECTIONS)
-    sections = ", ".join(f"{_section_sql(name)} AS {name}" for name in _SECTIONS)
-    parsed = with_column_once(parsed, "sections", F.expr(f"struct({sections})"))
     requirements = {
         "unmonitored_airport": F.col("is_monitored"),
         "failed_call": call_succeeded(),
-        "bad_payload": F.col("body").isNotNull(),
-        "missing_section": all_known(["sections.main", "sections.wind", "sections.clouds"]),
-        "no_condition": F.col("sections.weather").isNotNull(),
+        "bad_payload": BODY.is_object(),
+        "missing_section": all_of(BODY[key].is_object() for key in ("main", "wind", "clouds")),
+        "no_condition": _CONDITION.is_object(),
         "bad_precipitation": all_of(
-            F.col("body")[name].isNull() | F.col("sections")[name].isNotNull()
-            for name in ("rain", "snow")
+            BODY[key].is_absent() | BODY[key].is_object() for key in ("rain", "snow")
         ),
     }
+    parsed = with_body(responses.join(codes, "airport_code", "left"))
     return parsed.withColumn("reason", first_failure(requirements))
 
 
-def _section_sql(name: str) -> str:
-    path = "$[0]" if name == "weather" else "$"
-    return as_object_sql(f"body.{name}", *_SECTIONS[name], path=path)
-
-
-def _reading_sql(name: str) -> str:
+def _reading(name: str) -> Column:
     raw = _READINGS[name]
-    value = as_type_sql(raw, OBSERVATION[name].dataType)
-    return f"if({raw} IS NULL, 0D, {value})" if name in _ZERO_WHEN_ABSENT else value
+    value = raw.typed(OBSERVATION[name].dataType)
+    return F.when(raw.is_absent(), 0.0).otherwise(value) if name in _ZERO_WHEN_ABSENT else value

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from aerolag.session import tuned
 from aerolag.storage.store import Store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,7 +38,8 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aerolag.functions.text import quoted
+from aerolag.session import tuned
 from aerolag.storage.files import OwnedPaths
 from aerolag.storage.layouts import AS_COMPUTED, Layout, Partition
 
@@ -138,7 +139,8 @@ class Table:
         """Write rows to a new folder and return its partition folders."""
         write = self._files.new_folder(self._data, _WRITE_PREFIX)
         columns = self.layout.partition_by
-        self.layout.arrange(rows).write.partitionBy(*columns).parquet(f"{self._data}/{write}")
+        with tuned(rows.sparkSession):
+            self.layout.arrange(rows).write.partitionBy(*columns).parquet(f"{self._data}/{write}")
         return self._files.find(self._data, write + "/*=*" * len(columns))
 
     def _commit(
