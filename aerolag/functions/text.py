@@ -10,8 +10,8 @@ WHITE_SPACE = (
 )
 
 # Letters that no number has, though a cast accepts "7d", "7f", "NaN", "Infinity" and "0x1p3".
-# Looking for them costs a fraction of matching a pattern.
-_NOT_IN_NUMBERS = "dfnx"
+NOT_IN_NUMBERS = "[dfnxDFNX]"
+
 _INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
 
 
@@ -30,15 +30,9 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def parse_number_sql(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """A decimal or scientific literal as a double, anything else as null."""
-    has_letter = " OR ".join(f"contains(lower({text}), '{letter}')" for letter in _NOT_IN_NUMBERS)
-    return f"if({has_letter}, NULL, try_cast({text} AS double))"
-
-
-def parse_number(column: str) -> Column:
-    """``parse_number_sql`` for the column of that name."""
-    return F.expr(parse_number_sql(quoted(column)))
+    return F.when(~text.rlike(NOT_IN_NUMBERS), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

@@ -28,10 +28,15 @@ def input_importance(
     are scored in one pass. The most important input comes first.
     """
     columns = model.inputs.columns
-    cases = model.encode(held_out).groupBy(*columns, "is_delayed").agg(F.count("*").alias("flights"))
     hidden = F.col("feature")
-    variants = cases.withColumn("feature", F.explode(F.lit([_NOTHING_HIDDEN, *columns]))).withColumns(
-        {name: F.when(hidden == name, typical[name]).otherwise(F.col(name)) for name in columns}
+    variants = (
+        model.encode(held_out)
+        .groupBy(*columns, "is_delayed")
+        .agg(F.count("*").alias("flights"))
+        .withColumn("feature", F.explode(F.lit([_NOTHING_HIDDEN, *columns])))
+        .withColumns(
+            {name: F.when(hidden == name, typical[name]).otherwise(F.col(name)) for name in columns}
+        )
     )
     results = materialize(evaluate(model.predict(variants, "probability"), ["feature"]))
 

@@ -10,90 +10,67 @@ from pyspark.sql import functions as F
 from aerolag.operators.lookup import lookup_table
 from aerolag.storage.scratch import materialize, materialize_measuring
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 10
+_EDGES_PER_PARTITION = 500_000
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node`` at either end of an edge.
 
     A node shares its score among its targets in proportion to ``weight``. One whose edges weigh
     nothing shares it among all nodes. Scores sum to 1.
-    """
-    moves = lookup_table(_walk_probabilities(materialize(edges), damping))
-    scores = moves.filter(F.col("source.restart")).select(
-        F.col("target").alias("state"), F.col("probability").alias("score")
-    )
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _walk_one_step(scores, moves)
-        scores, measured = materialize_measuring(
-            scores,
-            change=F.sum(F.abs(F.col("score") - F.col("score_before"))),
-            on_nodes=F.sum(F.when(~F.col("state.restart"), F.col("score"))),
-        )
-        if (measured["change"] or 0.0) <= tolerance:
-            share = F.col("score") / F.lit(measured["on_nodes"])
-            return scores.filter(~F.col("state.restart")).select("state.node", share.alias("score"))
 
-
-def _walk_probabilities(edges: DataFrame, damping: float) -> DataFrame:
-    """The moves of a random walk whose time on the nodes is proportional to their PageRank.
-
-    Jumps to a random node pass through one extra restart state, so that a step is a plain join
-    and needs no total over all nodes. Every state also has a move to itself, which lets a step
-    report the score it started from; only the restart state ever takes it, to stop oscillation.
+    Ranks are counted in units of what random jumps bring each node, so a step is a plain join that
+    needs no total over all nodes. The size of that unit is worked out anew at each checkpoint.
     """
     ends = F.array(
         F.struct(F.col("source").alias("node"), "weight"),
         F.struct(F.col("target").alias("node"), F.lit(0).alias("weight")),
     )
+    rank, out_weight = F.col("rank"), F.col("out_weight")
+    jump_per_node = F.avg(rank * F.when(out_weight > 0, 1 - damping).otherwise(1.0))
     nodes, measured = materialize_measuring(
-        edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("out_weight")),
-        count=F.count("*"),
+        edges.select(F.inline(ends))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.count("*").alias("degree"))
+        .withColumn("rank", F.lit(1.0)),
+        unit=jump_per_node,
+        edges=F.zeroifnull(F.sum("degree")) / 2,
     )
+    partitions = int(measured["edges"] // _EDGES_PER_PARTITION) + 1
+    moves = lookup_table(_moves(edges, nodes, damping))
 
-    def state(node: str):
-        return F.struct(F.lit(False).alias("restart"), F.col(node).alias("node"))
-
-    def move(source, target, probability):
-        return F.struct(
-            source.alias("source"), target.alias("target"), F.lit(probability).alias("probability")
+    while True:
+        before = nodes.select("node", "out_weight", (rank / measured["unit"]).alias("before"))
+        after = before.select("node", F.col("before").alias("rank")).repartition(partitions, "node")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            after = (
+                after.join(moves, F.col("node") == F.col("source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg((1 + F.sum(rank * F.col("share"))).alias("rank"))
+            )
+        nodes, measured = materialize_measuring(
+            after.join(before, "node"),
+            unit=jump_per_node,
+            total=F.sum(rank),
+            change=F.zeroifnull(F.sum(F.abs(rank - F.col("before"))) / F.sum(rank)),
         )
+        if measured["change"] <= tolerance:
+            return nodes.select("node", (rank / measured["total"]).alias("score"))
 
-    no_node = F.lit(None).cast(edges.schema["source"].dataType)
-    restart = F.struct(F.lit(True).alias("restart"), no_node.alias("node"))
-    to_each = 0.5 / max(measured["count"], 1)
-    jumps = F.array(
-        move(state("node"), restart, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
-        move(state("node"), state("node"), 0.0),
-        move(restart, state("node"), to_each),
-        move(restart, restart, to_each),
-    )
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its rank that a source hands to a target.
+
+    Every node also hands nothing to itself, which keeps a row for those that no edge leads to.
+    """
     along_edges = (
         edges.filter(F.col("weight") > 0)
         .join(nodes, F.col("source") == F.col("node"))
-        .select(
-            state("source").alias("source"),
-            state("target").alias("target"),
-            (damping * F.col("weight") / F.col("out_weight")).alias("probability"),
-        )
-    )
-    return (
-        along_edges.unionByName(nodes.select(F.inline(jumps)))
-        .groupBy("source", "target")
-        .agg(F.sum("probability").alias("probability"))
+        .select("source", "target", damping * F.col("weight") / F.col("out_weight"))
     )
-
-
-def _walk_one_step(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    stays = F.col("source") == F.col("target")
-    return (
-        scores.join(moves, F.col("state") == F.col("source"))
-        .groupBy(F.col("target").alias("state"))
-        .agg(
-            F.sum(F.col("score") * F.col("probability")).alias("score"),
-            F.sum(F.when(stays, F.col("score"))).alias("score_before"),
-        )
+    return along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF(
+        "source", "target", "share"
     )
 
 
@@ -145,8 +122,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every ``node`` with the least node of its ``component``, ignoring edge direction.
 
     Both ends of every edge must be among ``nodes``. In each step a node takes the least label of
-    its neighbours and of the node that it is labelled with, and hands its neighbours' labels on
-    to that node, which shortens long chains by half.
+    its neighbours and of the node that it is labelled with, so labels skip along long chains.
     """
     forward = edges.select("source", "target")
     links = materialize(forward.union(forward.select("target", "source")).distinct())

@@ -31,14 +31,11 @@ def with_previous(
     marked = rows.withColumns(
         {"previous": before.over(in_period), "_closes": F.lead(time).over(in_period).isNull()}
     )
-    opens = F.col("previous").isNull()
-    openers = (
-        marked.filter(opens | F.col("_closes"))
-        .withColumn("_across", before.over(Window.partitionBy(key).orderBy(time)))
-        .filter(opens)
-        .select(*rows.columns, F.col("_across").alias("previous"))
-    )
-    return marked.filter(~opens).drop("_closes").unionByName(openers)
+    # Rows at the edge of a period meet in one lane; the others already know their previous row.
+    at_edge = F.col("previous").isNull() | F.col("_closes")
+    in_lane = Window.partitionBy(key, F.when(~at_edge, period_number(time, period))).orderBy(time)
+    previous = F.coalesce("previous", before.over(in_lane))
+    return marked.select(*rows.columns, previous.alias("previous"))
 
 
 def find_runs(

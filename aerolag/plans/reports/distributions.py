@@ -49,6 +49,7 @@ def aircraft_per_airport(staged: DataFrame) -> DataFrame:
     """
     aircraft = F.nullif("tail_number", F.lit(""))
     month = F.format_string("%04d-%02d", "year", "month")
+    merged = F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)
     return (
         staged.dropna(subset="origin_airport")
         .groupBy("origin_airport", "year", "month")
@@ -60,7 +61,7 @@ def aircraft_per_airport(staged: DataFrame) -> DataFrame:
         .groupBy("origin_airport", "period")
         .agg(
             F.sum("flights").alias("total_flights"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)).alias("aircraft"),
+            F.theta_sketch_estimate(merged).alias("aircraft"),
         )
     )
 

@@ -11,8 +11,8 @@ EXECUTION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default timestamp encoding has no Parquet statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM does not compile larger methods, which wide rows would otherwise generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # At the default cost per file, a crowd of small files pushes all the large ones into one task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Sketches per airport stay in a hash table instead of making each task sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -1,7 +1,8 @@
 """Typed flight records from CSV files that each have their own header.
 
 Headers are joined to the records, so a file of any size is parsed wherever its lines happen to be,
-without a shuffle.
+without a shuffle. Fields are picked and converted as arrays, because doing so column by column
+generates a method that is too large for the JVM to compile.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolag.functions.csv_fields import field_value_sql, split_fields
-from aerolag.functions.text import parse_number_sql
+from aerolag.functions.text import NOT_IN_NUMBERS
 from aerolag.operators.lookup import lookup_table
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import FLIGHT_RECORD
@@ -17,9 +18,9 @@ from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles
 
 _NUMERIC = [column for column in FLIGHT_RECORD if isinstance(column.dataType, T.NumericType)]
+_TEXT = [column for column in FLIGHT_RECORD if column not in _NUMERIC]
 
-_TOO_MANY_FIELDS = "size(fields) > size(names)"
-_LOADABLE = f"NOT {_TOO_MANY_FIELDS} AND record.first_misfit IS NULL"
+_LOADABLE = "NOT record.too_many_fields AND record.first_misfit IS NULL"
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> CsvFiles:
@@ -30,10 +31,16 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> CsvFiles:
 def flight_records(files: CsvFiles, *carried: str) -> DataFrame:
     """The records that can be loaded, with the declared columns bound by header name.
 
-    Unknown columns are ignored, and absent ones are null. ``carried`` may name ``file_id`` and
-    ``line_no`` to keep each record's place.
+    Unknown columns are ignored, and absent ones are null. ``carried`` names the columns of
+    ``files.records`` to keep, such as ``file_id`` and ``line_no``.
     """
-    columns = (f"record.{name}" for name in FLIGHT_RECORD.names)
+
+    def value(column: T.StructField) -> str:
+        if column in _TEXT:
+            return f"get(record.texts, {_TEXT.index(column)})"
+        return _narrowed_sql(f"get(record.numbers, {_NUMERIC.index(column)})", column)
+
+    columns = (f"{value(column)} AS {column.name}" for column in FLIGHT_RECORD)
     return _parsed_records(files).filter(_LOADABLE).selectExpr(*carried, *columns)
 
 
@@ -43,7 +50,7 @@ def rejected_records(files: CsvFiles) -> DataFrame:
     The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
     whose value is not a finite number that fits its type.
     """
-    too_many = F.expr(_TOO_MANY_FIELDS)
+    too_many = F.col("record.too_many_fields")
     return (
         _parsed_records(files)
         .filter(~F.expr(_LOADABLE))
@@ -57,32 +64,50 @@ def rejected_records(files: CsvFiles) -> DataFrame:
 
 
 def _parsed_records(files: CsvFiles) -> DataFrame:
-    """Every line with its file's ``names``, its ``fields`` and their typed ``record``.
+    """Every line with its file's column ``names`` and its ``record``.
 
-    The record's ``first_misfit`` is the position of the leftmost number that does not fit.
+    That holds the ``texts`` and ``numbers`` in their declared order, whether there are
+    ``too_many_fields``, and the position in the line of the ``first_misfit`` among the numbers.
     """
-    positions = (f"int(array_position(names, '{n}')) - 1 AS {n}_at" for n in FLIGHT_RECORD.names)
-    lines = files.records.join(lookup_table(files.headers.selectExpr("*", *positions)), "file_id")
-    lines = with_column_once(lines, "fields", split_fields(F.col("raw_line")))
-
-    texts = (f"{field_value_sql(f'get(fields, {n}_at)')} AS {n}" for n in FLIGHT_RECORD.names)
-    numbers = (f"{parse_number_sql(c.name)} AS {c.name}_number" for c in _NUMERIC)
-    values = ", ".join(f"{_value_sql(column)} AS {column.name}" for column in FLIGHT_RECORD)
-    misfits = ", ".join(f"if({_misfit_sql(c)}, {c.name}_at, NULL)" for c in _NUMERIC)
-    record = F.expr(f"struct({values}, least({misfits}) AS first_misfit)")
-    parsed = lines.selectExpr("*", *texts).selectExpr("*", *numbers)
-    return with_column_once(parsed, "record", record)
-
-
-def _value_sql(column: T.StructField) -> str:
-    if column not in _NUMERIC:
-        return column.name
-    return f"try_cast({column.name}_number AS {column.dataType.simpleString()})"
-
-
-def _misfit_sql(column: T.StructField) -> str:
-    if isinstance(column.dataType, T.IntegralType):
-        fits = f"{_value_sql(column)} = {column.name}_number"
-    else:
-        fits = f"abs({_value_sql(column)}) < float('inf')"
-    return f"{column.name} IS NOT NULL AND ({fits}) IS NOT TRUE"
+    headers = files.headers.selectExpr(
+        "*",
+        f"{_positions_sql(_TEXT)} AS text_positions",
+        f"{_positions_sql(_NUMERIC)} AS number_positions",
+    )
+    picked = f"position -> {field_value_sql('get(fields, position)')}"
+    lines = (
+        files.records.join(lookup_table(headers), "file_id")
+        .withColumn("fields", split_fields(F.col("raw_line")))
+        .withColumn("literals", F.expr(f"transform(number_positions, {picked})"))
+        .withColumn("numbers", F.col("literals").try_cast("array<double>"))
+    )
+    record = f"""struct(
+        transform(text_positions, {picked}) AS texts,
+        numbers,
+        size(fields) > size(names) AS too_many_fields,
+        least({", ".join(map(_misfit_position_sql, _NUMERIC))}) AS first_misfit
+    )"""
+    return with_column_once(lines, "record", F.expr(record))
+
+
+def _positions_sql(columns: list[T.StructField]) -> str:
+    """Where some declared columns are among a header's ``names``; -1 for an absent one."""
+    declared = ", ".join(f"'{column.name}'" for column in columns)
+    return f"transform(array({declared}), name -> int(array_position(names, name)) - 1)"
+
+
+def _misfit_position_sql(column: T.StructField) -> str:
+    """The column's position if its field is not a finite number that fits its type, else null."""
+    literal, number, position = (
+        f"get({array}, {_NUMERIC.index(column)})"
+        for array in ("literals", "numbers", "number_positions")
+    )
+    narrowed = _narrowed_sql(number, column)
+    is_whole = isinstance(column.dataType, T.IntegralType)
+    fits = f"{narrowed} = {number}" if is_whole else f"abs({narrowed}) < float('inf')"
+    misfit = f"({fits}) IS NOT TRUE OR {literal} RLIKE '{NOT_IN_NUMBERS}'"
+    return f"if({literal} IS NOT NULL AND ({misfit}), {position}, NULL)"
+
+
+def _narrowed_sql(number: str, column: T.StructField) -> str:
+    return f"try_cast({number} AS {column.dataType.simpleString()})"

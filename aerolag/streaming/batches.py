@@ -34,7 +34,7 @@ class Batch:
         return last is not None and last >= self.number
 
     def append_to(self, table: Table, rows: DataFrame | None = None) -> set[Partition]:
-        """Append the batch, or ``rows`` derived from it, once; return the partitions they are in."""
+        """Append the batch, or ``rows`` derived from it, once; return their partitions."""
         if not self.is_in(table):
             table.append(self.rows if rows is None else rows, marks=self.marks)
         return table.newest_partitions() if self.is_in(table) else set()
