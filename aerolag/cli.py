@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.catalog import find_queries
+from aerolag.learning.prediction import CLASSIFIER_MODEL, train_classifier
+from aerolag.learning.scoring import score_delivery
 from aerolag.plans.feeds.hourly import run_feeds
 from aerolag.plans.feeds.live import expire_positions, live_table
 from aerolag.plans.feeds.weather import compact_weather, weather_table
@@ -15,8 +17,11 @@ from aerolag.plans.history.load import flights_table
 from aerolag.plans.models.build import build_models
 from aerolag.plans.models.publish import publish_tables
 from aerolag.plans.models.refresh import refresh_summary
+from aerolag.plans.models.staging import stage_flights
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.session import build_session
+from aerolag.sources.flight_csv import rejected_records
+from aerolag.sources.monitored import default_monitored_airports
 from aerolag.sources.responses import read_responses
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles, read_lines
@@ -50,6 +55,7 @@ _ARGUMENTS = {
     "table": {"help": "name of a stored table"},
     "name": {"help": "name of a query, as shown by the list command"},
     "--tables": {"nargs": "+", "default": [SUMMARY_TABLE], "help": "tables to publish"},
+    "--lookups": {"help": "data folder with the tables that the job looks up"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of landed files"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
@@ -79,8 +85,23 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered flight files into the history and refresh the summary."""
-    delivered = CsvFiles.of_lines(read_lines(spark, args.files))
-    _show(refresh_summary(Store(spark, args.store), delivered))
+    _show(refresh_summary(Store(spark, args.store), _delivered(spark, args)))
+
+
+def _rejects(spark: SparkSession, args: Namespace) -> None:
+    """List the records of flight files that cannot be loaded, and why."""
+    _emit(rejected_records(_delivered(spark, args)), args)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train the delay classifier on the stored flights and store it."""
+    store = Store(spark, args.store)
+    train_classifier(stage_flights(flights_table(store).read())).save(store, CLASSIFIER_MODEL)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Give the flights in some files their chance of delay by the stored classifier."""
+    _emit(score_delivery(_delivered(spark, args), Store(spark, args.store)), args)
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> None:
@@ -89,8 +110,8 @@ def _feeds(spark: SparkSession, args: Namespace) -> None:
         read_responses(spark, f"{args.landing}/{feed}", feed, args.format)
         for feed in (_WEATHER, _STATES)
     )
-    monitored = read_table(spark, args.data_dir, _MONITORED)
-    _show(run_feeds(*landed, monitored, Store(spark, args.store)))
+    runs = run_feeds(*landed, _looked_up(spark, args, _MONITORED), Store(spark, args.store))
+    _show(runs.orderBy("started_at", ascending=False))
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -116,13 +137,27 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         read_landing(spark, f"{args.landing}/{name}", name, file_format=args.format)
         for name in streamed
     )
-    tables = (read_table(spark, args.data_dir, name) for name in looked_up)
+    tables = (_looked_up(spark, args, name) for name in looked_up)
     start(*streams, *tables, Store(spark, args.store), every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query by name."""
-    result = find_queries()[args.name](spark, args.data_dir)
+    _emit(find_queries()[args.name](spark, args.data_dir), args)
+
+
+def _delivered(spark: SparkSession, args: Namespace) -> CsvFiles:
+    return CsvFiles.of_lines(read_lines(spark, args.files))
+
+
+def _looked_up(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    """A table of the lookups folder; without one, the default airports or the store's table."""
+    if args.lookups is None and name == _MONITORED:
+        return default_monitored_airports(spark)
+    return read_table(spark, args.lookups or args.store, name)
+
+
+def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -152,11 +187,14 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, "store", "serving", "--tables")
     add("history", _history, "csv_dir", "store", "serving")
     add("merge", _merge, "files", "store")
-    add("feeds", _feeds, "landing", "data_dir", "store", "--format")
+    add("rejects", _rejects, "files", "--output")
+    add("train", _train, "store")
+    add("score", _score, "files", "store", "--output")
+    add("feeds", _feeds, "landing", "store", "--lookups", "--format")
     add("expire", _expire, "store")
     add("compact", _compact, "store")
     add("unused", _unused, "store", "table")
-    add("stream", _stream, "job", "landing", "data_dir", "store", "--format", "--every")
+    add("stream", _stream, "job", "landing", "store", "--lookups", "--format", "--every")
     add("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the queries.")
     return parser

@@ -56,7 +56,7 @@ def load_flight_files(csv_dir: str, store: Store) -> None:
 
     def flights() -> DataFrame:
         files = CsvFiles.scan(store.spark, f"{csv_dir}/{FLIGHTS_TABLE}*")
-        return with_delay_label(flight_records(files))
+        return with_delay_label(flight_records(files, "record_id"))
 
     _load_once(flights_table(store), flights)
 

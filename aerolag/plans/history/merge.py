@@ -97,9 +97,9 @@ def plan_merge(history: Table, delivered: CsvFiles) -> Merge:
     """
     place = ("file_id", "line_no")
     identified = _with_identity(flight_records(delivered, *place)).dropna(subset=_IDENTITY)
+    winners = last_per_key(identified, _IDENTITY, place).drop(*place)
     incoming, measured = materialize_measuring(
-        last_per_key(identified, _IDENTITY, place).drop(*place),
-        months=F.collect_set(F.struct("year", "month")),
+        _numbered_after(history.read(), winners), months=F.collect_set(F.struct("year", "month"))
     )
     months = {(str(year), str(month)) for year, month in measured["months"]}
     stored = _with_identity(history.read(months))
@@ -114,6 +114,14 @@ def plan_merge(history: Table, delivered: CsvFiles) -> Merge:
     )
 
 
+def _numbered_after(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Give records a ``record_id`` above all stored ones, if the history keeps such ids."""
+    if "record_id" not in stored.columns:
+        return records
+    first_id = stored.agg(F.zeroifnull(F.max("record_id")) + 1).scalar()
+    return records.withColumn("record_id", first_id + F.monotonically_increasing_id())
+
+
 def flights_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history without repeated and superseded reports, and return it."""
     latest = latest_reports(read_table(spark, data_dir, "flights"))

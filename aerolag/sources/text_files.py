@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.csv_fields import header_names
@@ -11,13 +11,16 @@ from aerolag.functions.text import decode_utf8
 from aerolag.operators.lookup import lookup_table
 from aerolag.storage.scratch import materialize
 
+# How far apart ``monotonically_increasing_id`` starts the ids of consecutive tasks.
+_ROW_IDS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class CsvFiles:
     """CSV files that each bring their own header.
 
     ``headers`` has one row per ``file_id`` with its normalised column ``names``. ``records`` has
-    every other line that is not empty, as ``file_id``, ``raw_line`` and, if known, ``line_no``.
+    every other line that is not empty, as ``file_id``, its place in that file and ``raw_line``.
     """
 
     headers: DataFrame
@@ -26,33 +29,31 @@ class CsvFiles:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Self:
         """The files in a table of ``file_id``, ``line_no`` (from 1) and ``line`` (bytes)."""
-        text, is_header = decode_utf8(F.col("line")), F.col("line_no") == 1
+        names = header_names(decode_utf8(F.col("line")))
         records = lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
         return cls(
-            lines.filter(is_header).select("file_id", header_names(text).alias("names")),
-            records.select("file_id", "line_no", text.alias("raw_line")),
+            lines.filter(F.col("line_no") == 1).select("file_id", names.alias("names")),
+            records.select("file_id", "line_no", _raw_line()),
         )
 
     @classmethod
     def scan(cls, spark: SparkSession, path: str) -> Self:
-        """The files at a path, folder or glob, read in place and without line numbers.
+        """The files at a path, folder or glob, read in place.
 
-        A line that repeats its file's header, as where files were joined, is no record.
+        Instead of a line number, records get a ``record_id`` that rises with gaps through each
+        file and through the files in order of their paths. A line that repeats its file's header,
+        as where files were joined, is no record.
         """
         lines = _scan_splits(spark, path)
-        in_file = Window.partitionBy("file_id").orderBy("row_id")
-        first_lines = lookup_table(
-            lines.filter(F.col("split") == 0)
-            .withColumn("line_no", F.row_number().over(in_file))
-            .filter(F.col("line_no") == 1)
-            .select("file_id", F.col("line").alias("header"))
-        )
+        files = lookup_table(_first_lines(lines))
         is_record = (F.col("line") != F.col("header")) & (F.length("line") > 0)
-        records = lines.join(first_lines, "file_id").filter(is_record)
-        names = header_names(decode_utf8(F.col("header")))
+        # A split has fewer lines than bytes, and only a file's last one shares its task.
+        record_id = F.col("first_id") + F.col("split") + F.col("row_id") % _ROW_IDS_PER_TASK
         return cls(
-            first_lines.select("file_id", names.alias("names")),
-            records.select("file_id", decode_utf8(F.col("line")).alias("raw_line")),
+            files.select("file_id", header_names(decode_utf8(F.col("header"))).alias("names")),
+            lines.join(files, "file_id")
+            .filter(is_record)
+            .select("file_id", record_id.alias("record_id"), _raw_line()),
         )
 
 
@@ -81,7 +82,26 @@ def _scan_splits(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").cast("binary").alias("line"),
     )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header`` line, and the ``first_id`` of the ids set aside for its records."""
+    in_file = Window.partitionBy("file_id").orderBy("row_id")
+    # This window spans one row per file, which is no more than Spark's own listing of the files.
+    ids_needed = F.col("file_size") + _ROW_IDS_PER_TASK
+    first_id = F.sum(ids_needed).over(Window.partitionBy("split").orderBy("file_id")) - ids_needed
+    return (
+        lines.filter(F.col("split") == 0)
+        .withColumn("line_no", F.row_number().over(in_file))
+        .filter(F.col("line_no") == 1)
+        .select("file_id", F.col("line").alias("header"), first_id.alias("first_id"))
+    )
+
+
+def _raw_line() -> Column:
+    return decode_utf8(F.col("line")).alias("raw_line")
