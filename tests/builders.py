@@ -1,6 +1,7 @@
 """Small input rows. Every code, name and payload here is made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerolag.sources.schemas import STATE_VECTOR, TABLES
+from aerolag.sources.text_files import CsvFiles
 
 # Stands for a key that a payload does not have.
 ABSENT = object()
@@ -37,10 +39,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(_arrow(name, rows), TABLES[name])
 
 
-def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Write rows of the input table ``name`` as one Parquet file."""
+def write_table(path: Path, name: str, rows: Iterable[Mapping], age: int = 0) -> None:
+    """Write rows of the input table ``name`` as one Parquet file that is ``age`` seconds old."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(name, rows), path)
+    written = path.stat().st_mtime - age
+    os.utime(path, (written, written))
 
 
 def write_data_dir(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -82,6 +86,20 @@ def csv_lines(*lines: str | bytes, **file: object) -> list[dict]:
     ]
 
 
+def delivery(spark: SparkSession, *files: Iterable[str | bytes]) -> CsvFiles:
+    """CSV files in the order of their delivery, each given as its lines."""
+    lines = (line for n, file in enumerate(files) for line in csv_lines(*file, file_id=n))
+    return CsvFiles.of_lines(table(spark, "flight_csv_lines", lines))
+
+
+def write_csv_dir(folder: Path, **files: Iterable[str]) -> str:
+    """Write each list of lines as ``NAME.csv``."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    return str(folder)
+
+
 def weather_body(condition: str | None = "Rain", **changes: object) -> str:
     """A complete answer of the weather service."""
     usual = {

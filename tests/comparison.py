@@ -23,11 +23,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, column types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _columns(actual) == _columns(expected)
-    assert_same_rows(actual, expected)
+    expected = run_sql(statement, data_dir)
+    assert _columns(result) == _columns(expected)
+    assert_same_rows(result, expected)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: object) -> None:

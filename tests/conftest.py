@@ -7,29 +7,36 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from aerolag.operators.lookup import BROADCAST_LIMIT_SETTING
 from aerolag.storage.files import Files
 from aerolag.storage.store import Store
+from tests.builders import write_data_dir
+from tests.odd_tables import odd_tables
+from tests.stops import Stops
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
-class Stopped(Exception):
-    """Stands for a job that was killed."""
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session with Spark's own defaults, in a time zone that is awkward on purpose."""
+    java_options = (
+        # The jobs here are too short to repay the JVM's optimising compiler.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+    )
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
-        # The jobs here are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -37,12 +44,39 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcast(spark: SparkSession) -> SparkSession:
+    """A session in which every table is too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    """The rows of the odd tables."""
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory, odd_rows: dict[str, list[dict]]) -> str:
+    """A data folder with the odd tables."""
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty store."""
@@ -50,33 +84,15 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings that are otherwise unset, for one test."""
-    changed = []
-
-    def set_value(key: str, value: object) -> None:
-        changed.append(key)
-        spark.conf.set(key, str(value))
-
-    yield set_value
-    for key in changed:
-        spark.conf.unset(key)
+def serving(spark: SparkSession, tmp_path: Path) -> Store:
+    """Another empty store, to publish to."""
+    return Store(spark, str(tmp_path / "serving"))
 
 
-@pytest.fixture
-def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Make the next commit of a table raise ``Stopped``, just before or just after it counts."""
-    create_text = Files.create_text
-
-    def arm(table: str, *, after: bool = False) -> None:
-        def create_or_stop(files: Files, path: str, text: str) -> None:
-            is_target = f"/{table}/commits/" in path
-            if after or not is_target:
-                create_text(files, path, text)
-            if is_target:
-                monkeypatch.setattr(Files, "create_text", create_text)
-                raise Stopped(table)
-
-        monkeypatch.setattr(Files, "create_text", create_or_stop)
-
-    return arm
+@pytest.fixture(scope="session")
+def stops() -> Iterator[Stops]:
+    """A way to kill a job at one of its commits."""
+    stops = Stops(Files.create_text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "create_text", lambda *arguments: stops.create_text(*arguments))
+        yield stops
