@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -18,7 +19,7 @@ DAY = timedelta(days=1)
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def instant_at(epoch_micros: int) -> datetime:

@@ -1,14 +1,16 @@
 """Graph algorithms as repeated joins over a table of edges from ``source`` to ``target``.
 
-Each runs until its result stops changing, and checkpoints as it goes, so plans stay short and a
-lost executor repeats only the current step.
+Each runs until its result stops changing, and stores its state in the shared folder as it goes, so
+plans stay short and a lost executor repeats only the current step.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.operators.lookup import lookup_table
-from aerolag.storage.scratch import materialize, materialize_measuring
+from aerolag.storage.scratch import materialize, materialize_measuring, scratch_store
 
 _STEPS_PER_CHECKPOINT = 10
 _EDGES_PER_PARTITION = 500_000
@@ -21,14 +23,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     nothing shares it among all nodes. Scores sum to 1.
 
     Ranks are counted in units of what random jumps bring each node, so a step is a plain join that
-    needs no total over all nodes. The size of that unit is worked out anew at each checkpoint.
+    needs no total over all nodes. At each checkpoint they are rescaled until the nodes with edges
+    lose to damping and dead ends just what jumps bring them, which makes them settle sooner.
     """
     ends = F.array(
         F.struct(F.col("source").alias("node"), "weight"),
         F.struct(F.col("target").alias("node"), F.lit(0).alias("weight")),
     )
     rank, out_weight = F.col("rank"), F.col("out_weight")
-    jump_per_node = F.avg(rank * F.when(out_weight > 0, 1 - damping).otherwise(1.0))
+    lost = F.when(out_weight > 0, (1 - damping) * rank).otherwise(rank - 1)
+    jump_per_node = F.coalesce(F.try_divide(F.sum(lost), F.count_if(out_weight > 0)), F.lit(1.0))
     nodes, measured = materialize_measuring(
         edges.select(F.inline(ends))
         .groupBy("node")
@@ -50,7 +54,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                 .agg((1 + F.sum(rank * F.col("share"))).alias("rank"))
             )
         nodes, measured = materialize_measuring(
-            after.join(before, "node"),
+            after.unionByName(before, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.max(name).alias(name) for name in ("rank", "before", "out_weight"))),
             unit=jump_per_node,
             total=F.sum(rank),
             change=F.zeroifnull(F.sum(F.abs(rank - F.col("before"))) / F.sum(rank)),
@@ -81,20 +87,13 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     step extends only the pairs that the step before improved.
     """
     edges = lookup_table(edges.select("source", "target", F.col("cost").alias("edge_cost")))
-    best = starts.select(
-        "start",
-        F.col("start").alias("node"),
-        F.lit(0.0).alias("cost"),
-        F.lit(0).alias("hops"),
-        F.lit(True).alias("improved"),
-    )
-    unchanged = [
-        F.min(name).eqNullSafe(F.min(F.when(F.col("known"), F.col(name))))
-        for name in ("cost", "hops")
-    ]
-    while True:
-        extended = (
-            best.filter("improved")
+
+    def improved(name: str) -> Column:
+        return ~F.min(name).eqNullSafe(F.min(F.when(F.col("known"), F.col(name))))
+
+    def extend(best: DataFrame) -> DataFrame:
+        longer = (
+            best.filter("changed")
             .join(edges, F.col("node") == F.col("source"))
             .select(
                 "start",
@@ -104,43 +103,59 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 F.lit(False).alias("known"),
             )
         )
-        best, measured = materialize_measuring(
-            extended.unionByName(best.drop("improved").withColumn("known", F.lit(True)))
+        return (
+            longer.unionByName(best.drop("changed").withColumn("known", F.lit(True)))
             .groupBy("start", "node")
             .agg(
                 F.min("cost").alias("cost"),
                 F.min("hops").alias("hops"),
-                (~(unchanged[0] & unchanged[1])).alias("improved"),
-            ),
-            improved=F.count_if("improved"),
+                (improved("cost") | improved("hops")).alias("changed"),
+            )
         )
-        if not measured["improved"]:
-            return best.filter(F.col("start") != F.col("node")).drop("improved")
+
+    at_start = starts.selectExpr("start", "start AS node", "0D AS cost", "0 AS hops")
+    return _until_settled(at_start, extend).filter(F.col("start") != F.col("node"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every ``node`` with the least node of its ``component``, ignoring edge direction.
 
     Both ends of every edge must be among ``nodes``. In each step a node takes the least label of
-    its neighbours and of the node that it is labelled with, so labels skip along long chains.
+    its neighbours and of the node that it is labelled with, and tells its former label what it
+    found. Whole regions thus merge at once, and even a chain takes only logarithmically many steps.
     """
     forward = edges.select("source", "target")
     links = materialize(forward.union(forward.select("target", "source")).distinct())
-    labels = nodes.select("node", F.col("node").alias("component"))
-    while True:
-        shortcuts = labels.select(F.col("component").alias("source"), F.col("node").alias("target"))
+
+    def relabel(labels: DataFrame) -> DataFrame:
+        from_label = labels.select("component", "node")
+        to_former_label = labels.filter("changed").select("node", "before")
         offers = (
-            links.unionByName(shortcuts)
+            links.union(from_label)
+            .union(to_former_label)
             .join(labels, F.col("source") == F.col("node"))
             .select(F.col("target").alias("node"), "component")
         )
         own = labels.select("node", "component", F.col("component").alias("before"))
-        labels, measured = materialize_measuring(
+        return (
             own.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("component").alias("component"), F.min("before").alias("before")),
-            changed=F.count_if(F.col("component") != F.col("before")),
+            .agg(F.min("component").alias("component"), F.min("before").alias("before"))
+            .withColumn("changed", F.col("component") != F.col("before"))
         )
-        labels = labels.drop("before")
-        if not measured["changed"]:
-            return labels
+
+    alone = nodes.selectExpr("node", "node AS component", "node AS before")
+    return _until_settled(alone, relabel).drop("before")
+
+
+def _until_settled(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a step until it marks no row as ``changed``; at first all rows count as changed."""
+    # A checkpoint would inherit its plan's size estimate, which every self-join squares until the
+    # planner does nothing but multiply. A written table has its true size.
+    state = scratch_store(rows.sparkSession, "graph").table("state")
+    rows = rows.withColumn("changed", F.lit(True))
+    while True:
+        state.replace(step(rows))
+        rows = state.read()
+        if rows.filter("changed").isEmpty():
+            return rows.drop("changed")

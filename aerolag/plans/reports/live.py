@@ -98,7 +98,9 @@ def callsign_history(live: DataFrame, airlines: DataFrame, staged: DataFrame) ->
 
 def weather_below(live: DataFrame, monitored: DataFrame, weather: DataFrame) -> DataFrame:
     """Each distinct position's nearest monitored airport and the weather last observed there."""
-    observed = weather.select(
+    # The live table is about a day long, so nearly all of the weather history is too old for it.
+    first_needed = live.agg(shift(F.min("fetched_at"), -MAX_OBSERVATION_AGE)).scalar()
+    observed = weather.filter(F.col("fetched_at") >= first_needed).select(
         "airport_code",
         F.col("fetched_at").alias("observed_at"),
         "weather_main",
@@ -112,6 +114,7 @@ def weather_below(live: DataFrame, monitored: DataFrame, weather: DataFrame) ->
         row_time="fetched_at",
         event_time="observed_at",
         max_age=MAX_OBSERVATION_AGE,
+        period=HOUR,
     )
 
 

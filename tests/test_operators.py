@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.functions.geo import EARTH_RADIUS_KM
-from aerolag.functions.instants import HOUR, MINUTE
+from aerolag.functions.instants import EPOCH, HOUR, MICROSECOND, MINUTE
 from aerolag.operators.asof import asof_join
 from aerolag.operators.graph import connected_components, page_rank, shortest_paths
 from aerolag.operators.grouping import aggregate_each, last_per_key
@@ -33,9 +33,11 @@ def series():
     return [(key, time, dice.choice([1, 1, 1, 2, None])) for key, time in sorted(moments)]
 
 
-@pytest.mark.parametrize("max_age", [timedelta(0), 20 * MINUTE, 3 * HOUR])
-def test_asof_join_takes_the_last_event_that_is_fresh_enough(spark, series, max_age):
-    times = [None, *(make.at(minutes=minute) for minute in range(-20, 3200, 25))]
+@pytest.mark.parametrize("tick", [MICROSECOND, 25 * MINUTE], ids=str)
+@pytest.mark.parametrize("max_age", [timedelta(0), 20 * MINUTE, 3 * HOUR], ids=str)
+def test_asof_join_takes_the_last_event_that_is_fresh_enough(spark, series, max_age, tick):
+    minutes = (make.at(minutes=minute) for minute in range(-30, 3200))
+    times = [None, *(time for time in minutes if not (time - EPOCH) % (25 * MINUTE))]
     asked = list(product([*KEYS, "unknown", None], times))
 
     def answer(key, at):
@@ -49,6 +51,8 @@ def test_asof_join_takes_the_last_event_that_is_fresh_enough(spark, series, max_
         row_time="at",
         event_time="time",
         max_age=max_age,
+        period=HOUR,
+        tick=tick,
     )
     assert_same_rows(joined, [(*row, *answer(*row)) for row in asked])
 
@@ -210,10 +214,10 @@ def test_the_cheapest_path_need_not_have_the_fewest_hops(spark):
 
 
 def test_components_follow_long_chains_in_either_direction(spark):
-    chain = [7, 3, 9, 1, 8, 2, 6, 0, 5, 4]
-    edges = [link[:: (-1) ** index] for index, link in enumerate(pairwise(chain))] + [(11, 10)]
+    chain = Random(1).sample(range(300), 300)
+    edges = [link[:: (-1) ** index] for index, link in enumerate(pairwise(chain))] + [(301, 300)]
     components = connected_components(
-        make.frame(spark, "node int", [(node,) for node in range(13)]),
+        make.frame(spark, "node int", [(node,) for node in range(303)]),
         make.frame(spark, "source int, target int", edges),
     )
-    assert dict(components.collect()) == dict.fromkeys(chain, 0) | {10: 10, 11: 10, 12: 12}
+    assert dict(components.collect()) == dict.fromkeys(chain, 0) | {300: 300, 301: 300, 302: 302}
