@@ -38,11 +38,15 @@ def aggregate_each(rows: DataFrame, groupings: Groupings, *measures: Column) ->
     return named.filter(F.col(GROUP_NAME).isNotNull())
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row that sorts last by ``order``.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's row that sorts first by ``order``.
 
     Spark applies the limit in every task before it shuffles, so a task sends one row per key.
     """
-    from_last = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    ranked = rows.withColumn("_place", F.row_number().over(from_last))
-    return ranked.filter(F.col("_place") == 1).drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that sorts last by the ``order`` columns."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])

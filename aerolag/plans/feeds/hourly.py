@@ -76,7 +76,10 @@ def _ingest(
         append(_not_taken_in(parsed, table).drop(*_OF_RESPONSE), marks=marks)
         calls = new.select("started_at", F.lit(0).alias("rows"))
         tallies = calls.unionByName(parsed.select("started_at", F.lit(1).alias("rows")))
-        log.append(tallies.groupBy("started_at").agg(F.sum("rows").alias("rows")), marks=marks)
+        if log.exists():
+            tallies = tallies.unionByName(log.read())
+        per_run = tallies.groupBy("started_at").agg(F.sum("rows").alias("rows"))
+        log.append(per_run, dropping=log.partitions(), marks=marks)
     return log.read()
 
 

@@ -111,8 +111,8 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 def flights_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered flight files into a typed, labelled table and return it as stored."""
-    records = flight_records(read_deliveries(spark, data_dir))
-    return store_flights(records, scratch_store(spark, "load"))
+    labelled = with_delay_label(flight_records(read_deliveries(spark, data_dir)))
+    return scratch_store(spark, "load").save("delivered_flights", labelled)
 
 
 def dimension_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ from aerolag.storage.scratch import materialize_measuring, scratch_store
 from aerolag.storage.store import Table
 
 # What makes two reports the same flight. A report with a null here matches no other.
-_IDENTITY = ["year", "month", "day", "flight_number", "_airline", "_origin"]
+IDENTITY = ["year", "month", "day", "flight_number", "_airline", "_origin"]
 _LAST_MERGE = "merge_id"
 
 
-def _with_identity(flights: DataFrame) -> DataFrame:
+def with_identity(flights: DataFrame) -> DataFrame:
+    """Add the trimmed codes that are part of a raw flight's ``IDENTITY``."""
     return flights.withColumns({"_airline": F.trim("airline"), "_origin": F.trim("origin_airport")})
 
 
@@ -31,20 +32,27 @@ def latest_reports(flights: DataFrame) -> DataFrame:
 
     The few flights that were reported again are found from the identity columns alone.
     """
-    identified = _with_identity(flights)
+    identified = with_identity(flights)
     repeated = (
-        identified.dropna(subset=_IDENTITY)
-        .groupBy(*_IDENTITY)
+        identified.dropna(subset=IDENTITY)
+        .groupBy(*IDENTITY)
         .agg(F.max("record_id").alias("last_id"), F.count("*").alias("reports"))
         .filter(F.col("reports") > 1)
     )
     return (
-        identified.join(lookup_table(repeated), _IDENTITY, "left")
+        identified.join(lookup_table(repeated), IDENTITY, "left")
         .filter(F.isnull("last_id") | (F.col("record_id") == F.col("last_id")))
         .select(*flights.columns, F.coalesce("reports", F.lit(1)).alias("report_count"))
     )
 
 
+def last_delivered(delivered: CsvFiles) -> DataFrame:
+    """Each flight's last record by file and line; those without an identity are ignored."""
+    place = ("file_id", "line_no")
+    identified = with_identity(flight_records(delivered, *place)).dropna(subset=IDENTITY)
+    return last_per_key(identified, IDENTITY, place).drop(*place)
+
+
 def history_state(history: Table) -> str:
     """A name for the history's present contents, which changes with every commit."""
     return f"{history.version()}:{history.mark(_LAST_MERGE)}"
@@ -71,10 +79,10 @@ class Merge:
 
     def commit(self) -> DataFrame:
         """Store the merge; return the whole history with this merge's ``merge_action`` per row."""
-        matched = self.replaced.select(*_IDENTITY, F.lit("updated").alias("merge_action"))
+        matched = self.replaced.select(*IDENTITY, F.lit("updated").alias("merge_action"))
         incoming = (
             with_delay_label(self.incoming)
-            .join(matched.distinct(), _IDENTITY, "left")
+            .join(matched.distinct(), IDENTITY, "left")
             .fillna({"merge_action": "inserted"})
             .withColumn("merge_id", F.lit(self.merge_id).cast("bigint"))
         )
@@ -92,24 +100,21 @@ class Merge:
 def plan_merge(history: Table, delivered: CsvFiles) -> Merge:
     """Work out how delivered files change the stored history.
 
-    The last delivered record of a flight, by file and line, replaces all its stored reports or is
-    added. Records without a complete identity are ignored.
+    The last delivered record of a flight replaces all its stored reports, or is added.
     """
-    place = ("file_id", "line_no")
-    identified = _with_identity(flight_records(delivered, *place)).dropna(subset=_IDENTITY)
-    winners = last_per_key(identified, _IDENTITY, place).drop(*place)
     incoming, measured = materialize_measuring(
-        _numbered_after(history.read(), winners), months=F.collect_set(F.struct("year", "month"))
+        _numbered_after(history.read(), last_delivered(delivered)),
+        months=F.collect_set(F.struct("year", "month")),
     )
     months = {(str(year), str(month)) for year, month in measured["months"]}
-    stored = _with_identity(history.read(months))
-    identities = lookup_table(incoming.select(*_IDENTITY))
+    stored = with_identity(history.read(months))
+    identities = lookup_table(incoming.select(*IDENTITY))
     return Merge(
         history,
         months,
         incoming,
-        replaced=stored.join(identities, _IDENTITY, "left_semi"),
-        untouched=stored.join(identities, _IDENTITY, "left_anti"),
+        replaced=stored.join(identities, IDENTITY, "left_semi"),
+        untouched=stored.join(identities, IDENTITY, "left_anti"),
         merge_id=randbits(63),
     )
 

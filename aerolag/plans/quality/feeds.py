@@ -1,4 +1,4 @@
-"""What the feeds failed to deliver."""
+"""What the feeds failed to deliver, or delivered wrongly."""
 
 from datetime import timedelta
 from itertools import accumulate
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import first_failure
-from aerolag.functions.instants import MINUTE, whole_units_between
+from aerolag.functions.instants import MINUTE, utc_date, whole_units_between
+from aerolag.operators.lookup import lookup_table
+from aerolag.operators.ranking import exact_percentiles
 from aerolag.operators.sequences import activity_slots
+from aerolag.plans.features.weather import read_flights_with_weather
 from aerolag.sources.responses import call_succeeded
 from aerolag.sources.state_feed import UNITED_STATES, Coverage, explode_vectors
 from aerolag.sources.tables import read_table
@@ -19,6 +22,8 @@ from aerolag.storage.scratch import scratch_store
 WEATHER_QUARANTINE = "weather_response_rejects"
 # Polls are hourly, so a longer silence than this means that one was missed.
 MAX_POLL_GAP = timedelta(minutes=90)
+# Real temperatures hardly ever stray further than this from the median of their day.
+MAX_TEMPERATURE_SWING_F = 50
 
 
 def filter_funnel(responses: DataFrame, coverage: Coverage = UNITED_STATES) -> DataFrame:
@@ -51,6 +56,41 @@ def poll_gaps(weather: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFram
     )
 
 
+def coverage_by_origin(flights: DataFrame, monitored: DataFrame) -> DataFrame:
+    """How many of each origin's flights have a UTC time, and how many of those have weather."""
+    counts = (
+        flights.dropna(subset="origin_airport")
+        .groupBy("origin_airport")
+        .agg(
+            F.count("*").alias("total_flights"),
+            F.count("scheduled_utc").alias("timed_flights"),
+            F.count("observed_at").alias("observed_flights"),
+            (F.count("observed_at") / F.count("*")).alias("coverage"),
+        )
+    )
+    codes = monitored.select("airport_code").distinct()
+    return counts.join(codes, F.col("origin_airport") == F.col("airport_code"), "left").select(
+        "origin_airport", F.isnotnull("airport_code").alias("is_monitored"), *counts.columns[1:]
+    )
+
+
+def stray_temperatures(weather: DataFrame, max_swing: float = MAX_TEMPERATURE_SWING_F) -> DataFrame:
+    """The observations more than ``max_swing`` from the median of their airport and UTC date.
+
+    Unlike a mean, the median is not drawn towards the very readings that are being looked for.
+    """
+    day = ["airport_code", "date"]
+    readings = weather.select("airport_code", "fetched_at", "temp_f")
+    dated = readings.withColumn("date", utc_date("fetched_at"))
+    medians = exact_percentiles(dated.distinct(), day, "temp_f", {"median_temp_f": 0.5})
+    return (
+        dated.join(lookup_table(medians), day)
+        .filter(F.abs(F.col("temp_f") - F.col("median_temp_f")) > max_swing)
+        .select(*readings.columns, "median_temp_f")
+        .distinct()
+    )
+
+
 def weather_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the weather responses that give no observation, payloads included, and say why."""
     rejected = rejected_responses(
@@ -69,3 +109,14 @@ def state_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outages in each airport's weather history."""
     return poll_gaps(read_table(spark, data_dir, "weather_current"))
+
+
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where flights go without weather, to choose which airports are worth polling."""
+    monitored = read_table(spark, data_dir, "monitored_airports")
+    return coverage_by_origin(read_flights_with_weather(spark, data_dir), monitored)
+
+
+def implausible_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored temperatures that are too far from the rest of their day to be real."""
+    return stray_temperatures(read_table(spark, data_dir, "weather_current"))

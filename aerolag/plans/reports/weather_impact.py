@@ -42,23 +42,26 @@ def rates_by_condition(flights: DataFrame) -> DataFrame:
 
 def reading_correlations(flights: DataFrame) -> DataFrame:
     """The Pearson correlation of each reading with both delay targets, where it is known."""
-
-    def correlation(reading: str, target: str) -> Column:
-        # ``corr`` raises on a constant side in ANSI mode, where null is wanted.
-        spread = F.sqrt(F.regr_sxx(target, reading) * F.regr_syy(target, reading))
-        return F.try_divide(F.regr_sxy(target, reading), spread).alias(f"corr_{target}")
-
-    readings = [
-        F.struct(
-            F.lit(reading).alias("reading"),
-            F.count(reading).alias("paired_flights"),
-            correlation(reading, "is_delayed"),
-            correlation(reading, "delay_minutes"),
+    targets = ("is_delayed", "delay_minutes")
+
+    def correlation(target: str) -> Column:
+        # On a constant side ``corr`` either raises or correlates the rounding error of its mean.
+        both_vary = (F.min("value") < F.max("value")) & (F.min(target) < F.max(target))
+        spread = F.stddev_pop("value") * F.stddev_pop(target)
+        return F.when(both_vary, F.try_divide(F.covar_pop("value", target), spread))
+
+    correlations = (
+        flights.filter(F.isnotnull("observed_at"))
+        .unpivot(targets, NUMERIC_READINGS, "reading", "value")
+        .dropna(subset="value")
+        .groupBy("reading")
+        .agg(
+            F.count("*").alias("paired_flights"),
+            *(correlation(target).alias(f"corr_{target}") for target in targets),
         )
-        for reading in NUMERIC_READINGS
-    ]
-    observed = flights.filter(F.isnotnull("observed_at"))
-    return observed.agg(F.array(*readings).alias("readings")).select(F.inline("readings"))
+    )
+    every_reading = flights.sparkSession.tvf.explode(F.lit(list(NUMERIC_READINGS))).toDF("reading")
+    return every_reading.join(correlations, "reading", "left").fillna({"paired_flights": 0})
 
 
 def bad_spells(weather: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:

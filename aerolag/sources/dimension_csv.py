@@ -21,12 +21,11 @@ def dimension_records(file: CsvFiles) -> DataFrame:
     """The numbered records of one file under its normalised header.
 
     Each column gets the narrowest type that holds all its values, so a null token never turns
-    numbers into text. Records with more fields than the header are left out.
+    numbers into text. Records with more fields than the header are left out, and an empty file
+    counts as having a blank header.
     """
     header = file.headers.first()
-    if header is None:
-        raise ValueError("the file has no header line")
-    names = _distinct_names(header["names"])
+    names = _distinct_names(header["names"] if header else [""])
 
     records = (
         with_column_once(file.records, "fields", split_fields(F.col("raw_line")))

@@ -65,8 +65,13 @@ class OwnedPaths(Files):
         self._claimed.add(f"{parent}/{name}")
         return name
 
+    def new_text(self, path: str, text: str) -> None:
+        """Create a text file and claim it."""
+        self.create_text(path, text)
+        self._claimed.add(path)
+
     def keep_only(self, wanted: set[str]) -> None:
-        """Remove the claimed folders that are not among ``wanted``."""
+        """Remove the claimed files and folders that are not among ``wanted``."""
         for path in self._claimed - wanted:
             self._system.delete(self._path(path), True)
         self._claimed &= wanted

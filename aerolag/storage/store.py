@@ -24,6 +24,8 @@ from aerolag.storage.files import OwnedPaths
 from aerolag.storage.layouts import AS_COMPUTED, Layout, Partition
 
 _WRITE_PREFIX = "_write=w"
+# A long-running writer removes its older commit files, which every read would have to list.
+_COMMITS_KEPT = 100
 
 
 @dataclass(frozen=True)
@@ -147,11 +149,14 @@ class Table:
         self, base: _Commit, schema: StructType, folders: list[str], marks: dict[str, int]
     ) -> None:
         commit = _Commit(base.version + 1, schema.jsonValue(), folders, marks)
-        path = f"{self._commits}/{commit.version:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
-        # The version just replaced stays for readers that are still scanning it.
+        self._files.new_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        # The rows just replaced stay for readers that are still scanning them.
         needed = {f"{self._data}/{_write_of(folder)}" for folder in (*base.folders, *folders)}
-        self._files.keep_only(needed)
+        recent = {self._commit_path(commit.version - age) for age in range(_COMMITS_KEPT)}
+        self._files.keep_only(needed | recent)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._commits}/{version:010d}.json"
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolag.functions.instants import HOUR, utc_date
-from aerolag.operators.grouping import last_per_key
+from aerolag.operators.grouping import first_per_key, last_per_key
 from aerolag.operators.sequences import with_previous
 from aerolag.sources.tables import read_table
 from aerolag.sources.weather_feed import observations
@@ -23,7 +23,7 @@ _POLL = ["airport_code", "fetched_at"]
 
 def first_landed(observed: DataFrame) -> DataFrame:
     """One observation per airport and time: that of the response which landed first."""
-    return last_per_key(observed, _POLL, [F.bitwise_not("response_id")]).drop("response_id")
+    return first_per_key(observed, _POLL, ["response_id"]).drop("response_id")
 
 
 def sliding_windows(observed: DataFrame) -> DataFrame:

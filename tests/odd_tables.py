@@ -11,6 +11,7 @@ from aerolag.sources.schemas import FLIGHT_RECORD
 from tests import builders as make
 
 _AIRPORTS = ["AAA", "AAA", "AAA", "BBB", "BBB", " BBB ", "CCC", "DDD", "aaa", "\tAAA", "", None]
+_NUMBERED = [("10001", "10002", 1), (" 10001", "AAA", 2), ("10003", "10002", 99)]
 _CLOCKS = ["2400", "930", "930.0", "0975", "2401", "5", "noon", "", None]
 _DELAYS = [-120.0, -30.0, -0.25, 0.0, 0.0, 14.0, 14.5, 15.0, 15.0, 30.0, 90.0, 1440.0, None]
 _CAUSE_MINUTES = [None, 0.0, -3.0, 15.0, 30.0, 30.0]
@@ -26,6 +27,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     flights = [_flight(dice) for _ in range(900)]
     # A third of all flights are copies of one.
     flights += [make.flight(departure_delay=20.0) for _ in range(450)]
+    flights += [
+        make.flight(origin_airport=origin, destination_airport=destination, flight_number=number)
+        for origin, destination, number in _NUMBERED
+    ]
     return {
         "flights": flights,
         "flight_csv_lines": [line for n in (1, 2, 5) for line in _flight_file(dice, n)],

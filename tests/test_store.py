@@ -83,6 +83,16 @@ def test_folders_of_other_runs_are_listed_but_never_removed(store, rows):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_long_run_keeps_only_its_recent_commits(store, rows, monkeypatch):
+    monkeypatch.setattr("aerolag.storage.store._COMMITS_KEPT", 2)
+    store.save("t", rows((1, "of an earlier run")))
+    table = store.table("t")
+    for part in range(4):
+        table.append(rows((part, "appended")))
+    versions = sorted(int(file.stem) for file in Path(table.path, "commits").glob("[0-9]*.json"))
+    assert (versions, store.read("t").count()) == ([1, 4, 5], 5)
+
+
 def test_of_two_writers_that_claim_one_commit_the_second_fails(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "1.json")
     files.create_text(path, "first")
