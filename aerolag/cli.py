@@ -151,9 +151,10 @@ def _delivered(spark: SparkSession, args: Namespace) -> CsvFiles:
 
 
 def _looked_up(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
-    """A table of the lookups folder; without one, the default airports or the store's table."""
-    if args.lookups is None and name == _MONITORED:
-        return default_monitored_airports(spark)
+    """A table of the lookups folder, or else of the store, which starts with default airports."""
+    store = Store(spark, args.store)
+    if args.lookups is None and name == _MONITORED and not store.table(name).exists():
+        store.save(name, default_monitored_airports(spark))
     return read_table(spark, args.lookups or args.store, name)
 
 

@@ -11,6 +11,8 @@ from aerolag.storage.scratch import materialize
 
 PROFILE = {part: f"{part}_rate" for part in (*DAY_PARTS, OTHER_DAY_PART)}
 
+# A centre that moves no further than this has only been summed in another order.
+_ROUNDING_ERROR = 1e-12
 _MAX_ITERATIONS = 10_000
 _SEEDS = range(20)
 
@@ -47,9 +49,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     points = profiles.withColumn("features", array_to_vector(profile))
     for seed in _SEEDS:
-        model = KMeans(
-            k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id"
-        ).fit(points)
+        kmeans = KMeans(k=clusters, seed=seed, tol=_ROUNDING_ERROR, maxIter=_MAX_ITERATIONS)
+        model = kmeans.setPredictionCol("cluster_id").fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")

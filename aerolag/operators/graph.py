@@ -41,6 +41,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         unit=jump_per_node,
         edges=F.zeroifnull(F.sum("degree")) / 2,
     )
+    # A graph that is small enough for one partition needs no shuffle between its steps.
     partitions = int(measured["edges"] // _EDGES_PER_PARTITION) + 1
     moves = lookup_table(_moves(edges, nodes, damping))
 

@@ -2,7 +2,7 @@
 SELECT record_id, trim(airline, ' ') AS airline_iata, flight_number,
     trim(COLUMNS('^(tail_number|origin_airport|destination_airport)$'), ' ') AS '\1',
     CAST(COLUMNS('^(year|month|day|day_of_week)$') AS INTEGER) AS '\1',
-    CAST(floor(TRY_CAST(ifnull(scheduled_departure, '0') AS DOUBLE) / 100) AS INTEGER)
+    TRY_CAST(floor(TRY_CAST(ifnull(scheduled_departure, '0') AS DOUBLE) / 100) AS INTEGER)
         AS scheduled_hour,
     CAST(COLUMNS('^(departure_delay|arrival_delay)$') AS DOUBLE) AS '\1_min',
     CAST(COLUMNS('^(taxi_out|air_time)$') AS DOUBLE) AS '\1_min',

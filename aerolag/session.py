@@ -1,7 +1,7 @@
 """The Spark settings that the jobs work best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,6 @@ EXECUTION_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 SESSION_SETTINGS = {
-    **EXECUTION_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A JSON body that repeats a key keeps the last value instead of counting as broken.
@@ -33,21 +32,42 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the ``SESSION_SETTINGS``, overridden by ``settings``."""
+    """Start a session with the ``SESSION_SETTINGS``, overridden by ``settings``.
+
+    The ``EXECUTION_SETTINGS`` apply too, unless the cluster or the submit command has its own.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _left_unset(spark).items():
+        spark.conf.set(key, value)
+    return spark
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     """Run a block with those ``EXECUTION_SETTINGS`` that the session's owner has left unset."""
-    unset = [key for key in EXECUTION_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, EXECUTION_SETTINGS[key])
+    return overriding(spark, _left_unset(spark))
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block with some settings changed, and put them back afterwards."""
+    current = {key: spark.conf.get(key, None) for key in settings}
+    replaced = {key: value for key, value in current.items() if value != settings[key]}
+    for key in replaced:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in replaced.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _left_unset(spark: SparkSession) -> dict[str, str]:
+    return {
+        key: value for key, value in EXECUTION_SETTINGS.items() if spark.conf.get(key, None) is None
+    }

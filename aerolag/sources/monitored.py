@@ -59,6 +59,5 @@ BUSIEST_AIRPORTS = (
 
 def default_monitored_airports(spark: SparkSession) -> DataFrame:
     """The ``BUSIEST_AIRPORTS`` as a ``monitored_airports`` table, for those who keep none."""
-    # Spark knows the size of an inline table, which it would not of rows sent from Python.
     rows = ", ".join(f"('{code}', {lat}D, {lon}D)" for code, lat, lon in BUSIEST_AIRPORTS)
     return spark.sql(f"VALUES {rows} AS monitored(airport_code, latitude, longitude)")

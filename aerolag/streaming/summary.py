@@ -5,11 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolag.plans.models.staging import stage_flights
 from aerolag.plans.models.summary import SUMMARY_TABLE, delay_summary, worst_first
+from aerolag.session import overriding
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 from aerolag.streaming.batches import start_job
 from aerolag.streaming.landing import replay_table
 
+# Every batch writes files for each state partition, however few rows the summary has.
+_STATE_PARTITIONS = 4
+
 
 def start_delay_summary(
     flights: DataFrame, store: Store, *, every: str | None = None
@@ -20,14 +24,15 @@ def start_delay_summary(
     have passed, so no watermark is needed to bound it.
     """
     summary = store.table(SUMMARY_TABLE)
-    return start_job(
-        "delay_summary",
-        delay_summary(stage_flights(flights)),
-        store,
-        lambda batch: summary.replace(batch.rows.repartition("dimension")),
-        every=every,
-        output_mode="complete",
-    )
+    with overriding(flights.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return start_job(
+            "delay_summary",
+            delay_summary(stage_flights(flights)),
+            store,
+            lambda batch: summary.replace(batch.rows),
+            every=every,
+            output_mode="complete",
+        )
 
 
 def delay_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
