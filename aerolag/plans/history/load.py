@@ -14,6 +14,7 @@ from aerolag.sources.dimension_csv import SOURCE_LINE, dimension_records
 from aerolag.sources.flight_csv import flight_records, read_deliveries
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles, read_lines
+from aerolag.storage.files import Files
 from aerolag.storage.layouts import Layout
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store, Table, no_rows
@@ -55,7 +56,10 @@ def load_flight_files(csv_dir: str, store: Store) -> None:
     """Load every file and folder named ``flights*``, unless the store has its flights already."""
 
     def flights() -> DataFrame:
-        files = CsvFiles.scan(store.spark, f"{csv_dir}/{FLIGHTS_TABLE}*")
+        names = Files(store.spark, csv_dir).find(csv_dir, f"{FLIGHTS_TABLE}*")
+        if not names:
+            raise FileNotFoundError(f"{csv_dir} holds nothing named {FLIGHTS_TABLE}*")
+        files = CsvFiles.scan(store.spark, *(f"{csv_dir}/{name}" for name in names))
         return with_delay_label(flight_records(files, "record_id"))
 
     _load_once(flights_table(store), flights)

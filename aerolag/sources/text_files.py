@@ -37,14 +37,14 @@ class CsvFiles:
         )
 
     @classmethod
-    def scan(cls, spark: SparkSession, path: str) -> Self:
-        """The files at a path, folder or glob, read in place.
+    def scan(cls, spark: SparkSession, *paths: str) -> Self:
+        """The files at some paths, folders or globs, read in place.
 
         Instead of a line number, records get a ``record_id`` that rises with gaps through each
         file and through the files in order of their paths. A line that repeats its file's header,
         as where files were joined, is no record.
         """
-        lines = _scan_splits(spark, path)
+        lines = _scan_splits(spark, *paths)
         files = lookup_table(_first_lines(lines))
         is_record = (F.col("line") != F.col("header")) & (F.length("line") > 0)
         # A split has fewer lines than bytes, and only a file's last one shares its task.
@@ -75,12 +75,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _scan_splits(spark: SparkSession, path: str) -> DataFrame:
+def _scan_splits(spark: SparkSession, *paths: str) -> DataFrame:
     """Each line's bytes with its file's path, and ids that rise by one within a split.
 
     The ids hold for one scan only, because the next may cut the files differently.
     """
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    return spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -1,4 +1,4 @@
-"""The column functions, on the edges of their rules."""
+"""The column functions on the edges of their rules. All texts are made up for the tests."""
 
 import csv
 from datetime import date

@@ -55,6 +55,12 @@ def test_a_stopped_load_is_redone_and_a_complete_one_is_left_alone(store, stops,
     assert store.read("airports").dtypes == [("iata_code", "string"), ("latitude", "double")]
 
 
+def test_a_folder_without_flight_files_does_not_count_as_loaded(store, serving, tmp_path):
+    with pytest.raises(FileNotFoundError, match="flights"):
+        serve_history(str(tmp_path), store, serving)
+    assert not flights_table(store).exists()
+
+
 def test_one_unreadable_table_does_not_stop_the_audit(spark, store):
     store.save("airports", spark.range(3))
     counts = audit_store(store, ["airlines", "airports"]).select("table_name", "row_count")

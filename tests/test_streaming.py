@@ -157,6 +157,22 @@ def test_live_scoring_resumes_with_its_first_model_and_scores_each_vector_once(
     assert ranked == [("QQB1", "Q2", 2), ("N123XY", None, 2), ("QQA1", "Q1", 2)]
 
 
+def test_a_job_at_an_interval_takes_in_what_lands_while_it_runs(spark, store, tmp_path):
+    (tmp_path / "flights").mkdir()
+    flights = read_landing(spark, str(tmp_path / "flights"), "flights")
+    job = summary.start_delay_summary(flights, store, every="1 second")
+    try:
+        for landed in (1, 2):
+            make.write_table(tmp_path / "draft", "flights", [make.flight()])
+            (tmp_path / "draft").rename(tmp_path / "flights" / f"{landed}.parquet")
+            job.processAllAvailable()
+            assert store.read(SUMMARY_TABLE).first()["total_flights"] == landed
+    finally:
+        job.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert job.lastProgress["stateOperators"][0]["numShufflePartitions"] < 8
+
+
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path, odd_rows, odd_dir):
     sizes = []
     (
