@@ -30,9 +30,7 @@ def input_importance(
     columns = model.inputs.columns
     hidden = F.col("feature")
     variants = (
-        model.encode(held_out)
-        .groupBy(*columns, "is_delayed")
-        .agg(F.count("*").alias("flights"))
+        model.cases(held_out)
         .withColumn("feature", F.explode(F.lit([_NOTHING_HIDDEN, *columns])))
         .withColumns(
             {name: F.when(hidden == name, typical[name]).otherwise(F.col(name)) for name in columns}
