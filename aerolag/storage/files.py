@@ -16,6 +16,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths in ``folder`` that match a glob, relative to the folder."""
         depth = pattern.count("/") + 1
