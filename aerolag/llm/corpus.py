@@ -95,6 +95,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         paths.keep_only(set())
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the corpus, so that joins with them are shuffles at every size."""
+    return rows.hint("merge")
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that is the ``source`` or ``target`` of a stored link."""
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()

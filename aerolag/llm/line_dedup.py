@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from aerolag.llm.arrays import chunks
-from aerolag.llm.corpus import document_texts, scratch_tables, stored
+from aerolag.llm.corpus import document_texts, growing, scratch_tables, stored
 from aerolag.llm.line_runs import LineRuns
 from aerolag.storage.scratch import shared_folder
 
@@ -48,7 +48,7 @@ def repeated_lines(
         lines = store(hashed_lines(document_texts(documents), min_length))
         for number, batch in enumerate(_from_greatest_id(lines, batches)):
             runs.add(number, batch)
-        return stored(_dropped(lines, store(runs.frequent_lines())))
+        return _dropped(lines, store(runs.frequent_lines()))
 
 
 def dedup_batch(
@@ -62,7 +62,7 @@ def dedup_batch(
     with scratch_tables(documents.sparkSession) as store:
         lines = store(hashed_lines(texts, min_length))
         runs.add(batch, lines)
-        return _cleaned(texts, stored(_dropped(lines, store(runs.frequent_lines()))))
+        return _cleaned(texts, _dropped(lines, store(runs.frequent_lines())))
 
 
 def hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
@@ -115,9 +115,5 @@ def _from_greatest_id(lines: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def _dropped(lines: DataFrame, frequent: DataFrame) -> DataFrame:
-    return (
-        lines.join(frequent, "line_hash")
-        .filter(F.col("doc_id") != F.col("keeper"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("line").alias("dropped"))
-    )
+    lost = lines.join(frequent, "line_hash").filter(F.col("doc_id") != F.col("keeper"))
+    return growing(stored(lost.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))))
