@@ -1,7 +1,7 @@
 """The lines seen so far, kept as levelled, sorted runs of their hashes.
 
-A run is an ordinary bucketed and sorted Parquet table, so joining or merging runs shuffles none of
-their rows. Its folder name says which batches it covers. A run counts once Spark has marked it
+A run is an ordinary bucketed and sorted Parquet table, so joining a batch to it shuffles none of
+its rows. Its folder name says which batches it covers. A run counts once Spark has marked it
 complete and until a merged run covers it, so a job may stop at any moment.
 """
 
@@ -100,16 +100,23 @@ class LineRuns:
             if len(newest) < self._fanout:
                 break
             newest = runs[runs.index(newest[0]) :]
-            self._write(self._merged(newest), newest[0].first, newest[-1].last, runs[-1].level + 1)
+            merged = self._merged(newest).repartition(self._buckets, "line_hash")
+            self._write(merged, newest[0].first, newest[-1].last, runs[-1].level + 1)
         self._files.keep_only({f"{self._folder}/{run.name}" for run in runs})
 
     def _merged(self, runs: list[Run]) -> DataFrame:
+        # Spark 4.1 takes a union of bucketed scans for partitioned though it is not, and would
+        # leave a line's counts apart when aggregating it. Merge joins have no such fault.
+        def merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+            newer = newer.toDF("line_hash", "more_documents", "other_keeper").hint("merge")
+            return older.join(newer, "line_hash", "full").select(
+                "line_hash",
+                (F.zeroifnull("documents") + F.zeroifnull("more_documents")).alias("documents"),
+                F.greatest("keeper", "other_keeper").alias("keeper"),
+            )
+
         tables = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _COLUMNS)]
-        return (
-            reduce(DataFrame.union, tables)
-            .groupBy("line_hash")
-            .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
-        )
+        return reduce(merge, tables)
 
     def _write(self, rows: DataFrame, first: int, last: int, level: int) -> None:
         name = self._files.new_folder(self._folder, f"run-{first}-{last}-{level}-{self._buckets}-")
