@@ -16,8 +16,9 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import (
@@ -38,9 +39,12 @@ from aerolag.storage.scratch import shared_folder
 # Word hashes are made negative, which leaves the other numbers for the ranks of frequent words.
 _SIGN = np.int64(-(1 << 63))
 _END = -1
+_NO_WORD = 1 << 62
 _FIGURES = ("n_tokens", "n_known", "base_score", "score")
 _PARTS = """doc_id long, n_tokens long, n_known long, base_score double, score double,
     word long, own double, weight double"""
+_PARTIAL_SUMS = """context long, first_shard long, slices long, history array<long>, total long,
+    kinds long"""
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class _Sharding:
     def slices(self, codes: np.ndarray) -> np.ndarray:
         """Over how many shards the words that follow each word are spread."""
         slices = np.append(-(-self.frequent.value[1] // self.slice_tokens), 1)
-        return slices[codes.clip(min=-1)]
+        return slices.clip(max=self.shards)[codes.clip(min=-1)]
 
 
 @dataclass(frozen=True)
@@ -145,38 +149,61 @@ def train_language_model(
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy(), top["count"].to_numpy()))
     sharding = _Sharding(order, tokens // shard_tokens + 1, shard_tokens // 4 + 1, frequent)
 
-    def sum_spread_contexts(shard: pa.Table) -> pa.Table:
-        entries = unpack(shard["parcel"].to_pylist(), order + 1)
-        entries = entries[:, sharding.slices(entries[1]) > 1]
-        _, lengths = count_levels(entries[:-1], entries[-1])
-        sums = [(c.context_hashes, c.totals.astype(np.int64), c.kinds) for c in lengths]
-        context, total, kinds = np.hstack(sums)
-        bucket = np.full(len(context), shard["bucket"][0].as_py())
-        return pa.table({"bucket": bucket, "context": context, "total": total, "kinds": kinds})
-
     def build(shard: pa.Table, overall: pa.Table) -> pa.Table:
         entries = unpack(shard["parcel"].to_pylist(), order + 1)
-        sums = {name: overall[name].to_numpy() for name in overall.column_names}
+        sums = {name: overall[name].to_numpy() for name in ("context", "total", "kinds")}
+        # A spread context weighs in even where none of its words fell, so it gets a stand-in word.
+        stand_ins = np.full((order + 1, len(overall)), _NO_WORD)
+        stand_ins[1:-1] = pc.list_flatten(overall["history"]).to_numpy().reshape(-1, order - 1).T
+        stand_ins[-1] = 1
+        entries = np.hstack((entries, stand_ins))
         # Each attempt writes a file of its own, and only the attempt that Spark commits names it.
         file = f"{folder}/tries/{shard['bucket'][0]}-{uuid4().hex}.arrow"
         Trie.of(entries[:-1], entries[-1], discount, sums).save(file)
         return pa.table({"bucket": shard["bucket"][:1], "file": [file]})
 
     shards = texts.mapInArrow(partial(_send_counts, sharding), PARCELS).groupBy("bucket")
-    spread = shards.applyInArrow(
-        sum_spread_contexts, "bucket long, context long, total long, kinds long"
-    )
-    overall = spread.selectExpr(
-        "bucket",
-        "context",
-        "sum(total) OVER (PARTITION BY context) AS total",
-        "sum(kinds) OVER (PARTITION BY context) AS kinds",
-    )
-    files = shards.cogroup(overall.groupBy("bucket")).applyInArrow(build, "bucket long, file string")
+    overall = _spread_contexts(shards, sharding).groupBy("bucket")
+    files = shards.cogroup(overall).applyInArrow(build, "bucket long, file string")
     files = stored(files, f"{folder}/files")
     return LanguageModel(tokens, distinct, pseudocount, vocabulary, files, sharding)
 
 
+def _spread_contexts(shards: GroupedData, sharding: _Sharding) -> DataFrame:
+    """For each ``bucket`` over which a ``context`` is spread, its sums over all of them."""
+
+    def partial_sums(shard: pa.Table) -> pa.Table:
+        entries = unpack(shard["parcel"].to_pylist(), sharding.order + 1)
+        entries = entries[:, sharding.slices(entries[1]) > 1]
+        _, lengths = count_levels(entries[:-1], entries[-1])
+        sums = [(c.context_hashes, c.examples, c.totals.astype(np.int64), c.kinds) for c in lengths]
+        context, example, total, kinds = np.hstack(sums)
+        history = entries[1:-1, example]
+        bounds = np.arange(len(context) + 1, dtype=np.int32) * len(history)
+        return pa.table(
+            {
+                "context": context,
+                "first_shard": sharding.frequent.value[0][history[0]] % sharding.shards,
+                "slices": sharding.slices(history[0]),
+                "history": pa.ListArray.from_arrays(bounds, history.T.ravel()),
+                "total": total,
+                "kinds": kinds,
+            }
+        )
+
+    return (
+        shards.applyInArrow(partial_sums, _PARTIAL_SUMS)
+        .groupBy("context", "first_shard", "slices")
+        .agg(
+            F.any_value("history").alias("history"),
+            F.sum("total").alias("total"),
+            F.sum("kinds").alias("kinds"),
+        )
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("bucket", (F.col("first_shard") + F.col("slice")) % sharding.shards)
+    )
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of some texts, end to end, and how many each text has."""
     hashes, bounds = word_hashes(texts)

@@ -24,10 +24,14 @@ LOG_STEP = 1 / 64
 
 
 class Counted(NamedTuple):
-    """The contexts of one length and their n-grams, each as ``parent * vocabulary + word``."""
+    """The contexts of one length and their n-grams, each as ``parent * vocabulary + word``.
+
+    ``examples`` has the position of one counted n-gram for each context.
+    """
 
     contexts: np.ndarray
     context_hashes: np.ndarray
+    examples: np.ndarray
     totals: np.ndarray
     kinds: np.ndarray
     grams: np.ndarray
@@ -157,8 +161,9 @@ def count_levels(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, Ite
             hashes = mix(hashes[parent] * GOLDEN + vocabulary[word].view(np.uint64))
             distinct, gram = dense_ranks(nodes * len(vocabulary) + predicted)
             totals, kinds = np.bincount(nodes, counts), np.bincount(distinct // len(vocabulary))
-            sums = np.bincount(gram, counts)
-            yield Counted(contexts, hashes.view(np.int64), totals, kinds, distinct, sums)
+            sums, examples = np.bincount(gram, counts), np.empty(len(contexts), np.int64)
+            examples[nodes] = np.arange(len(nodes))
+            yield Counted(contexts, hashes.view(np.int64), examples, totals, kinds, distinct, sums)
 
     return vocabulary, lengths()
 
