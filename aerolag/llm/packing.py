@@ -74,8 +74,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, range_rows: int = 1_000_00
     of about ``range_rows``.
     """
     spark = pieces.sparkSession
-    rows = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
-    numbered = stored(pieces.select(rows.alias("row"), F.monotonically_increasing_id().alias("id")))
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    numbered = stored(rows.withColumn("id", F.monotonically_increasing_id()))
     state = numbered.selectExpr("id", "bigint(row.length) AS size", "false AS is_gap")
     state = state.filter(~F.col("size").eqNullSafe(capacity))
     placed = [numbered.selectExpr("id", "id AS sequence_id", "id AS offset").limit(0)]
