@@ -11,7 +11,7 @@ Each text ends with one end token, which also pads the context of its first word
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -40,6 +40,7 @@ from aerolag.storage.scratch import shared_folder
 _SIGN = np.int64(-(1 << 63))
 _END = -1
 _NO_WORD = 1 << 62
+_BANDS_PER_DOUBLING = 8
 _FIGURES = ("n_tokens", "n_known", "base_score", "score")
 _PARTS = """doc_id long, n_tokens long, n_known long, base_score double, score double,
     word long, own double, weight double"""
@@ -143,9 +144,7 @@ def train_language_model(
     texts = document_texts(documents)
     counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word")
     vocabulary = stored(counts.agg(F.sum("count").alias("count")), f"{folder}/vocabulary")
-    tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(broadcast_words).toArrow()
+    tokens, distinct, top = _commonest(vocabulary, broadcast_words)
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy(), top["count"].to_numpy()))
     sharding = _Sharding(order, tokens // shard_tokens + 1, shard_tokens // 4 + 1, frequent)
 
@@ -169,6 +168,19 @@ def train_language_model(
     return LanguageModel(tokens, distinct, pseudocount, vocabulary, files, sharding)
 
 
+def _commonest(vocabulary: DataFrame, most: int) -> tuple[int, int, pa.Table]:
+    """The numbers of tokens and of words, and at ``most`` so many words, the commonest first.
+
+    A histogram of the counts gives the cut-off, so no task has to rank the whole vocabulary.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    bands = sorted(vocabulary.groupBy(band).agg(F.count("*"), F.sum("count")).collect())[::-1]
+    words_so_far = list(accumulate(words for _, words, _ in bands))
+    fitting = [number for (number, _, _), words in zip(bands, words_so_far) if words <= most]
+    top = vocabulary.filter(band.isin(fitting)).toArrow().sort_by([("count", "descending")])
+    return sum(tokens for _, _, tokens in bands), max(words_so_far, default=0), top
+
+
 def _spread_contexts(shards: GroupedData, sharding: _Sharding) -> DataFrame:
     """For each ``bucket`` over which a ``context`` is spread, its sums over all of them."""
 
