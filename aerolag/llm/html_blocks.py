@@ -55,6 +55,8 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# These may also be on a wrapper of the whole page, as in "layout sidebar-left".
+_WRAPPER_MARKS = frozenset({"form", "side", "sidebar"})
 
 _UNMARKED, _CONTENT, _ARTICLE = range(3)
 
@@ -93,7 +95,14 @@ def page_text(html: str) -> PageText:
 
     Broken markup is read as far as it goes. References are decoded and white space is squeezed.
     """
-    reader = _Reader()
+    found = _read(html, ignored_marks=frozenset())
+    if not found.blocks and (wrapped := _read(html, _WRAPPER_MARKS)).marked:
+        return wrapped
+    return found
+
+
+def _read(html: str, ignored_marks: frozenset[str]) -> PageText:
+    reader = _Reader(ignored_marks)
     position = 0
     for found in _MARKUP.finditer(html):
         reader.add_text(html[position : found.start()])
@@ -109,7 +118,8 @@ def page_text(html: str) -> PageText:
 class _Reader:
     """Follows the open elements of a page and gathers its blocks."""
 
-    def __init__(self):
+    def __init__(self, ignored_marks: frozenset[str]):
+        self._ignored_marks = ignored_marks
         self._open = [_Element("", "", 0, _Context())]
         self._open_names = Counter()
         self._parts: list[tuple[str, _Context]] = []
@@ -135,7 +145,7 @@ class _Reader:
             return
         outer = self._open[-1]
         block = name if name in _BLOCKS else outer.enclosing_block
-        context = _context_inside(name, attributes, outer.context)
+        context = _context_inside(name, attributes, outer.context, self._ignored_marks)
         self._open.append(_Element(name, block, len(self._blocks), context))
         self._open_names[name] += 1
 
@@ -187,7 +197,7 @@ class _Reader:
             self._blocks.append(_Block(text, context.region, context.heading, mostly_links))
 
 
-def _context_inside(name: str, attributes: str, outer: _Context) -> _Context:
+def _context_inside(name: str, attributes: str, outer: _Context, ignored: frozenset) -> _Context:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     words = set()
     if values and name not in ("html", "body"):
@@ -206,9 +216,9 @@ def _context_inside(name: str, attributes: str, outer: _Context) -> _Context:
     header = name == "header" or "header" in words
     furniture = (
         outer.furniture
-        or name in _FURNITURE_ELEMENTS
+        or (name in _FURNITURE_ELEMENTS and name not in ignored)
         or role in _FURNITURE_ROLES
-        or bool(words & _FURNITURE_WORDS)
+        or bool((words - ignored) & _FURNITURE_WORDS)
         or (header and region == _UNMARKED)
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))

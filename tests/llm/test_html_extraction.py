@@ -25,6 +25,8 @@ PAGES = {
     "plain 1 < 2 &lt;b&gt; &#233;&#x41;": ["plain 1 < 2 <b> éA"],
     "<p class=ad>Buy<p>Kept<br>too<br> <br>Next": ["Kept too", "Next"],
     "<P>Kept</b></div><p hidden>No<p style='display: none'>No<script>cut off": ["Kept"],
+    "<div class='page sidebar-left'><div class=sidebar>No</div><article>Kept": ["Kept"],
+    "<div class=sidebar>No</div><article></article>": [],
     "<form><main><p>Kept</main><p>No</form>": ["Kept"],
     "<div><a href=/>Home</a> | <a href=/>About</a></div><p>Kept <a href=/>it</a>": ["Kept it"],
     "<div>Hi</div><div><h1>Title</h1><p>The long story</div><p>Bye": ["Title", "The long story"],
