@@ -89,8 +89,8 @@ def _patterns(items: pa.Table) -> dict[bytes, set[int | None]]:
     """The distinct normalised texts that are long enough, each with the items that have it."""
     patterns = {}
     for batch in items.to_batches():
-        texts = binary_array(*normalise(batch["text"])).to_pylist()
-        rows = zip(batch["item_id"].to_pylist(), map(bytes.strip, texts), batch["least"].to_pylist())
+        texts = map(bytes.strip, binary_array(*normalise(batch["text"])).to_pylist())
+        rows = zip(batch["item_id"].to_pylist(), texts, batch["least"].to_pylist())
         for item_id, text, least in rows:
             if len(text) >= max(least, 1):
                 patterns.setdefault(text, set()).add(item_id)

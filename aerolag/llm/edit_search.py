@@ -101,7 +101,7 @@ class PieceIndex:
         """The least distance of each text and pattern, by position, that match within budget."""
         windows = [np.empty((4, 0), np.int64)]
         for place, piece in self._exact_hits(data):
-            plausible = self._stretch_matches(data, place, piece)
+            plausible = self._stretch_fits(data, place, piece)
             place, piece = place[plausible], piece[plausible]
             text, pattern = np.searchsorted(bounds, place, "right") - 1, self._pattern[piece]
             aligned, slack = place - self._offset[piece], self._budgets[pattern]
@@ -130,7 +130,7 @@ class PieceIndex:
             if equal.any():
                 yield place[equal], piece[equal]
 
-    def _stretch_matches(self, data: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    def _stretch_fits(self, data: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether the text around each hit matches the piece's stretch closely enough."""
         stretch = self._stretch[piece]
         distinct, row = dense_ranks(stretch)
@@ -154,5 +154,5 @@ class PieceIndex:
 def _merged(windows: np.ndarray) -> np.ndarray:
     """Join those windows of one text and pattern that overlap. None lies inside another."""
     text, pattern, start, end = windows[:, np.lexsort(windows[::-1])]
-    groups = run_bounds(text, pattern, np.cumsum(start > np.roll(end, 1)))[:-1]
-    return np.stack((text[groups], pattern[groups], start[groups], np.maximum.reduceat(end, groups)))
+    first = run_bounds(text, pattern, np.cumsum(start > np.roll(end, 1)))[:-1]
+    return np.stack((text[first], pattern[first], start[first], np.maximum.reduceat(end, first)))

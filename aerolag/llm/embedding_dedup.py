@@ -43,7 +43,7 @@ class Search:
     def calibrated(
         cls, cells: float, threshold: float, recall: float, projections: int, seed: int
     ) -> Self:
-        """Settings that find a pair at the threshold with chance ``recall``, closer ones oftener."""
+        """Settings that find a pair at the threshold with chance ``recall`` or more."""
         allowed_miss = (1 - recall) / 2
         bits = ceil(log2(max(cells, 1)))
         apart = 1 - (1 - acos(threshold) / pi) ** bits

@@ -22,6 +22,7 @@ from aerolag.operators.lookup import lookup_table
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LEAST_PAGES_PER_SHARD = 64
+_CANDIDATES = "page_id long, url string, host string, text string, marked boolean"
 
 
 def extract_main_text(
@@ -75,7 +76,7 @@ def extract_main_text(
     )
     large_hosts = hosted.groupBy("host").agg(shards.alias("shards")).filter("shards > 1")
     return (
-        hosted.mapInArrow(_read, "page_id long, url string, host string, text string, marked boolean")
+        hosted.mapInArrow(_read, _CANDIDATES)
         .join(lookup_table(large_hosts), "host", "left")
         .withColumn("shard", F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))))
         .groupBy("host", "shard")
@@ -115,7 +116,8 @@ def unique_runs(texts: pa.Array, needed: np.ndarray, min_words: int) -> pa.Array
         kept[starts[left[starts] > shift] + shift] = False
     kept_sizes = np.bincount(line[kept], minlength=len(sizes))
     kept_lines = _joined(words.flatten().filter(kept), kept_sizes[kept_sizes > 0], " ")
-    return _joined(kept_lines, np.bincount(page_of_line[kept_sizes > 0], minlength=len(texts)), "\n")
+    line_counts = np.bincount(page_of_line[kept_sizes > 0], minlength=len(texts))
+    return _joined(kept_lines, line_counts, "\n")
 
 
 def _prefix_ranks(tokens: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:

@@ -104,14 +104,11 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, range_rows: int = 1_000_00
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id`` of packed pieces: its ``token_ids`` and the ``doc_ids`` in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.reduce("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.reduce("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-        )
+        .select("sequence_id", joined.alias("token_ids"), F.col("pieces.doc_id").alias("doc_ids"))
     )
 
 

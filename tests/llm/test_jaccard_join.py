@@ -76,4 +76,5 @@ def test_crowds_cut_into_many_blocks_match_brute_force(spark, monkeypatch):
     texts += [reworded(dice, popular, 5)] * 60 + [long, reworded(dice, long, 300)]
     dice.shuffle(texts)
     classes = similarity_classes(documents(spark, texts), block_bytes=8000)
-    assert by_id(classes, "component_id") == brute_force.similarity_classes(texts, 5, Fraction(4, 5))
+    expected = brute_force.similarity_classes(texts, 5, Fraction(4, 5))
+    assert by_id(classes, "component_id") == expected

@@ -139,7 +139,8 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, tmp
     docs = read_corpus_table(spark, data_dir, "documents")
     expected = {row["doc_id"]: row for row in docs.toArrow().to_pylist()}
     cut = {n: expected[n]["text"].removesuffix(f"\n{notice}") for n in (13, 14)}
-    for (_, stage), gone, texts in zip(corpus_pipeline.STAGES, (12, None, 16, 17), ({}, cut, {}, {})):
+    effects = [(12, {}), (None, cut), (16, {}), (17, {})]
+    for (_, stage), (gone, texts) in zip(corpus_pipeline.STAGES, effects):
         docs = stored(stage(spark, docs, data_dir))
         expected.pop(gone, None)
         for n, text in texts.items():
