@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.functions.json_repair import repaired
 from aerolag.functions.json_values import JsonDocument
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import TABLES
@@ -32,6 +33,13 @@ def call_succeeded() -> Column:
 
 
 def with_body(responses: DataFrame) -> DataFrame:
-    """Parse the ``payload`` of each successful call into the column that ``BODY`` reads."""
-    body = F.when(call_succeeded(), BODY.parse(F.col("payload")))
-    return with_column_once(responses, BODY.column, body)
+    """Parse the ``payload`` of each successful call into the column that ``BODY`` reads.
+
+    Only a body that Spark's parser refuses, though it ends like an object, leaves the JVM, to be
+    repaired and parsed again. The result is the same whatever the session's settings.
+    """
+    payload, body = F.when(call_succeeded(), F.col("payload")), F.col(BODY.column)
+    parsed = with_column_once(responses, BODY.column, BODY.parse(payload))
+    refused = body.isNull() & F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
+    second_try = BODY.parse(repaired(F.when(refused, payload)))
+    return with_column_once(parsed, BODY.column, F.coalesce(body, second_try))
