@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.learning.evaluation import split_in_time
-from aerolag.learning.inputs import SCHEDULE_INPUTS, WEATHER_INPUTS
+from aerolag.learning.inputs import SCHEDULE_INPUTS, WEATHER_INPUTS, Inputs
 from aerolag.learning.model import DelayModel, TrainingSet, logistic_regression
 from aerolag.plans.features.weather import read_flights_with_weather
 from aerolag.plans.models.staging import stg_flights
@@ -15,17 +15,17 @@ CLASSIFIER_MODEL = "delay_classifier"
 REGRESSOR_MODEL = "delay_minutes_regressor"
 
 
-def train_classifier(staged: DataFrame) -> DelayModel:
+def train_classifier(staged: DataFrame, inputs: Inputs = SCHEDULE_INPUTS) -> DelayModel:
     """A model of the chance that a flight leaves late, given its place in the schedule."""
-    return TrainingSet.of(staged, SCHEDULE_INPUTS).fit(logistic_regression())
+    return TrainingSet.of(staged, inputs).fit(logistic_regression())
 
 
-def train_regressor(staged: DataFrame) -> DelayModel:
+def train_regressor(staged: DataFrame, inputs: Inputs = SCHEDULE_INPUTS) -> DelayModel:
     """A ridge regression of the minutes that a flight leaves late, solved in a single pass."""
     estimator = LinearRegression(
         labelCol="delay_minutes", weightCol="flights", regParam=0.01, solver="normal"
     )
-    return TrainingSet.of(staged, SCHEDULE_INPUTS).fit(estimator)
+    return TrainingSet.of(staged, inputs).fit(estimator)
 
 
 def with_predicted_minutes(flights: DataFrame, regressor: DelayModel) -> DataFrame:
