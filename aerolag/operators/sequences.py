@@ -38,6 +38,29 @@ def with_previous(
     return marked.select(*rows.columns, previous.alias("previous"))
 
 
+def with_last_before(
+    rows: DataFrame, *, key: str, time: str, columns: Sequence[str], period: timedelta
+) -> DataFrame:
+    """Like ``with_previous`` for rows that may share a time, and then share their ``previous``.
+
+    Of several rows at the last earlier time, that with the greatest ``columns`` is taken.
+    """
+    row = F.struct(time, *columns)
+
+    def last_before(lane: Column) -> Column:
+        in_lane = Window.partitionBy(key, lane).orderBy("_micros")
+        return F.max(row).over(in_lane.rangeBetween(Window.unboundedPreceding, -1))
+
+    placed = rows.withColumns(
+        {"_period": period_number(time, period), "_micros": F.unix_micros(time)}
+    )
+    closes = row == F.max(row).over(Window.partitionBy(key, "_period"))
+    marked = placed.withColumns({"previous": last_before(F.col("_period")), "_closes": closes})
+    at_edge = F.col("previous").isNull() | F.col("_closes")
+    previous = F.coalesce("previous", last_before(F.when(~at_edge, F.col("_period"))))
+    return marked.select(*rows.columns, previous.alias("previous"))
+
+
 def find_runs(
     rows: DataFrame,
     *,

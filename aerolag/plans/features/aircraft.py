@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.conditions import holds
 from aerolag.functions.instants import MINUTE, follows_within, whole_units_between
 from aerolag.operators.grouping import last_per_key
-from aerolag.operators.lookup import lookup_table
-from aerolag.operators.sequences import find_runs, with_previous
+from aerolag.operators.sequences import find_runs, with_last_before
 from aerolag.plans.features.timeline import read_timed_flights
 from aerolag.plans.models.staging import ROUTE
 
@@ -19,6 +18,8 @@ MAX_LEG_GAP = timedelta(hours=24)
 _LEG = ["tail_number", "scheduled_utc"]
 # Legs are scheduled on whole minutes, so an aircraft has at most 43,200 in a period.
 _PERIOD = timedelta(days=30)
+# Reports of a leg can repeat without limit, so a busy aircraft's are cut much finer.
+_REPORT_PERIOD = timedelta(hours=12)
 
 
 def _traceable(timed: DataFrame) -> DataFrame:
@@ -36,38 +37,23 @@ def inbound_legs(timed: DataFrame, max_gap: timedelta = MAX_LEG_GAP) -> DataFram
 
     Repeated reports of a departure share one inbound leg and are never each other's.
     """
-    details = ("arrival_delay_min", "scheduled_time", "destination_airport")
-    inbound = (
-        with_previous(
-            _legs(timed, *details),
-            key="tail_number",
-            time="scheduled_utc",
-            columns=("record_id", *details),
-            period=_PERIOD,
-        )
-        .filter(follows_within("previous.scheduled_utc", "scheduled_utc", max_gap))
-        .select(
-            *_LEG,
-            F.col("previous.record_id").alias("inbound_record_id"),
-            F.col("previous.arrival_delay_min").alias("inbound_arrival_delay_min"),
-            (
-                whole_units_between("previous.scheduled_utc", "scheduled_utc", MINUTE)
-                - F.col("previous.scheduled_time").cast("double")
-            ).alias("planned_turn_min"),
-            F.col("previous.destination_airport").alias("landed_at"),
-        )
+    details = ("record_id", "arrival_delay_min", "scheduled_time", "destination_airport")
+    paired = with_last_before(
+        _traceable(timed).select(*_LEG, "origin_airport", *details),
+        key="tail_number",
+        time="scheduled_utc",
+        columns=details,
+        period=_REPORT_PERIOD,
     )
-    same_airport = holds(F.col("landed_at") == F.col("origin_airport"))
-    return (
-        _traceable(timed)
-        .join(lookup_table(inbound), _LEG, "left")
-        .select(
-            "record_id",
-            "inbound_record_id",
-            "inbound_arrival_delay_min",
-            "planned_turn_min",
-            F.when(F.col("inbound_record_id").isNotNull(), same_airport).alias("same_airport"),
-        )
+    is_recent = follows_within("previous.scheduled_utc", "scheduled_utc", max_gap)
+    apart = whole_units_between("inbound.scheduled_utc", "scheduled_utc", MINUTE)
+    same_airport = holds(F.col("inbound.destination_airport") == F.col("origin_airport"))
+    return paired.withColumn("inbound", F.when(is_recent, F.col("previous"))).select(
+        "record_id",
+        F.col("inbound.record_id").alias("inbound_record_id"),
+        F.col("inbound.arrival_delay_min").alias("inbound_arrival_delay_min"),
+        (apart - F.col("inbound.scheduled_time").cast("double")).alias("planned_turn_min"),
+        F.when(F.isnotnull("inbound"), same_airport).alias("same_airport"),
     )
 
 
