@@ -7,17 +7,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.catalog import find_queries
-from aerolag.learning.prediction import CLASSIFIER_MODEL, train_classifier
+from aerolag.learning.prediction import (
+    CLASSIFIER_MODEL,
+    REGRESSOR_MODEL,
+    train_classifier,
+    train_regressor,
+)
+from aerolag.learning.risk_board import prepare_risk_model, serve_feeds
 from aerolag.learning.scoring import score_delivery
+from aerolag.learning.tuning import TUNED_MODEL, tune
+from aerolag.plans.features.prior import features_for_delivery
+from aerolag.plans.features.weather import read_flights_with_weather
 from aerolag.plans.feeds.hourly import run_feeds
 from aerolag.plans.feeds.live import expire_positions, live_table
 from aerolag.plans.feeds.weather import compact_weather, weather_table
 from aerolag.plans.history.flow import load_history, serve_history
-from aerolag.plans.history.load import flights_table
 from aerolag.plans.models.build import build_models
-from aerolag.plans.models.publish import publish_tables
+from aerolag.plans.models.names import open_store
+from aerolag.plans.models.publish import Serving, publish_tables
 from aerolag.plans.models.refresh import refresh_summary
-from aerolag.plans.models.staging import stage_flights
+from aerolag.plans.models.staging import stg_flights
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.session import build_session
 from aerolag.sources.flight_csv import rejected_records
@@ -26,6 +35,8 @@ from aerolag.sources.responses import read_responses
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles, read_lines
 from aerolag.storage.database import Database
+from aerolag.storage.history import FlightHistory
+from aerolag.storage.serving import ServingFolder
 from aerolag.storage.store import Store
 from aerolag.streaming import aircraft, ingest, scoring, summary, traffic, weather
 from aerolag.streaming.landing import read_landing
@@ -54,6 +65,12 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "table": {"help": "name of a stored table"},
     "name": {"help": "name of a query, as shown by the list command"},
+    "statement": {"help": "SQL over the store's tables and stg_flights"},
+    "--reload": {"action": "store_true", "help": "replace tables that are already loaded"},
+    "--quoted-breaks": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "--model": {"choices": ("classifier", "regressor", "tuned", "risk"), "default": "classifier"},
+    "--tuned": {"action": "store_true", "help": "use the tuned model, with the stored weather"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "most landed files in one batch"},
     "--tables": {"nargs": "+", "default": [SUMMARY_TABLE], "help": "tables to publish"},
     "--lookups": {"help": "data folder with the tables that the job looks up"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of landed files"},
@@ -63,14 +80,14 @@ _ARGUMENTS = {
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the CSV files once and audit the stored tables."""
-    _show(load_history(args.csv_dir, Store(spark, args.store)))
+    """Load the CSV files once, quarantine the bad records and audit the stored tables."""
+    _show(load_history(args.csv_dir, Store(spark, args.store), **_load_options(args)))
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the feature table and the delay summary from the stored flights."""
     store = Store(spark, args.store)
-    _show(build_models(flights_table(store).read(), store))
+    _show(build_models(FlightHistory(store).read(), store))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -80,7 +97,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Load the flight files, build the models and publish the summary in one go."""
-    print(serve_history(args.csv_dir, Store(spark, args.store), _serving(spark, args.serving)))
+    store, serving = Store(spark, args.store), _serving(spark, args.serving)
+    print(serve_history(args.csv_dir, store, serving, **_load_options(args)))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -94,34 +112,54 @@ def _rejects(spark: SparkSession, args: Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train the delay classifier on the stored flights and store it."""
+    """Train a model on the stored flights, and store it. Tuned and risk models need the weather."""
     store = Store(spark, args.store)
-    train_classifier(stage_flights(flights_table(store).read())).save(store, CLASSIFIER_MODEL)
+    match args.model:
+        case "classifier":
+            train_classifier(stg_flights(spark, store.root)).save(store, CLASSIFIER_MODEL)
+        case "regressor":
+            train_regressor(stg_flights(spark, store.root)).save(store, REGRESSOR_MODEL)
+        case "tuned":
+            _show(tune(read_flights_with_weather(spark, store.root), store))
+        case "risk":
+            prepare_risk_model(read_flights_with_weather(spark, store.root), store)
+
+
+def _features(spark: SparkSession, args: Namespace) -> None:
+    """Give the flights in some files the statistics that the last build stored."""
+    _emit(features_for_delivery(_delivered(spark, args), Store(spark, args.store)), args)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Give the flights in some files their chance of delay by the stored classifier."""
-    _emit(score_delivery(_delivered(spark, args), Store(spark, args.store)), args)
+    """Give the flights in some files their chance of delay by a stored classifier."""
+    classifier = TUNED_MODEL if args.tuned else CLASSIFIER_MODEL
+    _emit(score_delivery(_delivered(spark, args), Store(spark, args.store), classifier), args)
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> None:
     """Ingest the landed weather and aircraft responses and report each polling run."""
-    landed = (
-        read_responses(spark, f"{args.landing}/{feed}", feed, args.format)
-        for feed in (_WEATHER, _STATES)
-    )
-    runs = run_feeds(*landed, _looked_up(spark, args, _MONITORED), Store(spark, args.store))
+    runs = run_feeds(*_feed_inputs(spark, args), Store(spark, args.store))
     _show(runs.orderBy("started_at", ascending=False))
 
 
+def _hourly(spark: SparkSession, args: Namespace) -> None:
+    """Ingest both feeds, score the tracked flights by the risk model and publish the board."""
+    inputs = (*_feed_inputs(spark, args), _looked_up(spark, args, "airlines"))
+    print(serve_feeds(*inputs, Store(spark, args.store), _serving(spark, args.serving)))
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Remove the live positions that are over 24 hours older than the newest."""
     expire_positions(live_table(Store(spark, args.store)))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the weather history in few files, with each observation once."""
-    compact_weather(weather_table(Store(spark, args.store)))
+    """Rewrite the weather history in few files, and fold corrections into the flight history."""
+    store = Store(spark, args.store)
+    if (observed := weather_table(store)).exists():
+        compact_weather(observed)
+    if (history := FlightHistory(store)).table.exists():
+        history.compact()
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -133,10 +171,8 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up, or at an interval."""
     start, streamed, looked_up = _STREAMS[args.job]
-    streams = (
-        read_landing(spark, f"{args.landing}/{name}", name, file_format=args.format)
-        for name in streamed
-    )
+    options = {"file_format": args.format, "files_per_batch": args.files_per_batch}
+    streams = (read_landing(spark, f"{args.landing}/{name}", name, **options) for name in streamed)
     tables = (_looked_up(spark, args, name) for name in looked_up)
     start(*streams, *tables, Store(spark, args.store), every=args.every).awaitTermination()
 
@@ -146,6 +182,25 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _emit(find_queries()[args.name](spark, args.data_dir), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement on the tables and models of a store."""
+    open_store(Store(spark, args.store))
+    _emit(spark.sql(args.statement), args)
+
+
+def _load_options(args: Namespace) -> dict[str, bool]:
+    return {"reload": args.reload, "quoted_breaks": args.quoted_breaks}
+
+
+def _feed_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """The landed weather and aircraft responses, and the monitored airports."""
+    landed = (
+        read_responses(spark, f"{args.landing}/{feed}", feed, args.format)
+        for feed in (_WEATHER, _STATES)
+    )
+    return [*landed, _looked_up(spark, args, _MONITORED)]
+
+
 def _delivered(spark: SparkSession, args: Namespace) -> CsvFiles:
     return CsvFiles.of_lines(read_lines(spark, args.files))
 
@@ -169,8 +224,8 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
-def _serving(spark: SparkSession, location: str) -> Store | Database:
-    return Database(spark, location) if location.startswith("jdbc:") else Store(spark, location)
+def _serving(spark: SparkSession, location: str) -> Serving:
+    return (Database if location.startswith("jdbc:") else ServingFolder)(spark, location)
 
 
 def _parser() -> ArgumentParser:
@@ -183,20 +238,24 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("load", _load, "csv_dir", "store")
+    loading, landed = ("--reload", "--quoted-breaks"), ("--lookups", "--format")
+    add("load", _load, "csv_dir", "store", *loading)
     add("build", _build, "store")
     add("publish", _publish, "store", "serving", "--tables")
-    add("history", _history, "csv_dir", "store", "serving")
+    add("history", _history, "csv_dir", "store", "serving", *loading)
     add("merge", _merge, "files", "store")
     add("rejects", _rejects, "files", "--output")
-    add("train", _train, "store")
-    add("score", _score, "files", "store", "--output")
-    add("feeds", _feeds, "landing", "store", "--lookups", "--format")
+    add("train", _train, "store", "--model")
+    add("features", _features, "files", "store", "--output")
+    add("score", _score, "files", "store", "--tuned", "--output")
+    add("feeds", _feeds, "landing", "store", *landed)
+    add("hourly", _hourly, "landing", "store", "serving", *landed)
     add("expire", _expire, "store")
     add("compact", _compact, "store")
     add("unused", _unused, "store", "table")
-    add("stream", _stream, "job", "landing", "store", "--lookups", "--format", "--every")
+    add("stream", _stream, "job", "landing", "store", *landed, "--every", "--files-per-batch")
     add("query", _query, "name", "data_dir", "--output")
+    add("sql", _sql, "store", "statement", "--output")
     commands.add_parser("list", help="List the queries.")
     return parser
 

@@ -1,12 +1,22 @@
-"""Using the stored classifier on new flights, and checking that its chances can be believed."""
+"""Using the stored models on new flights, and checking that their chances can be believed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.learning.inputs import WEATHER_INPUTS
 from aerolag.learning.model import DelayModel
-from aerolag.learning.prediction import CLASSIFIER_MODEL, delay_classifier, train_classifier
+from aerolag.learning.prediction import (
+    CLASSIFIER_MODEL,
+    REGRESSOR_MODEL,
+    delay_classifier,
+    train_classifier,
+    with_predicted_minutes,
+)
+from aerolag.plans.features.timeline import with_scheduled_utc
+from aerolag.plans.features.weather import read_flights_with_weather, with_origin_weather
 from aerolag.plans.models.staging import ROUTE, stage_delivery, stg_flights
 from aerolag.sources.flight_csv import read_deliveries
+from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
@@ -14,11 +24,29 @@ from aerolag.storage.store import Store
 _FLIGHT = ("year", "month", "day", "airline_iata", "flight_number", *ROUTE, "scheduled_hour")
 
 
-def score_delivery(delivered: CsvFiles, store: Store) -> DataFrame:
-    """Each staged flight of delivered files with its chance of delay by the store's classifier."""
-    model = DelayModel.load(store, CLASSIFIER_MODEL)
-    scored = model.score(stage_delivery(delivered), "delay_probability")
-    return scored.select("file_id", "line_no", *_FLIGHT, "is_delayed", "delay_probability")
+def score_delivery(
+    delivered: CsvFiles,
+    store: Store,
+    classifier: str = CLASSIFIER_MODEL,
+    airports: DataFrame | None = None,
+    weather: DataFrame | None = None,
+) -> DataFrame:
+    """Each staged flight of delivered files with its chance of delay by a stored ``classifier``.
+
+    One that knows the weather, as the tuned model does, needs ``airports`` and ``weather``, which
+    default to the store's own. If the store has a regressor, ``predicted_minutes`` follow.
+    """
+    model = DelayModel.load(store, classifier)
+    flights = stage_delivery(delivered, "scheduled_departure")
+    if any(number.column not in flights.columns for number in model.inputs.numbers.values()):
+        airports = store.read("airports") if airports is None else airports
+        weather = store.read("weather_current") if weather is None else weather
+        flights = with_origin_weather(with_scheduled_utc(flights, airports), weather)
+    scored, estimates = model.score(flights, "delay_probability"), ["delay_probability"]
+    if DelayModel.exists(store, REGRESSOR_MODEL):
+        scored = with_predicted_minutes(scored, DelayModel.load(store, REGRESSOR_MODEL))
+        estimates.append("predicted_minutes")
+    return scored.select("file_id", "line_no", *_FLIGHT, "is_delayed", *estimates)
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
@@ -52,6 +80,21 @@ def new_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_delivery(read_deliveries(spark, data_dir), store)
 
 
+def new_flight_weather_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the newly delivered flights by a stored classifier that knows their recent weather."""
+    store = scratch_store(spark, "weather-scoring")
+    history = read_flights_with_weather(spark, data_dir)
+    train_classifier(history, WEATHER_INPUTS).save(store, CLASSIFIER_MODEL)
+    return score_delivery(
+        read_deliveries(spark, data_dir),
+        store,
+        airports=read_table(spark, data_dir, "airports"),
+        weather=read_table(spark, data_dir, "weather_current").union(
+            read_table(spark, data_dir, "weather_recent")
+        ),
+    )
+
+
 def delay_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the classifier's chances with how often the held-out flights were in fact delayed."""
     return calibration(delay_classifier(spark, data_dir))

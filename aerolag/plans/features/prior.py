@@ -10,12 +10,15 @@ from aerolag.plans.models.features import (
     BUCKET_FEATURES,
     GROUPS,
     STATISTIC_FEATURES,
+    STATISTICS_TABLE,
     flight_features,
     group_statistics,
 )
 from aerolag.plans.models.staging import stage_delivery, stg_flights
 from aerolag.sources.flight_csv import read_deliveries
 from aerolag.sources.text_files import CsvFiles
+from aerolag.storage.scratch import scratch_store
+from aerolag.storage.store import Store
 
 _PRIOR_GROUPS = {group: GROUPS[group] for group in ("airline", "origin", "route")}
 _PRIOR_FEATURES = tuple(
@@ -53,9 +56,9 @@ def with_prior_rates(staged: DataFrame) -> DataFrame:
     return flights.select(*staged.columns, *_PRIOR_FEATURES)
 
 
-def features_for_delivery(delivered: CsvFiles, statistics: DataFrame) -> DataFrame:
-    """Stage delivered records and attach ``statistics`` that they have no part in."""
-    features = flight_features(stage_delivery(delivered), statistics)
+def features_for_delivery(delivered: CsvFiles, store: Store) -> DataFrame:
+    """Stage delivered records and attach the stored statistics, in which they have no part."""
+    features = flight_features(stage_delivery(delivered), store.read(STATISTICS_TABLE))
     return features.select(
         "file_id", "line_no", "is_delayed", *STATISTIC_FEATURES, *BUCKET_FEATURES
     )
@@ -93,8 +96,9 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare newly delivered flights for scoring, with statistics of the stored history only."""
-    statistics = group_statistics(stg_flights(spark, data_dir))
-    return features_for_delivery(read_deliveries(spark, data_dir), statistics)
+    store = scratch_store(spark, "statistics")
+    store.save(STATISTICS_TABLE, group_statistics(stg_flights(spark, data_dir)))
+    return features_for_delivery(read_deliveries(spark, data_dir), store)
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,19 +47,22 @@ def append_positions(
         if newest is None:
             live.append(rows)
             return
+        version = live.version()
         clock = max(newest, live.mark(_CLOCK) or newest)
         cutoff = instant_at(clock) - retention
         current = rows.filter(F.col("fetched_at") >= cutoff)
         stale = _hours_before(live, cutoff)
         if stale:
             current = current.unionByName(_unexpired(live, stale, cutoff))
-        live.append(current, dropping=stale, marks={**(marks or {}), _CLOCK: clock})
+        marks = {**(marks or {}), _CLOCK: clock}
+        live.append(current, dropping=stale, marks=marks, read_at=version)
 
 
 def expire_positions(
     live: Table, clock: datetime | None = None, retention: timedelta = RETENTION
 ) -> None:
     """Remove the positions more than ``retention`` before ``clock``, by default the newest one."""
+    version = live.version()
     if not live.partitions():
         return
     if clock is None:
@@ -68,7 +71,7 @@ def expire_positions(
     cutoff = clock - retention
     stale = _hours_before(live, cutoff)
     if stale:
-        live.append(_unexpired(live, stale, cutoff), dropping=stale)
+        live.append(_unexpired(live, stale, cutoff), dropping=stale, read_at=version)
 
 
 def _newest_micros(rows: DataFrame) -> int | None:

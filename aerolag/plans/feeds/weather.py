@@ -13,7 +13,7 @@ from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store, Table
 
 WEATHER_TABLE = "weather_current"
-WEATHER_LAYOUT = by_month("fetched_at", sort_by=("airport_code", "fetched_at"))
+WEATHER_LAYOUT = by_month("fetched_at", key="airport_code")
 
 _LONGEST_MONTH = 31 * DAY
 
@@ -45,12 +45,13 @@ def compact_weather(history: Table, since: datetime | None = None) -> None:
     """Rewrite the history in few files with each observation once.
 
     With ``since``, months that began earlier are left as they are. Readers see the old copy until
-    the new one is complete.
+    the new one is complete. If rows are appended meanwhile, this fails and changes nothing.
     """
+    version = history.version()
     months = {
         month for month in history.partitions() if since is None or partition_start(month) >= since
     }
-    history.append(history.read(months).distinct(), dropping=months)
+    history.append(history.read(months).distinct(), dropping=months, read_at=version)
 
 
 def _stored_copy(spark: SparkSession, data_dir: str) -> Table:

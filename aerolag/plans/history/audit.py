@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.plans.history.load import CODE_LISTS, FLIGHTS_TABLE, with_delay_label
+from aerolag.plans.history.load import CODE_LISTS, with_delay_label
 from aerolag.sources.tables import read_table
+from aerolag.storage.history import FLIGHTS_TABLE, read_stored
 from aerolag.storage.scratch import materialize
 from aerolag.storage.store import Store
 
@@ -32,7 +33,7 @@ def audit_store(store: Store, names: Sequence[str] = (*CODE_LISTS, FLIGHTS_TABLE
 
     def audit(name: str) -> DataFrame:
         try:
-            return materialize(audit_table(name, store.read(name)))
+            return materialize(audit_table(name, read_stored(store, name)))
         except Exception:
             logger.exception("the audit of %s failed", name)
             blank = audit_table(name, store.spark.range(0))

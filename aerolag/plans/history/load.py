@@ -1,35 +1,37 @@
 """Loading flight and code-list CSV files into stored tables."""
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolag.functions.flights import is_delayed
 from aerolag.functions.text import quoted
+from aerolag.plans.models.names import refresh_names
 from aerolag.sources.dimension_csv import SOURCE_LINE, dimension_records
-from aerolag.sources.flight_csv import flight_records, read_deliveries
+from aerolag.sources.flight_csv import (
+    FAULT_COLUMNS,
+    flight_records,
+    judged_records,
+    parsed_files,
+    read_deliveries,
+)
+from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
-from aerolag.sources.text_files import CsvFiles, read_lines
+from aerolag.sources.text_files import CsvFiles, join_quoted_breaks, read_lines
 from aerolag.storage.files import Files
-from aerolag.storage.layouts import Layout
-from aerolag.storage.scratch import scratch_store
-from aerolag.storage.store import Store, Table, no_rows
+from aerolag.storage.history import FLIGHTS_TABLE, FlightHistory
+from aerolag.storage.scratch import scratch_store, staged
+from aerolag.storage.store import Store, no_rows
 
 logger = logging.getLogger(__name__)
 
-FLIGHTS_TABLE = "flights"
 CODE_LISTS = ("airlines", "airports")
-
-# A date filter prunes folders, an origin filter skips files, and the other lookups skip pages.
-FLIGHTS_LAYOUT = Layout(
-    partition_by=("year", "month"),
-    cluster_by=("origin_airport",),
-    sort_by=("is_delayed", "airline", "destination_airport", "day"),
-)
+CSV_QUARANTINE = "flights_csv_rejects"
+LOAD_REPORT = "flights_load_report"
 
 _CELLS = (
     "table_name string, line_no bigint, column_name string, data_type string, "
@@ -37,11 +39,6 @@ _CELLS = (
 )
 
 
-def flights_table(store: Store) -> Table:
-    """The raw flight history of a store."""
-    return store.table(FLIGHTS_TABLE, FLIGHTS_LAYOUT)
-
-
 def with_delay_label(flights: DataFrame) -> DataFrame:
     """Add ``is_delayed`` to raw flights, cancelled ones included."""
     return flights.withColumn("is_delayed", is_delayed(F.col("departure_delay")).cast("tinyint"))
@@ -49,38 +46,101 @@ def with_delay_label(flights: DataFrame) -> DataFrame:
 
 def store_flights(flights: DataFrame, store: Store) -> DataFrame:
     """Make raw flights the store's labelled history, all or nothing, and return it as stored."""
-    return store.save(FLIGHTS_TABLE, with_delay_label(flights), FLIGHTS_LAYOUT)
-
-
-def load_flight_files(csv_dir: str, store: Store) -> None:
-    """Load every file and folder named ``flights*``, unless the store has its flights already."""
-
-    def flights() -> DataFrame:
-        names = Files(store.spark, csv_dir).find(csv_dir, f"{FLIGHTS_TABLE}*")
-        if not names:
-            raise FileNotFoundError(f"{csv_dir} holds nothing named {FLIGHTS_TABLE}*")
-        files = CsvFiles.scan(store.spark, *(f"{csv_dir}/{name}" for name in names))
-        return with_delay_label(flight_records(files, "record_id"))
+    history = FlightHistory(store)
+    history.replace(with_delay_label(flights))
+    refresh_names(store)
+    return history.read()
+
+
+def load_flight_files(
+    csv_dir: str, store: Store, *, reload: bool = False, quoted_breaks: bool = False
+) -> None:
+    """Load every file and folder named ``flights*`` as in ``store_records``.
+
+    A store that has its flights already is left alone, unless a ``reload`` is asked for. With
+    ``quoted_breaks`` a field may hold line breaks, at the cost of a copy of the lines.
+    """
+    if _stays(store, FLIGHTS_TABLE, reload):
+        return
+    names = Files(store.spark, csv_dir).find(csv_dir, f"{FLIGHTS_TABLE}*")
+    if not names:
+        raise FileNotFoundError(f"{csv_dir} holds nothing named {FLIGHTS_TABLE}*")
+    paths = [f"{csv_dir}/{name}" for name in names]
+    if quoted_breaks:
+        load_lines(CsvFiles.of_lines(join_quoted_breaks(read_lines(store.spark, *paths))), store)
+    else:
+        with parsed_files(store.spark, *paths) as parsed:
+            store_records(parsed, store)
+
+
+def load_lines(files: CsvFiles, store: Store) -> None:
+    """Load files whose lines are already numbered, as in ``store_records``."""
+    with staged(judged_records(files)) as judged:
+        store_records(CsvFiles(files.headers, judged), store)
+
+
+def store_records(parsed: CsvFiles, store: Store) -> None:
+    """Make the loadable records the history, quarantine the others, and store a report per file.
+
+    Each flight gets a ``record_id`` that rises with its file and line. The history is replaced
+    last, so the old one stays until everything else is complete.
+    """
+    rejected, reason = F.isnotnull("reason"), F.col("reason")
+    faults = parsed.records.filter(rejected).select("file_id", "line_no", *FAULT_COLUMNS)
+    store.table(CSV_QUARANTINE).replace(faults)
+
+    lines = F.zeroifnull(F.max("line_no"))
+    every_file = parsed.headers.select("file_id")
+    report = store.save(
+        LOAD_REPORT,
+        with_delay_label(parsed.records)
+        .unionByName(every_file, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.count("line_no").alias("records"),
+            (F.count("line_no") - F.count(reason)).alias("loaded_rows"),
+            F.count_if(reason == "too_many_fields").alias("too_many_fields"),
+            F.count_if(reason == "bad_number").alias("bad_number"),
+            F.count_if(~rejected & (F.col("is_delayed") == 1)).alias("delayed_flights"),
+            # This window spans one row per file.
+            (F.sum(lines).over(Window.orderBy("file_id")) - lines).alias("ids_before"),
+        ),
+    )
+    if left_out := report.agg(F.sum(F.col("records") - F.col("loaded_rows"))).first()[0]:
+        logger.warning("%d records cannot be loaded, and are in %s", left_out, CSV_QUARANTINE)
 
-    _load_once(flights_table(store), flights)
+    record_id = (F.col("ids_before") + F.col("line_no")).alias("record_id")
+    loadable = parsed.records.filter(~rejected).join(report, "file_id")
+    store_flights(loadable.select(record_id, *FLIGHT_RECORD.names), store)
 
 
-def load_code_list_files(csv_dir: str, store: Store, names: Sequence[str] = CODE_LISTS) -> None:
-    """Load the file ``NAME.csv`` of each code list that the store does not have yet."""
+def load_report(store: Store) -> DataFrame:
+    """What each file brought in and lost in the last load, and the history's ``table_rows``."""
+    table_rows = FlightHistory(store).read().agg(F.count("*")).scalar()
+    return store.read(LOAD_REPORT).drop("ids_before").withColumn("table_rows", table_rows)
 
-    def code_list(name: str) -> DataFrame:
-        lines = read_lines(store.spark, f"{csv_dir}/{name}.csv")
-        return dimension_records(CsvFiles.of_lines(lines)).drop(SOURCE_LINE)
 
+def load_code_list_files(
+    csv_dir: str,
+    store: Store,
+    names: Sequence[str] = CODE_LISTS,
+    *,
+    reload: bool = False,
+    quoted_breaks: bool = False,
+) -> None:
+    """Load each code list from its file ``NAME.csv``, with the options of the flight files."""
     for name in names:
-        _load_once(store.table(name), partial(code_list, name))
+        if not _stays(store, name, reload):
+            lines = read_lines(store.spark, f"{csv_dir}/{name}.csv")
+            file = CsvFiles.of_lines(join_quoted_breaks(lines) if quoted_breaks else lines)
+            store.table(name).replace(dimension_records(file).drop(SOURCE_LINE))
 
 
-def _load_once(table: Table, read_files: Callable[[], DataFrame]) -> None:
-    if table.exists():
-        logger.info("%s is already loaded", table.path)
-    else:
-        table.replace(read_files())
+def _stays(store: Store, name: str, reload: bool) -> bool:
+    stays = not reload and store.table(name).exists()
+    if stays:
+        logger.info("%s is already loaded; ask for a reload to replace it", name)
+    return stays
 
 
 def load_code_lists(lines: DataFrame, store: Store) -> dict[str, DataFrame]:
@@ -119,6 +179,14 @@ def flights_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_store(spark, "load").save("delivered_flights", labelled)
 
 
+def history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a stored history from the delivered files; report what each brought in and lost."""
+    store = scratch_store(spark, "reload")
+    store_flights(read_table(spark, data_dir, FLIGHTS_TABLE), store)
+    load_lines(read_deliveries(spark, data_dir), store)
+    return load_report(store)
+
+
 def dimension_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each code-list file into a table with inferred types, and list the stored cells."""
     lines = read_table(spark, data_dir, "dimension_csv_lines")

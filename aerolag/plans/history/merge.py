@@ -1,30 +1,21 @@
 """Telling reports of the same flight apart, and merging corrections into the history."""
 
-from dataclasses import dataclass
-from secrets import randbits
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.grouping import last_per_key
 from aerolag.operators.lookup import lookup_table
-from aerolag.plans.history.load import flights_table, store_flights, with_delay_label
+from aerolag.plans.history.load import store_flights, with_delay_label
+from aerolag.plans.models.names import refresh_names
 from aerolag.sources.flight_csv import flight_records, read_deliveries
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles
-from aerolag.storage.layouts import Partition
-from aerolag.storage.scratch import materialize_measuring, scratch_store
-from aerolag.storage.store import Table
-
-# What makes two reports the same flight. A report with a null here matches no other.
-IDENTITY = ["year", "month", "day", "flight_number", "_airline", "_origin"]
-_LAST_MERGE = "merge_id"
-
-
-def with_identity(flights: DataFrame) -> DataFrame:
-    """Add the trimmed codes that are part of a raw flight's ``IDENTITY``."""
-    return flights.withColumns({"_airline": F.trim("airline"), "_origin": F.trim("origin_airport")})
+from aerolag.storage.history import IDENTITY, FlightHistory, new_change_id, with_identity
+from aerolag.storage.scratch import materialize, materialize_measuring, scratch_store
+from aerolag.storage.store import Store
 
 
 def latest_reports(flights: DataFrame) -> DataFrame:
@@ -53,78 +44,72 @@ def last_delivered(delivered: CsvFiles) -> DataFrame:
     return last_per_key(identified, IDENTITY, place).drop(*place)
 
 
-def history_state(history: Table) -> str:
-    """A name for the history's present contents, which changes with every commit."""
-    return f"{history.version()}:{history.mark(_LAST_MERGE)}"
-
-
 @dataclass(frozen=True)
 class Merge:
-    """A merge that is worked out but not committed: ``incoming`` takes the place of ``replaced``.
+    """A merge that is worked out but not committed.
 
-    Only the ``months`` that the delivery mentions are read and rewritten.
+    The ``incoming`` records, each with its ``merge_action``, take the place of the ``replaced``
+    ones. Only those that ``differ`` from what is stored are written, and no stored file is.
     """
 
-    history: Table
-    months: set[Partition]
+    store: Store
+    read_at: int
     incoming: DataFrame
     replaced: DataFrame
-    untouched: DataFrame
-    merge_id: int
+    changes: int
+    change_id: int = field(default_factory=new_change_id)
 
     @property
     def state_after(self) -> str:
-        """What ``history_state`` will be once this merge has changed the history."""
-        return f"{self.history.version() + 1}:{self.merge_id}"
-
-    def commit(self) -> DataFrame:
-        """Store the merge; return the whole history with this merge's ``merge_action`` per row."""
-        matched = self.replaced.select(*IDENTITY, F.lit("updated").alias("merge_action"))
-        incoming = (
-            with_delay_label(self.incoming)
-            .join(matched.distinct(), IDENTITY, "left")
-            .fillna({"merge_action": "inserted"})
-            .withColumn("merge_id", F.lit(self.merge_id).cast("bigint"))
+        """What the history's state will be once this merge has changed it."""
+        return f"{self.read_at + 1}:{self.change_id}"
+
+    def commit(self) -> None:
+        """Store the merge, unless it changes nothing."""
+        if self.changes:
+            supersedes = (F.col("merge_action") == "updated").alias("supersedes")
+            records = self.incoming.filter("differs").select(*FLIGHT_RECORD.names, supersedes)
+            FlightHistory(self.store).add(with_delay_label(records), self.change_id, self.read_at)
+            refresh_names(self.store)
+
+    def outcome(self) -> DataFrame:
+        """The whole history after the commit, with this merge's ``merge_action`` for each row."""
+        actions = lookup_table(self.incoming.select(*IDENTITY, "merge_action"))
+        return (
+            with_identity(FlightHistory(self.store).read())
+            .join(actions, IDENTITY, "left")
+            .select(*FLIGHT_RECORD.names, "merge_action")
+            .fillna({"merge_action": "untouched"})
         )
-        rows = self.untouched.unionByName(incoming, allowMissingColumns=True)
-        rows = rows.drop("_airline", "_origin")
-        self.history.append(rows, dropping=self.months, marks={_LAST_MERGE: self.merge_id})
-
-        action = F.lit("untouched")
-        if self.months:
-            is_new = F.col("merge_id") == self.merge_id
-            action = F.when(is_new, F.col("merge_action")).otherwise(action)
-        return self.history.read().select(*FLIGHT_RECORD.names, action.alias("merge_action"))
 
 
-def plan_merge(history: Table, delivered: CsvFiles) -> Merge:
-    """Work out how delivered files change the stored history.
+def plan_merge(store: Store, delivered: CsvFiles) -> Merge:
+    """Work out how delivered files change the history, reading only their months, and those once.
 
-    The last delivered record of a flight replaces all its stored reports, or is added.
+    The last delivered record of a flight replaces all its stored reports, or is added. One that
+    equals its flight's only report changes nothing, so that report keeps its ``record_id``.
     """
-    incoming, measured = materialize_measuring(
-        _numbered_after(history.read(), last_delivered(delivered)),
-        months=F.collect_set(F.struct("year", "month")),
-    )
-    months = {(str(year), str(month)) for year, month in measured["months"]}
-    stored = with_identity(history.read(months))
-    identities = lookup_table(incoming.select(*IDENTITY))
-    return Merge(
-        history,
-        months,
-        incoming,
-        replaced=stored.join(identities, IDENTITY, "left_semi"),
-        untouched=stored.join(identities, IDENTITY, "left_anti"),
-        merge_id=randbits(63),
+    history = FlightHistory(store)
+    version = history.table.version()
+    latest, mentioned = materialize_measuring(
+        last_delivered(delivered), months=F.collect_set(F.struct("year", "month"))
     )
+    stored = with_identity(history.read(mentioned["months"]))
+    replaced = materialize(stored.join(lookup_table(latest.select(*IDENTITY)), IDENTITY, "semi"))
 
-
-def _numbered_after(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Give records a ``record_id`` above all stored ones, if the history keeps such ids."""
-    if "record_id" not in stored.columns:
-        return records
-    first_id = stored.agg(F.zeroifnull(F.max("record_id")) + 1).scalar()
-    return records.withColumn("record_id", first_id + F.monotonically_increasing_id())
+    record = F.struct(*FLIGHT_RECORD.names)
+    reports = replaced.groupBy(*IDENTITY).agg(
+        F.count("*").alias("reports"), F.any_value(record).alias("stored")
+    )
+    verdicts = {
+        "merge_action": F.when(F.isnull("reports"), "inserted").otherwise("updated"),
+        "differs": ~(F.col("reports").eqNullSafe(1) & F.col("stored").eqNullSafe(record)),
+    }
+    incoming, measured = materialize_measuring(
+        latest.join(reports, IDENTITY, "left").withColumns(verdicts).drop("reports", "stored"),
+        changes=F.count_if("differs"),
+    )
+    return Merge(store, version, incoming, replaced, measured["changes"])
 
 
 def flights_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +122,6 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered flight files into a stored copy of the history, and return it."""
     store = scratch_store(spark, "upsert")
     store_flights(read_table(spark, data_dir, "flights"), store)
-    return plan_merge(flights_table(store), read_deliveries(spark, data_dir)).commit()
+    merge = plan_merge(store, read_deliveries(spark, data_dir))
+    merge.commit()
+    return merge.outcome()

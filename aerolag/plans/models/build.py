@@ -5,10 +5,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.plans.models.features import FEATURES_TABLE, flight_features
+from aerolag.plans.history.load import store_flights
+from aerolag.plans.history.merge import plan_merge
+from aerolag.plans.models.features import (
+    FEATURES_TABLE,
+    STATISTICS_TABLE,
+    flight_features,
+    group_statistics,
+)
+from aerolag.plans.models.names import open_store, refresh_names
 from aerolag.plans.models.staging import STAGING_VIEW, stage_flights
 from aerolag.plans.models.summary import SUMMARY_TABLE, delay_summary, worst_first
+from aerolag.sources.flight_csv import read_deliveries
 from aerolag.sources.tables import read_table
+from aerolag.storage.history import FLIGHTS_TABLE
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 
@@ -16,36 +26,60 @@ from aerolag.storage.store import Store
 def build_models(flights: DataFrame, store: Store) -> DataFrame:
     """Define staging as a view, rebuild the feature and summary tables, and report on each.
 
-    All three can then be queried by name in the session. The tables replace those of any earlier
-    or stopped build. The report has each model's row count and number of delayed flights.
+    All three can then be queried by name in the session, and after ``open_store`` in any other.
+    The tables replace those of any earlier or stopped build. The statistics behind the features
+    are stored too, for flights that are delivered later.
     """
     staged = stage_flights(flights)
-    features = store.save(FEATURES_TABLE, flight_features(staged))
+    statistics = store.save(STATISTICS_TABLE, group_statistics(staged))
+    features = store.save(FEATURES_TABLE, flight_features(staged, statistics))
     summary = worst_first(store.save(SUMMARY_TABLE, delay_summary(features)))
-
-    # Every staged flight is in exactly one of the summary's month rows.
-    delayed_in_summary = F.when(F.col("dimension") == "month", F.col("delayed_flights"))
-    models = (
-        (STAGING_VIEW, staged, F.col("is_delayed")),
-        (FEATURES_TABLE, features, F.col("is_delayed")),
-        (SUMMARY_TABLE, summary, delayed_in_summary),
-    )
-    reports = []
-    for name, rows, delayed in models:
+    refresh_names(store)
+    models = {STAGING_VIEW: staged, FEATURES_TABLE: features, SUMMARY_TABLE: summary}
+    for name, rows in models.items():
         rows.createOrReplaceTempView(name)
-        reports.append(_report(store, name, delayed))
-    return reduce(DataFrame.unionByName, reports)
+    return describe_models(store)
+
 
+def describe_models(store: Store) -> DataFrame:
+    """Each model's row count and number of delayed flights, as read by its name."""
 
-def _report(store: Store, name: str, delayed: Column) -> DataFrame:
-    return store.spark.table(name).agg(
-        F.lit(name).alias("model_name"),
-        F.lit("table" if store.table(name).exists() else "view").alias("stored_as"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum(delayed)).alias("delayed_flights"),
-    )
+    def describe(name: str, delayed: Column) -> DataFrame:
+        return store.spark.table(name).agg(
+            F.lit(name).alias("model_name"),
+            F.lit("table" if store.table(name).exists() else "view").alias("stored_as"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(delayed)).alias("delayed_flights"),
+        )
+
+    delayed_flights = {
+        STAGING_VIEW: F.col("is_delayed"),
+        FEATURES_TABLE: F.col("is_delayed"),
+        # Every staged flight is in exactly one of the summary's month rows.
+        SUMMARY_TABLE: F.when(F.col("dimension") == "month", F.col("delayed_flights")),
+    }
+    return reduce(DataFrame.unionByName, (describe(*model) for model in delayed_flights.items()))
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging, features and summary from the raw flights and report what was built."""
     return build_models(read_table(spark, data_dir, "flights"), scratch_store(spark, "models"))
+
+
+def reopen_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a built store in a later session, merge a delivery and rebuild; report each phase."""
+    root, report = scratch_store(spark, "models").root, scratch_store(spark, "report")
+    earlier, later = Store(spark.newSession(), root), Store(spark.newSession(), root)
+    build_models(store_flights(read_table(earlier.spark, data_dir, "flights"), earlier), earlier)
+
+    def record(phase: str) -> None:
+        models = describe_models(later).drop("stored_as")
+        report.table("phases").append(models.select(F.lit(phase).alias("phase"), "*"))
+
+    open_store(later)
+    record("opened")
+    plan_merge(later, read_deliveries(later.spark, data_dir)).commit()
+    record("merged")
+    build_models(later.spark.table(FLIGHTS_TABLE), later)
+    record("rebuilt")
+    return report.read("phases")

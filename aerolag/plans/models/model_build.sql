@@ -1,8 +1,4 @@
-SELECT unnest(['stg_flights', 'int_flight_features']) AS model_name,
-    unnest(['view', 'table']) AS stored_as,
-    count(*) AS row_count, count(*) FILTER (is_delayed = 1) AS delayed_flights
-FROM {{ stg_flights }}
-UNION ALL
-SELECT 'mart_delay_summary', 'table', count(*),
-    CAST(coalesce(sum(delayed_flights) FILTER (dimension = 'month'), 0) AS BIGINT)
-FROM {{ mart_delay_summary }}
+WITH raw AS (FROM flights)
+SELECT model_name, if(model_name = 'stg_flights', 'view', 'table') AS stored_as, row_count,
+    delayed_flights
+FROM {{ model_counts_of_raw }}

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.storage.database import Database
+from aerolag.storage.serving import ServingFolder
 from aerolag.storage.store import Store
 
 logger = logging.getLogger(__name__)
 
+Serving = ServingFolder | Database
+
 
 class PublishError(RuntimeError):
     """The serving store does not hold as many rows as were sent to it."""
 
 
 def publish_tables(
-    source: Store | Database, serving: Store | Database, names: Sequence[str] = (SUMMARY_TABLE,)
+    source: Store | Database, serving: Serving, names: Sequence[str] = (SUMMARY_TABLE,)
 ) -> dict[str, int]:
     """Replace tables in ``serving`` and return the row count that it then reports for each.
 

@@ -1,33 +1,58 @@
 """Keeping the delay summary current as deliveries are merged into the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.plans.history.load import flights_table, store_flights
-from aerolag.plans.history.merge import history_state, plan_merge
+from aerolag.plans.history.load import store_flights
+from aerolag.plans.history.merge import plan_merge
+from aerolag.plans.models.names import refresh_names
 from aerolag.plans.models.staging import stage_flights
 from aerolag.plans.models.summary import (
+    SUMMARY_KEY,
     SUMMARY_TABLE,
-    add_totals,
+    aggregate_by_dimension,
     summary_from_totals,
-    summary_totals,
     worst_first,
 )
 from aerolag.sources.flight_csv import read_deliveries
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles
+from aerolag.storage.history import FlightHistory
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 
 TOTALS_TABLE = "delay_summary_totals"
 
+_COUNTS = ("total_flights", "delayed_flights", "measured_flights")
+# A stored delay is a float, with 24 significant bits; the rest allows for an inexact logarithm.
+_SIGNIFICANT_BITS = 25
+
+
+def exact_totals(staged: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """Totals that can be added and subtracted for ever. Flights whose ``sign`` is -1 count against.
+
+    Delays of one magnitude are whole multiples of 2 to the power of one ``scale``. They are summed
+    as integer ``delay_units`` per scale, so even an absurd delay leaves no trace once corrected.
+    """
+    sign, delay = F.lit(sign), F.col("departure_delay_min")
+    magnitude = F.floor(F.log2(F.nullifzero(F.abs(delay))))
+    units = (delay / F.pow(F.lit(2.0), "scale")).cast("bigint")
+    return aggregate_by_dimension(
+        staged.withColumn("scale", F.zeroifnull(magnitude) - _SIGNIFICANT_BITS),
+        F.sum(sign).alias("total_flights"),
+        F.sum(sign * F.col("is_delayed")).alias("delayed_flights"),
+        F.sum(sign * delay.isNotNull().cast("int")).alias("measured_flights"),
+        F.sum(sign * units).alias("delay_units"),
+        and_by=("scale",),
+    )
+
 
 def summarize_history(store: Store) -> DataFrame:
     """Store the summary of the whole stored history, and the totals that refreshes start from."""
-    history = flights_table(store)
-    totals = summary_totals(stage_flights(history.read()))
-    store.save(TOTALS_TABLE, _describing(totals, history_state(history)))
+    history = FlightHistory(store)
+    totals = exact_totals(stage_flights(history.read()))
+    store.save(TOTALS_TABLE, _describing(totals, history.state()))
     return _save_summary(store)
 
 
@@ -38,19 +63,25 @@ def refresh_summary(store: Store, delivered: CsvFiles) -> DataFrame:
     merge committed. Wherever a run stops, the next one finds totals for the history it sees. The
     whole history is summarised again only if another job has changed it.
     """
-    history = flights_table(store)
+    history = FlightHistory(store)
     if not store.table(TOTALS_TABLE).exists() or _current_totals(store).isEmpty():
         summarize_history(store)
     before = _current_totals(store)
 
-    merge = plan_merge(history, delivered)
-    added = merge.incoming.select(*FLIGHT_RECORD.names, F.lit(1).alias("sign"))
-    removed = merge.replaced.select(*FLIGHT_RECORD.names, F.lit(-1).alias("sign"))
-    change = summary_totals(stage_flights(added.union(removed), "sign"), F.col("sign"))
-    after = _describing(add_totals(before, change), merge.state_after)
-
-    store.save(TOTALS_TABLE, after.unionByName(_describing(before, history_state(history))))
-    merge.commit()
+    merge = plan_merge(store, delivered)
+    if merge.changes:
+        added = merge.incoming.select(*FLIGHT_RECORD.names, F.lit(1).alias("sign"))
+        removed = merge.replaced.select(*FLIGHT_RECORD.names, F.lit(-1).alias("sign"))
+        after = (
+            exact_totals(stage_flights(added.union(removed), "sign"), F.col("sign"))
+            .unionByName(before)
+            .groupBy(*SUMMARY_KEY, "scale")
+            .agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "delay_units")))
+            .filter(F.col("total_flights") > 0)
+        )
+        unchanged = _describing(before, history.state())
+        store.save(TOTALS_TABLE, _describing(after, merge.state_after).unionByName(unchanged))
+        merge.commit()
     return _save_summary(store)
 
 
@@ -59,12 +90,17 @@ def _describing(totals: DataFrame, state: str) -> DataFrame:
 
 
 def _current_totals(store: Store) -> DataFrame:
-    is_current = F.col("history_state") == history_state(flights_table(store))
+    is_current = F.col("history_state") == FlightHistory(store).state()
     return store.read(TOTALS_TABLE).filter(is_current).drop("history_state")
 
 
 def _save_summary(store: Store) -> DataFrame:
-    return worst_first(store.save(SUMMARY_TABLE, summary_from_totals(_current_totals(store))))
+    delay_sum = F.sum(F.col("delay_units") * F.pow(F.lit(2.0), "scale")).alias("delay_sum")
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    totals = _current_totals(store).groupBy(*SUMMARY_KEY).agg(*counts, delay_sum)
+    summary = store.save(SUMMARY_TABLE, summary_from_totals(totals))
+    refresh_names(store)
+    return worst_first(summary)
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,10 @@ def stage_flights(
     )
 
 
-def stage_delivery(delivered: CsvFiles) -> DataFrame:
+def stage_delivery(delivered: CsvFiles, *carried: str) -> DataFrame:
     """Stage the records of delivered files, each known by its ``file_id`` and ``line_no``."""
     place = ("file_id", "line_no")
-    return stage_flights(flight_records(delivered, *place), *place)
+    return stage_flights(flight_records(delivered, *place), *place, *carried)
 
 
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The delay summary: one row per airline, origin airport, scheduled hour and month.
 
-It is derived from totals that can be added and subtracted, so the full build, the incremental
-refresh and the stream share one definition, and only the last step does any rounding.
+The full build, the incremental refresh and the stream all derive it from unrounded totals, so only
+the last step does any rounding.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,42 +20,21 @@ DIMENSIONS = {
     "month": ("month",),
 }
 
-_TOTALS = ("total_flights", "delayed_flights", "measured_flights", "delay_sum")
 
-
-def aggregate_by_dimension(staged: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate per ``dimension`` and non-null ``dimension_value`` in one scan."""
+def aggregate_by_dimension(
+    staged: DataFrame, *measures: Column, and_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Aggregate per ``dimension``, non-null ``dimension_value`` and any more keys in one scan."""
     keys = key_columns(DIMENSIONS)
     value = F.coalesce(*(F.col(key).cast("string") for key in keys))
+    groupings = {name: (*own, *and_by) for name, own in DIMENSIONS.items()}
     return (
-        aggregate_each(staged, DIMENSIONS, *measures)
+        aggregate_each(staged, groupings, *measures)
         .select(F.col(GROUP_NAME).alias("dimension"), value.alias("dimension_value"), "*")
         .drop(GROUP_NAME, *keys)
     )
 
 
-def summary_totals(staged: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """The totals behind the summary. Flights whose ``sign`` is -1 are subtracted."""
-    sign, delay = F.lit(sign), F.col("departure_delay_min")
-    return aggregate_by_dimension(
-        staged,
-        F.sum(sign).alias("total_flights"),
-        F.sum(sign * F.col("is_delayed")).alias("delayed_flights"),
-        F.sum(sign * delay.isNotNull().cast("int")).alias("measured_flights"),
-        F.sum(sign * delay).alias("delay_sum"),
-    )
-
-
-def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
-    """Totals after a change; a value that is left without flights has no row."""
-    return (
-        totals.unionByName(change)
-        .groupBy(*SUMMARY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        .filter(F.col("total_flights") > 0)
-    )
-
-
 def summary_from_totals(totals: DataFrame) -> DataFrame:
     """The summary's measures to one decimal, with exact halves going away from zero."""
     # A single division keeps halves exact: 2300 / 80 is 28.75, whereas 23 / 80 * 100 falls short.
@@ -71,7 +50,14 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 
 def delay_summary(staged: DataFrame) -> DataFrame:
     """Summarise staged flights, or the feature table, which has the same rows."""
-    return summary_from_totals(summary_totals(staged))
+    totals = aggregate_by_dimension(
+        staged,
+        F.count("*").alias("total_flights"),
+        F.sum("is_delayed").alias("delayed_flights"),
+        F.count("departure_delay_min").alias("measured_flights"),
+        F.sum("departure_delay_min").alias("delay_sum"),
+    )
+    return summary_from_totals(totals)
 
 
 def worst_first(summary: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from aerolag.operators.grouping import GROUP_NAME, aggregate_each, last_per_key
 from aerolag.operators.lookup import lookup_table
-from aerolag.plans.history.merge import IDENTITY, last_delivered, with_identity
+from aerolag.plans.history.merge import last_delivered
 from aerolag.plans.models.features import with_buckets
 from aerolag.plans.models.staging import ROUTE, stage_delivery, stg_flights
 from aerolag.sources.flight_csv import read_deliveries
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
 from aerolag.sources.text_files import CsvFiles
+from aerolag.storage.history import IDENTITY, with_identity
 from aerolag.storage.scratch import materialize
 
 WATCHED_FEATURES = (

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from aerolag.functions.conditions import all_known, first_failure
 from aerolag.functions.flights import clock_minutes, flight_date, is_delayed
 from aerolag.operators.grouping import GROUP_NAME, aggregate_each
+from aerolag.plans.history.load import CSV_QUARANTINE
 from aerolag.plans.models.staging import ROUTE, date_requirements
 from aerolag.sources.flight_csv import read_deliveries, rejected_records
 from aerolag.sources.tables import read_table
 from aerolag.storage.scratch import scratch_store
 
-CSV_QUARANTINE = "flights_csv_rejects"
-
 _SUM_TOLERANCE_MIN = 0.5
 _FLIGHT_PHASES = ("taxi_out", "air_time", "taxi_in")
 _RAW_CAUSES = (

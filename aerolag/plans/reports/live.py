@@ -20,6 +20,8 @@ from aerolag.sources.tables import read_table
 
 # An aircraft that goes unseen for longer than this, two hourly polls, is taken to have landed.
 MAX_SIGHTING_GAP = timedelta(minutes=150)
+# What a callsign stands for in the schedule.
+DESIGNATOR = ["airline_iata", "flight_number"]
 
 _PLACE = ("latitude", "longitude")
 # The live table spans only a day or two, so its periods are short to still split a busy key.
@@ -61,18 +63,14 @@ def currently_airborne(live: DataFrame, airlines: DataFrame, within: timedelta =
     )
 
 
-def callsign_history(live: DataFrame, airlines: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each live callsign with the delay record of its airline and flight, and the usual route."""
-    flight = ["airline_iata", "flight_number"]
-    airline_rates = staged.groupBy("airline_iata").agg(
-        F.avg("is_delayed").alias("airline_delay_rate")
-    )
+def flight_number_history(staged: DataFrame) -> DataFrame:
+    """Per airline and flight number: its past flights, their delay rate and its usual route."""
     route_rank = F.when(all_known(ROUTE), F.struct((-F.col("flights")).alias("rarity"), *ROUTE))
-    flight_records = (
-        staged.dropna(subset=flight)
-        .groupBy(*flight, *ROUTE)
+    return (
+        staged.dropna(subset=DESIGNATOR)
+        .groupBy(*DESIGNATOR, *ROUTE)
         .agg(F.count("*").alias("flights"), F.sum("is_delayed").alias("delayed"))
-        .groupBy(*flight)
+        .groupBy(*DESIGNATOR)
         .agg(
             F.sum("flights").alias("past_flights"),
             (F.sum("delayed") / F.sum("flights")).alias("past_delay_rate"),
@@ -80,13 +78,20 @@ def callsign_history(live: DataFrame, airlines: DataFrame, staged: DataFrame) ->
             F.min(route_rank)["destination_airport"].alias("usual_destination"),
         )
     )
+
+
+def callsign_history(live: DataFrame, airlines: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each live callsign with the delay record of its airline and flight, and the usual route."""
+    airline_rates = staged.groupBy("airline_iata").agg(
+        F.avg("is_delayed").alias("airline_delay_rate")
+    )
     return (
         with_flight_designator(live.select("callsign").distinct(), airlines)
         .join(lookup_table(airline_rates), "airline_iata", "left")
-        .join(lookup_table(flight_records), flight, "left")
+        .join(lookup_table(flight_number_history(staged)), DESIGNATOR, "left")
         .select(
             "callsign",
-            *flight,
+            *DESIGNATOR,
             "airline_delay_rate",
             F.zeroifnull("past_flights").alias("past_flights"),
             "past_delay_rate",

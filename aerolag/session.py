@@ -1,7 +1,7 @@
 """The Spark settings that the jobs work best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +19,7 @@ EXECUTION_SETTINGS = {
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON body that repeats a key keeps the last value instead of counting as broken.
+    # A JSON body that repeats a key is read at once, with the result that its repair would give.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -40,14 +40,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _left_unset(spark).items():
-        spark.conf.set(key, value)
+    tune(spark)
     return spark
 
 
-def tuned(spark: SparkSession) -> AbstractContextManager[None]:
-    """Run a block with those ``EXECUTION_SETTINGS`` that the session's owner has left unset."""
-    return overriding(spark, _left_unset(spark))
+def tune(spark: SparkSession) -> None:
+    """Set those ``EXECUTION_SETTINGS`` that the session's owner has left unset.
+
+    They stay set, so they also reach jobs in other threads and results that are computed later.
+    """
+    for key, value in EXECUTION_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
@@ -65,9 +69,3 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def _left_unset(spark: SparkSession) -> dict[str, str]:
-    return {
-        key: value for key, value in EXECUTION_SETTINGS.items() if spark.conf.get(key, None) is None
-    }

@@ -5,6 +5,9 @@ without a shuffle. Fields are picked and converted as arrays, because doing so c
 generates a method that is too large for the JVM to compile.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,12 +18,21 @@ from aerolag.operators.lookup import lookup_table
 from aerolag.operators.projection import with_column_once
 from aerolag.sources.schemas import FLIGHT_RECORD
 from aerolag.sources.tables import read_table
-from aerolag.sources.text_files import CsvFiles
+from aerolag.sources.text_files import (
+    CsvFiles,
+    first_lines,
+    headers_of,
+    raw_line,
+    scan_splits,
+    with_line_numbers,
+)
+from aerolag.storage.scratch import staged
 
 _NUMERIC = [column for column in FLIGHT_RECORD if isinstance(column.dataType, T.NumericType)]
 _TEXT = [column for column in FLIGHT_RECORD if column not in _NUMERIC]
 
 _LOADABLE = "NOT record.too_many_fields AND record.first_misfit IS NULL"
+FAULT_COLUMNS = ("reason", "bad_column", "raw_line")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> CsvFiles:
@@ -34,33 +46,49 @@ def flight_records(files: CsvFiles, *carried: str) -> DataFrame:
     Unknown columns are ignored, and absent ones are null. ``carried`` names the columns of
     ``files.records`` to keep, such as ``file_id`` and ``line_no``.
     """
+    return judged_records(files).filter(F.isnull("reason")).select(*carried, *FLIGHT_RECORD.names)
+
+
+def rejected_records(files: CsvFiles) -> DataFrame:
+    """The records that cannot be loaded, with their place, the reason and their text.
+
+    The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
+    whose value is not a finite number that fits its type.
+    """
+    return judged_records(files).filter(F.isnotnull("reason")).drop(*FLIGHT_RECORD.names)
+
+
+def judged_records(files: CsvFiles) -> DataFrame:
+    """Every record with its place, its declared columns and, if it is rejected, its fault."""
 
     def value(column: T.StructField) -> str:
         if column in _TEXT:
             return f"get(record.texts, {_TEXT.index(column)})"
         return _narrowed_sql(f"get(record.numbers, {_NUMERIC.index(column)})", column)
 
-    columns = (f"{value(column)} AS {column.name}" for column in FLIGHT_RECORD)
-    return _parsed_records(files).filter(_LOADABLE).selectExpr(*carried, *columns)
+    reason = "if(record.too_many_fields, 'too_many_fields', 'bad_number')"
+    return _parsed_records(files).selectExpr(
+        *files.records.drop("raw_line").columns,
+        *(f"{value(column)} AS {column.name}" for column in FLIGHT_RECORD),
+        f"if({_LOADABLE}, NULL, {reason}) AS reason",
+        "if(record.too_many_fields, NULL, get(names, record.first_misfit)) AS bad_column",
+        f"if({_LOADABLE}, NULL, raw_line) AS raw_line",
+    )
 
 
-def rejected_records(files: CsvFiles) -> DataFrame:
-    """The records that cannot be loaded, with their place, the reason and their text.
+@contextmanager
+def parsed_files(spark: SparkSession, *paths: str) -> Iterator[CsvFiles]:
+    """The files at some paths with their ``judged_records`` as records, each byte read once.
 
-    The ``reason`` is ``too_many_fields``, or else ``bad_number`` with the leftmost ``bad_column``
-    whose value is not a finite number that fits its type.
+    A split does not know which of its lines is a header until the lines are counted. So all are
+    parsed into a scratch table, which lasts as long as the block, and numbered from there.
     """
-    too_many = F.col("record.too_many_fields")
-    return (
-        _parsed_records(files)
-        .filter(~F.expr(_LOADABLE))
-        .select(
-            *files.records.drop("raw_line").columns,
-            F.when(too_many, "too_many_fields").otherwise("bad_number").alias("reason"),
-            F.when(~too_many, F.get("names", F.col("record.first_misfit"))).alias("bad_column"),
-            "raw_line",
-        )
-    )
+    headers = headers_of(first_lines(spark, *paths))
+    lines = scan_splits(spark, *paths).withColumn("is_blank", F.length("line") == 0)
+    every_line = CsvFiles(headers, lines.select("*", raw_line()).drop("line"))
+    with staged(judged_records(every_line)) as judged:
+        is_record = (F.col("line_no") > 1) & ~F.col("is_blank")
+        yield CsvFiles(headers, with_line_numbers(judged).filter(is_record).drop("is_blank"))
 
 
 def _parsed_records(files: CsvFiles) -> DataFrame:

@@ -131,5 +131,6 @@ TABLES = {
     "weather_responses": _schema(**_RESPONSE, airport_code=_TEXT),
     "state_responses": _schema(**_RESPONSE),
     "weather_current": OBSERVATION,
+    "weather_recent": OBSERVATION,
     "live_flights": POSITION,
 }

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolag.session import tune
 from aerolag.sources.schemas import TABLES
+from aerolag.storage.history import read_stored
 from aerolag.storage.store import Store
 
 # The tables whose rows are still to be parsed, each with a column that spreads them evenly.
@@ -15,9 +17,10 @@ _UNPARSED = {
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table that a job stored in ``data_dir``, or else the Parquet at ``NAME.parquet``."""
-    stored = Store(spark, data_dir).table(name)
-    if stored.exists():
-        return stored.read()
+    tune(spark)
+    store = Store(spark, data_dir)
+    if store.table(name).exists():
+        return read_stored(store, name)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

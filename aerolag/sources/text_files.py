@@ -1,18 +1,20 @@
 """The header and record lines of CSV files, from a table of lines or straight from the files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.csv_fields import header_names
 from aerolag.functions.text import decode_utf8
 from aerolag.operators.lookup import lookup_table
+from aerolag.storage.files import Files
 from aerolag.storage.scratch import materialize
 
-# How far apart ``monotonically_increasing_id`` starts the ids of consecutive tasks.
-_ROW_IDS_PER_TASK = 2**33
+_FILES_OPEN_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -29,79 +31,97 @@ class CsvFiles:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Self:
         """The files in a table of ``file_id``, ``line_no`` (from 1) and ``line`` (bytes)."""
-        names = header_names(decode_utf8(F.col("line")))
         records = lines.filter((F.col("line_no") > 1) & (F.length("line") > 0))
         return cls(
-            lines.filter(F.col("line_no") == 1).select("file_id", names.alias("names")),
-            records.select("file_id", "line_no", _raw_line()),
+            headers_of(lines.filter(F.col("line_no") == 1)),
+            records.select("file_id", "line_no", raw_line()),
         )
 
-    @classmethod
-    def scan(cls, spark: SparkSession, *paths: str) -> Self:
-        """The files at some paths, folders or globs, read in place.
-
-        Instead of a line number, records get a ``record_id`` that rises with gaps through each
-        file and through the files in order of their paths. A line that repeats its file's header,
-        as where files were joined, is no record.
-        """
-        lines = _scan_splits(spark, *paths)
-        files = lookup_table(_first_lines(lines))
-        is_record = (F.col("line") != F.col("header")) & (F.length("line") > 0)
-        # A split has fewer lines than bytes, and only a file's last one shares its task.
-        record_id = F.col("first_id") + F.col("split") + F.col("row_id") % _ROW_IDS_PER_TASK
-        return cls(
-            files.select("file_id", header_names(decode_utf8(F.col("header"))).alias("names")),
-            lines.join(files, "file_id")
-            .filter(is_record)
-            .select("file_id", record_id.alias("record_id"), _raw_line()),
-        )
 
+def headers_of(first_lines: DataFrame) -> DataFrame:
+    """The normalised column ``names`` in the first ``line`` of each ``file_id``."""
+    return first_lines.select("file_id", header_names(decode_utf8(F.col("line"))).alias("names"))
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at a path, folder or glob: ``file_id``, ``line_no`` and ``line``.
 
-    A large file is read in many splits at once, and each split's lines are numbered from the line
-    counts of the splits before it. That costs a copy of the lines, which ``CsvFiles.scan`` avoids.
+def raw_line() -> Column:
+    """A ``line`` as text."""
+    return decode_utf8(F.col("line")).alias("raw_line")
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_id``, ``line_no`` and ``line`` of the files at some paths, folders or globs."""
+    numbered = with_line_numbers(materialize(scan_splits(spark, *paths)))
+    return numbered.select("file_id", "line_no", "line")
+
+
+def first_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_id`` and first ``line`` of each file, for which only that line is read.
+
+    There is one row per file, which is no more than Spark's own listing of them holds.
     """
-    lines = materialize(_scan_splits(spark, path))
-    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    offsets = (
-        lines.groupBy("file_id", "split")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_id", "split", (lines_through - F.col("last_id")).alias("offset"))
-    )
-    return lines.join(lookup_table(offsets), ["file_id", "split"]).select(
-        "file_id", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
-    )
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    found = listing.select(F.col("_metadata.file_path").alias("file_id"), "path").toArrow()
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        lines = list(pool.map(Files(spark, paths[0]).first_line, found["path"].to_pylist()))
+    columns = {"file_id": found["file_id"], "line": pa.array(lines, pa.binary())}
+    return spark.createDataFrame(pa.table(columns))
 
 
-def _scan_splits(spark: SparkSession, *paths: str) -> DataFrame:
-    """Each line's bytes with its file's path, and ids that rise by one within a split.
+def scan_splits(spark: SparkSession, *paths: str) -> DataFrame:
+    """Each ``line`` with its ``file_id``, its ``split`` and a ``row_id`` that rises by one in that.
 
     The ids hold for one scan only, because the next may cut the files differently.
     """
     return spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").cast("binary").alias("line"),
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` line, and the ``first_id`` of the ids set aside for its records."""
-    in_file = Window.partitionBy("file_id").orderBy("row_id")
-    # This window spans one row per file, which is no more than Spark's own listing of the files.
-    ids_needed = F.col("file_size") + _ROW_IDS_PER_TASK
-    first_id = F.sum(ids_needed).over(Window.partitionBy("split").orderBy("file_id")) - ids_needed
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Put ``line_no`` in place of ``split`` and ``row_id``, given a stored row for every line.
+
+    A large file is read in many splits at once, and each split's lines are numbered from the line
+    counts of the splits before it.
+    """
+    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    offsets = (
+        lines.groupBy("file_id", "split")
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .select("file_id", "split", (lines_through - F.col("last_id")).alias("offset"))
+    )
     return (
-        lines.filter(F.col("split") == 0)
-        .withColumn("line_no", F.row_number().over(in_file))
-        .filter(F.col("line_no") == 1)
-        .select("file_id", F.col("line").alias("header"), first_id.alias("first_id"))
+        lines.join(lookup_table(offsets), ["file_id", "split"])
+        .withColumn("line_no", F.col("row_id") + F.col("offset"))
+        .drop("split", "row_id", "offset")
     )
 
 
-def _raw_line() -> Column:
-    return decode_utf8(F.col("line")).alias("raw_line")
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks in quotes, under its first ``line_no``.
+
+    As in RFC 4180, quotes may only enclose fields or be doubled. A line with an odd number of them
+    then opens or closes such a record, and only the lines of those records are shuffled. One that
+    is never closed stays as separate lines.
+    """
+    in_file = Window.partitionBy("file_id").orderBy("line_no")
+    spans = (
+        lines.filter(F.regexp_count(decode_utf8(F.col("line")), F.lit('"')) % 2 == 1)
+        .select(
+            "file_id",
+            F.col("line_no").alias("first"),
+            F.lead("line_no").over(in_file).alias("last"),
+            (F.row_number().over(in_file) % 2 == 1).alias("opens"),
+        )
+        .filter("opens")
+        .select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    placed = lines.join(lookup_table(spans), ["file_id", "line_no"], "left")
+    joined = (
+        placed.filter(F.isnotnull("first"))
+        .groupBy("file_id", "first")
+        .agg(F.expr("listagg(line, X'0A') WITHIN GROUP (ORDER BY line_no)"))
+    )
+    return placed.filter(F.isnull("first")).select("file_id", "line_no", "line").union(joined)

@@ -1,16 +1,21 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HEADER_BUFFER_BYTES = 4096
+
 
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -40,6 +45,29 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """The first line of a plain or compressed text file, without reading the rest."""
+        file = self._path(path)
+        stream = self._system.open(file)
+        try:
+            if codec := self._codecs.getCodec(file):
+                stream = codec.createInputStream(stream)
+            line = self._hadoop.io.Text()
+            self._hadoop.util.LineReader(stream, _HEADER_BUFFER_BYTES).readLine(line)
+            return bytes(line.copyBytes())
+        finally:
+            stream.close()
+
+    def fill(self, path: str, source: str) -> None:
+        """Make the file at ``path`` hold the bytes of a small file on any file system."""
+        origin = self._path(source)
+        reading = origin.getFileSystem(self._settings).open(origin)
+        try:
+            writing = self._system.create(self._path(path))
+            self._hadoop.io.IOUtils.copyBytes(reading, writing, self._settings, True)
+        finally:
+            reading.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new text file appear all at once; never overwrites one."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
@@ -51,6 +79,10 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._settings)
+
     def _glob(self, folder: str, pattern: str):
         """Hadoop's status of each match, sorted by name."""
         return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -18,14 +18,16 @@ class Layout:
     """The arrangement of one table.
 
     ``partition_by`` columns become folders. Rows that share their ``cluster_by`` values go to the
-    same files, which are further ordered by ``sort_by``, so that Parquet statistics skip files and
-    pages. ``derived`` holds partition columns that are computed on write and hidden on read.
+    same files, which are ordered by the SQL expressions in ``sort_by``, so that Parquet statistics
+    skip files and pages. ``derived`` partition columns are computed on write and hidden on read.
+    ``options`` go to the Parquet writer.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Order rows for writing. Rebalancing merges small groups and splits hot ones."""
@@ -34,17 +36,34 @@ class Layout:
         together = (*self.partition_by, *self.cluster_by)
         if together:
             rows = rows.hint("rebalance", *together)
-        order = (*together, *self.sort_by)
+        order = [F.expr(key) for key in (*self.partition_by, *self.sort_by)]
         return rows.sortWithinPartitions(*order) if order else rows
 
 
 AS_COMPUTED = Layout()
+# A page is the least that a reader can skip, and by default holds 20,000 rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
-def by_month(time: str, sort_by: tuple[str, ...] = ()) -> Layout:
-    """One folder per UTC month of the ``time`` column, named after its first day."""
+def z_order_sql(*numbers: str, bits: int) -> str:
+    """A sort key that keeps close values of every number together, by interleaving their bits.
+
+    Numbers that do not fit into ``bits`` count as the nearest that does.
+    """
+    spread = [0]
+    for bit in range(bits):
+        spread += [value | 1 << bit * len(numbers) for value in spread]
+    table = f"array({', '.join(map(str, spread))})"
+    return " | ".join(
+        f"shiftleft({table}[least(greatest({number}, 0), {len(spread) - 1})], {rank})"
+        for rank, number in enumerate(reversed(numbers))
+    )
+
+
+def by_month(time: str, key: str) -> Layout:
+    """One folder per UTC month of the ``time`` column, with each ``key``'s rows together."""
     derived = {"utc_month": lambda: F.trunc(utc_date(time), "month")}
-    return Layout(partition_by=tuple(derived), sort_by=sort_by, derived=derived)
+    return Layout(tuple(derived), (key,), (key, time), derived, SMALL_PAGES)
 
 
 def by_day(time: str) -> Layout:
@@ -65,6 +84,6 @@ def partition_start(partition: Partition) -> datetime:
     return datetime.fromisoformat(date).replace(hour=int(hour[0]) if hour else 0, tzinfo=UTC)
 
 
-def day_partition(instant: datetime) -> Partition:
-    """The ``by_day`` partition that holds a UTC instant."""
-    return (instant.date().isoformat(),)
+def hour_partition(instant: datetime) -> Partition:
+    """The ``by_hour`` partition that holds a UTC instant."""
+    return (instant.date().isoformat(), str(instant.hour))

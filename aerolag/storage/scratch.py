@@ -8,7 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from aerolag.session import tuned
+from aerolag.session import tune
+from aerolag.storage.files import OwnedPaths
 from aerolag.storage.store import Store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,8 +39,8 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    with tuned(rows.sparkSession):
-        return rows.checkpoint()
+    tune(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -51,6 +52,20 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, measured.asDict()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as Parquet in the shared folder while a block reads different columns of them."""
+    spark = rows.sparkSession
+    shared = shared_folder(spark)
+    paths = OwnedPaths(spark, shared)
+    folder = f"{shared}/{paths.new_folder(shared, 'staged-')}"
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        paths.keep_only(set())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them several times."""

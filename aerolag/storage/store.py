@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aerolag.functions.text import quoted
-from aerolag.session import tuned
+from aerolag.session import tune
 from aerolag.storage.files import OwnedPaths
 from aerolag.storage.layouts import AS_COMPUTED, Layout, Partition
 
@@ -28,6 +28,10 @@ _WRITE_PREFIX = "_write=w"
 _COMMITS_KEPT = 100
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table between a job's read and its write."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
@@ -94,13 +98,20 @@ class Table:
         *,
         dropping: Collection[Partition] = (),
         marks: Mapping[str, int] | None = None,
+        read_at: int | None = None,
     ) -> None:
         """Add rows and, in the same commit, drop the old rows of the ``dropping`` partitions.
 
         ``marks`` are stored with the rows, so a job that is run again can tell how far it got.
+        A job that works from the table's own rows passes the version that it saw first as
+        ``read_at``, and fails instead of dropping what another writer has added since.
         """
         base = self._latest()
-        schema = self._widened_schema(base, rows.schema)
+        if read_at not in (None, base.version):
+            raise ConcurrentWriteError(f"{self.path} has changed since version {read_at}")
+        schema = StructType.fromJson(base.schema) if base.version else rows.schema
+        if _columns_of(schema) != _columns_of(rows.schema):
+            raise TypeError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
         kept = [folder for folder in base.folders if _partition_of(folder) not in dropping]
         folders = kept + self._write(rows)
         if folders != base.folders or not base.version:
@@ -127,22 +138,13 @@ class Table:
             return _Commit()
         return _Commit(**json.loads(self._files.read_text(f"{self._commits}/{name}")))
 
-    def _widened_schema(self, base: _Commit, incoming: StructType) -> StructType:
-        """The stored columns followed by any new ones; a column may not change its type."""
-        stored = StructType.fromJson(base.schema) if base.version else StructType()
-        for column in incoming:
-            if column.name not in stored.names:
-                stored.add(column)
-            elif column.simpleString() != stored[column.name].simpleString():
-                raise TypeError(f"{self.path} holds {stored[column.name]}, not {column}")
-        return stored
-
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return its partition folders."""
         write = self._files.new_folder(self._data, _WRITE_PREFIX)
         columns = self.layout.partition_by
-        with tuned(rows.sparkSession):
-            self.layout.arrange(rows).write.partitionBy(*columns).parquet(f"{self._data}/{write}")
+        tune(rows.sparkSession)
+        writer = self.layout.arrange(rows).write.options(**self.layout.options)
+        writer.partitionBy(*columns).parquet(f"{self._data}/{write}")
         return self._files.find(self._data, write + "/*=*" * len(columns))
 
     def _commit(
@@ -190,6 +192,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def _columns_of(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 

@@ -2,7 +2,7 @@
 
 Responses can land arbitrarily late and must still count, which rules out watermarks. Rather than
 hold all history in the state store, most jobs append each batch to a table of evidence that is
-partitioned by day, and recompute only the days that the batch touches.
+partitioned by hour, and recompute only the hours that the batch touches.
 
 Each module has ``start_...`` functions, which run a job on any stream, and queries of
 ``(spark, data_dir)``, which replay a stored table through that job and return its final table.

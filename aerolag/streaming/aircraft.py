@@ -2,25 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolag.functions.instants import period_number, utc_date
+from aerolag.functions.conditions import holds
+from aerolag.functions.instants import HOUR, floor_to, follows_within, instant_at, period_number
 from aerolag.operators.grouping import last_per_key
-from aerolag.operators.sequences import activity_slots
 from aerolag.plans.reports.live import MAX_SIGHTING_GAP
 from aerolag.sources.schemas import POSITION
 from aerolag.sources.state_feed import positions
-from aerolag.storage.layouts import Partition, by_day, day_partition, partition_start
-from aerolag.storage.scratch import scratch_store
-from aerolag.storage.store import Store, Table
-from aerolag.streaming.batches import Batch, days_from, start_job
+from aerolag.storage.layouts import Partition, by_hour, hour_partition, partition_start
+from aerolag.storage.scratch import cached, scratch_store
+from aerolag.storage.store import Store
+from aerolag.streaming.batches import Batch, start_job
 from aerolag.streaming.landing import replay_table
 
 LATEST_POSITIONS_TABLE = "latest_positions"
 SESSIONS_TABLE = "aircraft_sessions"
 
+_CALLSIGN_SET = "callsigns_seen"
+
 
 def start_latest_positions(
     responses: DataFrame, store: Store, *, every: str | None = None
@@ -41,20 +43,43 @@ def start_latest_positions(
     return start_job(LATEST_POSITIONS_TABLE, stream, store, upsert, every=every)
 
 
-def sessions_of(sightings: DataFrame, max_gap: timedelta = MAX_SIGHTING_GAP) -> DataFrame:
-    """Group each aircraft's sightings into sessions without a silence of over ``max_gap``."""
-    slots = activity_slots(sightings, key="icao24", time="fetched_at", max_gap=max_gap)
-    session_of_slot = slots.select("icao24", "slot", F.col("session_start").alias("first_seen"))
+def pieces_of(sightings: DataFrame, held: DataFrame, max_gap: timedelta) -> DataFrame:
+    """New sightings as short pieces of sessions, with no more than one for each ``max_gap``.
+
+    A sighting at a time that is already ``held`` may add a callsign, but is not counted again.
+    """
+    moment = ["icao24", "fetched_at"]
+    known = held.select(moment).distinct().withColumn("is_held", F.lit(True))
     return (
-        sightings.distinct()
-        .withColumn("slot", period_number("fetched_at", max_gap))
-        .join(session_of_slot, ["icao24", "slot"])
-        .groupBy("icao24", "first_seen")
+        sightings.join(known, moment, "left")
+        .groupBy("icao24", period_number("fetched_at", max_gap).alias("slot"))
         .agg(
+            F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
-            F.count_distinct("fetched_at").alias("sightings"),
-            F.count_distinct("callsign").alias("callsigns"),
+            F.count_distinct(F.when(F.isnull("is_held"), F.col("fetched_at"))).alias("sightings"),
+            F.collect_set("callsign").alias(_CALLSIGN_SET),
+        )
+        .drop("slot")
+    )
+
+
+def join_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Merge each aircraft's pieces and sessions that are at most ``max_gap`` apart."""
+    in_order = Window.partitionBy("icao24").orderBy("first_seen")
+    seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    callsigns = F.array_distinct(F.flatten(F.collect_list(_CALLSIGN_SET)))
+    return (
+        pieces.withColumn("opens", ~holds(follows_within(seen_until, "first_seen", max_gap)))
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy("icao24", "session")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings"),
+            F.size(callsigns).cast("bigint").alias("callsigns"),
+            callsigns.alias(_CALLSIGN_SET),
         )
+        .drop("session")
     )
 
 
@@ -67,31 +92,37 @@ def start_aircraft_sessions(
 ) -> StreamingQuery:
     """Keep the table of sessions up to date, open ones included.
 
-    Sessions are filed under the day they end. A batch can only extend or join those that end at
-    most ``max_gap`` before its earliest day, so only they are redone.
+    A session carries its count and its callsigns, so a batch is merged into it without reading its
+    earlier sightings, however long it has lasted. Sessions are filed under the hour they end, and
+    those that ended over ``max_gap`` before the batch's first hour are not read.
     """
-    evidence = store.table(f"{SESSIONS_TABLE}_evidence", by_day("fetched_at"))
-    sessions = store.table(SESSIONS_TABLE, by_day("last_seen"))
+    evidence = store.table(f"{SESSIONS_TABLE}_evidence", by_hour("fetched_at"))
+    sessions = store.table(SESSIONS_TABLE, by_hour("last_seen"))
+
+    def merge(sightings: DataFrame, batch: Batch) -> None:
+        touched = _hours_of(sightings)
+        held = evidence.read(touched) if evidence.exists() else sightings.limit(0)
+        pieces, redone = pieces_of(sightings, held, max_gap), set()
+        if touched and sessions.exists():
+            reach = min(map(partition_start, touched)) - max_gap - HOUR
+            redone = {hour for hour in sessions.partitions() if partition_start(hour) > reach}
+            pieces = pieces.unionByName(sessions.read(redone).drop("callsigns"))
+        sessions.append(join_pieces(pieces, max_gap), dropping=redone, marks=batch.marks)
 
     def update(batch: Batch) -> None:
-        touched = batch.append_to(evidence)
-        if not touched:
-            sessions.append(sessions_of(evidence.read(touched), max_gap))
-            return
-        first_day = day_partition(partition_start(min(touched)) - max_gap)
-        redone = days_from(sessions, first_day)
-        needed_from = min(first_day, _first_day_of(sessions, redone)) if redone else first_day
-        rebuilt = sessions_of(evidence.read(days_from(evidence, needed_from)), max_gap)
-        rebuilt = rebuilt.filter(F.col("last_seen") >= partition_start(first_day))
-        sessions.append(rebuilt, dropping=redone)
+        # The evidence comes second, so it never holds a sighting that the sessions lack.
+        with cached(batch.rows.distinct()) as sightings:
+            if not batch.is_in(sessions):
+                merge(sightings, batch)
+            batch.append_to(evidence, sightings.drop("callsign"))
 
     stream = positions(responses).dropna(subset="icao24").select("icao24", "fetched_at", "callsign")
     return start_job(SESSIONS_TABLE, stream, store, update, every=every)
 
 
-def _first_day_of(sessions: Table, days: set[Partition]) -> Partition:
-    """The day on which the earliest of the sessions that end on these days began."""
-    return tuple(sessions.read(days).agg(utc_date(F.min("first_seen")).cast("string")).first())
+def _hours_of(sightings: DataFrame) -> set[Partition]:
+    hours = sightings.select(F.unix_micros(floor_to("fetched_at", HOUR))).distinct()
+    return {hour_partition(instant_at(micros)) for (micros,) in hours.collect()}
 
 
 def latest_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +138,4 @@ def aircraft_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "aircraft-sessions")
     responses = replay_table(spark, data_dir, "state_responses")
     start_aircraft_sessions(responses, store).awaitTermination()
-    return store.read(SESSIONS_TABLE)
+    return store.read(SESSIONS_TABLE).drop(_CALLSIGN_SET)

@@ -2,34 +2,51 @@
 
 Spark hands a batch over again if the job stopped before it was checkpointed. A table records the
 number of the last batch that it took in the same commit as the rows, and so can refuse a repeat.
+Numbers mean something only within one checkpoint, so the table records that as well.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from uuid import UUID
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolag.functions.instants import DAY
-from aerolag.storage.layouts import Partition, day_partition, partition_start
+from aerolag.functions.instants import HOUR, floor_to
+from aerolag.storage.files import Files
+from aerolag.storage.layouts import Partition, hour_partition, partition_start
 from aerolag.storage.store import Store, Table
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A table was filled under another checkpoint, so nobody can tell which rows it has."""
+
+
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of the stream ``job``."""
+    """One micro-batch of the stream ``job``, numbered within the checkpoint of that id."""
 
     job: str
+    checkpoint_id: int
     number: int
     rows: DataFrame
 
     @property
     def marks(self) -> dict[str, int]:
         """What an append must record for ``is_in`` to recognise this batch."""
-        return {f"batch of {self.job}": self.number}
+        return {
+            f"batch of {self.job}": self.number,
+            f"checkpoint of {self.job}": self.checkpoint_id,
+        }
 
     def is_in(self, table: Table) -> bool:
         """Whether the table already holds the rows of this batch."""
+        if table.mark(f"checkpoint of {self.job}") not in (None, self.checkpoint_id):
+            raise CheckpointMismatchError(
+                f"{table.path} was filled under another checkpoint of {self.job}; "
+                "restore that checkpoint, or stream into a new store"
+            )
         last = table.mark(f"batch of {self.job}")
         return last is not None and last >= self.number
 
@@ -53,21 +70,29 @@ def start_job(
 
     The job runs at an interval such as ``"1 hour"``, or else ends once it has caught up.
     """
+    checkpoint = f"{store.path('checkpoints')}/{job}"
+    files = Files(store.spark, checkpoint)
+
+    def handle_rows(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
+        handle(Batch(job, UUID(query_id).int, number, rows))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path('checkpoints')}/{job}")
-        .foreachBatch(lambda rows, number: handle(Batch(job, number, rows)))
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handle_rows)
         .trigger(**trigger)
         .start()
     )
 
 
-def shift_days(days: set[Partition], offset: int) -> set[Partition]:
-    """The day partitions ``offset`` days after these."""
-    return {day_partition(partition_start(day) + offset * DAY) for day in days}
+def shift_hours(hours: set[Partition], offsets: Iterable[int]) -> set[Partition]:
+    """The hour partitions that lie any of the ``offsets`` after one of these."""
+    starts = list(map(partition_start, hours))
+    return {hour_partition(start + offset * HOUR) for offset in offsets for start in starts}
 
 
-def days_from(table: Table, first: Partition) -> set[Partition]:
-    """The table's day partitions from ``first`` on."""
-    return {day for day in table.partitions() if day >= first}
+def in_hours(time: str, hours: set[Partition]) -> Column:
+    """Whether an instant lies in one of these hour partitions."""
+    return floor_to(time, HOUR).isin(list(map(partition_start, hours)))

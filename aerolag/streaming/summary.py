@@ -11,20 +11,18 @@ from aerolag.storage.store import Store
 from aerolag.streaming.batches import start_job
 from aerolag.streaming.landing import replay_table
 
-# Every batch writes files for each state partition, however few rows the summary has.
-_STATE_PARTITIONS = 4
-
 
 def start_delay_summary(
-    flights: DataFrame, store: Store, *, every: str | None = None
+    flights: DataFrame, store: Store, *, every: str | None = None, state_partitions: int = 4
 ) -> StreamingQuery:
     """Replace the stored summary after each batch with that of all records so far.
 
     Spark's state store holds the unrounded totals: one row per summary row, however many flights
-    have passed, so no watermark is needed to bound it.
+    have passed, so no watermark is needed to bound it. Every batch writes files for each of the
+    ``state_partitions``, whose number the first run fixes for its checkpoint.
     """
     summary = store.table(SUMMARY_TABLE)
-    with overriding(flights.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+    with overriding(flights.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         return start_job(
             "delay_summary",
             delay_summary(stage_flights(flights)),

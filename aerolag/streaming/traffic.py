@@ -11,7 +11,7 @@ from aerolag.operators.spatial import join_within
 from aerolag.sources.state_feed import positions
 from aerolag.sources.tables import read_table
 from aerolag.sources.weather_feed import observations
-from aerolag.storage.layouts import by_day
+from aerolag.storage.layouts import by_hour
 from aerolag.storage.scratch import scratch_store
 from aerolag.storage.store import Store
 from aerolag.streaming.batches import Batch, start_job
@@ -83,8 +83,8 @@ def _start_hourly(
     every: str | None,
 ) -> StreamingQuery:
     """Keep the table ``name`` equal to an hourly ``aggregate`` of the stream's distinct rows."""
-    evidence = store.table(f"{name}_evidence", by_day("hour_start"))
-    result = store.table(name, by_day("hour_start"))
+    evidence = store.table(f"{name}_evidence", by_hour("hour_start"))
+    result = store.table(name, by_hour("hour_start"))
 
     def update(batch: Batch) -> None:
         touched = batch.append_to(evidence)

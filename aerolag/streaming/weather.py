@@ -1,24 +1,25 @@
 """Sliding figures and changes of condition from the stream of weather responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolag.functions.instants import HOUR, utc_date
+from aerolag.functions.instants import HOUR, floor_to, instant_at
 from aerolag.operators.grouping import first_per_key, last_per_key
 from aerolag.operators.sequences import with_previous
 from aerolag.sources.tables import read_table
 from aerolag.sources.weather_feed import observations
-from aerolag.storage.layouts import by_day
+from aerolag.storage.layouts import Partition, by_hour, by_month, hour_partition, partition_start
 from aerolag.storage.scratch import scratch_store
-from aerolag.storage.store import Store
-from aerolag.streaming.batches import Batch, days_from, shift_days, start_job
+from aerolag.storage.store import Store, Table
+from aerolag.streaming.batches import Batch, in_hours, shift_hours, start_job
 from aerolag.streaming.landing import replay_table
 
 WINDOWS_TABLE = "weather_windows"
 CHANGES_TABLE = "weather_changes"
 
 _POLL = ["airport_code", "fetched_at"]
+_WINDOW_HOURS = 3
 
 
 def first_landed(observed: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def sliding_windows(observed: DataFrame) -> DataFrame:
         "max_rain_1h_mm": F.max("rain_1h_mm"),
     }
     return (
-        observed.groupBy("airport_code", F.window("fetched_at", "3 hours", "1 hour"))
+        observed.groupBy("airport_code", F.window("fetched_at", f"{_WINDOW_HOURS} hours", "1 hour"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(
             "airport_code",
@@ -64,17 +65,16 @@ def condition_changes(observed: DataFrame) -> DataFrame:
 def start_weather_windows(
     responses: DataFrame, monitored: DataFrame, store: Store, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of sliding windows up to date."""
-    evidence = store.table(f"{WINDOWS_TABLE}_evidence", by_day("fetched_at"))
-    windows = store.table(WINDOWS_TABLE, by_day("window_end"))
+    """Keep the table of sliding windows up to date, redoing those that hold a batch's hours."""
+    evidence = store.table(f"{WINDOWS_TABLE}_evidence", by_hour("fetched_at"))
+    windows = store.table(WINDOWS_TABLE, by_hour("window_end"))
 
     def update(batch: Batch) -> None:
         touched = batch.append_to(evidence)
-        # A window can reach over midnight: it may end on the next day and begin on the previous.
-        ending = touched | shift_days(touched, 1)
-        observed = first_landed(evidence.read(ending | shift_days(ending, -1)))
-        ends_then = utc_date("window_end").cast("string").isin([date for (date,) in ending])
-        windows.append(sliding_windows(observed).filter(ends_then), dropping=ending)
+        ending = shift_hours(touched, range(1, _WINDOW_HOURS + 1))
+        observed = first_landed(evidence.read(shift_hours(ending, range(-_WINDOW_HOURS, 0))))
+        redone = sliding_windows(observed).filter(in_hours("window_end", ending))
+        windows.append(redone, dropping=ending)
 
     stream = observations(responses, monitored, "response_id").select(
         *_POLL, "response_id", "temp_f", "wind_speed_mph", "visibility_m", "rain_1h_mm"
@@ -87,31 +87,54 @@ def start_weather_changes(
 ) -> StreamingQuery:
     """Keep the table of condition changes up to date, correcting it for late responses.
 
-    Changes are redone from the earliest day in the batch. A small table of each day's closing
-    condition tells what came before that, however long an airport was silent.
+    Only the hours of the batch are redone, and each airport's next hour with a condition. A small
+    table of each hour's closing condition tells which that is and what came before, however long
+    an airport was silent.
     """
-    evidence = store.table(f"{CHANGES_TABLE}_evidence", by_day("fetched_at"))
-    closing = store.table(f"{CHANGES_TABLE}_closing", by_day("fetched_at"))
-    changes = store.table(CHANGES_TABLE, by_day("changed_at"))
+    evidence = store.table(f"{CHANGES_TABLE}_evidence", by_hour("fetched_at"))
+    closing = store.table(f"{CHANGES_TABLE}_closing", by_month("fetched_at", key="airport_code"))
+    changes = store.table(CHANGES_TABLE, by_hour("changed_at"))
+
+    def observed_in(hours: set[Partition]) -> DataFrame:
+        return first_landed(evidence.read(hours)).dropna(subset="weather_main")
 
     def update(batch: Batch) -> None:
         touched = batch.append_to(evidence)
-        redone = days_from(evidence, min(touched)) if touched else set()
-        observed = first_landed(evidence.read(redone)).dropna(subset="weather_main")
-
-        dated = observed.withColumn("date", utc_date("fetched_at"))
-        last_of_day = last_per_key(dated, ["airport_code", "date"], ["fetched_at"]).drop("date")
-        closing.append(last_of_day, dropping=redone)
-
-        earlier = closing.read(closing.partitions() - redone)
-        before = last_per_key(earlier, ["airport_code"], ["fetched_at"])
-        changes.append(condition_changes(before.unionByName(observed)), dropping=redone)
+        _update_closing(closing, observed_in(touched), touched)
+        redone = touched | _next_hours(closing.read(), touched)
+        around = closing.read().filter(~in_hours("fetched_at", redone))
+        found = condition_changes(around.unionByName(observed_in(redone)))
+        changes.append(found.filter(in_hours("changed_at", redone)), dropping=redone)
 
     stream = observations(responses, monitored, "response_id")
     stream = stream.select(*_POLL, "response_id", "weather_main")
     return start_job(CHANGES_TABLE, stream, store, update, every=every)
 
 
+def _update_closing(closing: Table, observed: DataFrame, hours: set[Partition]) -> None:
+    """Store each airport's last observation in these hours, of which ``observed`` holds all."""
+    months = {(partition_start(hour).date().replace(day=1).isoformat(),) for hour in hours}
+    hourly = observed.withColumn("hour", floor_to("fetched_at", HOUR))
+    last = last_per_key(hourly, ["airport_code", "hour"], ["fetched_at"]).drop("hour")
+    if closing.exists():
+        last = last.unionByName(closing.read(months).filter(~in_hours("fetched_at", hours)))
+    closing.append(last, dropping=months)
+
+
+def _next_hours(closing: DataFrame, hours: set[Partition]) -> set[Partition]:
+    """For each airport and each of these hours, the first later hour in which it was observed."""
+    if not hours:
+        return set()
+    hour = floor_to("fetched_at", HOUR)
+    before = F.lag(hour).over(Window.partitionBy("airport_code").orderBy("fetched_at"))
+    follows = F.exists(
+        F.lit(list(map(partition_start, hours))),
+        lambda start: (start < hour) & (F.isnull("before") | (F.col("before") <= start)),
+    )
+    found = closing.withColumn("before", before).filter(follows).select(F.unix_micros(hour))
+    return {hour_partition(instant_at(micros)) for (micros,) in found.distinct().collect()}
+
+
 def weather_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding three-hour weather figures per airport; a response that landed twice counts once."""
     store = scratch_store(spark, "weather-windows")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from aerolag.operators.lookup import BROADCAST_LIMIT_SETTING
 from aerolag.storage.files import Files
+from aerolag.storage.serving import ServingFolder
 from aerolag.storage.store import Store
 from tests.builders import write_data_dir
 from tests.odd_tables import odd_tables
@@ -56,6 +57,8 @@ def spark_without_broadcast(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -84,15 +87,16 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 
 @pytest.fixture
-def serving(spark: SparkSession, tmp_path: Path) -> Store:
-    """Another empty store, to publish to."""
-    return Store(spark, str(tmp_path / "serving"))
+def serving(spark: SparkSession, tmp_path: Path) -> ServingFolder:
+    """An empty folder to publish to."""
+    return ServingFolder(spark, str(tmp_path / "serving"))
 
 
 @pytest.fixture(scope="session")
 def stops() -> Iterator[Stops]:
     """A way to kill a job at one of its commits."""
-    stops = Stops(Files.create_text)
+    stops = Stops()
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "create_text", lambda *arguments: stops.create_text(*arguments))
+        for method in ("create_text", "fill"):
+            patch.setattr(Files, method, stops.guarding(getattr(Files, method)))
         yield stops

@@ -11,10 +11,9 @@ _MESSAGE = "stopped by the test"
 
 
 class Stops:
-    """Stands in for ``Files.create_text``, which is what makes a commit count."""
+    """Guards the methods of ``Files`` that make a commit or a publication count."""
 
-    def __init__(self, create_text: Callable[[Files, str, str], None]):
-        self._create_text = create_text
+    def __init__(self):
         self._commits_first: dict[str, bool] = {}
 
     def before_commit(self, folder: str) -> AbstractContextManager[None]:
@@ -25,13 +24,17 @@ class Stops:
         """Expect a block to die just after its first commit inside a store's or table's folder."""
         return self._stopping(folder, commits_first=True)
 
-    def create_text(self, files: Files, path: str, text: str) -> None:
-        """Create the file, unless a stop is due first."""
-        folder = next((f for f in list(self._commits_first) if path.startswith(f"{f}/")), None)
-        if folder is None or self._commits_first.pop(folder):
-            self._create_text(files, path, text)
-        if folder is not None:
-            raise RuntimeError(_MESSAGE)
+    def guarding(self, write: Callable[[Files, str, str], None]) -> Callable[..., None]:
+        """A method that writes its file, unless a stop is due first."""
+
+        def guarded(files: Files, path: str, contents: str) -> None:
+            folder = next((f for f in list(self._commits_first) if path.startswith(f"{f}/")), None)
+            if folder is None or self._commits_first.pop(folder):
+                write(files, path, contents)
+            if folder is not None:
+                raise RuntimeError(_MESSAGE)
+
+        return guarded
 
     @contextmanager
     def _stopping(self, folder: str, commits_first: bool) -> Iterator[None]:

@@ -41,7 +41,12 @@ def test_the_history_is_loaded_corrected_published_and_scored(spark, store, serv
         return spark.read.parquet(str(tmp_path / command))
 
     run("train", store.root)
-    assert output_of("score", delivery, store.root).first()["flight_number"] == 2
+    run("train", store.root, "--model", "regressor")
+    scored = output_of("score", delivery, store.root).first()
+    assert scored["flight_number"] == 2 and scored["predicted_minutes"] >= 0
+    assert output_of("features", delivery, store.root).first()["airline_delay_rate"] == 0
+    delays = output_of("sql", store.root, "SELECT delay_minutes FROM stg_flights")
+    assert_same_rows(delays, [(0.0,), (50.0,)])
     assert output_of("rejects", delivery).first()["bad_column"] == "departure_delay"
     assert output_of("query", "unknown_codes", store.root).first()["code"] == "AAA"
 

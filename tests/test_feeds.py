@@ -11,6 +11,7 @@ from aerolag.plans.feeds.weather import (
     weather_between,
     weather_table,
 )
+from aerolag.storage.store import ConcurrentWriteError
 from tests import builders as make
 from tests.comparison import assert_same_rows
 
@@ -80,6 +81,24 @@ def test_the_weather_history_keeps_repeats_until_it_is_compacted(spark, store, s
     assert len(history.read().inputFiles()) == 2
 
 
+def test_rows_appended_during_a_compaction_are_not_lost(spark, store, monkeypatch):
+    def append(time):
+        rows = [{"airport_code": "AAA", "fetched_at": time}]
+        weather_table(store).append(make.table(spark, WEATHER_TABLE, rows))
+
+    def read_and_be_overtaken(months):
+        rows = weather_table(store).read(months)
+        append(make.at(1))
+        return rows
+
+    append(make.at())
+    compacted = weather_table(store)
+    monkeypatch.setattr(compacted, "read", read_and_be_overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        compact_weather(compacted)
+    assert times_in(store.read(WEATHER_TABLE)) == [make.at(), make.at(1)]
+
+
 def test_a_span_of_weather_is_read_from_its_own_months(spark, store):
     history, times = weather_table(store), [make.at(days=-60), make.at(), make.at(1)]
     rows = ({"airport_code": "AAA", "fetched_at": time} for time in times)

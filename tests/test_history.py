@@ -3,18 +3,26 @@
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerolag.plans.history.audit import audit_store
 from aerolag.plans.history.flow import load_history, serve_history
-from aerolag.plans.history.load import FLIGHTS_TABLE, flights_table, store_flights
+from aerolag.plans.history.load import (
+    CSV_QUARANTINE,
+    load_flight_files,
+    load_report,
+    store_flights,
+)
 from aerolag.plans.history.merge import plan_merge
 from aerolag.plans.models import refresh
 from aerolag.plans.models.features import FEATURES_TABLE
 from aerolag.plans.models.publish import PublishError, publish_tables
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.storage.database import Database
-from aerolag.storage.store import Store
+from aerolag.storage.history import FLIGHTS_TABLE, FlightHistory
+from aerolag.storage.serving import ServingFolder
+from aerolag.storage.store import ConcurrentWriteError, Store
 from tests import builders as make
 from tests.comparison import assert_same_rows
 from tests.parallel import run_ahead
@@ -55,10 +63,35 @@ def test_a_stopped_load_is_redone_and_a_complete_one_is_left_alone(store, stops,
     assert store.read("airports").dtypes == [("iata_code", "string"), ("latitude", "double")]
 
 
+def test_a_reload_keeps_the_old_table_until_it_is_done_and_accounts_for_every_record(
+    store, stops, csv_dir, caplog
+):
+    load_flight_files(csv_dir, store)
+    lines = [HEADER, "2025,4,1,Q2,7,AAA,15,1", "", HEADER, "2025,4,1,Q2,8,AAA,0,0,extra"]
+    make.write_csv_dir(Path(csv_dir), flights=lines, flights_none=[HEADER])
+    with stops.before_commit(store.path(FLIGHTS_TABLE)):
+        load_flight_files(csv_dir, store, reload=True)
+    assert FlightHistory(store).read().count() == 2
+
+    load_flight_files(csv_dir, store, reload=True)
+    assert_same_rows(FlightHistory(store).read().select("flight_number"), [(7,)])
+    faults = store.read(CSV_QUARANTINE).select("line_no", "reason", "bad_column")
+    assert_same_rows(faults, [(4, "bad_number", "year"), (5, "too_many_fields", None)])
+    assert_same_rows(load_report(store).drop("file_id"), [(3, 1, 1, 1, 1, 1), (0, 0, 0, 0, 0, 1)])
+    assert "2 records cannot be loaded" in caplog.text
+
+
+def test_quoted_line_breaks_are_an_option(store, tmp_path):
+    lines = ["TAIL_NUMBER,DAY", '"two ""or""', "", 'more",1', '"plain",2', '"never closed,3']
+    load_flight_files(make.write_csv_dir(tmp_path, flights=lines), store, quoted_breaks=True)
+    loaded = FlightHistory(store).read().select("tail_number", "day")
+    assert_same_rows(loaded, [('two "or"\n\nmore', 1), ("plain", 2), ("never closed,3", None)])
+
+
 def test_a_folder_without_flight_files_does_not_count_as_loaded(store, serving, tmp_path):
     with pytest.raises(FileNotFoundError, match="flights"):
         serve_history(str(tmp_path), store, serving)
-    assert not flights_table(store).exists()
+    assert not store.table(FLIGHTS_TABLE).exists()
 
 
 def test_one_unreadable_table_does_not_stop_the_audit(spark, store):
@@ -76,10 +109,10 @@ def test_the_flow_resumes_after_a_stop_in_each_stage(store, serving, stops, csv_
     assert_same_rows(airline, [("airline", "Q1", 1, 1, 100.0, 30.0)])
 
 
-@pytest.fixture(params=["store", "database"])
+@pytest.fixture(params=["folder", "database"])
 def any_serving(request, spark, serving):
-    """A store, or a Derby database that lives in the memory of Spark's own process."""
-    if request.param == "store":
+    """A folder, or a Derby database that lives in the memory of Spark's own process."""
+    if request.param == "folder":
         return serving
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
 
@@ -93,8 +126,16 @@ def test_publishing_replaces_the_served_rows_unless_there_are_none(spark, store,
     assert_same_rows(any_serving.read("rates"), current)
 
 
+def test_any_parquet_reader_sees_only_the_newest_publication(spark, store, serving):
+    for rows in (spark.range(100, numPartitions=4), spark.range(2)):
+        store.save(SUMMARY_TABLE, rows)
+        publish_tables(store, ServingFolder(spark, serving.root))
+    assert_same_rows(pq.read_table(serving.root), [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(serving.root), [(0,), (1,)])
+
+
 def test_publishing_fails_if_rows_go_missing(spark, store, serving):
-    class Leaky(Store):
+    class Leaky(ServingFolder):
         def save(self, name, rows):
             return super().save(name, rows.limit(1))
 
@@ -103,12 +144,14 @@ def test_publishing_fails_if_rows_go_missing(spark, store, serving):
         publish_tables(store, Leaky(spark, serving.root))
 
 
-def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, store):
-    store_flights(make.table(spark, "flights", STORED), store)
-    history, shown = flights_table(store), ("airline", "flight_number", "departure_delay")
-    january_files = history.read({("2025", "1")}).inputFiles()
+def stored_files(store):
+    return set(Path(store.path(FLIGHTS_TABLE)).rglob("*.parquet"))
 
-    merged = plan_merge(history, make.delivery(spark, *DELIVERED)).commit()
+
+def test_a_merge_can_be_repeated_without_changing_a_row_or_writing_a_file(spark, store):
+    store_flights(make.table(spark, "flights", STORED), store)
+    merge = plan_merge(store, make.delivery(spark, *DELIVERED))
+    merge.commit()
     expected = [
         ("Q1 ", 1, 3.0, "updated"),
         ("Q2", 2, None, "updated"),
@@ -116,12 +159,41 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, store):
         ("Q1", None, 0.0, "untouched"),
         ("Q1", 1, 0.0, "untouched"),
     ]
-    assert_same_rows(merged.select(*shown, "merge_action"), expected)
-    assert history.read({("2025", "1")}).inputFiles() == january_files
-
-    again = plan_merge(history, make.delivery(spark, *DELIVERED)).commit()
-    assert_same_rows(again.select(*shown), [row[:-1] for row in expected])
-    assert history.read().select("record_id").dropna().distinct().count() == len(expected)
+    shown = ("airline", "flight_number", "departure_delay", "merge_action")
+    assert_same_rows(merge.outcome().select(*shown), expected)
+    with pytest.raises(ConcurrentWriteError):
+        merge.commit()
+
+    rows, files = FlightHistory(store).read().toArrow(), stored_files(store)
+    plan_merge(store, make.delivery(spark, *DELIVERED)).commit()
+    assert_same_rows(FlightHistory(store).read(), rows)
+    assert stored_files(store) == files
+    assert len(rows["record_id"].drop_null().unique()) == len(expected)
+
+
+def test_a_correction_in_every_month_writes_only_itself_until_compaction(spark, store):
+    months, history = range(1, 7), FlightHistory(store)
+    flights = (make.flight(month=month, flight_number=n) for month in months for n in range(20))
+    store_flights(make.table(spark, "flights", flights), store)
+    for delay in (30, 5):
+        before = stored_files(store)
+        corrections = [HEADER, *(f"2025,{month},8,Q1,0,AAA,{delay},0" for month in months)]
+        plan_merge(store, make.delivery(spark, corrections)).commit()
+        assert sum(pq.read_metadata(f).num_rows for f in stored_files(store) - before) == 6
+
+    rows = history.read().toArrow()
+    assert sorted(rows["departure_delay"].to_pylist()) == [0] * 114 + [5] * 6
+    history.compact()
+    assert_same_rows(history.table.read().drop("revision"), rows)
+
+
+def test_a_corrected_absurd_delay_leaves_no_trace_in_the_mean(spark, store):
+    delays = enumerate([10.0, 20.0, 1e20, 2e-30, 40.0])
+    flights = (make.flight(flight_number=n, departure_delay=delay) for n, delay in delays)
+    store_flights(make.table(spark, "flights", flights), store)
+    correction = make.delivery(spark, [HEADER, "2025,3,8,Q1,2,AAA,30,0"])
+    airline = refresh.refresh_summary(store, correction).filter("dimension = 'airline'")
+    assert_same_rows(airline, [("airline", "Q1", 5, 3, 60.0, 20.0)])
 
 
 @pytest.fixture(scope="module")

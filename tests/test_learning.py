@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 
 from aerolag.catalog import find_queries
-from aerolag.learning.evaluation import FIRST_HELD_OUT_MONTH, split_in_time
+from aerolag.learning.evaluation import FIRST_HELD_OUT_MONTH, evaluate, split_in_time
+from aerolag.learning.inputs import SCHEDULE_INPUTS
 from aerolag.learning.model import DelayModel, logistic_regression
 from aerolag.learning.prediction import train_classifier
-from aerolag.learning.scoring import calibration
+from aerolag.learning.risk_board import BOARD_TABLE, prepare_risk_model, serve_feeds
+from aerolag.learning.scoring import calibration, score_delivery
 from aerolag.learning.tuning import TUNED_MODEL, default_candidates, tune
 from aerolag.plans.features.weather import read_flights_with_weather
 from aerolag.plans.models.staging import stage_flights, stg_flights
@@ -150,7 +152,7 @@ def test_every_candidate_is_validated_on_every_period(result_of, name):
     assert (results["auc"] > 0.7).all()
 
 
-@pytest.mark.parametrize("name", ["new_flight_scores"])
+@pytest.mark.parametrize("name", ["new_flight_scores", "new_flight_weather_scores"])
 def test_delivered_flights_are_scored_by_what_the_history_taught(result_of, name):
     chance = result_of(name).set_index("line_no")["delay_probability"]
     assert sorted(chance.index) == [2, 3, 4]
@@ -179,6 +181,57 @@ def test_tuning_stores_the_better_candidate(spark, store, year_dir):
     chances = DelayModel.load(store, TUNED_MODEL).score(flights, "chance").toArrow()["chance"]
     assert np.ptp(chances.to_numpy()) > 0.5
 
+    winds = ({"fetched_at": make.at(h), "wind_speed_mph": mph} for h, mph in ((6, 35.0), (8, 4.0)))
+    lookups = {
+        "airports": [{"iata_code": "AAA", "utc_offset_hours": 0}],
+        "weather_current": [{"airport_code": "AAA", **wind} for wind in winds],
+    }
+    for name, rows in lookups.items():
+        store.save(name, make.table(spark, name, rows))
+    lines = [f"{HEADER},ORIGIN_AIRPORT", "2025,3,8,0,Q1,0600,AAA", "2025,3,8,0,Q1,0800,AAA"]
+    windy, calm = sorted(score_delivery(make.delivery(spark, lines), store, TUNED_MODEL).collect())
+    assert windy["delay_probability"] > calm["delay_probability"] + 0.2
+
+
+def test_the_hourly_flow_serves_higher_risk_in_wind_and_survives_a_stop(
+    spark, store, serving, stops, year_dir
+):
+    bodies = {0: make.weather_body("Clear"), 4: make.weather_body("Squall", wind={"speed": 35})}
+    sightings = {3: ["QQA2"], 3.5: ["QQA4"], 4: ["QQA6", "QQA6", "N1"]}
+    inputs = {
+        "weather_responses": [make.weather_response(make.at(h), b) for h, b in bodies.items()],
+        "state_responses": [
+            make.state_response(make.at(hour), *(make.vector(callsign=sign) for sign in signs))
+            for hour, signs in sightings.items()
+        ],
+        "monitored_airports": [make.monitored()],
+        "airlines": [{"iata_code": "Q1", "icao_code": "QQA"}],
+    }
+    tables = [make.table(spark, *table) for table in inputs.items()]
+    prepare_risk_model(read_flights_with_weather(spark, year_dir), store)
+    with stops.before_commit(serving.root):
+        serve_feeds(*tables, store, serving)
+    assert serve_feeds(*tables, store, serving) == {BOARD_TABLE: 4}
+
+    airline, airport, clear, squall = sorted(serving.read(BOARD_TABLE).collect())
+    assert (airline[:4], airport[:4]) == (("airline", "Q1", 3, 2), ("airport", "AAA", 3, 2))
+    assert squall["mean_probability"] > clear["mean_probability"] + 0.2
+    assert store.read("live_flights").count() == 5
+
+
+def test_inputs_are_not_rounded_and_their_limits_are_stored_with_the_model(spark, store):
+    flights = (make.flight(distance=miles) for miles in (400.0, 401.0, 2e6))
+    staged = stage_flights(make.table(spark, "flights", flights))
+    train_classifier(staged, SCHEDULE_INPUTS.with_limits(distance_miles=1e6)).save(store, "model")
+    encoded = DelayModel.load(store, "model").encode(staged).select("log_distance")
+    assert_same_rows(encoded, [(float(np.log1p(miles)),) for miles in (400, 401, 1e6)])
+
+
+def test_the_area_under_the_curve_tells_close_chances_apart(spark):
+    columns = "model int, probability double, is_delayed int, flights long"
+    scored = make.frame(spark, columns, [(1, 0.5, 0, 1), (1, 0.5 + 1e-9, 1, 1)])
+    assert evaluate(scored, ["model"]).first()["auc"] == 1
+
 
 def test_a_stored_model_scores_alike_and_survives_a_stopped_save(spark, store, stops, year_dir):
     staged = stg_flights(spark, year_dir)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from aerolag.operators.grouping import last_per_key
 from aerolag.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_table
+from aerolag.plans.features.aircraft import inbound_aircraft_features
+from aerolag.plans.feeds.weather import weather_table
 from aerolag.plans.history.load import store_flights
 from aerolag.plans.history.lookups import look_up
 from aerolag.plans.models.features import flight_features
@@ -19,6 +21,7 @@ from aerolag.sources.state_feed import positions
 from aerolag.sources.tables import scan_table
 from aerolag.sources.text_files import CsvFiles
 from aerolag.sources.weather_feed import observations
+from aerolag.storage.store import Store
 
 
 @pytest.fixture
@@ -29,6 +32,11 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def store(session, tmp_path):
+    return Store(session, str(tmp_path))
+
+
 def plan_of(rows, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
@@ -58,15 +66,15 @@ def test_csv_records_are_split_once_where_they_lie(session, odd_dir):
     assert "Python" not in plan
 
 
-def test_payloads_are_parsed_once_inside_the_jvm(session, odd_dir):
+def test_only_refused_payloads_leave_the_jvm_and_are_parsed_again(session, odd_dir):
     states, weather, monitored = (
         scan_table(session, odd_dir, name)
         for name in ("state_responses", "weather_responses", "monitored_airports")
     )
     for rows in (positions(states), observations(weather, monitored)):
         plan = plan_of(rows.dropna())
-        assert plan.count("parseJson") == 1
-        assert "Python" not in plan
+        assert (plan.count("parseJson"), plan.count("Python")) == (2, 1)
+        assert re.search(r"ArrowEvalPython .*CASE WHEN \(isnull\(body", plan)
 
 
 def test_lookups_reach_the_folders_and_row_groups_of_the_history(session, store, odd_dir):
@@ -77,6 +85,47 @@ def test_lookups_reach_the_folders_and_row_groups_of_the_history(session, store,
     assert "EqualTo(origin_airport,AAA)" in plan
 
 
+def rows_scanned(result):
+    """How many rows the only scan of a query decodes, in a session without adaptive plans."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_every_kind_of_lookup_skips_most_of_even_a_single_month(session, store):
+    def code(seed):
+        return f"concat(char(65 + pmod(hash(id, {seed}), 26)), 'X')"
+
+    flights = session.range(200_000).selectExpr(
+        "2025 AS year",
+        "3 AS month",
+        "int(1 + pmod(hash(id, 0), 31)) AS day",
+        f"{code(1)} AS airline",
+        f"{code(2)} AS origin_airport",
+        f"{code(3)} AS destination_airport",
+        "float(id % 19) AS departure_delay",
+    )
+    stored = store_flights(flights, store)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    codes = ({name: "KX"} for name in ("airline", "origin_airport", "destination_airport"))
+    for values in (*codes, {"year": 2025, "month": 3, "day": 11}, {"is_delayed": 1}):
+        assert rows_scanned(look_up(stored, **values)) < 100_000, values
+
+
+def test_one_airports_weather_is_read_without_that_of_the_others(session, store):
+    observed = session.range(100_000).selectExpr(
+        "string(id % 50) AS airport_code", "timestamp_seconds(id * 50) AS fetched_at"
+    )
+    weather_table(store).replace(observed)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert rows_scanned(weather_table(store).read().filter("airport_code = '17'")) <= 5_000
+
+
+def test_inbound_legs_take_one_scan_of_the_flights_and_no_join_back(session, odd_dir):
+    plan = plan_of(inbound_aircraft_features(session, odd_dir))
+    assert (plan.count("flights.parquet"), plan.count("Join")) == (1, 1)
+
+
 def test_a_keys_last_row_is_chosen_before_the_shuffle(session, odd_dir):
     flights = scan_table(session, odd_dir, "flights")
     plan = plan_of(last_per_key(flights, ["airline"], ["record_id"]))

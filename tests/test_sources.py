@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from aerolag.sources.dimension_csv import SOURCE_LINE, dimension_records
-from aerolag.sources.flight_csv import flight_records, rejected_records
+from aerolag.sources.flight_csv import flight_records, parsed_files, rejected_records
 from aerolag.sources.monitored import default_monitored_airports
 from aerolag.sources.responses import read_responses
 from aerolag.sources.schemas import TABLES
@@ -58,11 +58,31 @@ def split_files(spark, tmp_path):
     return session, [*(("Q1", line_no) for line_no in range(2, 400)), ("Q2", 3)]
 
 
-def test_every_split_is_read_under_its_files_header_and_keeps_its_order(split_files, tmp_path):
+def test_every_split_is_read_under_its_files_header_and_keeps_its_place(split_files, tmp_path):
     session, flights = split_files
-    records = flight_records(CsvFiles.scan(session, str(tmp_path)), "record_id").collect()
-    by_id = {row["record_id"]: (row["airline"], row["flight_number"]) for row in records}
-    assert [by_id[record_id] for record_id in sorted(by_id)] == flights
+    with parsed_files(session, str(tmp_path)) as parsed:
+        assert_same_rows(parsed.records.select("airline", "flight_number"), flights)
+        assert parsed.records.filter("line_no != flight_number").isEmpty()
+
+
+def test_only_a_files_first_line_is_its_header(spark, tmp_path):
+    make.write_csv_dir(tmp_path, **{"a b%": ["AIRLINE", "AIRLINE", "Q1"]}, c=["AIRLINE"], d=[])
+    with parsed_files(spark, str(tmp_path)) as parsed:
+        assert_same_rows(parsed.records.select("line_no", "airline"), [(2, "AIRLINE"), (3, "Q1")])
+
+
+def test_a_file_of_many_splits_is_read_about_once(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    session, file = spark.newSession(), tmp_path / "flights.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    file.write_text("DAY,REMARK\n" + f"1,{'x' * 2000}\n" * 10_000)
+    before = bytes_read()
+    with parsed_files(session, str(file)) as parsed:
+        assert parsed.records.count() == 10_000
+    assert 1 <= (bytes_read() - before) / file.stat().st_size < 1.15
 
 
 def test_lines_are_numbered_across_splits(split_files, tmp_path):
@@ -126,6 +146,38 @@ def test_a_weather_response_is_rejected_for_its_first_fault(spark):
     assert_same_rows(rejected.select("payload", "reason"), reasons.items())
 
 
+AWKWARD_MEMBERS = (
+    '"main": 1, "states": 2, "unused": 3, "unused": 4',
+    f'"{"k" * 60_000}": 1',
+    f'"unused": {"[" * 30_000}"]"{"]" * 30_000}',
+    f'"unused": [{"7" * 1001}, {"7" * 5000}, 0.{"7" * 1001}]',
+)
+BROKEN_MEMBERS = ('"a": 1, "a": NaN', f'"a": {"[" * 1100}x{"]" * 1100}', f'"a": {"[" * 1100}')
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_well_formed_bodies_give_their_rows_however_awkward(spark, tmp_path, streamed):
+    def landed(feed, response):
+        members = (*AWKWARD_MEMBERS, *BROKEN_MEMBERS)
+        payloads = [f"{{{member}, {response['payload'][1:]}\n" for member in members]
+        payloads += [payload[:-2] for payload in payloads]
+        rows = (response | {"payload": payload} for payload in payloads)
+        make.write_table(tmp_path / feed / "1.parquet", feed, rows)
+        reader = spark.readStream if streamed else spark.read
+        return reader.schema(TABLES[feed]).parquet(str(tmp_path / feed))
+
+    weather = landed("weather_responses", make.weather_response(make.at(), make.weather_body()))
+    states = landed("state_responses", make.state_response(make.at(), make.vector()))
+    monitored = make.table(spark, "monitored_airports", [make.monitored()])
+    rows = observations(weather, monitored).select("temp_f").union(positions(states)[["velocity"]])
+    if streamed:
+        writer = rows.writeStream.trigger(availableNow=True)
+        out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        writer.start(out, "parquet", checkpointLocation=checkpoint).awaitTermination()
+        rows = spark.read.parquet(out)
+    assert_same_rows(rows, [(71.5,), (200.0,)] * len(AWKWARD_MEMBERS))
+
+
 def test_only_airborne_identified_domestic_aircraft_in_the_area_are_positions(spark):
     kept = [
         make.vector(callsign="qqa123  ", longitude=-125),

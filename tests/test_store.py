@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aerolag.session import EXECUTION_SETTINGS, tuned
+from aerolag.session import EXECUTION_SETTINGS, tune
 from aerolag.storage.files import Files
 from aerolag.storage.layouts import Layout, by_hour
 from aerolag.storage.scratch import SHARED_FOLDER_SETTING, scratch_store, shared_folder
@@ -61,13 +61,14 @@ def test_a_missing_table_cannot_be_read(store):
         store.read("t")
 
 
-def test_an_append_may_add_a_column_but_not_retype_one(store, rows):
+def test_an_append_must_have_the_tables_columns(store, rows):
     table = store.table("t")
     table.append(rows((1, "a")))
-    table.append(rows((2, "b")).withColumn("note", F.lit("new")))
-    assert_same_rows(table.read(), [(1, "a", None), (2, "b", "new")])
-    with pytest.raises(TypeError):
-        table.append(rows((3, "c")).withColumn("value", F.lit(1)))
+    table.append(rows((2, "b")).select("value", "part"))
+    for column in ("value", "note"):
+        with pytest.raises(TypeError):
+            table.append(rows((3, "c")).withColumn(column, F.lit(1)))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
 def test_folders_of_other_runs_are_listed_but_never_removed(store, rows):
@@ -115,17 +116,12 @@ def test_time_partitions_are_in_utc_and_files_have_time_statistics(spark, store)
         assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
 
 
-def test_tuning_respects_and_restores_the_owners_settings(spark):
-    session = spark.newSession()
-    own, *others = EXECUTION_SETTINGS
+def test_tuning_respects_the_owners_settings(spark):
+    session, own = spark.newSession(), next(iter(EXECUTION_SETTINGS))
     session.conf.set(own, "false")
-    with tuned(session):
-        assert {key: session.conf.get(key) for key in EXECUTION_SETTINGS} == {
-            **EXECUTION_SETTINGS,
-            own: "false",
-        }
-    assert session.conf.get(own) == "false"
-    assert all(session.conf.get(key, None) is None for key in others)
+    tune(session)
+    settings = {key: session.conf.get(key) for key in EXECUTION_SETTINGS}
+    assert settings == {**EXECUTION_SETTINGS, own: "false"}
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):

@@ -1,9 +1,11 @@
 """Streaming jobs end with the same table however their input arrives and wherever they stop."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerolag.expected_sql import expected_sql
@@ -11,7 +13,7 @@ from aerolag.plans.feeds.live import LIVE_TABLE, live_table
 from aerolag.plans.feeds.weather import WEATHER_TABLE
 from aerolag.plans.models.summary import SUMMARY_TABLE
 from aerolag.sources.tables import read_table
-from aerolag.storage.store import Store
+from aerolag.storage.store import Store, Table
 from aerolag.streaming import aircraft, ingest, scoring, summary, traffic, weather
 from aerolag.streaming.landing import read_landing, replay_table
 from tests import builders as make
@@ -116,6 +118,71 @@ def test_a_late_sighting_joins_two_sessions_across_midnight(store, tmp_path, odd
     assert_same_rows(sessions_after(24.5), [(make.at(22), make.at(27), 3)])
 
 
+def test_a_fresh_checkpoint_on_a_filled_table_is_refused(store, tmp_path, odd_dir):
+    class WithoutCheckpoints(Store):
+        def path(self, name):
+            return super().path("new_checkpoints" if name == "checkpoints" else name)
+
+    job = JOBS["live_flights_ingest_stream"]
+    snapshot = make.state_response(make.at(), make.vector())
+    make.write_table(tmp_path / STATES / "1.parquet", STATES, [snapshot])
+    job.run(tmp_path, odd_dir, store)
+    with pytest.raises(Exception, match="another checkpoint"):
+        job.run(tmp_path, odd_dir, WithoutCheckpoints(store.spark, store.root))
+
+
+@pytest.fixture(scope="module")
+def rows_read_per_batch(request, spark, tmp_path_factory):
+    folder, read, rows_read = tmp_path_factory.mktemp("costs"), Table.read, Counter()
+    lookups = make.write_data_dir(folder / "lookups", monitored_airports=[make.monitored()])
+
+    def counting_read(table, *partitions):
+        rows = read(table, *partitions)
+        if table.path.endswith(("_evidence", aircraft.SESSIONS_TABLE)):
+            rows_in_files = sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+            rows_read[str(Path(table.path).parent)] += rows_in_files
+        return rows
+
+    def run(name):
+        landing, store = folder / name, Store(spark, str(folder / name / "store"))
+
+        def take_in(*hours):
+            times = list(map(make.at, hours))
+            landed = {
+                STATES: [make.state_response(time, make.vector()) for time in times],
+                WEATHER: [make.weather_response(time, make.weather_body()) for time in times],
+            }
+            for feed, rows in landed.items():
+                make.write_table(landing / feed / f"{hours[0]}.parquet", feed, rows)
+            JOBS[name].run(landing, lookups, store)
+            return rows_read.pop(store.root, 0)
+
+        take_in(*range(12))
+        early = take_in(12, 4.5)
+        take_in(*range(13, 30))
+        return early, take_in(30, 22.5)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", counting_read)
+        with run_ahead(request, run, "name") as result_of:
+            yield result_of
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aircraft_sessions_stream",
+        "airline_traffic_stream",
+        "airport_traffic_weather_stream",
+        "weather_changes_stream",
+        "weather_windows_stream",
+    ],
+)
+def test_a_batch_with_a_late_row_reads_no_more_as_the_stream_ages(rows_read_per_batch, name):
+    early, late = rows_read_per_batch(name)
+    assert 0 < late == early < 12
+
+
 def test_a_running_live_ingest_removes_the_files_of_expired_hours(spark, store, tmp_path):
     for day in range(4):
         snapshot = make.state_response(make.at(days=2 * day), make.vector())
