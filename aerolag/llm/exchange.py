@@ -6,6 +6,7 @@ bucket one compressed *parcel* of them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import ROW_BYTES, chunks, positions_in, run_bounds, sort_order
 
-PARCELS = "bucket long, parcel binary"
 ENTRIES_AT_ONCE = 1 << 20
 
+# Turns the batches of a task into blocks of entries, each block after the buckets of its entries.
+Router = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+_PARCELS = "bucket long, parcel binary"
+_FANOUT = 1024
 _LOCALLY_FREQUENT = 4
 
 
@@ -52,14 +57,43 @@ def gathered(parts: Iterable[np.ndarray], count: int = ENTRIES_AT_ONCE) -> Itera
         yield np.concatenate(held, axis=-1)
 
 
-def parcels_of(buckets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` for each bucket that entries go to; entries keep their order."""
-    order = sort_order(buckets)
-    bounds = run_bounds(buckets[order])
-    parcels = [pack(entries.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
-    return pa.record_batch(
-        {"bucket": buckets[order[bounds[:-1]]], "parcel": pa.array(parcels, pa.binary())}
-    )
+def parcels_of(rows: DataFrame, route: Router, buckets: int, fields: int) -> DataFrame:
+    """The entries that ``route`` makes of some rows, as a ``parcel`` for one ``bucket`` per row.
+
+    With very many buckets, a task would have next to nothing for each. Entries then first travel
+    to whole ranges of buckets, where they are gathered and divided again, so parcels stay large.
+    """
+    spans = [1]
+    while spans[0] * _FANOUT < buckets:
+        spans.insert(0, spans[0] * _FANOUT)
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        arrived = (parcel.as_py() for batch in batches for parcel in batch["parcel"])
+        for entries in gathered(unpack([parcel], fields + 1) for parcel in arrived):
+            yield entries[-1], entries[:-1]
+
+    parcels = rows.mapInArrow(partial(_send, route, spans[0]), _PARCELS)
+    for span in spans[1:]:
+        parcels = by_bucket(parcels).mapInArrow(partial(_send, forward, span), _PARCELS)
+    return parcels
+
+
+def by_bucket(parcels: DataFrame) -> DataFrame:
+    """Bring the parcels of a bucket together, in as many tasks as a hot bucket needs."""
+    return parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
+
+def _send(route: Router, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A parcel for every ``span`` buckets, whose entries keep their order and know their bucket."""
+    for buckets, entries in route(batches):
+        if span > 1:
+            buckets, entries = buckets // span, np.vstack((entries, buckets))
+        order = sort_order(buckets)
+        bounds = run_bounds(buckets[order])
+        parcels = [pack(entries.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
+        yield pa.record_batch(
+            {"bucket": buckets[order[bounds[:-1]]], "parcel": pa.array(parcels, pa.binary())}
+        )
 
 
 def recurring_entries(
@@ -80,9 +114,10 @@ def recurring_entries(
     """
     buckets = expected // ENTRIES_AT_ONCE + 1
     names = ["doc_id", *details]
+    fields = len(["key", *names, "role"])
     ordinary, diverted, witness = range(3)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for entries in gathered(map(entries_of, chunks(batches))):
             frequent = _occurring(entries[0], _LOCALLY_FREQUENT)
             role = np.where(positions_in(entries[0], frequent) < 0, ordinary, diverted)
@@ -90,28 +125,28 @@ def recurring_entries(
             witnesses[0], witnesses[-1] = frequent, witness
             entries = np.hstack((np.vstack((entries, role)), witnesses))
             address = entries[0] + np.where(entries[-1] == diverted, entries[0].sum(), 0)
-            yield parcels_of(address % buckets, entries)
+            yield address % buckets, entries
 
     def receive(bucket: pa.Table) -> pa.Table:
-        entries = unpack(bucket["parcel"].to_pylist(), len(names) + 2)
+        entries = unpack(bucket["parcel"].to_pylist(), fields)
         lists = positions_in(entries[0], _occurring(entries[0], 2))
         order = np.flatnonzero(lists >= 0)
         order = order[sort_order(lists[order])]
-        key, *fields, role = entries.take(order, axis=1)
+        key, *values, role = entries.take(order, axis=1)
         bounds = run_bounds(key)
         sizes = np.diff(bounds)
         scattered = np.repeat(np.maximum.reduceat(role, bounds[:-1]) != ordinary, sizes)
         found = {
-            **dict(zip(names, fields)),
+            **dict(zip(names, values)),
             "holders": np.repeat(sizes, sizes),
-            "first_holder": np.repeat(np.minimum.reduceat(fields[0], bounds[:-1]), sizes),
+            "first_holder": np.repeat(np.minimum.reduceat(values[0], bounds[:-1]), sizes),
             "scattered_key": pa.array(key, mask=~scattered),
         }
         return pa.table(found).filter(role != witness).sort_by("doc_id")
 
     columns = [*names, "holders", "first_holder"]
     found = store(
-        texts.mapInArrow(send, PARCELS)
+        parcels_of(texts, route, buckets, fields)
         .groupBy("bucket")
         .applyInArrow(receive, ", ".join(f"{name} long" for name in [*columns, "scattered_key"]))
     )

@@ -31,7 +31,7 @@ from aerolag.llm.arrays import (
     word_hashes,
 )
 from aerolag.llm.corpus import document_texts, scratch_tables, stored
-from aerolag.llm.exchange import ENTRIES_AT_ONCE, PARCELS, gathered, parcels_of, unpack
+from aerolag.llm.exchange import ENTRIES_AT_ONCE, by_bucket, gathered, parcels_of, unpack
 from aerolag.llm.ngram_trie import Trie, count_levels
 from aerolag.storage.files import Files
 from aerolag.storage.scratch import shared_folder
@@ -57,22 +57,40 @@ class _Sharding:
     slice_tokens: int
     frequent: Broadcast
 
-    def grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Route every token as its n-gram and its document."""
+        for entries in self._blocks(batches):
+            yield self._encode(entries[:-1]), entries
+
+    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Route n-grams with their counts; sorting by a hash brings most repeats together."""
+        for entries in self._blocks(batches):
+            grams, hashes = entries[:-1], np.zeros(entries.shape[1], np.uint64)
+            for words in grams.view(np.uint64):
+                hashes = (hashes + words) * GOLDEN
+            by_context = sort_order(grams[1].view(np.uint64) >> 44 << 20 | hashes >> 44)
+            grams = grams.take(by_context, axis=1)
+            bounds = run_bounds(*grams)
+            grams = grams.take(bounds[:-1], axis=1)
+            shards = self._encode(grams)
+            yield shards, np.vstack((grams, np.diff(bounds)))
+
+    def slices(self, codes: np.ndarray) -> np.ndarray:
+        """Over how many shards the words that follow each word are spread."""
+        slices = np.append(-(-self.frequent.value[1] // self.slice_tokens), 1)
+        return slices.clip(max=self.shards)[codes.clip(min=-1)]
+
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Per token: its word, its context from the nearest word back, and its document."""
         return gathered(_grams(chunk, self.order) for chunk in chunks(batches))
 
-    def route(self, grams: np.ndarray) -> np.ndarray:
+    def _encode(self, grams: np.ndarray) -> np.ndarray:
         """Put ranks in place of frequent words, and give the shard of each n-gram."""
         predicted, nearest = grams[0].copy(), grams[1].copy()
         ranks = positions_in(grams.ravel(), self.frequent.value[0]).reshape(grams.shape)
         np.copyto(grams, ranks, where=ranks >= 0)
         return (nearest + predicted % self.slices(grams[1])) % self.shards
 
-    def slices(self, codes: np.ndarray) -> np.ndarray:
-        """Over how many shards the words that follow each word are spread."""
-        slices = np.append(-(-self.frequent.value[1] // self.slice_tokens), 1)
-        return slices.clip(max=self.shards)[codes.clip(min=-1)]
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -94,13 +112,10 @@ class LanguageModel:
         greatest text, and other columns are ignored.
         """
         mass = self.tokens + self.pseudocount * (self.distinct_tokens + 1)
-        looked_up = (
-            document_texts(documents)
-            .mapInArrow(partial(_send_tokens, self.sharding), PARCELS)
-            .join(self.files, "bucket", "left")
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_look_up, self.sharding, self.pseudocount, mass), _PARTS)
+        sharding, texts = self.sharding, document_texts(documents)
+        parcels = parcels_of(texts, sharding.tokens, sharding.shards, sharding.order + 1)
+        looked_up = by_bucket(parcels.join(self.files, "bucket", "left")).mapInArrow(
+            partial(_look_up, sharding, self.pseudocount, mass), _PARTS
         )
         unigram = (F.zeroifnull("count") + self.pseudocount) / mass
         with scratch_tables(documents.sparkSession) as store:
@@ -161,7 +176,7 @@ def train_language_model(
         Trie.of(entries[:-1], entries[-1], discount, sums).save(file)
         return pa.table({"bucket": shard["bucket"][:1], "file": [file]})
 
-    shards = texts.mapInArrow(partial(_send_counts, sharding), PARCELS).groupBy("bucket")
+    shards = parcels_of(texts, sharding.counts, sharding.shards, order + 1).groupBy("bucket")
     overall = _spread_contexts(shards, sharding).groupBy("bucket")
     files = shards.cogroup(overall).applyInArrow(build, "bucket long, file string")
     files = stored(files, f"{folder}/files")
@@ -237,29 +252,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words[bounds[:-1]], "count": np.diff(bounds)})
 
 
-def _send_counts(
-    sharding: _Sharding, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send n-grams to their shards, those that repeat within a task as one with its count."""
-    for entries in sharding.grams(batches):
-        grams = entries[:-1]
-        hashes = np.zeros(grams.shape[1], np.uint64)
-        for words in grams.view(np.uint64):
-            hashes = (hashes + words) * GOLDEN
-        grams = grams.take(sort_order(grams[1].view(np.uint64) >> 44 << 20 | hashes >> 44), axis=1)
-        bounds = run_bounds(*grams)
-        grams = grams.take(bounds[:-1], axis=1)
-        shards = sharding.route(grams)
-        yield parcels_of(shards, np.vstack((grams, np.diff(bounds))))
-
-
-def _send_tokens(
-    sharding: _Sharding, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for entries in sharding.grams(batches):
-        yield parcels_of(sharding.route(entries[:-1]), entries)
-
-
 def _look_up(
     sharding: _Sharding, pseudocount: float, mass: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

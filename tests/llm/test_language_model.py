@@ -38,7 +38,8 @@ def test_a_saved_trie_is_small_and_answers_from_its_mapped_file(tmp_path):
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_plain_counting_however_the_model_is_sharded(spark, order):
+def test_scores_match_plain_counting_however_the_model_is_sharded(spark, monkeypatch, order):
+    monkeypatch.setattr("aerolag.llm.exchange._FANOUT", 4)
     dice = Random(order)
     training = [prose(dice, 60).replace(" mi", " the ") for _ in range(80)] + ["the " * 3000, None]
     texts = [*training[-6:], *(prose(dice, 50, lang) for lang in ("aa", "aa", "bb")), *ODD_TEXTS]

@@ -57,6 +57,7 @@ def test_patchworks_of_shared_passages_match_brute_force(spark, monkeypatch, len
     monkeypatch.setattr(substring_dedup, "_SUFFIXES_AT_ONCE", 150)
     monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 500)
     monkeypatch.setattr("aerolag.llm.exchange.ENTRIES_AT_ONCE", 300)
+    monkeypatch.setattr("aerolag.llm.exchange._FANOUT", 2)
     dice = Random(length)
     source = "".join(dice.choices("abé", k=3000))
 
