@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.conditions import all_of
-from aerolag.storage.layouts import SMALL_PAGES, Layout, Partition, z_order_sql
+from aerolag.operators.projection import with_column_once
+from aerolag.storage.layouts import SMALL_PAGES, Layout, Partition, interleaved_sql
 from aerolag.storage.store import Store
 
 FLIGHTS_TABLE = "flights"
@@ -25,7 +26,7 @@ _CODES = ("origin_airport", "airline", "destination_airport")
 _LAYOUT = Layout(
     partition_by=("revision", "year", "month", "is_delayed"),
     cluster_by=("origin_airport", "airline"),
-    sort_by=(z_order_sql("day", *(f"ascii({code}) - 64" for code in _CODES), bits=5), *_CODES),
+    sort_by=(interleaved_sql("day", *(f"ascii({code}) - 64" for code in _CODES), bits=5), *_CODES),
     options=SMALL_PAGES,
 )
 _LAST_CHANGE = "change_id"
@@ -74,7 +75,7 @@ class FlightHistory:
 
     def replace(self, flights: DataFrame) -> None:
         """Make these flights the whole history."""
-        self.table.replace(flights.withColumn("revision", F.lit(0)))
+        self.table.replace(_unrevised(flights))
 
     def add(self, records: DataFrame, change_id: int, read_at: int) -> None:
         """Append computed records; one that ``supersedes`` replaces all reports of its flight.
@@ -96,7 +97,7 @@ class FlightHistory:
         """Rewrite the months that have corrections, without the reports that they superseded."""
         version = self.table.version()
         months = {(int(p[1]), int(p[2])) for p in self.table.partitions() if p[0] != "0"}
-        folded = self.read(months).withColumn("revision", F.lit(0))
+        folded = _unrevised(self.read(months))
         self.table.append(folded, dropping=self._partitions(months), read_at=version)
 
     def _partitions(self, months: Collection[Month] | None) -> set[Partition]:
@@ -107,3 +108,8 @@ class FlightHistory:
 def read_stored(store: Store, name: str) -> DataFrame:
     """The current rows of any table of a store, with the history's corrections applied."""
     return FlightHistory(store).read() if name == FLIGHTS_TABLE else store.read(name)
+
+
+def _unrevised(flights: DataFrame) -> DataFrame:
+    # If Spark can see that a partition column is constant, its writer discards the layout's order.
+    return with_column_once(flights, "revision", F.lit(0))

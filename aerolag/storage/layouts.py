@@ -45,19 +45,21 @@ AS_COMPUTED = Layout()
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
-def z_order_sql(*numbers: str, bits: int) -> str:
+def interleaved_sql(*numbers: str, bits: int) -> str:
     """A sort key that keeps close values of every number together, by interleaving their bits.
 
+    The key is the rank of those bits as a Gray code, so the next key differs in one number only.
     Numbers that do not fit into ``bits`` count as the nearest that does.
     """
-    spread = [0]
-    for bit in range(bits):
-        spread += [value | 1 << bit * len(numbers) for value in spread]
-    table = f"array({', '.join(map(str, spread))})"
-    return " | ".join(
-        f"shiftleft({table}[least(greatest({number}, 0), {len(spread) - 1})], {rank})"
-        for rank, number in enumerate(reversed(numbers))
-    )
+
+    def share(number: str, place: int) -> str:
+        ranks = [0]
+        for bit in range(place, bits * len(numbers), len(numbers)):
+            ranks += [rank ^ (2 << bit) - 1 for rank in ranks]
+        table = f"array({', '.join(map(str, ranks))})"
+        return f"{table}[least(greatest({number}, 0), {len(ranks) - 1})]"
+
+    return " ^ ".join(share(number, place) for place, number in enumerate(reversed(numbers)))
 
 
 def by_month(time: str, key: str) -> Layout:

@@ -21,6 +21,7 @@ from aerolag.sources.state_feed import positions
 from aerolag.sources.tables import scan_table
 from aerolag.sources.text_files import CsvFiles
 from aerolag.sources.weather_feed import observations
+from aerolag.storage.scratch import materialize
 from aerolag.storage.store import Store
 
 
@@ -92,11 +93,12 @@ def rows_scanned(result):
     return scan.metrics().apply("numOutputRows").value()
 
 
-def test_every_kind_of_lookup_skips_most_of_even_a_single_month(session, store):
+def test_every_kind_of_lookup_skips_most_pages_of_a_single_months_file(session, store):
     def code(seed):
         return f"concat(char(65 + pmod(hash(id, {seed}), 26)), 'X')"
 
-    flights = session.range(200_000).selectExpr(
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    flights = session.range(1_000_000).selectExpr(
         "2025 AS year",
         "3 AS month",
         "int(1 + pmod(hash(id, 0), 31)) AS day",
@@ -105,11 +107,11 @@ def test_every_kind_of_lookup_skips_most_of_even_a_single_month(session, store):
         f"{code(3)} AS destination_airport",
         "float(id % 19) AS departure_delay",
     )
-    stored = store_flights(flights, store)
+    stored = store_flights(materialize(flights), store)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     codes = ({name: "KX"} for name in ("airline", "origin_airport", "destination_airport"))
     for values in (*codes, {"year": 2025, "month": 3, "day": 11}, {"is_delayed": 1}):
-        assert rows_scanned(look_up(stored, **values)) < 100_000, values
+        assert rows_scanned(look_up(stored, **values)) < 500_000, values
 
 
 def test_one_airports_weather_is_read_without_that_of_the_others(session, store):
