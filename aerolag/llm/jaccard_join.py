@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aerolag.llm.arrays import ROW_BYTES, chunks
 from aerolag.llm.corpus import (
     document_texts,
+    growing,
     linked_components,
     scratch_tables,
     stored,
@@ -70,7 +71,7 @@ def near_duplicates(
     with scratch_tables(documents.sparkSession) as store:
         groups = store(_groups(texts, width, ratio, store))
         suspects = store(
-            texts.join(groups, "doc_id", "left_semi").select(
+            texts.join(growing(groups), "doc_id", "left_semi").select(
                 "doc_id",
                 "text",
                 F.unhex(F.sha2("text", 256)).alias("digest"),
@@ -206,7 +207,8 @@ def _verified(texts: DataFrame, width: int, threshold: Fraction, members: DataFr
 
     tiles = tiles_of(F.col("block"), F.col("blocks"), F.col("leading"))
     return (
-        members.join(texts.select("doc_id", "text"), "doc_id")
+        texts.select("doc_id", "text")
+        .join(growing(members), "doc_id")
         .select("group", "doc_id", "label", "text", F.inline(tiles))
         .select(F.xxhash64("group", "low", "high").alias("tile"), "doc_id", "label", "text")
         .repartition("tile")
