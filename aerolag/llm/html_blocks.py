@@ -59,6 +59,9 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _WRAPPER_MARKS = frozenset({"form", "side", "sidebar"})
 
 _UNMARKED, _CONTENT, _ARTICLE = range(3)
+_NOTABLE_SHARE = 1 / 5
+# A heading, a summary and a byline do not make a story yet.
+_BLOCKS_IN_A_LEAD = 3
 
 
 class PageText(NamedTuple):
@@ -160,24 +163,24 @@ class _Reader:
         self._end_block()
         while self._open:
             self._pop()
-        region = max((block.region for block in self._blocks), default=_UNMARKED)
-        texts = [
-            block.text * (block.region == region and (region == _ARTICLE or not block.mostly_links))
-            for block in self._blocks
-        ]
-        extent = range(len(texts)) if region == _ARTICLE else self._around_title(texts)
-        return PageText([texts[index] for index in extent if texts[index]], region == _ARTICLE)
+        if article := [block.text for block in self._blocks if block.region == _ARTICLE]:
+            return PageText(article, marked=True)
+        texts = ["" if block.mostly_links else block.text for block in self._blocks]
+        content = [t if block.region == _CONTENT else "" for t, block in zip(texts, self._blocks)]
+        # A class name such as "post-date" marks too little to be the content.
+        if sum(map(len, content)) > _NOTABLE_SHARE * sum(map(len, texts)):
+            texts = content
+        return PageText([texts[i] for i in self._around_title(texts) if texts[i]], marked=False)
 
     def _around_title(self, texts: list[str]) -> range:
-        """The innermost element with the main heading, more blocks, and most of the text."""
+        """The innermost element with the main heading and either most text or a whole story."""
         title = next((i for i, b in enumerate(self._blocks) if b.heading == "h1" and texts[i]), -1)
         filled = [0, *accumulate(map(len, texts))]
-        fitting = (
-            extent
-            for extent in self._extents
-            if title in extent and 2 * (filled[extent.stop] - filled[extent.start]) > filled[-1]
-        )
-        return next(fitting, range(len(texts)))
+        for extent in self._extents:
+            share = _NOTABLE_SHARE if len(extent) > _BLOCKS_IN_A_LEAD else 1 / 2
+            if title in extent and filled[extent.stop] - filled[extent.start] > share * filled[-1]:
+                return extent
+        return range(len(texts))
 
     def _pop(self) -> str:
         element = self._open.pop()
@@ -219,7 +222,7 @@ def _context_inside(name: str, attributes: str, outer: _Context, ignored: frozen
         or (name in _FURNITURE_ELEMENTS and name not in ignored)
         or role in _FURNITURE_ROLES
         or bool((words - ignored) & _FURNITURE_WORDS)
-        or (header and region == _UNMARKED)
+        or (header and outer.region == _UNMARKED and (region == _UNMARKED or "main" in words))
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
@@ -228,5 +231,5 @@ def _context_inside(name: str, attributes: str, outer: _Context, ignored: frozen
     return _Context(furniture, region, outer.header or header, heading, link)
 
 
-def _shorten(reference: re.Match) -> str:
-    return f"&#{reference[1].lstrip('0')[:8] or 0}"
+def _shorten(number: re.Match) -> str:
+    return f"&#{number[1].lstrip('0')[:8] or 0}"

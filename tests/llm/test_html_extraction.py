@@ -27,6 +27,9 @@ PAGES = {
     "<P>Kept</b></div><p hidden>No<p style='display: none'>No<script>cut off": ["Kept"],
     "<div class='page sidebar-left'><div class=sidebar>No</div><article>Kept": ["Kept"],
     "<div class=sidebar>No</div><article></article>": [],
+    "<div class=main-header><h1>Site</h1></div><p>Kept": ["Kept"],
+    "<p class=post-date>1<p>The story itself": ["1", "The story itself"],
+    "<div><h1>T</h1><p>One<p>Two<p>Three</div><div><p>A longer remark": "T One Two Three".split(),
     "<form><main><p>Kept</main><p>No</form>": ["Kept"],
     "<div><a href=/>Home</a> | <a href=/>About</a></div><p>Kept <a href=/>it</a>": ["Kept it"],
     "<div>Hi</div><div><h1>Title</h1><p>The long story</div><p>Bye": ["Title", "The long story"],
