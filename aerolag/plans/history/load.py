@@ -47,7 +47,7 @@ def with_delay_label(flights: DataFrame) -> DataFrame:
 def store_flights(flights: DataFrame, store: Store) -> DataFrame:
     """Make raw flights the store's labelled history, all or nothing, and return it as stored."""
     history = FlightHistory(store)
-    history.replace(with_delay_label(flights))
+    history.replace(with_delay_label(flights), flights.count())
     refresh_names(store)
     return history.read()
 
@@ -86,9 +86,6 @@ def store_records(parsed: CsvFiles, store: Store) -> None:
     last, so the old one stays until everything else is complete.
     """
     rejected, reason = F.isnotnull("reason"), F.col("reason")
-    faults = parsed.records.filter(rejected).select("file_id", "line_no", *FAULT_COLUMNS)
-    store.table(CSV_QUARANTINE).replace(faults)
-
     lines = F.zeroifnull(F.max("line_no"))
     every_file = parsed.headers.select("file_id")
     report = store.save(
@@ -106,12 +103,17 @@ def store_records(parsed: CsvFiles, store: Store) -> None:
             (F.sum(lines).over(Window.orderBy("file_id")) - lines).alias("ids_before"),
         ),
     )
-    if left_out := report.agg(F.sum(F.col("records") - F.col("loaded_rows"))).first()[0]:
-        logger.warning("%d records cannot be loaded, and are in %s", left_out, CSV_QUARANTINE)
+    records, loaded = report.agg(F.sum("records"), F.sum("loaded_rows")).fillna(0).first()
+    faults = parsed.records.filter(rejected).select("file_id", "line_no", *FAULT_COLUMNS)
+    store.table(CSV_QUARANTINE).replace(faults if loaded < records else faults.limit(0))
+    if loaded < records:
+        logger.warning("%d records cannot be loaded; see %s", records - loaded, CSV_QUARANTINE)
 
     record_id = (F.col("ids_before") + F.col("line_no")).alias("record_id")
     loadable = parsed.records.filter(~rejected).join(report, "file_id")
-    store_flights(loadable.select(record_id, *FLIGHT_RECORD.names), store)
+    flights = with_delay_label(loadable.select(record_id, *FLIGHT_RECORD.names))
+    FlightHistory(store).replace(flights, loaded)
+    refresh_names(store)
 
 
 def load_report(store: Store) -> DataFrame:

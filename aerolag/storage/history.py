@@ -6,6 +6,7 @@ folds the revisions back into revision 0 whenever reads have grown slower than i
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 from secrets import randbits
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.conditions import all_of
 from aerolag.operators.projection import with_column_once
 from aerolag.storage.layouts import SMALL_PAGES, Layout, Partition, interleaved_sql
-from aerolag.storage.store import Store
+from aerolag.storage.store import Store, Table
 
 FLIGHTS_TABLE = "flights"
 # What makes two reports the same flight. A report with a null here matches no other.
@@ -29,6 +30,8 @@ _LAYOUT = Layout(
     sort_by=(interleaved_sql("day", *(f"ascii({code}) - 64" for code in _CODES), bits=5), *_CODES),
     options=SMALL_PAGES,
 )
+# Up to about here a month fits into one file, which clustering would only cut into slivers.
+_FEW_FLIGHTS = 20_000_000
 _LAST_CHANGE = "change_id"
 _NEXT_ID = "next_record_id"
 # How far apart ``monotonically_increasing_id`` starts the ids of consecutive tasks.
@@ -73,9 +76,10 @@ class FlightHistory:
         )
         return current.drop("revision", "_airline", "_origin")
 
-    def replace(self, flights: DataFrame) -> None:
-        """Make these flights the whole history."""
-        self.table.replace(_unrevised(flights))
+    def replace(self, flights: DataFrame, count: int) -> None:
+        """Make these flights, of which there are about ``count``, the whole history."""
+        layout = _LAYOUT if count > _FEW_FLIGHTS else replace(_LAYOUT, cluster_by=())
+        Table(self.table.spark, self.table.path, layout).replace(_unrevised(flights))
 
     def add(self, records: DataFrame, change_id: int, read_at: int) -> None:
         """Append computed records; one that ``supersedes`` replaces all reports of its flight.
