@@ -9,8 +9,10 @@ in several independent tables, and collisions are counted within cells. The numb
 the collisions required are both worked out from the recall that is asked for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 from math import acos, ceil, comb, erf, log, log2, pi, sqrt
 from typing import Self
 
@@ -57,10 +59,11 @@ class Search:
         window = _WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold)
         return cls(threshold, seed, tables, bits, projections, window, min_collisions)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """The cell of each vector in each table."""
-        signs = units @ self._directions(0, units.shape[1], self.tables * self.bits) > 0
-        return signs.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
+    def cells(self, units: np.ndarray, tables: Sequence[int]) -> np.ndarray:
+        """The cell of each vector in each of some tables."""
+        planes = self._directions(0, units.shape[1], self.tables * self.bits)
+        planes = planes.reshape(units.shape[1], self.tables, self.bits)[:, list(tables)]
+        return (np.tensordot(units, planes, 1) > 0) @ (1 << np.arange(self.bits))
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many projections each other vector falls into the window of each query."""
@@ -86,6 +89,7 @@ def embedding_classes(
     recall: float = 0.995,
     projections: int = 32,
     block_size: int = 1024,
+    tables_per_pass: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """Per vector: ``vec_id``, its direct ``n_links`` and the ``component_id`` of its class.
@@ -98,6 +102,7 @@ def embedding_classes(
 
     Exact copies are searched once. A cell with more than ``block_size`` vectors is compared block
     against block, and tasks give back counts and spanning links, never the pairs themselves.
+    Every table shuffles the vectors once, so ``tables_per_pass`` bounds the disk in use.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -114,23 +119,9 @@ def embedding_classes(
         )
         cells = 2 * originals.count() / block_size
         search = Search.calibrated(cells, threshold, recall, projections, seed)
-        placed = store(_with_cells(originals, search)).select(
-            "*", F.size("embedding").alias("length"), F.posexplode("cells").alias("table", "cell")
-        )
-        cell = ["length", "table", "cell"]
-        sizes = placed.groupBy(cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-
-        def link(tile: pa.Table) -> pa.Table:
-            return _link_tile(tile, search)
-
-        found = store(
-            placed.join(store(sizes.filter("blocks > 1")), cell, "left")
-            .fillna({"blocks": 1})
-            .withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
-            .select("*", F.inline(tiles_of(F.col("block"), F.col("blocks"), F.col("blocks"))))
-            .groupBy(*cell, "low", "high")
-            .applyInArrow(link, "source long, target long, links long")
-        )
+        passes = batched(range(search.tables), tables_per_pass)
+        links = (_links(originals, search, tables, block_size, store) for tables in passes)
+        found = reduce(DataFrame.union, links)
         counts = found.groupBy("source").agg(F.sum("links").alias("links"))
         components = linked_components(found.filter("source != target"))
         classes = store(
@@ -151,27 +142,48 @@ def embedding_classes(
     )
 
 
-def _with_cells(originals: DataFrame, search: Search) -> DataFrame:
+def _links(
+    originals: DataFrame,
+    search: Search,
+    tables: Sequence[int],
+    block_size: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """What ``_link_tile`` finds in all the cells of some tables."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for length in np.unique(lengths):
                 rows = batch.filter(lengths == length)
-                cells = search.cells(_units(rows["embedding"]))
-                bounds = np.arange(len(rows) + 1, dtype=np.int32) * search.tables
+                cells = search.cells(_units(rows["embedding"]), tables)
+                bounds = np.arange(len(rows) + 1, dtype=np.int32) * len(tables)
                 yield rows.append_column("cells", pa.ListArray.from_arrays(bounds, cells.ravel()))
 
-    schema = originals.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    return originals.mapInArrow(place, schema)
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, search)
 
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    schema = originals.withColumn("cells", F.lit(None).cast("array<long>")).schema
+    placed = store(originals.mapInArrow(place, schema)).select(
+        *originals.columns,
+        F.size("embedding").alias("length"),
+        F.explode(F.map_from_arrays(F.lit(list(tables)), "cells")).alias("table", "cell"),
+    )
+    cell = ["length", "table", "cell"]
+    sizes = placed.groupBy(cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return store(
+        placed.join(store(sizes.filter("blocks > 1")), cell, "left")
+        .fillna({"blocks": 1})
+        .withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
+        .select("*", F.inline(tiles_of(F.col("block"), F.col("blocks"), F.col("blocks"))))
+        .groupBy(*cell, "low", "high")
+        .applyInArrow(link, "source long, target long, links long")
+    )
 
 
 def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length scaled to norm 1, without overflow however large their numbers."""
-    vectors = _matrix(embeddings).astype(np.float64)
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype("f8")
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -179,7 +191,7 @@ def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _link_tile(tile: pa.Table, search: Search) -> pa.Table:
     """Each ``source`` with links in a tile: their number, and one ``target`` for its component."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    units, cells = _units(tile["embedding"]), _matrix(tile["cells"])
+    units = _units(tile["embedding"])
     ids, copies, block = (tile[name].to_numpy() for name in ("source", "copies", "block"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
@@ -189,8 +201,8 @@ def _link_tile(tile: pa.Table, search: Search) -> pa.Table:
     rows, columns = passed.any(axis=1), passed.any(axis=0)
     left, right, passed = left[rows], right[columns], passed[rows][:, columns]
     # A pair belongs to the first table in which it shares a cell, so it is counted once.
-    for earlier in range(table):
-        passed &= cells[left, earlier, None] != cells[right, earlier]
+    for ours, theirs in zip(*(search.cells(units[side], range(table)).T for side in (left, right))):
+        passed &= ours[:, None] != theirs
     row, column = np.nonzero(passed & (units[left] @ units[right].T >= search.threshold))
 
     ends = np.concatenate((left[row], right[column]))
