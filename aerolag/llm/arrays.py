@@ -26,6 +26,9 @@ def chunks(
         filled = np.cumsum(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
         for start, end in pairwise(run_bounds(filled // size)):
             yield batch.slice(start, end - start)
+        # A reused worker would otherwise keep the peak of one operator and add that of the next.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +64,9 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, end to end."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    integers = np.repeat(starts - bounds[:-1], lengths)
+    integers += np.arange(bounds[-1])
+    return integers
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:

@@ -117,15 +117,17 @@ def recurring_entries(
     fields = len(["key", *names, "role"])
     ordinary, diverted, witness = range(3)
 
+    def addressed(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = entries[0]
+        frequent = _occurring(keys, _LOCALLY_FREQUENT)
+        sent = np.zeros((fields, len(keys) + len(frequent)), np.int64)
+        own, witnesses = np.hsplit(sent, [len(keys)])
+        own[:-1], own[-1] = entries, np.where(positions_in(keys, frequent) < 0, ordinary, diverted)
+        witnesses[0], witnesses[-1] = frequent, witness
+        return (sent[0] + np.where(sent[-1] == diverted, keys.sum(), 0)) % buckets, sent
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for entries in gathered(map(entries_of, chunks(batches))):
-            frequent = _occurring(entries[0], _LOCALLY_FREQUENT)
-            role = np.where(positions_in(entries[0], frequent) < 0, ordinary, diverted)
-            witnesses = np.zeros((len(entries) + 1, len(frequent)), np.int64)
-            witnesses[0], witnesses[-1] = frequent, witness
-            entries = np.hstack((np.vstack((entries, role)), witnesses))
-            address = entries[0] + np.where(entries[-1] == diverted, entries[0].sum(), 0)
-            yield address % buckets, entries
+        return map(addressed, gathered(map(entries_of, chunks(batches)), ENTRIES_AT_ONCE // 2))
 
     def receive(bucket: pa.Table) -> pa.Table:
         entries = unpack(bucket["parcel"].to_pylist(), fields)

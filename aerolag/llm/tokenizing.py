@@ -2,10 +2,10 @@
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from hashlib import sha256
 from importlib.metadata import version
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ TEXT_AT_ONCE = 4 << 20
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 256
+# The library's results take many times the space of their ids, so few are kept at once.
+_TEXTS_PER_CALL = 16
 # Every character that any version of Unicode has counted as white space.
 _WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e"]
 
@@ -75,16 +77,19 @@ def load_encoder(library: str, contents: bytes) -> Encoder:
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return _flattened([encoding.ids for encoding in encodings])
+        return _flattened(
+            encoding.ids
+            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        )
 
     description = json.loads(contents)
     return _WordMemory(encode, _token_sizes(description)) if _wordwise(description) else encode
 
 
-def _flattened(ids: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = bounds_of([len(some) for some in ids])
-    return np.fromiter(chain.from_iterable(ids), "<u4", bounds[-1]), bounds
+def _flattened(ids: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    arrays = [np.array(some, "<u4") for some in ids]
+    return np.concatenate([np.zeros(0, "<u4"), *arrays]), bounds_of(list(map(len, arrays)))
 
 
 def _wordwise(description: dict) -> bool:
@@ -159,10 +164,10 @@ class _WordMemory:
         return places[:-1]
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode words many to a call, and tell their ids apart again by counting bytes."""
+        """Encode words many to a text, and tell their ids apart again by counting bytes."""
         data, bounds = byte_buffer(words)
         apart = ~self._word_starts(data)[bounds]
-        apart[::_WORDS_PER_CALL] = True
+        apart[::_WORDS_PER_TEXT] = True
         ids, _ = self._encode(binary_array(data, bounds[apart]).cast(pa.large_string()))
         ends = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
         self._words = pa.concat_arrays([self._words, words])
