@@ -14,6 +14,8 @@ from aerolag.storage.scratch import shared_folder
 
 # Once a table is written, nothing reads the shuffles that fed it, so their disk can be freed.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Hashing evens out the load of tasks only if each of them gets several parts.
+_PARTS_PER_TASK = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,6 +74,12 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def even_part(spark: SparkSession, total: float, least: int, most: int) -> int:
+    """The size of the parts in which ``total`` work spreads evenly over the tasks of a shuffle."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(int(total / (_PARTS_PER_TASK * tasks)), least), most)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows as Parquet to a new folder, by default in the shared one, and read them back.
 

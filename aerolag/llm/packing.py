@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import binary_array, bounds_of, chunks, owners_of, ranges
-from aerolag.llm.corpus import document_texts, scratch_tables, stored
+from aerolag.llm.corpus import document_texts, even_part, scratch_tables, stored
 from aerolag.llm.tokenizing import TEXT_AT_ONCE, SharedTokenizer
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_LEAST_RANGE_ROWS = 32
 
 
 def pack_documents(
@@ -70,8 +71,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, range_rows: int = 1_000_00
 
     Other columns are kept, and any of those two names replaced. Sequences have no holes and hold
     at most ``capacity`` tokens. Their ids mean nothing; full pieces get negative ones. Only the
-    number of pieces and gaps of each size is collected, and rows of one size are sorted in ranges
-    of about ``range_rows``.
+    number of pieces and gaps of each size is collected. The rows of a common size are spread over
+    the tasks, and sorted in ranges of at most about ``range_rows``.
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
@@ -159,12 +160,12 @@ def _sweep(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray, range_rows:
     sizes = np.arange(len(gaps))
     slot_counts = (sizes // largest).clip(min=1)
     crowds = waiting + np.bincount(sizes // slot_counts, gaps * slot_counts, len(gaps))
-    parts = {int(s): ceil(crowds[s] / range_rows) for s in np.flatnonzero(crowds > range_rows)}
-    parts_of_size = F.create_map(*(F.lit(n) for entry in {0: 1, **parts}.items() for n in entry))
-    part = F.pmod(F.xxhash64("id", "slot"), F.coalesce(parts_of_size[size.cast("int")], F.lit(1)))
+    part_rows = even_part(state.sparkSession, crowds.sum(), _LEAST_RANGE_ROWS, range_rows)
+    parts = ", ".join(str(int(crowd // part_rows) + 1) for crowd in crowds)
+    part = F.pmod(F.xxhash64("id", "slot"), F.from_json(F.lit(f"[{parts}]"), "array<int>")[size])
     offers = offers.withColumn("part", part)
 
-    # There are two ranges for each size, and one more for every ``range_rows`` rows.
+    # There are two ranges for each size, and two more for every ``part_rows`` rows.
     key, descending = ["size", "is_gap", "part"], [size.desc(), is_gap.desc(), "part"]
     change = F.when(is_gap, F.col("count")).otherwise(-F.col("count"))
     before = F.sum(change).over(Window.orderBy(*descending)) - change

@@ -17,6 +17,7 @@ LENGTHS = {
     "long tail": [int(DICE.lognormvariate(3.3, 1)) % 100 + 1 for _ in range(1500)],
     "all tiny": [1] * 1000,
     "just over a third": [34] * 101,
+    "one common size": [17] * 500 + [DICE.randint(1, 100) for _ in range(1000)],
     "complements": [*range(1, 101), *range(1, 100)],
 }
 
