@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aerolag.llm.arrays import ROW_BYTES, chunks
 from aerolag.llm.corpus import (
     document_texts,
+    even_part,
     growing,
     linked_components,
     scratch_tables,
@@ -31,6 +32,9 @@ from aerolag.llm.exchange import recurring_entries, tiles_of, whole_groups
 from aerolag.llm.set_segments import cut_into_segments, shingle_sets, spanning_links
 
 BLOCK_BYTES = 1 << 20
+# To keep all tasks busy, blocks shrink by up to this factor.
+_FINEST_SPLIT = 32
+_LEAST_MEMBERS = 16
 
 
 def similarity_classes(
@@ -146,12 +150,20 @@ def _connect(
     First every block of a group meets its first block, which settles small groups and connects
     the bulk of a large one in linear time. Then whatever lies outside the largest component of a
     large group meets all its blocks, so no link between components is missed.
+
+    A block holds a ``weight`` of about 1, or less where that spreads a crowded group over more
+    tasks. Blocks outside the largest component stay whole, since they all have to meet each other.
     """
-    sizes = store(
+    totals = store(
         members.groupBy("group")
-        .agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("members"))
+        .agg(F.sum("weight").alias("total"), F.count("*").alias("members"))
         .filter("members > 1")
     )
+    work = (totals.agg(F.sum("total")).first()[0] or 0) * _FINEST_SPLIT
+    fine = F.lit(even_part(members.sparkSession, work, 1, _FINEST_SPLIT) / _FINEST_SPLIT)
+    # A first block of very few members would connect little.
+    blocks = F.least(F.ceil(F.col("total") / fine), F.floor(F.col("members") / _LEAST_MEMBERS))
+    sizes = totals.select("group", F.greatest(blocks, F.ceil("total")).alias("blocks"))
     first_meeting = {
         "label": F.col("doc_id"),
         "block": _block_among(F.col("blocks")),
@@ -168,14 +180,17 @@ def _connect(
         .join(components, F.col("doc_id") == F.col("node"), "left")
         .select("group", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label"))
     )
+    # The rest travels to every block of the bulk, so those blocks are no smaller than its own.
+    rest = F.sum("weight") - F.max("weight")
+    bulk_block = F.least(F.greatest(rest, fine), F.lit(1))
     divided = store(
         labelled.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group")
         .agg(
             F.max_by("label", "weight").alias("bulk"),
-            F.ceil(F.max("weight")).alias("trailing"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("leading"),
+            F.ceil(F.max("weight") / bulk_block).alias("trailing"),
+            F.ceil(rest).alias("leading"),
         )
         .filter(F.col("leading") > 0)
     )

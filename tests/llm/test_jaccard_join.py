@@ -78,3 +78,12 @@ def test_crowds_cut_into_many_blocks_match_brute_force(spark, monkeypatch):
     classes = similarity_classes(documents(spark, texts), block_bytes=8000)
     expected = brute_force.similarity_classes(texts, 5, Fraction(4, 5))
     assert by_id(classes, "component_id") == expected
+
+
+def test_a_crowd_that_fits_one_block_gives_the_same_classes_when_spread_over_tasks(spark):
+    dice = Random(7)
+    popular = prose(dice, 200)
+    texts = [reworded(dice, popular, dice.choice((1, 1, 1, 4, 7))) for _ in range(400)]
+    expected = brute_force.similarity_classes(texts, 5, Fraction(4, 5))
+    assert 1 < len(set(expected)) < len(texts) / 2
+    assert by_id(similarity_classes(documents(spark, texts)), "component_id") == expected
