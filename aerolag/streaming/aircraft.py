@@ -93,19 +93,21 @@ def start_aircraft_sessions(
     """Keep the table of sessions up to date, open ones included.
 
     A session carries its count and its callsigns, so a batch is merged into it without reading its
-    earlier sightings, however long it has lasted. Sessions are filed under the hour they end, and
-    those that ended over ``max_gap`` before the batch's first hour are not read.
+    earlier sightings, however long it has lasted. Sessions are filed under the hour they end. Those
+    that ended over ``max_gap`` before the batch's first hour are not read, and an hour is rewritten
+    only if the batch adds to one of its sessions.
     """
     evidence = store.table(f"{SESSIONS_TABLE}_evidence", by_hour("fetched_at"))
     sessions = store.table(SESSIONS_TABLE, by_hour("last_seen"))
 
     def merge(sightings: DataFrame, batch: Batch) -> None:
-        touched = _hours_of(sightings)
+        touched = _hours_of(sightings, "fetched_at")
         held = evidence.read(touched) if evidence.exists() else sightings.limit(0)
         pieces, redone = pieces_of(sightings, held, max_gap), set()
         if touched and sessions.exists():
             reach = min(map(partition_start, touched)) - max_gap - HOUR
-            redone = {hour for hour in sessions.partitions() if partition_start(hour) > reach}
+            recent = {hour for hour in sessions.partitions() if partition_start(hour) > reach}
+            redone = _hours_of(_continued(sessions.read(recent), pieces, max_gap), "last_seen")
             pieces = pieces.unionByName(sessions.read(redone).drop("callsigns"))
         sessions.append(join_pieces(pieces, max_gap), dropping=redone, marks=batch.marks)
 
@@ -120,8 +122,19 @@ def start_aircraft_sessions(
     return start_job(SESSIONS_TABLE, stream, store, update, every=every)
 
 
-def _hours_of(sightings: DataFrame) -> set[Partition]:
-    hours = sightings.select(F.unix_micros(floor_to("fetched_at", HOUR))).distinct()
+def _continued(sessions: DataFrame, pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The sessions that a piece of the same aircraft overlaps or comes within ``max_gap`` of."""
+    new = pieces.selectExpr("icao24 AS aircraft", "first_seen AS begins", "last_seen AS ends")
+    near = (
+        (F.col("icao24") == F.col("aircraft"))
+        & follows_within("last_seen", "begins", max_gap)
+        & follows_within("ends", "first_seen", max_gap)
+    )
+    return sessions.join(new, near, "left_semi")
+
+
+def _hours_of(rows: DataFrame, time: str) -> set[Partition]:
+    hours = rows.select(F.unix_micros(floor_to(time, HOUR))).distinct()
     return {hour_partition(instant_at(micros)) for (micros,) in hours.collect()}
 
 

@@ -118,6 +118,24 @@ def test_a_late_sighting_joins_two_sessions_across_midnight(store, tmp_path, odd
     assert_same_rows(sessions_after(24.5), [(make.at(22), make.at(27), 3)])
 
 
+def test_a_late_sighting_rewrites_only_the_hour_of_its_own_session(store, tmp_path, odd_dir):
+    job = JOBS["aircraft_sessions_stream"]
+
+    def files_after(*hours):
+        snapshots = [make.state_response(make.at(hour), make.vector()) for hour in hours]
+        make.write_table(tmp_path / STATES / f"{hours[0]}.parquet", STATES, snapshots)
+        job.run(tmp_path, odd_dir, store)
+        return set(store.read(job.table).inputFiles())
+
+    before, after = files_after(2, 12, 22, 32), files_after(1)
+    assert len(before & after) == 3
+    spans = [(1, 2, 2), (12, 12, 1), (22, 22, 1), (32, 32, 1)]
+    assert_same_rows(
+        store.read(job.table).select("first_seen", "last_seen", "sightings"),
+        [(make.at(first), make.at(last), sightings) for first, last, sightings in spans],
+    )
+
+
 def test_a_fresh_checkpoint_on_a_filled_table_is_refused(store, tmp_path, odd_dir):
     class WithoutCheckpoints(Store):
         def path(self, name):
