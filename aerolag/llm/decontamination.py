@@ -21,15 +21,16 @@ def benchmark_matches(
     benchmark: DataFrame,
     error_rate: float = 0.1,
     min_item_bytes: int = 24,
-    min_line_bytes: int = 80,
     broadcast_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item, with the ``distance``.
 
     Texts are compared as UTF-8 bytes, whatever their case, ASCII spacing and punctuation. An item
-    is found if some part of a document is within ``error_rate`` times its length in edits. So is a
-    line of ``min_line_bytes`` from a longer item, since a question may leak without its answer.
-    Items below ``min_item_bytes`` occur by chance and match nothing, and neither do null texts.
+    is found if some part of a document is within ``error_rate`` times its length in edits. Each
+    of its lines is looked for in the same way, since a question may leak without its answer, and
+    earlier cleaning may have cut the other lines out. Items and lines below ``min_item_bytes``
+    occur by chance and match nothing on their own, and neither do null texts.
+
     Documents without an id are left out and those that share one count once, with the greatest
     text. Items may lack or share ids, and other columns are ignored.
 
@@ -42,10 +43,9 @@ def benchmark_matches(
     texts = document_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     whole = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     lines = whole.filter(F.col("text").contains("\n")).select(
-        "item_id", F.explode(F.split("text", "\n")), F.lit(min_line_bytes)
+        "item_id", F.explode(F.split("text", "\n"))
     )
-    items = whole.withColumn("least", F.lit(min_item_bytes)).union(lines).dropna(subset="text")
-    items = items.distinct()
+    items = whole.union(lines).dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     shares = size // broadcast_bytes + 1
 
@@ -53,7 +53,7 @@ def benchmark_matches(
         found = []
         for share in range(shares):
             some = items.filter(F.pmod(F.xxhash64("item_id", "text"), shares) == share)
-            patterns = spark.sparkContext.broadcast(_patterns(some.toArrow()))
+            patterns = spark.sparkContext.broadcast(_patterns(some.toArrow(), min_item_bytes))
             search = partial(_search, patterns, error_rate)
             found.append(store(texts.mapInArrow(search, from_arrow_schema(_MATCHES))))
             patterns.destroy()
@@ -85,13 +85,12 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
     )
 
 
-def _patterns(items: pa.Table) -> dict[bytes, set[int | None]]:
+def _patterns(items: pa.Table, least: int) -> dict[bytes, set[int | None]]:
     """The distinct normalised texts that are long enough, each with the items that have it."""
     patterns = {}
     for batch in items.to_batches():
         texts = map(bytes.strip, binary_array(*normalise(batch["text"])).to_pylist())
-        rows = zip(batch["item_id"].to_pylist(), texts, batch["least"].to_pylist())
-        for item_id, text, least in rows:
+        for item_id, text in zip(batch["item_id"].to_pylist(), texts):
             if len(text) >= max(least, 1):
                 patterns.setdefault(text, set()).add(item_id)
     return patterns

@@ -64,3 +64,16 @@ def test_leaks_are_flagged_despite_edits_and_clean_documents_are_not(spark, broa
         broadcast_bytes=broadcast_bytes,
     )
     assert by_id(flagged, "contaminated", "item_ids", "min_distance") == [row for _, row in cases]
+
+
+def test_a_line_is_found_from_the_same_length_as_a_whole_item(spark):
+    dice = Random(6)
+    enough, too_short = "what is the tallest peak", "name the longest rivers"
+    assert (len(enough), len(too_short)) == (24, 23)
+    items = [(1, f"{enough}?\n{prose(dice, 40)}\n{too_short}."), (2, enough), (3, too_short)]
+    leaks = [enough, enough.replace("tallest", "tellast"), too_short]
+    flagged = flag_contamination(
+        documents(spark, (f"{prose(dice, 20)} {leak} {prose(dice, 20)}" for leak in leaks)),
+        frame(spark, "item_id long, text string", items),
+    )
+    assert by_id(flagged, "item_ids", "min_distance") == [([1, 2], 0), ([1, 2], 2), ([], None)]

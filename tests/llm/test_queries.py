@@ -14,7 +14,7 @@ from aerolag.llm import queries
 from aerolag.llm.corpus import read_corpus_table, stored
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, prose, reworded
+from tests.llm.corpora import ODD_TEXTS, by_id, prose, reworded
 from tests.parallel import run_ahead
 
 COLUMNS = {
@@ -146,3 +146,19 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, tmp
         for n, text in texts.items():
             expected[n] |= {"text": text, "n_chars": len(text)}
         assert docs.toArrow().sort_by("doc_id").to_pylist() == list(expected.values())
+
+
+def test_a_leak_is_dropped_even_after_its_longest_line_is_cut_as_shared(spark, tmp_path):
+    # The documents and the three-line benchmark item are made up for the test.
+    dice = Random(5)
+    first, middle, last = prose(dice, 30)[:55] + "a", prose(dice, 40), "kako mi"
+    item = f"{first}\n{middle}\n{last}"
+    texts = [prose(dice, 150) for _ in range(4)]
+    texts += [f"{prose(dice, 70)} {item} {prose(dice, 70)}" for _ in range(3)]
+    rows = [(n, text, "aa") for n, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, item)])
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cut = by_id(corpus_pipeline.drop_shared_lines(spark, docs, data_dir), "text")
+    assert [n for n, text in enumerate(cut) if first in text and middle not in text] == [4, 5]
+    assert by_id(corpus_pipeline.run(spark, data_dir), "doc_id") == [0, 1, 2, 3]
