@@ -4,25 +4,40 @@ Markup rules out scripts, menus and the like page by page. What a site repeats w
 such as a sharing prompt inside the article, shows only across pages. So the words of a host's pages
 are laid end to end and their suffixes sorted. An interval of suffixes that begin alike and come
 from many distinct pages is template, and the runs of words that it does not cover are kept.
+
+A large host has a suffix array for each shard of its distinct pages. A run that is on some share of
+the host's pages is on at least that share in one shard, so the shards propose such runs and miss
+none. Every shard then counts all the proposals, and the sums over the host decide what is template.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import bounds_of, chunks, dense_ranks, owners_of, run_bounds, sort_order
-from aerolag.llm.corpus import one_row_per_id
+from aerolag.llm.arrays import (
+    bounds_of,
+    chunks,
+    dense_ranks,
+    owners_of,
+    ranges,
+    run_bounds,
+    sort_order,
+)
+from aerolag.llm.corpus import one_row_per_id, scratch_tables, stored
 from aerolag.llm.html_blocks import page_text
 from aerolag.operators.lookup import lookup_table
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LEAST_PAGES_PER_SHARD = 64
 _CANDIDATES = "page_id long, url string, host string, text string, marked boolean"
+_TEXTS = "page_id long, url string, text string"
+_RUN_COUNTS = "host string, run string, pages long"
 
 
 def extract_main_text(
@@ -40,47 +55,152 @@ def extract_main_text(
     markup calls it the article, ``unmarked_share`` elsewhere. Copies of a page count as one page,
     so a syndicated article stays whole.
 
-    A host with more than ``shard_bytes`` of HTML is dealt at random into shards of that size, each
-    with a suffix array of its own, in which a template has the same share. Pages without a host
+    A host with more than ``shard_bytes`` of HTML is worked on in shards of about that size. Pages
+    are still counted over the whole host, so the limit changes no result. Pages without a host
     are judged by their markup alone, and null HTML gives an empty text. Rows without an id are
     left out, rows that share one count once, with the greatest HTML, and other columns are ignored.
     """
+    rule = _TemplateRule(min_words, min_pages, article_share, unmarked_share)
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
+    hosted = one_row_per_id(pages, "page_id", "html", "url").fillna({"html": ""})
+    hosted = hosted.withColumn("host", host)
+    sizes = hosted.groupBy("host").agg(_shard_count("html", shard_bytes))
+    large_hosts = lookup_table(sizes.filter("shards > 1"))
+    small = hosted.join(large_hosts, "host", "left_anti").mapInArrow(_read, _CANDIDATES)
+    of_small_hosts = small.groupBy("host").applyInArrow(lambda rows: rule.clean_host(rows), _TEXTS)
+    if large_hosts.isEmpty():
+        return of_small_hosts
 
-    def without_template(shard: pa.Table) -> pa.Table:
-        distinct = shard.group_by(["text", "marked"], use_threads=False).aggregate(
-            [("page_id", "list"), ("url", "list")]
-        )
+    large = stored(hosted.join(large_hosts, "host", "left_semi").mapInArrow(_read, _CANDIDATES))
+    template = _host_templates(large, rule, shard_bytes)
+    templated = lookup_table(large_hosts.join(template, "host", "left_semi"))
+    cleaned = (
+        _dealt(large.join(templated, "host"), "page_id")
+        .cogroup(_to_every_shard(template.join(templated, "host")))
+        .applyInArrow(lambda shard, runs: rule.clean_shard(shard, runs), _TEXTS)
+    )
+    untouched = large.join(templated, "host", "left_anti").select("page_id", "url", "text")
+    return of_small_hosts.union(cleaned).union(untouched)
+
+
+@dataclass(frozen=True)
+class _TemplateRule:
+    """What is template, applied to a whole host or to a shard of one with ``filled`` pages."""
+
+    min_words: int
+    min_pages: int
+    article_share: float
+    unmarked_share: float
+
+    def needed(self, marked: np.ndarray, filled: int) -> np.ndarray:
+        """On how many of the host's distinct pages a run must be to be cut from each page."""
+        shares = ceil(self.article_share * filled), ceil(self.unmarked_share * filled)
+        return np.where(marked, *shares).clip(min=self.min_pages)
+
+    def least_needed(self, filled: Column) -> Column:
+        """The lowest number that ``needed`` gives for any page."""
+        share = min(self.article_share, self.unmarked_share)
+        return F.greatest(F.ceil(filled * share), F.lit(self.min_pages))
+
+    def clean_host(self, pages: pa.Table) -> pa.Table:
+        """All the pages of a host, without its template."""
+        distinct = _distinct(pages)
         texts = distinct["text"].combine_chunks()
         filled = np.count_nonzero(pc.binary_length(texts).to_numpy())
-        if shard["host"][0].as_py() and filled >= min_pages:
-            needed = np.where(
-                distinct["marked"].to_numpy(),
-                ceil(article_share * filled),
-                ceil(unmarked_share * filled),
+        if pages["host"][0].as_py() and filled >= self.min_pages:
+            needed = self.needed(distinct["marked"].to_numpy(), filled)
+            texts = unique_runs(texts, needed, self.min_words)
+        return _with_copies(distinct, texts)
+
+    def propose(self, shard: pa.Table) -> pa.Table:
+        """The runs whose share of these distinct pages would make them template in the host."""
+        array = _SuffixArray(shard["text"].combine_chunks(), self.min_words)
+        filled, least = shard["filled"][0].as_py(), shard["least"][0].as_py()
+        runs = array.runs(array.pages * filled >= least * len(shard))
+        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs})
+
+    def count(self, shard: pa.Table, proposed: pa.Table) -> pa.Table:
+        """On how many of these distinct pages each proposed run is."""
+        array = self._with_runs(shard, proposed)
+        listed = array.page >= len(shard)
+        found = proposed.select(["host", "run"]).take(array.page[listed] - len(shard))
+        return found.append_column("pages", pa.array(array.pages[listed] - 1))
+
+    def clean_shard(self, shard: pa.Table, template: pa.Table) -> pa.Table:
+        """Some pages of a host, without the runs that are on enough ``pages`` of the whole host."""
+        if not len(shard):
+            return shard.select(["page_id", "url", "text"])
+        distinct = _distinct(shard)
+        array = self._with_runs(distinct, template)
+        listed = array.page >= len(distinct)
+        sums = np.zeros(array.interval[-1] + 1, np.int64)
+        sums[array.interval[listed]] = template["pages"].take(array.page[listed] - len(distinct))
+        needed = self.needed(distinct["marked"].to_numpy(), template["filled"][0].as_py())
+        texts = array.without(sums[array.interval] >= needed.take(array.page, mode="clip"))
+        return _with_copies(distinct, texts)
+
+    def _with_runs(self, pages: pa.Table, runs: pa.Table) -> "_SuffixArray":
+        """Append runs as texts of their own: the one suffix of each falls into its interval."""
+        texts = pa.concat_arrays([*pages["text"].chunks, *runs["run"].chunks])
+        return _SuffixArray(texts, self.min_words)
+
+
+def _host_templates(pages: DataFrame, rule: _TemplateRule, shard_bytes: int) -> DataFrame:
+    """Each ``run`` that may be template, with its ``pages`` among the ``filled`` of a ``host``."""
+    with scratch_tables(pages.sparkSession) as store:
+        judged = pages.filter("host != '' AND text != ''")
+        distinct = store(judged.select("host", "text", "marked").distinct())
+        hosts = lookup_table(
+            distinct.groupBy("host").agg(
+                _shard_count("text", shard_bytes),
+                F.count("*").alias("filled"),
+                rule.least_needed(F.count("*")).alias("least"),
             )
-            texts = unique_runs(texts, needed.clip(min=min_pages), min_words)
-        return pa.table(
-            {
-                "page_id": pc.list_flatten(distinct["page_id_list"]),
-                "url": pc.list_flatten(distinct["url_list"]),
-                "text": texts.take(pc.list_parent_indices(distinct["page_id_list"])),
-            }
         )
+        proposals = _dealt(distinct.join(hosts, "host"), "text").applyInArrow(
+            lambda shard: rule.propose(shard), "host string, run string"
+        )
+        proposed = store(proposals.distinct())
+        hosts = lookup_table(hosts.join(proposed, "host", "left_semi"))
+        sums = (
+            _dealt(distinct.join(hosts, "host"), "text")
+            .cogroup(_to_every_shard(proposed.join(hosts, "host")))
+            .applyInArrow(lambda shard, runs: rule.count(shard, runs), _RUN_COUNTS)
+            .groupBy("host", "run")
+            .agg(F.sum("pages").alias("pages"))
+        )
+        return stored(sums.join(hosts, "host").filter("pages >= least").drop("shards", "least"))
 
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    hosted = one_row_per_id(pages, "page_id", "html", "url").fillna({"html": ""})
-    hosted = hosted.withColumn("host", host)
-    shards = F.least(
-        F.ceil(F.sum(F.octet_length("html") + F.lit(1)) / shard_bytes),
-        F.floor(F.count("*") / _LEAST_PAGES_PER_SHARD),
+
+def _shard_count(column: str, shard_bytes: int) -> Column:
+    by_size = F.ceil(F.sum(F.octet_length(column) + F.lit(1)) / shard_bytes)
+    by_pages = F.floor(F.count("*") / _LEAST_PAGES_PER_SHARD)
+    return F.greatest(F.least(by_size, by_pages), F.lit(1)).alias("shards")
+
+
+def _dealt(pages: DataFrame, key: str) -> GroupedData:
+    return pages.withColumn("shard", F.pmod(F.xxhash64(key), "shards")).groupBy("host", "shard")
+
+
+def _to_every_shard(runs: DataFrame) -> GroupedData:
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    # Spark refuses to cogroup two sides that share columns of one table, so these are made anew.
+    return runs.toDF(*runs.columns).withColumn("shard", shard).groupBy("host", "shard")
+
+
+def _distinct(pages: pa.Table) -> pa.Table:
+    return pages.group_by(["text", "marked"], use_threads=False).aggregate(
+        [("page_id", "list"), ("url", "list")]
     )
-    large_hosts = hosted.groupBy("host").agg(shards.alias("shards")).filter("shards > 1")
-    return (
-        hosted.mapInArrow(_read, _CANDIDATES)
-        .join(lookup_table(large_hosts), "host", "left")
-        .withColumn("shard", F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))))
-        .groupBy("host", "shard")
-        .applyInArrow(without_template, "page_id long, url string, text string")
+
+
+def _with_copies(distinct: pa.Table, texts: pa.Array) -> pa.Table:
+    return pa.table(
+        {
+            "page_id": pc.list_flatten(distinct["page_id_list"]),
+            "url": pc.list_flatten(distinct["url_list"]),
+            "text": texts.take(pc.list_parent_indices(distinct["page_id_list"])),
+        }
     )
 
 
@@ -95,29 +215,52 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def unique_runs(texts: pa.Array, needed: np.ndarray, min_words: int) -> pa.Array:
     """Each text without the long runs and whole lines that are in ``needed`` texts or more."""
-    lines = pc.split_pattern(texts, "\n")
-    words = pc.split_pattern(lines.flatten(), " ")
-    page_of_line = pc.list_parent_indices(lines).to_numpy()
-    sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
-    line = owners_of(sizes)
-    left = bounds_of(sizes)[1:][line] - np.arange(len(line))
-    ranks = _prefix_ranks(words.flatten().dictionary_encode().indices.to_numpy(), left, min_words)
-
-    suffixes = np.flatnonzero((left >= min_words) | (left == sizes[line]))
-    suffixes = suffixes[sort_order(ranks[suffixes])]
-    interval, page = ranks[suffixes], page_of_line[line[suffixes]]
-    pages_of_interval = np.bincount(interval[run_bounds(interval, page)[:-1]])
-    starts = suffixes[pages_of_interval[interval] >= needed[page]]
-    if not len(starts):
-        return texts
-
-    kept = np.ones(len(line), bool)
-    for shift in range(min_words):
-        kept[starts[left[starts] > shift] + shift] = False
-    kept_sizes = np.bincount(line[kept], minlength=len(sizes))
-    kept_lines = _joined(words.flatten().filter(kept), kept_sizes[kept_sizes > 0], " ")
-    line_counts = np.bincount(page_of_line[kept_sizes > 0], minlength=len(texts))
-    return _joined(kept_lines, line_counts, "\n")
+    array = _SuffixArray(texts, min_words)
+    return array.without(array.pages >= needed[array.page])
+
+
+class _SuffixArray:
+    """The sorted suffixes that begin a long run or a whole line.
+
+    Each has its ``page``, its ``interval`` of suffixes with the same run, and the number of
+    ``pages`` in that interval.
+    """
+
+    def __init__(self, texts: pa.Array, min_words: int):
+        lines = pc.split_pattern(texts, "\n")
+        words = pc.split_pattern(lines.flatten(), " ")
+        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+        self._texts, self._words, self._min_words = texts, words.flatten(), min_words
+        self._page_of_line = pc.list_parent_indices(lines).to_numpy()
+        self._line = line = owners_of(sizes)
+        self._left = left = bounds_of(sizes)[1:][line] - np.arange(len(line))
+        ranks = _prefix_ranks(self._words.dictionary_encode().indices.to_numpy(), left, min_words)
+
+        suffixes = np.flatnonzero((left >= min_words) | (left == sizes[line]))
+        self._suffixes = suffixes = suffixes[sort_order(ranks[suffixes])]
+        self.interval, self.page = ranks[suffixes], self._page_of_line[line[suffixes]]
+        once_per_page = self.interval[run_bounds(self.interval, self.page)[:-1]]
+        self.pages = np.bincount(once_per_page)[self.interval]
+
+    def runs(self, chosen: np.ndarray) -> pa.Array:
+        """The distinct runs with which the chosen suffixes begin."""
+        starts = self._suffixes[chosen][run_bounds(self.interval[chosen])[:-1]]
+        sizes = self._left[starts].clip(max=self._min_words)
+        return _joined(self._words.take(ranges(starts, sizes)), sizes, " ")
+
+    def without(self, chosen: np.ndarray) -> pa.Array:
+        """Each text without the runs with which the chosen suffixes begin."""
+        starts = self._suffixes[chosen]
+        if not len(starts):
+            return self._texts
+
+        kept = np.ones(len(self._line), bool)
+        for shift in range(self._min_words):
+            kept[starts[self._left[starts] > shift] + shift] = False
+        kept_sizes = np.bincount(self._line[kept], minlength=len(self._page_of_line))
+        kept_lines = _joined(self._words.filter(kept), kept_sizes[kept_sizes > 0], " ")
+        line_counts = np.bincount(self._page_of_line[kept_sizes > 0], minlength=len(self._texts))
+        return _joined(kept_lines, line_counts, "\n")
 
 
 def _prefix_ranks(tokens: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:

@@ -80,3 +80,27 @@ def test_a_hosts_template_goes_while_copies_and_other_hosts_stay_whole(spark):
     pages = frame(spark, "page_id long, url string, html string", numbered)
     found = by_id(extract_main_text(pages, shard_bytes=10_000), "url", "text")
     assert found == [(url, text) for url, _, text in rows]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 1000])
+def test_template_is_judged_over_the_whole_host_however_it_is_sharded(spark, shard_bytes):
+    dice = Random(8)
+    notice, aside = prose(dice, 12, "bb"), prose(dice, 12, "cc")
+    rows = []
+    # Of 1,000 pages, 400 make unmarked text template and 600 a part of the article.
+    for n in range(1000):
+        story = prose(dice, 20)
+        kept = story + f" {aside}" * (n >= 601)
+        html = f"<p>{kept}" + f" {notice}" * (n < 400) + "<p>Print" * (n < 600)
+        if n < 9:
+            html, kept = f"<article>{html}", f"{kept} {notice}"
+        rows.append(("news", html, kept))
+    story = prose(dice, 40)
+    texts = [f"{story} v{n}" for n in range(10)] * 200 + [prose(dice, 40) for _ in range(100)]
+    rows += [("copies", f"<p>{text}", text) for text in texts]
+    rows += [("", f"<p>{n} {notice}", f"{n} {notice}") for n in range(200)]
+    rows += [("news", None, ""), *[("blank", "", "")] * 200]
+    numbered = ((n, f"//{host}/{n}", html) for n, (host, html, _) in enumerate(rows))
+    pages = frame(spark, "page_id long, url string, html string", numbered)
+    found = by_id(extract_main_text(pages, shard_bytes=shard_bytes), "text")
+    assert sum(text != row[2] for text, row in zip(found, rows, strict=True)) == 0
