@@ -8,7 +8,9 @@ fresh shuffles, which is the shape in which adaptive execution splits hot keys o
 Tables read straight from files need none of this, because Spark checks their size itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ BROADCAST_LIMIT_SETTING = "spark.aerolag.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _WORD_BYTES = 8
+# A Bloom filter is a table of 64-bit words, in one of which each key sets a few bits.
+_KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
+_FILTER_ROW_BYTES = 4 * _WORD_BYTES
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -42,9 +48,50 @@ def lookup_tables(rows: DataFrame, tag: str, names: Iterable[str]) -> dict[str,
     }
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["left", "semi"]
+) -> DataFrame:
+    """Join rows of which few have a match, without shuffling all the others.
+
+    If ``lookup`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled for the exact join. The filter keeps to the same limit,
+    so with ever more keys it lets more rows pass. Both sides are read more than once, and should
+    be stored or materialized.
+    """
+    count, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(lookup)))).first()
+    limit = _broadcast_limit(rows)
+    words = min(count // _KEYS_PER_WORD + 1, limit // _FILTER_ROW_BYTES)
+    # Equal values of different types have different hashes.
+    hash_alike = rows.select(*keys).dtypes == lookup.select(*keys).dtypes
+    if size <= limit or words < 1 or not hash_alike:
+        return rows.join(_with_strategy(lookup, size), list(keys), how)
+
+    hashed, known = (side.withColumn("_digest", F.xxhash64(*keys)) for side in (rows, lookup))
+    word, bits = _filter_place(F.col("_digest"), words)
+    bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = hashed.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, others = (
+        tested.filter(side).drop("_digest", *bloom.columns) for side in (may_match, ~may_match)
+    )
+    joined = candidates.join(_with_strategy(lookup, size), list(keys), how)
+    return joined if how == "semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _filter_place(digest: Column, words: int) -> tuple[Column, Column]:
+    """Which of a Bloom filter's ``words`` a key belongs to, and the bits that it sets there."""
+    one = F.lit(1).cast("bigint")
+    *picks, rest = (F.shiftrightunsigned(digest, 6 * step) for step in range(_BITS_PER_KEY + 1))
+    bits = (F.call_function("shiftleft", one, pick.bitwiseAND(63).cast("int")) for pick in picks)
+    return rest % words, reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _with_strategy(rows: DataFrame, size_bytes: int | None) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if (size_bytes or 0) <= limit else rows.hint("merge")
+    return F.broadcast(rows) if (size_bytes or 0) <= _broadcast_limit(rows) else rows.hint("merge")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.grouping import last_per_key
-from aerolag.operators.lookup import lookup_table
+from aerolag.operators.lookup import lookup_table, sparse_join
 from aerolag.plans.history.load import store_flights, with_delay_label
 from aerolag.plans.models.names import refresh_names
 from aerolag.sources.flight_csv import flight_records, read_deliveries
@@ -74,10 +74,9 @@ class Merge:
 
     def outcome(self) -> DataFrame:
         """The whole history after the commit, with this merge's ``merge_action`` for each row."""
-        actions = lookup_table(self.incoming.select(*IDENTITY, "merge_action"))
+        actions = self.incoming.select(*IDENTITY, "merge_action")
         return (
-            with_identity(FlightHistory(self.store).read())
-            .join(actions, IDENTITY, "left")
+            sparse_join(with_identity(FlightHistory(self.store).read()), actions, IDENTITY, "left")
             .select(*FLIGHT_RECORD.names, "merge_action")
             .fillna({"merge_action": "untouched"})
         )
@@ -95,7 +94,7 @@ def plan_merge(store: Store, delivered: CsvFiles) -> Merge:
         last_delivered(delivered), months=F.collect_set(F.struct("year", "month"))
     )
     stored = with_identity(history.read(mentioned["months"]))
-    replaced = materialize(stored.join(lookup_table(latest.select(*IDENTITY)), IDENTITY, "semi"))
+    replaced = materialize(sparse_join(stored, latest.select(*IDENTITY), IDENTITY, "semi"))
 
     record = F.struct(*FLIGHT_RECORD.names)
     reports = replaced.groupBy(*IDENTITY).agg(

@@ -12,7 +12,8 @@ from secrets import randbits
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.conditions import all_of
+from aerolag.functions.text import quoted
+from aerolag.operators.lookup import sparse_join
 from aerolag.operators.projection import with_column_once
 from aerolag.storage.layouts import SMALL_PAGES, Layout, Partition, interleaved_sql
 from aerolag.storage.store import Store, Table
@@ -67,14 +68,14 @@ class FlightHistory:
         revised = {partition for partition in partitions if partition[0] != "0"}
         if not revised:
             return rows.drop("revision")
-        newest = with_identity(self.table.read(revised)).groupBy(*IDENTITY)
-        superseded = all_of(F.col(f"old.{name}") == F.col(f"new.{name}") for name in IDENTITY)
-        current = with_identity(rows).alias("old").join(
-            newest.agg(F.max("revision").alias("newest")).alias("new"),
-            superseded & (F.col("revision") < F.col("newest")),
-            "left_anti",
+        corrections = with_identity(self.table.read(revised))
+        newest = corrections.groupBy(*IDENTITY).agg(F.max("revision").alias("newest"))
+        return (
+            sparse_join(with_identity(rows), newest, IDENTITY, "left")
+            .filter(F.isnull("newest") | (F.col("revision") >= F.col("newest")))
+            .select(*map(quoted, rows.columns))
+            .drop("revision")
         )
-        return current.drop("revision", "_airline", "_origin")
 
     def replace(self, flights: DataFrame, count: int) -> None:
         """Make these flights, of which there are about ``count``, the whole history."""
