@@ -8,11 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from aerolag.catalog import find_queries
 from aerolag.learning.evaluation import FIRST_HELD_OUT_MONTH, evaluate, split_in_time
 from aerolag.learning.inputs import SCHEDULE_INPUTS
-from aerolag.learning.model import DelayModel, logistic_regression
+from aerolag.learning.model import DelayModel, TrainingSet, logistic_regression
 from aerolag.learning.prediction import train_classifier
 from aerolag.learning.risk_board import BOARD_TABLE, prepare_risk_model, serve_feeds
 from aerolag.learning.scoring import calibration, score_delivery
@@ -174,6 +175,31 @@ def test_certainty_falls_into_the_last_band(spark):
     assert bands.collect() == [(0.0, 0.5, 2, 0.125, 0.5), (0.5, 1.0, 2, 0.75, 0.5)]
 
 
+def test_candidates_share_their_input_vectors(spark, store, year_dir, monkeypatch):
+    session, assembled, transform = spark.newSession(), [], VectorAssembler.transform
+
+    def counting(assembler, rows):
+        assembled.append(rows.sparkSession)
+        return transform(assembler, rows)
+
+    monkeypatch.setattr(VectorAssembler, "transform", counting)
+    candidates = {str(penalty): logistic_regression(penalty) for penalty in (1.0, 10.0, 100.0)}
+    tune(stg_flights(session, year_dir), store, candidates, periods=1, inputs=SCHEDULE_INPUTS)
+    # Once to train the candidates, once to validate them, and once to train the winner.
+    assert assembled.count(session) == 3
+
+
+def test_a_forest_is_the_same_on_shared_vectors_as_on_its_own(spark, year_dir):
+    flights = stg_flights(spark, year_dir)
+    training = TrainingSet.of(flights, SCHEDULE_INPUTS)
+    forest = default_candidates()["random forest, 20 trees of depth 6"]
+    shared, alone = (
+        model.score(flights, "chance").select("record_id", "chance").toArrow()
+        for model in (*training.fit_each([forest]), training.fit(forest))
+    )
+    assert_same_rows(shared, alone)
+
+
 def test_tuning_stores_the_better_candidate(spark, store, year_dir):
     flights = read_flights_with_weather(spark, year_dir)
     candidates = {"blunt": logistic_regression(penalty=1000.0), "sharp": logistic_regression()}
