@@ -36,8 +36,11 @@ class Layout:
         together = (*self.partition_by, *self.cluster_by)
         if together:
             rows = rows.hint("rebalance", *together)
-        order = [F.expr(key) for key in (*self.partition_by, *self.sort_by)]
-        return rows.sortWithinPartitions(*order) if order else rows
+        # A sort would evaluate an expression at every comparison, so it gets a column instead.
+        computed = {key: f"_key{n}" for n, key in enumerate(self.sort_by) if not key.isidentifier()}
+        keyed = rows.select("*", *(F.expr(key).alias(name) for key, name in computed.items()))
+        order = [computed.get(key, key) for key in (*self.partition_by, *self.sort_by)]
+        return keyed.sortWithinPartitions(*order).drop(*computed.values()) if order else rows
 
 
 AS_COMPUTED = Layout()

@@ -5,6 +5,8 @@ import pytest
 from aerolag.operators.lookup import BROADCAST_LIMIT_SETTING, sparse_join
 from aerolag.plans.history import merge
 from aerolag.plans.history.load import store_flights
+from aerolag.plans.models.names import open_store
+from aerolag.plans.models.staging import STAGING_VIEW
 from aerolag.storage.store import Store
 from tests import builders as make
 from tests.comparison import assert_same_rows
@@ -59,3 +61,12 @@ def test_a_merge_finds_and_marks_its_flights_without_shuffling_the_history(store
     actions = added.outcome().groupBy("merge_action").count()
     assert shuffled_rows(actions) < STORED / 4
     assert_same_rows(actions, [("untouched", STORED), ("inserted", 60)])
+
+
+def test_staging_applies_corrections_without_shuffling_the_history(spark, store):
+    merge.plan_merge(store, delayed(store, range(1, 61))).commit()
+    later = Store(session_with_limit(spark, 1000), store.root)
+    open_store(later)
+    delays = later.spark.table(STAGING_VIEW).groupBy("departure_delay_min").count()
+    assert shuffled_rows(delays) < STORED / 4
+    assert_same_rows(delays, [(0.0, STORED - 60), (45.0, 60)])

@@ -21,6 +21,7 @@ from aerolag.sources.state_feed import positions
 from aerolag.sources.tables import scan_table
 from aerolag.sources.text_files import CsvFiles
 from aerolag.sources.weather_feed import observations
+from aerolag.storage.layouts import Layout
 from aerolag.storage.scratch import materialize
 from aerolag.storage.store import Store
 
@@ -60,6 +61,13 @@ def test_features_are_attached_without_shuffling_the_flights(session, odd_dir):
     assert (plan.count("FileScan"), plan.count("BroadcastHashJoin"), shuffles_in(plan)) == (1, 6, 0)
 
 
+def test_a_computed_sort_key_is_evaluated_before_the_sort(session):
+    rows = Layout(sort_by=("id % 3", "id")).arrange(session.range(6, numPartitions=1))
+    (sort,) = (line for line in plan_of(rows).splitlines() if "Sort" in line)
+    assert "%" not in sort
+    assert rows.collect() == [(0,), (3,), (1,), (4,), (2,), (5,)]
+
+
 def test_csv_records_are_split_once_where_they_lie(session, odd_dir):
     files = CsvFiles.of_lines(scan_table(session, odd_dir, "flight_csv_lines"))
     plan = plan_of(flight_records(files).filter("cancelled = 0 AND month > 1"), "formatted")
