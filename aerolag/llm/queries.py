@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm.corpus import read_corpus_table
+from aerolag.llm.corpus import growing, read_corpus_table, stored
 from aerolag.llm.decontamination import flag_contamination
 from aerolag.llm.embedding_dedup import embedding_classes
 from aerolag.llm.html_extraction import extract_main_text
@@ -12,22 +12,29 @@ from aerolag.llm.language_id import identify_languages, learn_languages
 from aerolag.llm.language_model import train_language_model
 from aerolag.llm.line_dedup import dedup_lines
 from aerolag.llm.packing import best_fit, token_pieces
-from aerolag.llm.substring_dedup import remove_repeated_substrings
+from aerolag.llm.substring_dedup import remove_repeated_substrings, repeated_passages
 from aerolag.llm.token_counts import count_tokens
 
 TOKEN_LIMIT = 512
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and the digest of what is left."""
+    """What each document loses to repeats of 400 bytes, and the digest of what is left.
+
+    A repeated passage of over 50 words may be shorter than that and stay. ``n_repeated_words``
+    counts the input's words in such passages, whether they are removed or not.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
-    return remove_repeated_substrings(documents, length=400).select(
+    words = F.sum(F.col("end") - F.col("start")).alias("n_repeated_words")
+    repeated = stored(repeated_passages(documents, length=51).groupBy("doc_id").agg(words))
+    digests = remove_repeated_substrings(documents, length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return digests.join(growing(repeated), "doc_id", "left").fillna({"n_repeated_words": 0})
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ the same offset, so only the suffixes at anchors need sorting, one in about 150
 4. A window is repeated if another anchor agrees with all of it, both after and before the anchor.
 
 Hashes only choose and route suffixes. Every removal rests on a comparison of the bytes themselves.
+
+The same steps find repeated passages of words. Windows and positions then count words, not bytes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, count
 from typing import NamedTuple
@@ -35,12 +37,15 @@ from aerolag.llm.arrays import (
     hash_slices,
     octets,
     sort_order,
+    word_hashes,
 )
 from aerolag.llm.corpus import document_texts, scratch_tables, stored, text_bytes
 from aerolag.llm.exchange import recurring_entries
 from aerolag.llm.string_merge import front_code, front_decode, merge_runs, shared_prefixes
 
 _SUFFIXES_AT_ONCE = 30_000
+# Words can be of any length, so a suffix counts once more for every so many of its bytes.
+_SUFFIX_BYTES = 1024
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
@@ -74,6 +79,36 @@ class _Suffix(NamedTuple):
     crowded: bool
 
 
+class _Unit(NamedTuple):
+    """What the length of a window is counted in.
+
+    ``sketch`` turns texts into one byte per unit, from which anchors are chosen. ``split`` gives
+    the units of a text, ``join`` makes a string of some, and ``size`` counts the whole units in
+    any prefix of such a string. ``width`` is the bytes per unit that buckets are planned for.
+    """
+
+    sketch: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    split: Callable[[bytes], Sequence]
+    join: Callable[[Sequence], bytes]
+    size: Callable[[bytes], int]
+    width: int
+
+
+def _word_sketch(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = word_hashes(texts)
+    return hashes.astype(np.uint8), bounds
+
+
+_BYTES = _Unit(sketch=byte_buffer, split=bytes, join=bytes, size=len, width=1)
+_WORDS = _Unit(
+    sketch=_word_sketch,
+    split=bytes.split,
+    join=lambda words: b" ".join([*words, b""]),
+    size=lambda string: string.count(b" "),
+    width=4,
+)
+
+
 def remove_repeated_substrings(
     documents: DataFrame, length: int = 400, crowded_seed: int = 100_000
 ) -> DataFrame:
@@ -88,35 +123,55 @@ def remove_repeated_substrings(
     A seed with more than ``crowded_seed`` anchors would overfill its bucket. Its windows are sorted
     as suffixes of their own and spread over all buckets, which gives the same result.
     """
+    texts = document_texts(documents)
+    spans = _repeated_spans(texts, _BYTES, length, crowded_seed)
+    # This join and the one with the anchors read the same shuffle of the texts.
+    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
+
+
+def repeated_passages(
+    documents: DataFrame, length: int = 51, crowded_seed: int = 100_000
+) -> DataFrame:
+    """Find the words covered by a sequence of ``length`` words that also starts anywhere else.
+
+    Gives per maximal passage its ``doc_id`` and its word positions from ``start`` up to ``end``,
+    however few bytes it has. Words lie between ASCII white space of any kind and amount, and are
+    compared byte for byte. All other rules are those of ``remove_repeated_substrings``.
+    """
+    spans = _repeated_spans(document_texts(documents), _WORDS, length, crowded_seed)
+    return spans.mapInArrow(_passages, from_arrow_schema(pa.schema(_REPEAT)))
+
+
+def _repeated_spans(texts: DataFrame, unit: _Unit, length: int, crowded_seed: int) -> DataFrame:
+    """Per document with repeated windows, the sorted ``spans`` that cover them and may overlap."""
     if length < 1:
         raise ValueError("length must be positive")
     seed = max(1, length // 4)
-    texts = document_texts(documents)
-    with scratch_tables(documents.sparkSession) as store:
+    with scratch_tables(texts.sparkSession) as store:
         recurring = recurring_entries(
             texts,
-            partial(_anchors, length=length, seed=seed),
-            ["start", "anchor", "end"],
-            2 * text_bytes(texts) // (length - seed + 2),
+            partial(_anchors, unit=unit, length=length, seed=seed),
+            ["start", "anchor", "end", "weight"],
+            2 * text_bytes(texts) // unit.width // (length - seed + 2),
             store,
         ).withColumn("crowded", F.col("holders") > crowded_seed)
         windows = F.col("end") - F.col("start") - length + 1
+        suffixes = F.when(F.col("crowded"), windows).otherwise(1) * F.col("weight")
         anchors = stored(
             recurring.groupBy("doc_id").agg(
                 F.collect_list(F.struct("start", "anchor", "end", "crowded")).alias("anchors"),
-                F.sum(F.when(F.col("crowded"), windows).otherwise(1)).alias("suffixes"),
+                F.sum(suffixes).alias("suffixes"),
             )
         )
     buckets = (anchors.agg(F.sum("suffixes")).first()[0] or 0) // _SUFFIXES_AT_ONCE + 1
 
     def repeats_in(runs: pa.Table) -> pa.Table:
-        return _merge_bucket(runs, length, seed)
+        return _merge_bucket(runs, unit, length, seed)
 
-    # Both joins read the same shuffle of the texts.
-    spans = (
+    return (
         texts.join(anchors.drop("suffixes"), "doc_id")
         .mapInArrow(
-            partial(_sorted_runs, length=length, seed=seed, buckets=buckets),
+            partial(_sorted_runs, unit=unit, length=length, seed=seed, buckets=buckets),
             from_arrow_schema(_RUNS),
         )
         .groupBy("bucket")
@@ -124,15 +179,14 @@ def remove_repeated_substrings(
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
 
 
-def _anchors(batch: pa.RecordBatch, length: int, seed: int) -> np.ndarray:
-    """Per anchor: the hash of its seed, its document, and the start, anchor and end positions."""
-    data, bounds = byte_buffer(batch["text"])
+def _anchors(batch: pa.RecordBatch, unit: _Unit, length: int, seed: int) -> np.ndarray:
+    """Per anchor: its seed's hash, its document, the start, anchor and end positions, a weight."""
+    data, bounds = unit.sketch(batch["text"])
     windows = len(data) - length + 1
     if windows <= 0:
-        return np.empty((5, 0), np.int64)
+        return np.empty((6, 0), np.int64)
     changes, lowest = _window_minima(data, windows, length - seed + 1, min(seed, 8))
     cuts = np.unique(np.concatenate((changes, bounds, bounds - length + 1)).clip(0, windows))
     start, end = cuts[:-1], cuts[1:] - 1 + length
@@ -142,7 +196,9 @@ def _anchors(batch: pa.RecordBatch, length: int, seed: int) -> np.ndarray:
     anchor = lowest[np.searchsorted(changes, start, "right") - 1]
     key = hash_slices(data, anchor, np.full(len(anchor), seed)).view(np.int64)
     positions = np.stack((start, anchor, end)) - bounds[document]
-    return np.vstack((key, batch["doc_id"].to_numpy()[document], positions))
+    width = pc.binary_length(batch["text"]).to_numpy()[document] // np.diff(bounds)[document]
+    weight = 1 + (end - start) * width // _SUFFIX_BYTES
+    return np.vstack((key, batch["doc_id"].to_numpy()[document], positions, weight))
 
 
 def _window_minima(
@@ -165,19 +221,20 @@ def _window_minima(
 
 
 def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], length: int, seed: int, buckets: int
+    batches: Iterator[pa.RecordBatch], unit: _Unit, length: int, seed: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of some documents and cut them into one front-coded run per bucket."""
     settled: list[tuple[int, int, int]] = []
     distinct = (
         entry
-        for some in batched(_suffixes(batches), _SUFFIXES_AT_ONCE)
-        for entry in _without_copies(some, settled)
+        for some in _portions(_suffixes(batches, unit))
+        for entry in _without_copies(some, unit, settled)
     )
-    for some in batched(_spread_crowds(distinct, length), _SUFFIXES_AT_ONCE):
+    for some in _portions(_spread_crowds(distinct, unit, length)):
         runs = defaultdict(list)
-        for suffix, place in sorted(_without_copies(some, settled)):
-            address = xxh3_64_intdigest(suffix.after if suffix.crowded else suffix.after[:seed])
+        for suffix, place in sorted(_without_copies(some, unit, settled)):
+            leading = unit.split(suffix.after)[: length if suffix.crowded else seed]
+            address = xxh3_64_intdigest(unit.join(leading))
             runs[address % buckets].append((suffix.after, suffix.before, *place))
         rows = []
         for number, (bucket, run) in enumerate(runs.items()):
@@ -187,18 +244,31 @@ def _sorted_runs(
         yield pa.record_batch(list(zip(*rows)), schema=_RUNS)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Suffix, Place]]:
+def _portions(entries: Iterable[tuple[_Suffix, Place]]) -> Iterator[list[tuple[_Suffix, Place]]]:
+    """Cut entries into lists of ``_SUFFIXES_AT_ONCE`` suffixes, or fewer if they are long."""
+    held, weight = [], 0
+    for suffix, place in entries:
+        held.append((suffix, place))
+        weight += 1 + (len(suffix.before) + len(suffix.after)) // _SUFFIX_BYTES
+        if weight >= _SUFFIXES_AT_ONCE:
+            yield held
+            held, weight = [], 0
+    if held:
+        yield held
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], unit: _Unit) -> Iterator[tuple[_Suffix, Place]]:
     for chunk in chunks(batches):
-        texts = chunk["text"].cast(pa.large_binary()).to_pylist()
+        texts = list(map(unit.split, chunk["text"].cast(pa.large_binary()).to_pylist()))
         doc_ids, found = chunk["doc_id"].to_pylist(), chunk["anchors"]
         columns = (pc.list_parent_indices(found), *found.flatten().flatten())
         for row, start, anchor, end, crowded in zip(*(column.to_pylist() for column in columns)):
-            text = texts[row]
-            yield _Suffix(text[anchor:end], text[start:anchor], crowded), (doc_ids[row], anchor)
+            after, before = unit.join(texts[row][anchor:end]), unit.join(texts[row][start:anchor])
+            yield _Suffix(after, before, crowded), (doc_ids[row], anchor)
 
 
 def _without_copies(
-    entries: Iterable[tuple[_Suffix, Place]], settled: list[tuple[int, int, int]]
+    entries: Iterable[tuple[_Suffix, Place]], unit: _Unit, settled: list[tuple[int, int, int]]
 ) -> Iterator[tuple[_Suffix, Place]]:
     """Each distinct suffix once. Copies are repeats already, and go to ``settled`` instead."""
     places_of = defaultdict(list)
@@ -207,7 +277,7 @@ def _without_copies(
     for suffix, places in places_of.items():
         if len(places) > 1:
             settled += (
-                (doc_id, anchor - len(suffix.before), anchor + len(suffix.after))
+                (doc_id, anchor - unit.size(suffix.before), anchor + unit.size(suffix.after))
                 for doc_id, anchor in places
                 if anchor >= 0
             )
@@ -215,20 +285,20 @@ def _without_copies(
 
 
 def _spread_crowds(
-    entries: Iterable[tuple[_Suffix, Place]], length: int
+    entries: Iterable[tuple[_Suffix, Place]], unit: _Unit, length: int
 ) -> Iterator[tuple[_Suffix, Place]]:
     """Replace each suffix with a crowded seed by one suffix for each of its windows."""
     for suffix, (doc_id, anchor) in entries:
         if not suffix.crowded:
             yield suffix, (doc_id, anchor)
             continue
-        whole, start = suffix.before + suffix.after, anchor - len(suffix.before)
+        whole, start = unit.split(suffix.before + suffix.after), anchor - unit.size(suffix.before)
         for shift in range(len(whole) - length + 1):
             place = (doc_id, start + shift) if anchor >= 0 else _NOWHERE
-            yield _Suffix(whole[shift : shift + length], b"", True), place
+            yield _Suffix(unit.join(whole[shift : shift + length]), b"", True), place
 
 
-def _merge_bucket(runs: pa.Table, length: int, seed: int) -> pa.Table:
+def _merge_bucket(runs: pa.Table, unit: _Unit, length: int, seed: int) -> pa.Table:
     """Merge the runs of one bucket and give the repeated spans among its suffixes."""
     shared, tails = runs["shared"].to_pylist(), runs["tails"].to_pylist()
     cursors = [count(start) for start in bounds_of([len(run) for run in shared])]
@@ -238,8 +308,10 @@ def _merge_bucket(runs: pa.Table, length: int, seed: int) -> pa.Table:
     def in_order(name: str) -> pa.ChunkedArray:
         return pc.list_flatten(runs[name]).take(order)
 
-    sizes = in_order("shared").to_numpy() + pc.binary_length(in_order("tails")).to_numpy()
-    back, ahead = _repeated_extents(common, sizes, in_order("before").to_pylist(), length, seed)
+    strings = [string for run in map(front_decode, shared, tails) for string, _ in run]
+    after, before = [strings[index] for index in order], in_order("before").to_pylist()
+    common, sizes = _prefix_sizes(after, common, unit), np.array(list(map(unit.size, after)))
+    back, ahead = _repeated_extents(common, sizes, before, unit, length, seed)
     anchors = in_order("anchors").to_numpy()
     found = pa.table([in_order("doc_ids"), anchors - back, anchors + ahead], pa.schema(_REPEAT))
     settled = pc.list_flatten(runs["settled"]).combine_chunks()
@@ -247,8 +319,13 @@ def _merge_bucket(runs: pa.Table, length: int, seed: int) -> pa.Table:
     return pa.concat_tables([found, pa.Table.from_struct_array(settled)])
 
 
+def _prefix_sizes(strings: list[bytes], ends: Iterable[int], unit: _Unit) -> np.ndarray:
+    """How many whole units each string has before its byte position in ``ends``."""
+    return np.array([unit.size(string[:end]) for string, end in zip(strings, ends)])
+
+
 def _repeated_extents(
-    common: np.ndarray, sizes: np.ndarray, before: list[bytes], length: int, seed: int
+    common: np.ndarray, sizes: np.ndarray, before: list[bytes], unit: _Unit, length: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """How far repeated windows reach back from, and ahead of, each anchor in suffix order.
 
@@ -256,10 +333,11 @@ def _repeated_extents(
     interval of the common-prefix array, and their reversed contexts in one interval of their own.
     """
     total = len(before)
-    contexts = [context[::-1] for context in before]
+    contexts = [unit.join(unit.split(context)[::-1]) for context in before]
     by_context = sorted(range(total), key=contexts.__getitem__)
-    common_before = np.array(shared_prefixes([contexts[index] for index in by_context]))
-    context_rank, reach = np.argsort(by_context), np.array([len(context) for context in before])
+    contexts = [contexts[index] for index in by_context]
+    common_before = _prefix_sizes(contexts, shared_prefixes(contexts), unit)
+    context_rank, reach = np.argsort(by_context), np.array(list(map(unit.size, before)))
 
     back, ahead = np.zeros(total, np.int64), np.zeros(total, np.int64)
     for offset in range(length - seed + 1):
@@ -274,18 +352,31 @@ def _repeated_extents(
     return back, ahead
 
 
+def _maximal(found: pa.Array) -> list[list[tuple[int, int]]]:
+    """Join each document's sorted spans where they touch."""
+    joined = [[] for _ in range(len(found))]
+    columns = (pc.list_parent_indices(found), *found.flatten().flatten())
+    for row, start, end in zip(*(column.to_pylist() for column in columns)):
+        spans = joined[row]
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
+        else:
+            spans.append((start, end))
+    return joined
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = zip(batch["doc_id"].to_pylist(), _maximal(batch["spans"]))
+        rows = [(doc_id, *span) for doc_id, spans in found for span in spans]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _REPEAT))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's sorted spans where they touch, and cut them out of its text."""
+    """Cut each document's spans out of its text."""
     for chunk in chunks(batches):
         texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-        removed = [[] for _ in texts]
-        columns = (pc.list_parent_indices(chunk["spans"]), *chunk["spans"].flatten().flatten())
-        for row, start, end in zip(*(column.to_pylist() for column in columns)):
-            spans = removed[row]
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-            else:
-                spans.append((start, end))
+        removed = _maximal(chunk["spans"])
         kept = list(map(_outside, texts, removed))
         yield pa.record_batch([chunk["doc_id"], list(map(len, texts)), removed, kept], _RESULT)
 

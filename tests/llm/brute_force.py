@@ -30,6 +30,17 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, i
     return results
 
 
+def repeated_words(texts: list[str | None], length: int) -> list[list[int]]:
+    """The positions of each text's words that a repeated sequence of ``length`` words covers."""
+    split = [(text or "").encode().split() for text in texts]
+    windows = [[tuple(w[i : i + length]) for i in range(len(w) - length + 1)] for w in split]
+    seen = Counter(window for own in windows for window in own)
+    return [
+        sorted({i + k for i, window in enumerate(own) if seen[window] > 1 for k in range(length)})
+        for own in windows
+    ]
+
+
 def components(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
     """The least position that links reach from each position."""
     labels = list(range(count))

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, prose, reworded
 from tests.parallel import run_ahead
 
 COLUMNS = {
-    queries.repeated_substrings: "doc_id n_bytes n_removed n_spans kept_sha256",
+    queries.repeated_substrings: "doc_id n_bytes n_removed n_spans kept_sha256 n_repeated_words",
     queries.similar_documents: "doc_id n_shingles component_id",
     queries.page_texts: "page_id url text n_chars",
     queries.deduplicated_lines: "doc_id n_lines n_dropped kept_sha256",
@@ -114,9 +114,19 @@ def test_repeats_in_the_sample_match_brute_force(result_of, sample, name, tables
             sample["doc_id"].to_pylist(), texts, brute_force.without_repeats(texts, 400)
         )
     ]
+    repeated = brute_force.repeated_words(texts, 51)
+    expected = [(*row, len(words)) for row, words in zip(expected, repeated)]
     assert_same_rows(result_of(name, tables), expected)
 
 
+def test_a_shared_passage_of_over_fifty_words_is_counted_even_if_too_short_to_cut(spark, tmp_path):
+    passages = [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("ab", (51, 50))]
+    texts = [f"{n} {passage} {n}" for passage in passages for n in range(2)]
+    data_dir = write_tables(tmp_path, documents=list(enumerate(texts)))
+    found = by_id(queries.repeated_substrings(spark, data_dir), "n_removed", "n_repeated_words")
+    assert found == [(0, 51), (0, 51), (0, 0), (0, 0)]
+
+
 @on_sample("document_languages")
 def test_held_out_sample_documents_get_their_language(result_of, sample, name, tables):
     found = result_of(name, tables).sort_by("doc_id").to_pandas()

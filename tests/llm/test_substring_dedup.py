@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from aerolag.llm import string_merge, substring_dedup
 from aerolag.llm.string_merge import front_code, front_decode, merge_runs
-from aerolag.llm.substring_dedup import remove_repeated_substrings
+from aerolag.llm.substring_dedup import remove_repeated_substrings, repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -18,6 +18,13 @@ def merged(runs):
     return merge_runs([front_decode(*front_code(run)) for run in runs])
 
 
+def passages_in(spark, texts, *settings):
+    found = [[] for _ in texts]
+    for doc_id, *span in sorted(repeated_passages(documents(spark, texts), *settings).collect()):
+        found[doc_id].append(tuple(span))
+    return found
+
+
 @given(st.lists(st.lists(st.text("ab\0", max_size=40).map(str.encode)).map(sorted), max_size=7))
 def test_merging_sorts_and_knows_what_neighbours_share(runs):
     cursors = [iter(run) for run in runs]
@@ -70,3 +77,40 @@ def test_patchworks_of_shared_passages_match_brute_force(spark, monkeypatch, len
     result = remove_repeated_substrings(documents(spark, texts), length, crowded_seed)
     found = [(kept, len(spans)) for kept, spans in by_id(result, "kept", "removed")]
     assert found == brute_force.without_repeats(texts, length)
+
+
+def test_passages_match_by_whole_words_whatever_their_spacing(spark):
+    words, own = ([f"{mark}{n}" for n in range(51)] for mark in "éz")
+    passage = " ".join([*words[:25], "middle", *words[26:]])
+    expected = {
+        f"one two {passage} three": [(2, 53)],
+        passage.replace(" ", " \t\r\n"): [(0, 51)],
+        " ".join([*own, "and", *own, *own]): [(0, 51), (52, 154)],
+        passage.replace("middle", "Middle"): [],
+        f"x{passage}": [],
+        f"{passage}x": [],
+        passage[: passage.index("middle")]: [],
+        passage[passage.index("middle") :]: [],
+        "a " * 51: [],
+        "b " * 52: [(0, 52)],
+        **dict.fromkeys(ODD_TEXTS, []),
+    }
+    assert passages_in(spark, list(expected)) == list(expected.values())
+
+
+@pytest.mark.parametrize(("length", "crowded_seed"), [(3, 100_000), (51, 100_000), (20, 3)])
+def test_patchworks_of_shared_words_match_brute_force(spark, monkeypatch, length, crowded_seed):
+    monkeypatch.setattr(substring_dedup, "_SUFFIXES_AT_ONCE", 150)
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 500)
+    dice = Random(length)
+    source = dice.choices(["a", "A", "aa", "a\0", "ba", "é", "a\xa0a", "long" * 60], k=3000)
+
+    def patch():
+        start = int(dice.random() ** 3 * 2900)
+        return dice.choice(" \n\v").join(source[start : start + dice.randrange(2 * length)])
+
+    texts = [" ".join(patch() for _ in range(dice.randrange(6))) for _ in range(150)]
+    texts += [" ".join(source[2000:2100])] * 40
+    found = passages_in(spark, texts, length, crowded_seed)
+    covered = [[word for span in spans for word in range(*span)] for spans in found]
+    assert covered == brute_force.repeated_words(texts, length)
