@@ -72,9 +72,13 @@ def reopen_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = Store(spark.newSession(), root), Store(spark.newSession(), root)
     build_models(store_flights(read_table(earlier.spark, data_dir, "flights"), earlier), earlier)
 
+    # A phase's report is bound to the files that the names stand for at its end, which later writes
+    # leave in place. All are counted in one query, so phases that share a model share its scan.
+    phases = []
+
     def record(phase: str) -> None:
         models = describe_models(later).drop("stored_as")
-        report.table("phases").append(models.select(F.lit(phase).alias("phase"), "*"))
+        phases.append(models.select(F.lit(phase).alias("phase"), "*"))
 
     open_store(later)
     record("opened")
@@ -82,4 +86,5 @@ def reopen_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     record("merged")
     build_models(later.spark.table(FLIGHTS_TABLE), later)
     record("rebuilt")
+    report.table("phases").append(reduce(DataFrame.unionByName, phases))
     return report.read("phases")

@@ -1,12 +1,21 @@
-"""Measuring how much a result shuffles."""
+"""Measuring how much a result shuffles and scans."""
 
 from pyspark.sql import DataFrame
 
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Compute rows, and count what all the shuffles of their plan wrote."""
+    return sum(_measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten"))
+
+
+def rows_per_scan(rows: DataFrame) -> list[int]:
+    """Compute rows, and count what each file scan of their plan read."""
+    return _measured(rows, "FileSourceScanExec", "numOutputRows")
+
+
+def _measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
     rows.collect()
-    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    values, pending = [], [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -15,6 +24,6 @@ def shuffled_rows(rows: DataFrame) -> int:
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
-        elif kind == "ShuffleExchangeExec":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-    return total
+        elif kind == operator:
+            values.append(node.metrics().apply(metric).value())
+    return values
