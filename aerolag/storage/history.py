@@ -5,19 +5,24 @@ Corrections are few and scattered over all months. Each merge files its own unde
 folds the revisions back into revision 0 whenever reads have grown slower than is wanted.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import replace
 from secrets import randbits
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.text import quoted
 from aerolag.operators.lookup import sparse_join
 from aerolag.operators.projection import with_column_once
+from aerolag.session import overriding
 from aerolag.storage.layouts import SMALL_PAGES, Layout, Partition, interleaved_sql
 from aerolag.storage.store import Store, Table
 
+logger = logging.getLogger(__name__)
+
 FLIGHTS_TABLE = "flights"
 # What makes two reports the same flight. A report with a null here matches no other.
 IDENTITY = ["year", "month", "day", "flight_number", "_airline", "_origin"]
@@ -37,6 +42,11 @@ _LAST_CHANGE = "change_id"
 _NEXT_ID = "next_record_id"
 # How far apart ``monotonically_increasing_id`` starts the ids of consecutive tasks.
 _IDS_PER_TASK = 2**33
+# Only Spark's V2 Parquet reader answers an aggregate from the statistics in the files' footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 Month = tuple[int, int]
 
@@ -91,7 +101,7 @@ class FlightHistory:
         if "record_id" in self.table.read(()).columns:
             first_id = self.table.mark(_NEXT_ID)
             if first_id is None:
-                (first_id,) = self.table.read().agg(F.zeroifnull(F.max("record_id")) + 1).first()
+                first_id = self._id_above_stored()
             marks[_NEXT_ID] = first_id + records.rdd.getNumPartitions() * _IDS_PER_TASK
             records = records.withColumn("record_id", first_id + F.monotonically_increasing_id())
         revision = F.when(F.col("supersedes"), read_at).otherwise(0)
@@ -105,6 +115,16 @@ class FlightHistory:
         folded = _unrevised(self.read(months))
         self.table.append(folded, dropping=self._partitions(months), read_at=version)
 
+    def _id_above_stored(self) -> int:
+        following = F.zeroifnull(F.max("record_id")) + 1
+        try:
+            with overriding(self.table.spark, _FROM_FOOTERS):
+                return self.table.read().agg(following).first()[0]
+        except Py4JJavaError:
+            # A file whose ids are all null has no maximum. Any other fault fails the scan too.
+            logger.warning("the footers of %s give no last record_id; scanning it", self.table.path)
+            return self.table.read().agg(following).first()[0]
+
     def _partitions(self, months: Collection[Month] | None) -> set[Partition]:
         spelled = {(str(year), str(month)) for year, month in months or ()}
         return {p for p in self.table.partitions() if months is None or p[1:3] in spelled}
