@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.functions.conditions import holds
 from aerolag.operators.grouping import last_per_key
 from aerolag.operators.lookup import lookup_table, sparse_join
 from aerolag.plans.history.load import store_flights, with_delay_label
@@ -74,12 +75,30 @@ class Merge:
 
     def outcome(self) -> DataFrame:
         """The whole history after the commit, with this merge's ``merge_action`` for each row."""
-        actions = self.incoming.select(*IDENTITY, "merge_action")
-        return (
-            sparse_join(with_identity(FlightHistory(self.store).read()), actions, IDENTITY, "left")
-            .select(*FLIGHT_RECORD.names, "merge_action")
-            .fillna({"merge_action": "untouched"})
+        history = FlightHistory(self.store)
+        if history.state() == self.state_after:
+            marked = self._marked(*history.around_last_add())
+        else:
+            actions = self.incoming.select(*IDENTITY, "merge_action")
+            marked = sparse_join(with_identity(history.read()), actions, IDENTITY, "left")
+        rows = marked.select(*FLIGHT_RECORD.names, "merge_action")
+        return rows.fillna({"merge_action": "untouched"})
+
+    def _marked(self, before: DataFrame, written: DataFrame) -> DataFrame:
+        """The reports that outlived the commit and the records that it wrote, with their actions.
+
+        One join both drops the superseded reports and marks those that were sent again unchanged.
+        The written records need none, so new flights stay out of the lookup.
+        """
+        resent = self.incoming.filter("merge_action = 'updated'").select(*IDENTITY, "differs")
+        kept = (
+            sparse_join(with_identity(before), resent, IDENTITY, "left")
+            .filter(~holds(F.col("differs")))
+            .withColumn("merge_action", F.when(F.isnotnull("differs"), "updated"))
         )
+        action = F.when(F.col("supersedes"), "updated").otherwise("inserted")
+        added = written.withColumn("merge_action", action)
+        return kept.unionByName(added, allowMissingColumns=True)
 
 
 def plan_merge(store: Store, delivered: CsvFiles) -> Merge:

@@ -74,18 +74,15 @@ class FlightHistory:
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The current reports, of all months or only of some."""
         partitions = self._partitions(months)
-        rows = self.table.read(partitions)
-        revised = {partition for partition in partitions if partition[0] != "0"}
-        if not revised:
-            return rows.drop("revision")
-        corrections = with_identity(self.table.read(revised))
-        newest = corrections.groupBy(*IDENTITY).agg(F.max("revision").alias("newest"))
-        return (
-            sparse_join(with_identity(rows), newest, IDENTITY, "left")
-            .filter(F.isnull("newest") | (F.col("revision") >= F.col("newest")))
-            .select(*map(quoted, rows.columns))
-            .drop("revision")
-        )
+        return self._corrected(self.table.read(partitions), partitions)
+
+    def around_last_add(self) -> tuple[DataFrame, DataFrame]:
+        """The reports that were current before the last commit, an ``add``, and its records."""
+        revision = self.table.version() - 1
+        rows, is_added = self.table.read(), self.table.in_newest_write()
+        earlier = {p for p in self.table.partitions() if p[0] != str(revision)}
+        added = rows.filter(is_added).withColumn("supersedes", F.col("revision") == revision)
+        return self._corrected(rows.filter(~is_added), earlier), added.drop("revision")
 
     def replace(self, flights: DataFrame, count: int) -> None:
         """Make these flights, of which there are about ``count``, the whole history."""
@@ -115,6 +112,20 @@ class FlightHistory:
         folded = _unrevised(self.read(months))
         self.table.append(folded, dropping=self._partitions(months), read_at=version)
 
+    def _corrected(self, rows: DataFrame, partitions: set[Partition]) -> DataFrame:
+        """The stored ``rows`` that no correction in the ``partitions`` has superseded."""
+        revised = {partition for partition in partitions if partition[0] != "0"}
+        if not revised:
+            return rows.drop("revision")
+        corrections = with_identity(self.table.read(revised))
+        newest = corrections.groupBy(*IDENTITY).agg(F.max("revision").alias("newest"))
+        return (
+            sparse_join(with_identity(rows), newest, IDENTITY, "left")
+            .filter(F.isnull("newest") | (F.col("revision") >= F.col("newest")))
+            .select(*map(quoted, rows.columns))
+            .drop("revision")
+        )
+
     def _id_above_stored(self) -> int:
         following = F.zeroifnull(F.max("record_id")) + 1
         try:

@@ -15,7 +15,8 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolag.functions.text import quoted
@@ -72,6 +73,11 @@ class Table:
         folders = self._latest().folders
         return {_partition_of(f) for f in folders if _write_of(f) == _write_of(folders[-1])}
 
+    def in_newest_write(self) -> Column:
+        """A filter on ``read`` for the rows that were added last, which prunes whole folders."""
+        column, _, write = _write_of(self._latest().folders[-1]).partition("=")
+        return F.col(column) == write
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of the whole table or only of some partitions."""
         commit = self._latest()

@@ -10,7 +10,7 @@ from aerolag.plans.models.staging import STAGING_VIEW
 from aerolag.storage.store import Store
 from tests import builders as make
 from tests.comparison import assert_same_rows
-from tests.shuffles import shuffled_rows
+from tests.shuffles import rows_per_scan, shuffled_rows
 
 HEADER = "YEAR,MONTH,DAY,AIRLINE,FLIGHT_NUMBER,ORIGIN_AIRPORT,DEPARTURE_DELAY,CANCELLED"
 STORED = 3000
@@ -63,6 +63,20 @@ def test_a_merge_finds_and_marks_its_flights_without_shuffling_the_history(store
     assert_same_rows(actions, [("untouched", STORED), ("inserted", 60)])
 
 
+def test_the_outcome_of_many_corrections_scans_the_history_only_twice(store):
+    corrected = merge.plan_merge(store, delayed(store, range(1, 61)))
+    corrected.commit()
+    actions = corrected.outcome().groupBy("merge_action", "departure_delay").count()
+    assert sum(rows_per_scan(actions)) <= 2 * STORED + 60
+    assert_same_rows(actions, [("untouched", 0.0, STORED - 60), ("updated", 45.0, 60)])
+
+
+def test_the_outcome_of_mostly_new_flights_scans_the_history_once(store):
+    added = merge.plan_merge(store, delayed(store, range(STORED - 2, STORED + 60)))
+    added.commit()
+    assert sorted(rows_per_scan(added.outcome())) == [62, STORED]
+
+
 def test_staging_applies_corrections_without_shuffling_the_history(spark, store):
     merge.plan_merge(store, delayed(store, range(1, 61))).commit()
     later = Store(session_with_limit(spark, 1000), store.root)

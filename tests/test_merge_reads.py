@@ -39,3 +39,21 @@ def test_a_new_flight_gets_the_id_above_those_of_all_months(spark, store, ids, n
     store_flights(make.table(spark, "flights", flights), store)
     merge_of(store, {2: 45}).commit()
     assert_same_rows(FlightHistory(store).read().select("record_id"), zip([*ids, new_id]))
+
+
+def test_an_outcome_holds_earlier_corrections_repeats_and_unknown_flights(spark, store):
+    def outcome(merge):
+        return merge.outcome().select("flight_number", "departure_delay", "merge_action")
+
+    flights = (make.flight(record_id=1, flight_number=n) for n in (1, 1, 2, 3, 4, 4, None))
+    store_flights(make.table(spark, "flights", flights), store)
+    first = merge_of(store, {1: 10, 2: 10, 3: 10, 5: 10, 6: 10})
+    first.commit()
+    second = merge_of(store, {2: 10, 3: 20, 5: 20, 7: 20, "": 20})
+    second.commit()
+
+    rows = [(1, 10), (2, 10), (3, 20), (4, 0), (4, 0), (5, 20), (6, 10), (7, 20), (None, 0)]
+    for merge, updated, inserted in ((second, (2, 3, 5), (7,)), (first, (1, 2, 3), (5, 6))):
+        actions = dict.fromkeys(updated, "updated") | dict.fromkeys(inserted, "inserted")
+        expected = [(n, float(delay), actions.get(n, "untouched")) for n, delay in rows]
+        assert_same_rows(outcome(merge), expected)
