delay_chains: carry only what a chain can use of each leg

Symptom: Every leg went through two shuffles with its airports, delays and id, although a punctual leg can only end a chain. The second shuffle also held each leg's time twice.
Evidence: For 50 MB of input (2.0M flights) the three shuffles wrote 50, 61 and 6 MB. Of 1.9M legs sorted for the aggregate, 95,236 rows came out.
Fix: Punctual legs travel without their details, and find_runs builds its struct after the shuffle. It also drops lone legs before the aggregate's sort; without that, the narrower rows were packed into fewer tasks of up to 134 MB. The partition keys are unchanged, so busy aircraft and repeated reports spread as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 322 s, shuffle 1.25 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 273 MB; at 6 GB of input CPU 1196 -> 999 s, shuffle 8.15 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 346 -> 311 s, shuffle 1.25 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 273 MB.

@@ -79,18 +79,17 @@ def find_runs(
     must not have two rows at the same time.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
-    in_period = Window.partitionBy(key, "_lane").orderBy("_start")
-    singles = rows.select(
-        key,
-        period_number(time, period).alias("_lane"),
-        F.col(time).alias("_start"),
-        row.alias("first"),
-    ).withColumns(
+    in_period = Window.partitionBy(key, "_lane").orderBy(time)
+    placed = rows.withColumn("_lane", period_number(time, period)).withColumns(
         {
-            "_opens": F.lag("_start").over(in_period).isNull(),
-            "_closes": F.lead("_start").over(in_period).isNull(),
+            "_opens": F.lag(time).over(in_period).isNull(),
+            "_closes": F.lead(time).over(in_period).isNull(),
         }
     )
+    # The struct is built after the shuffle, which would otherwise carry each row's time twice.
+    singles = placed.select(
+        key, "_lane", "_opens", "_closes", F.col(time).alias("_start"), row.alias("first")
+    )
     singles = singles.withColumns(
         {
             "last": F.col("first"),
@@ -99,26 +98,39 @@ def find_runs(
             "peak": F.col("first")[peak] if peak else F.lit(None).cast("double"),
         }
     )
-    pieces = _join_pieces(singles, key, continues, step)
-
-    # Pieces at the edge of a period meet in one lane; the others are already whole runs.
     at_edge = F.col("_opens") | F.col("_closes")
     long_enough = F.col("length") >= min_length
-    pieces = pieces.filter(at_edge | long_enough)
+    pieces = _join_pieces(singles, key, continues, step, wanted=at_edge | long_enough)
+
+    # Pieces at the edge of a period meet in one lane; the others are already whole runs.
     pieces = pieces.withColumn("_lane", F.when(~at_edge, F.col("_lane")))
-    runs = _join_pieces(pieces, key, lambda a, b: F.col("_opens") & continues(a, b), step)
-    return runs.filter(long_enough).select(key, "first", "last", "length", "step_total", "peak")
+    runs = _join_pieces(
+        pieces, key, lambda a, b: F.col("_opens") & continues(a, b), step, wanted=long_enough
+    )
+    return runs.select(key, "first", "last", "length", "step_total", "peak")
+
 
+def _join_pieces(
+    pieces: DataFrame, key: str, continues: Link, step: Link | None, wanted: Column
+) -> DataFrame:
+    """Merge the consecutive pieces of each key and lane that continue one another.
 
-def _join_pieces(pieces: DataFrame, key: str, continues: Link, step: Link | None) -> DataFrame:
-    """Merge the consecutive pieces of each key and lane that continue one another."""
+    Only ``wanted`` results are kept. A piece that stays alone is judged before the aggregate,
+    which has to sort all that it is given.
+    """
     in_lane = Window.partitionBy(key, "_lane").orderBy("_start")
     before, first = F.col("_before"), F.col("first")
     bridge = F.when(F.col("_joins"), step(before, first)).otherwise(0.0) if step else F.lit(0.0)
     return (
         pieces.withColumn("_before", F.lag("last").over(in_lane))
         .withColumn("_joins", before.isNotNull() & holds(continues(before, first)))
-        .withColumn("_run", F.count_if(~F.col("_joins")).over(_so_far(in_lane)))
+        .withColumns(
+            {
+                "_run": F.count_if(~F.col("_joins")).over(_so_far(in_lane)),
+                "_next_joins": F.lead("_joins").over(in_lane),
+            }
+        )
+        .filter(F.col("_joins") | F.col("_next_joins") | wanted)
         .groupBy(key, "_lane", "_run")
         .agg(
             F.min("_start").alias("_start"),
@@ -130,6 +142,7 @@ def _join_pieces(pieces: DataFrame, key: str, continues: Link, step: Link | None
             F.max("_opens").alias("_opens"),
             F.max("_closes").alias("_closes"),
         )
+        .filter(wanted)
     )
 
 

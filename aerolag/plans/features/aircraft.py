@@ -32,6 +32,12 @@ def _legs(timed: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(reports, _LEG, ["record_id"])
 
 
+def _only_if_delayed(flights: DataFrame, *columns: str) -> DataFrame:
+    """The flights, with null in these ``columns`` of the punctual ones."""
+    delayed = F.col("is_delayed") == 1
+    return flights.withColumns({name: F.when(delayed, F.col(name)) for name in columns})
+
+
 def inbound_legs(timed: DataFrame, max_gap: timedelta = MAX_LEG_GAP) -> DataFrame:
     """For each flight of a known aircraft and time, what that aircraft flew just before.
 
@@ -69,8 +75,12 @@ def knock_on_chains(timed: DataFrame, max_gap: timedelta = MAX_LEG_GAP) -> DataF
             & (later["late_aircraft_delay_min"] > 0)
         )
 
+    # A punctual leg only ends chains, so it is shuffled without details, and with its id only
+    # until the last report is chosen.
+    details = (*ROUTE, "delay_minutes", "late_aircraft_delay_min")
+    legs = _legs(_only_if_delayed(timed, *details), "is_delayed", *details)
     chains = find_runs(
-        _legs(timed, *ROUTE, "is_delayed", "delay_minutes", "late_aircraft_delay_min"),
+        _only_if_delayed(legs, "record_id"),
         key="tail_number",
         time="scheduled_utc",
         continues=hands_on,

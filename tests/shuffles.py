@@ -8,6 +8,11 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(_measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten"))
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute rows, and weigh what all the shuffles of their plan wrote."""
+    return sum(_measured(rows, "ShuffleExchangeExec", "shuffleBytesWritten"))
+
+
 def rows_per_scan(rows: DataFrame) -> list[int]:
     """Compute rows, and count what each file scan of their plan read."""
     return _measured(rows, "FileSourceScanExec", "numOutputRows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolag.operators.grouping import last_per_key
 from aerolag.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_table
-from aerolag.plans.features.aircraft import inbound_aircraft_features
+from aerolag.plans.features.aircraft import delay_chains, inbound_aircraft_features
 from aerolag.plans.feeds.weather import weather_table
 from aerolag.plans.history.load import store_flights
 from aerolag.plans.history.lookups import look_up
@@ -136,6 +136,13 @@ def test_inbound_legs_take_one_scan_of_the_flights_and_no_join_back(session, odd
     assert (plan.count("flights.parquet"), plan.count("Join")) == (1, 1)
 
 
+def test_lone_legs_are_dropped_before_chains_are_aggregated(session, odd_dir):
+    plan = plan_of(delay_chains(session, odd_dir))
+    below_first_aggregate = plan.rpartition("SortAggregate")[2]
+    assert re.search(r"Filter .*_next_joins", below_first_aggregate)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", below_first_aggregate)
+
+
 def test_a_keys_last_row_is_chosen_before_the_shuffle(session, odd_dir):
     flights = scan_table(session, odd_dir, "flights")
     plan = plan_of(last_per_key(flights, ["airline"], ["record_id"]))

@@ -16,6 +16,7 @@ from aerolag.plans.reports.weather import daily_weather
 from aerolag.plans.reports.weather_impact import reading_correlations
 from tests import builders as make
 from tests.comparison import assert_same_rows
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -65,6 +66,31 @@ def test_a_punctual_leg_ends_a_chain_of_delays(timed):
     assert_same_rows(knock_on_chains(flights), [(1, "N1", "AAA", 50.0, 3, 50.0)])
 
 
+def test_the_details_of_punctual_legs_are_not_shuffled(timed):
+    days = range(1, 29)
+    bare = timed(*(leaving("0800", day=n) for n in days))
+    varied = timed(*(leaving("0800", n / 3, day=n, destination_airport=f"X{n}") for n in days))
+    assert shuffled_bytes(knock_on_chains(varied)) == shuffled_bytes(knock_on_chains(bare))
+
+
+# On the 12th at 19:00, one of the periods into which an aircraft's legs are cut ends.
+@pytest.mark.parametrize("day", [8, 12])
+def test_chains_follow_the_last_reports_and_break_at_nulls(timed, day):
+    def leg(tail, clock, delay=30.0, **changes):
+        usual = {"destination_airport": "AAA", "late_aircraft_delay": 10.0}
+        return leaving(clock, delay, tail_number=tail, day=day, **usual | changes)
+
+    flights = timed(
+        *(leg("N1", "1700"), leg("N1", "1800", 0.0), leg("N1", "1800"), leg("N1", "2000")),
+        *(leg("N2", "1700"), leg("N2", "1800"), leg("N2", "1800", 0.0), leg("N2", "2000")),
+        *(leg("N3", "1700"), leg("N3", "1900", None), leg("N3", "2000")),
+        *(leg("N4", "1700", destination_airport=None), leg("N4", "2000")),
+        *(leg("N5", "1700"), leg("N5", "2000", late_aircraft_delay=None)),
+        *(leg(tail, clock) for tail in (None, " ") for clock in ("1700", "2000")),
+    )
+    assert_same_rows(knock_on_chains(flights.union(flights)), [(1, "N1", "AAA", 30.0, 3, 20.0)])
+
+
 def test_a_flight_that_left_early_is_not_among_its_own_recent_departures(timed):
     flights = timed(leaving("0800", 20.0), leaving("0830", -5.0), leaving("0901"))
     assert_same_rows(origin_congestion(flights), [(1, 1, 0, None), (2, 1, 1, 1.0), (3, 0, 2, 0.5)])
